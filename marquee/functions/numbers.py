@@ -25,10 +25,13 @@ def rounded(score: Column) -> Column:
     return F.rint(score * scale) / scale
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product of two arrays in double precision; null if either is null."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def squared_length(vector: Column | str) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
+
+
+def unit_length(vector: str) -> Column:
+    """A non-zero vector scaled to length 1. Scaling inside ``aggregate`` measures it once, not per component."""
+    return F.aggregate(vector, F.lit(0.0), F.hypot, lambda length: F.transform(vector, lambda value: value / length))
 
 
 def is_finite_vector(vector: Column | str, size: int) -> Column:

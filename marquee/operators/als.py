@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import dot
+from marquee.functions.numbers import squared_length
 from marquee.operators import blocks, ridge
 from marquee.operators.blocks import hash_bucket, map_blocks
 from marquee.operators.joins import lookup
@@ -130,8 +130,7 @@ class RatingMatrix:
         The errors are a by-product of solving the movies, so no rating is scored a second time.
         """
         factors, reg = self.settings[0]
-        vector = F.slice("features", 1, factors)
-        penalty = (F.col("n_ratings") * dot(vector, vector) * reg).alias("penalty")
+        penalty = (F.col("n_ratings") * squared_length(F.slice("features", 1, factors)) * reg).alias("penalty")
         terms = (
             self.cells.selectExpr("n", "n * variance AS error")
             .unionByName(model.movies.select(F.get("squared_errors", 0).alias("error"), penalty), True)

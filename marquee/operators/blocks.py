@@ -35,7 +35,14 @@ def map_blocks(left: DataFrame, right: DataFrame, n_blocks: int, kernel: Kernel,
                 yield from kernel(lefts, rights)
 
     both = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)), True)
-    return both.repartitionById(n_blocks, F.col("block").cast("int")).drop("block").mapInArrow(run, schema)
+    placed = both.repartitionById(n_blocks, F.col("block").cast("int")).drop("block")
+    arrays = {name: or_empty(name) for name, kind in placed.dtypes if kind.startswith("array")}
+    return placed.withColumns(arrays).mapInArrow(run, schema)
+
+
+def or_empty(array: str) -> Column:
+    """An array column without nulls. Spark's Arrow writer takes quadratic time over a run of null arrays."""
+    return F.expr(f"coalesce({array}, array())")
 
 
 def hash_bucket(n_buckets: int, *columns: Column | str) -> Column:

@@ -52,10 +52,13 @@ def genre_members(movies: DataFrame, genre_list: DataFrame) -> DataFrame:
     return candidates.where(F.contains("text", "name")).select("genre", "mid")
 
 
-def newest_movies(movies: DataFrame, n: int) -> DataFrame:
-    """``(mid, issue_date, rank)`` for the ``n`` latest releases. Unreadable dates come last."""
-    dated = movies.select("mid", written_date("issue").alias("issue_date"))
-    return top_n(dated, [F.desc_nulls_last("issue_date"), "mid"], n)
+def newest_movies(movies: DataFrame, n: int, by_text: bool = False) -> DataFrame:
+    """``(mid, issue_date, rank)`` for the ``n`` latest releases. Unreadable dates come last.
+
+    ``by_text`` sorts the dates as the texts they are stored as, which puts September 1990 above May 2016.
+    """
+    dated = movies.select("mid", "issue", written_date("issue").alias("issue_date"))
+    return top_n(dated, [F.desc_nulls_last("issue" if by_text else "issue_date"), "mid"], n).drop("issue")
 
 
 def with_details(recs: DataFrame, movies: DataFrame, averages: DataFrame) -> DataFrame:

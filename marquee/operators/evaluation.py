@@ -2,17 +2,17 @@
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import dot, root_mean_square
+from marquee.functions.numbers import root_mean_square
 from marquee.operators import als
 from marquee.operators.ranking import top_n
 from marquee.operators.ratings import PAIR, latest_ratings, newest_events
 from marquee.operators.ridge import Setting, spans
-from marquee.operators.vectors import USER_LIST_LENGTH, with_vectors
+from marquee.operators.vectors import USER_LIST_LENGTH, dot, dot_by_span, with_vectors
 
 TEST_SHARE = 0.2
 TUNING_GRID = tuple(Setting(factors, reg) for factors in (50, 100, 200, 300) for reg in (0.01, 0.1, 1.0))
@@ -60,19 +60,20 @@ def compare_settings(
     """
     model = als.train(training, grid, iterations, seed)
     n_train, mean = training.agg(F.count("*"), F.avg("score")).first()
-    is_scored = F.isnotnull("user_vector") & F.isnotnull("movie_vector")
+    predictions = dot_by_span("user_vector", "movie_vector", spans(grid)).alias("predictions")
 
-    def result(setting: Setting, span: slice) -> Column:
-        user, movie = (F.slice(name, span.start + 1, setting.factors) for name in ("user_vector", "movie_vector"))
-        rmse = root_mean_square(dot(user, movie) - F.col("score"))
-        return F.struct(F.lit(setting.factors).alias("factors"), F.lit(float(setting.reg)).alias("reg"), rmse.alias("rmse"))
+    def result(index: int, setting: Setting) -> Column:
+        rmse = root_mean_square(F.get("predictions", index) - F.col("score")).alias("rmse")
+        return F.struct(F.lit(setting.factors).alias("factors"), F.lit(float(setting.reg)).alias("reg"), rmse)
 
-    totals = with_vectors(test, *model).agg(
+    baseline_error = F.when(F.isnotnull("predictions"), F.col("score") - F.lit(mean))
+    predicted = with_vectors(test, *model).select("score", predictions)
+    totals = predicted.agg(
         F.lit(n_train).alias("n_train"),
         F.count("*").alias("n_test"),
-        F.count_if(is_scored).alias("n_scored"),
-        root_mean_square(F.when(is_scored, F.col("score") - F.lit(mean))).alias("baseline_rmse"),
-        F.array(*map(result, grid, spans(grid))).alias("results"),
+        F.count("predictions").alias("n_scored"),
+        root_mean_square(baseline_error).alias("baseline_rmse"),
+        F.array(*starmap(result, enumerate(grid))).alias("results"),
     )
     results = totals.select("*", F.inline("results")).drop("results")
     ranked = top_n(results, [F.asc_nulls_last("rmse"), "factors", "reg"], len(grid))

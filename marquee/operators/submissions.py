@@ -1,6 +1,6 @@
 """Requests from the web service's journal that change ratings and tags, or delete rows.
 
-The ``check_*`` functions return the requests with a ``reason`` column, which is null for accepted ones.
+Checked requests have a ``reason`` column, which is null for the accepted ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,30 +29,34 @@ def refused(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL")
 
 
-def check_sender(requests: DataFrame, accounts: DataFrame, other_reason: Column) -> DataFrame:
-    """Give each request the ``uid`` of the account with exactly its username, or refuse it."""
-    senders = lookup(requests.drop("uid"), accounts.select("username", "uid"), ["username"], "left")
-    return senders.withColumn("reason", F.when(F.isnull("uid"), "unknown_user").otherwise(other_reason))
+def refusal_reason() -> Column:
+    """Why a request is refused, given the ``uid`` of its sender. Neither score range nor movie is checked."""
+    return (
+        F.when(F.isnull("uid"), "unknown_user")
+        .when(F.expr("route IN ('rate', 'newtag') AND mid IS NULL"), "no_movie")
+        .when(F.expr("route IN ('newtag', 'pref') AND arg IS NULL"), "no_text")
+        .when((F.col("route") == "rate") & F.isnull(finite_or_null("score")), "bad_score")
+    )
 
 
-def check_ratings(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """A rating needs an account, a movie id and a finite score. Neither range nor movie is checked."""
-    reason = F.when(F.isnull("mid"), "no_movie").when(F.isnull(finite_or_null("score")), "bad_score")
-    return check_sender(requests, accounts, reason)
+def check_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Ratings, tags or genre choices with the ``uid`` of the account that has exactly their username."""
+    senders = lookup(requests.drop("uid"), accounts.select("username", "uid"), ["username"], "left")
+    return senders.withColumn("reason", refusal_reason())
 
 
-def check_tags(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """A tag needs an account, a movie id and a text, which may be empty."""
-    return check_sender(requests, accounts, F.when(F.isnull("mid"), "no_movie").when(F.isnull("arg"), "no_tag"))
+def stars() -> Column:
+    """A submitted ten-point ``score`` in stars, rounded half away from zero to two decimals."""
+    return F.round(F.col("score") / 2, 2)
 
 
 def submitted_events(ratings: DataFrame) -> DataFrame:
-    """Accepted ten-point ratings as events in stars, rounded to two decimals."""
+    """Accepted ten-point ratings as events."""
     return ratings.select(
         F.col("request_id").alias("seq"),
         "uid",
         "mid",
-        F.round(F.col("score") / 2, 2).alias("score"),
+        stars().alias("score"),
         whole_seconds(F.col("ts_ms")).alias("ts"),
         F.expr("int(pmod(ts_ms, 1000)) AS millis"),
     )

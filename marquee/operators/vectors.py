@@ -6,7 +6,7 @@ inside the task, so the pairs themselves never become rows.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import SCORE_DECIMALS, dot, is_finite_vector
-from marquee.operators.blocks import Kernel, blocks_needed, hash_bucket, map_blocks, strips, to_lists, to_matrix
+from marquee.functions.numbers import SCORE_DECIMALS, is_finite_vector, unit_length
+from marquee.operators.blocks import (
+    Kernel,
+    blocks_needed,
+    hash_bucket,
+    map_blocks,
+    or_empty,
+    strips,
+    to_lists,
+    to_matrix,
+)
 from marquee.operators.joins import lookup, spread
 from marquee.operators.ranking import top_k
 from marquee.session import parallelism
@@ -35,9 +44,32 @@ def usable(vectors: DataFrame, size: int = DEPLOYED_FACTORS) -> DataFrame:
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """Each vector scaled to length 1, so that dot products are cosines. Zero vectors drop out."""
-    measured = vectors.withColumn("length", F.aggregate("features", F.lit(0.0), F.hypot))
-    nonzero = measured.where(F.exists("features", lambda value: value != 0))
-    return nonzero.withColumn("features", F.transform("features", lambda value: value / F.col("length"))).drop("length")
+    nonzero = vectors.where(F.exists("features", lambda value: value != 0))
+    return nonzero.withColumn("features", unit_length("features"))
+
+
+def dot_by_span(left: str, right: str, spans: Sequence[slice]) -> Column:
+    """An array with the dot product over each span of two vector columns; null if either vector is null.
+
+    Spark interprets its array functions element by element, which takes five times as long as this.
+    """
+
+    @F.arrow_udf("array<double>")
+    def products(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        has_both = (lefts.value_lengths().to_numpy() > 0) & (rights.value_lengths().to_numpy() > 0)
+        result = np.zeros((len(lefts), len(spans)))
+        if has_both.any():
+            a, b = to_matrix(lefts.filter(has_both)), to_matrix(rights.filter(has_both))
+            for index, span in enumerate(spans):
+                result[has_both, index] = np.einsum("ij,ij->i", a[:, span], b[:, span], dtype=np.float64)
+        return to_lists(result)
+
+    return F.when(F.isnotnull(left) & F.isnotnull(right), products(or_empty(left), or_empty(right)))
+
+
+def dot(left: str, right: str) -> Column:
+    """The dot product of two vector columns in double precision; null if either is null."""
+    return dot_by_span(left, right, [slice(None)])[0]
 
 
 def with_vectors(pairs: DataFrame, users: DataFrame, movies: DataFrame, how: str = "left") -> DataFrame:

@@ -30,7 +30,7 @@ _REMOVALS = {
 
 def apply_ratings(store: Store, requests: DataFrame) -> None:
     """Merge submitted ratings into the rating table, update each sender's recent ratings, and log them."""
-    checked = submissions.check_ratings(_unhandled(store, requests, "rate"), store.read(tables.ACCOUNTS))
+    checked = submissions.check_requests(_unhandled(store, requests, "rate"), store.read(tables.ACCOUNTS))
     with store.update() as update:
         events = submissions.submitted_events(_record(update, checked))
         update.append(tables.RATING_LOG, events.select(rating_log_line().alias("line")))
@@ -58,7 +58,7 @@ def export_rating_log(store: Store, requests: DataFrame) -> DataFrame:
 
     This refills the live recommender's input. The export and its refused requests replace the last ones.
     """
-    checked = submissions.check_ratings(of_route(requests, "rate"), store.read(tables.ACCOUNTS))
+    checked = submissions.check_requests(of_route(requests, "rate"), store.read(tables.ACCOUNTS))
     events = submissions.submitted_events(submissions.accepted(checked))
     lines = events.select(F.col("seq").alias("request_id"), rating_log_line().alias("line"))
     with store.update() as update:
@@ -73,7 +73,7 @@ def apply_tags(store: Store, requests: DataFrame) -> None:
         with store.update() as update:
             documents = catalog.with_tags(store.read(tables.MOVIES), store.read(tables.MOVIE_TAGS))
             update.replace(tables.SEARCH_DOCUMENTS, documents)
-    checked = submissions.check_tags(_unhandled(store, requests, "newtag"), store.read(tables.ACCOUNTS))
+    checked = submissions.check_requests(_unhandled(store, requests, "newtag"), store.read(tables.ACCOUNTS))
     with store.update() as update:
         tags = _record(update, checked)
         update.append(tables.MOVIE_TAGS, submissions.submitted_tags(tags))
@@ -90,7 +90,7 @@ def apply_signups(store: Store, requests: DataFrame) -> None:
 def apply_choices(store: Store, requests: DataFrame) -> None:
     """Append chosen genres to their accounts."""
     stored = store.read(tables.ACCOUNTS)
-    checked = accounts.check_choices(_unhandled(store, requests, "pref"), stored)
+    checked = submissions.check_requests(_unhandled(store, requests, "pref"), stored)
     with store.update() as update:
         choices = _record(update, checked)
         update.merge(tables.ACCOUNTS, accounts.with_choices(key_filter(choices, "username")(stored), choices))

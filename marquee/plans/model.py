@@ -13,16 +13,37 @@ from marquee.operators.ridge import Setting
 from marquee.session import checkpoint
 from marquee.sources.store import Store, Update
 
+# Notes with the settings of the trained and of the deployed model.
 MODEL_SETTINGS = "model_settings"
-DEPLOYED_SETTING = Setting(vectors.DEPLOYED_FACTORS)
+DEPLOYED_SETTINGS = "deployed_settings"
 
 WARM_USERS = tables.MODEL_USERS.owned_by("warm")
 WARM_MOVIES = tables.MODEL_MOVIES.owned_by("warm")
 
 
-def deployed_model(store: Store, factors: int = vectors.DEPLOYED_FACTORS) -> als.Model:
+def deployed_setting(store: Store) -> Setting:
+    """The size and regularization of the model that is being served."""
+    settings = store.note(DEPLOYED_SETTINGS)
+    return Setting(settings["factors"], settings["reg"]) if settings else Setting(vectors.DEPLOYED_FACTORS)
+
+
+def deployed_movies(store: Store) -> DataFrame:
+    """The usable movie vectors of the model that is being served."""
+    return vectors.usable(store.read(tables.MOVIE_FACTORS), deployed_setting(store).factors)
+
+
+def deployed_model(store: Store) -> als.Model:
     """The usable vectors of the model that is being served."""
-    return als.Model(*(vectors.usable(store.read(table), factors) for table in (tables.USER_FACTORS, tables.MOVIE_FACTORS)))
+    users = vectors.usable(store.read(tables.USER_FACTORS), deployed_setting(store).factors)
+    return als.Model(users, deployed_movies(store))
+
+
+def deploy_trained_model(store: Store) -> None:
+    """Make the stored trained model the one that is being served."""
+    with store.update() as update:
+        for table, side in zip((tables.USER_FACTORS, tables.MOVIE_FACTORS), trained_model(store)):
+            update.replace(table, side)
+        update.note(DEPLOYED_SETTINGS, store.note(MODEL_SETTINGS))
 
 
 def trained_model(store: Store) -> als.Model:
@@ -75,8 +96,7 @@ def refresh_user_lists(store: Store, k: int = vectors.USER_LIST_LENGTH) -> None:
 def refresh_neighbors(store: Store, threshold: float = vectors.SIMILARITY_THRESHOLD) -> None:
     """Replace the neighbor table with all pairs of deployed movie vectors that point the same way."""
     with store.update() as update:
-        movies = vectors.usable(store.read(tables.MOVIE_FACTORS))
-        update.replace(tables.MOVIE_NEIGHBORS, checkpoint(vectors.similar_pairs(movies, threshold)))
+        update.replace(tables.MOVIE_NEIGHBORS, checkpoint(vectors.similar_pairs(deployed_movies(store), threshold)))
 
 
 def pack_neighbor_lists(store: Store) -> None:
@@ -105,23 +125,23 @@ def tune_model(
     return store.read(tables.TUNING_RESULTS).where("is_best").first()
 
 
-def fold_in_users(store: Store, events: DataFrame, setting: Setting = DEPLOYED_SETTING) -> DataFrame:
+def fold_in_users(store: Store, events: DataFrame) -> DataFrame:
     """Store and return fresh vectors for the users with an event, fitted to the deployed movie vectors."""
     events = ratings.scored(ratings.as_events(events))
     history = lookup(ratings.scored(store.read(tables.RATINGS)), events.select("uid").distinct(), ["uid"], "left_semi")
-    movies = vectors.usable(store.read(tables.MOVIE_FACTORS), setting.factors)
-    fresh = checkpoint(als.fold_in(ratings.merged_scores(history, events), movies, setting))
+    current = ratings.merged_scores(history, events)
+    fresh = checkpoint(als.fold_in(current, deployed_movies(store), deployed_setting(store)))
     with store.update() as update:
         update.replace(tables.FRESH_USER_FACTORS, fresh)
     return fresh
 
 
-def warm_start(store: Store, iterations: int = als.ITERATIONS, setting: Setting = DEPLOYED_SETTING) -> None:
+def warm_start(store: Store, iterations: int = als.ITERATIONS) -> None:
     """Continue training from the deployed movie vectors until ``iterations`` are done, recording each one's loss.
 
     Every iteration is published with its vectors, so a stopped run resumes after the last finished one.
     """
-    deployed = vectors.usable(store.read(tables.MOVIE_FACTORS), setting.factors)
+    deployed, setting = deployed_movies(store), deployed_setting(store)
     finished = store.note("warm_start_iterations", 0)
     if finished >= iterations:
         return

@@ -42,13 +42,14 @@ WITH per_word AS (
 scores AS (SELECT query, mid, sum(score) AS score FROM per_word GROUP BY ALL)
 SELECT query, rank, mid, score FROM {best("scores", "query", 100)}"""
 
-MORE_LIKE_THIS = f"""
-WITH entries AS {index_of(f"(SELECT mid, '' AS field, text FROM {_TEXTS})")},
-picked AS (
-    SELECT mid AS src_mid, term FROM entries WHERE tf >= 2 AND df >= 5
-    QUALIFY row_number() OVER (PARTITION BY mid ORDER BY tf * ln(1 + (n_docs - df + 0.5) / (df + 0.5)) DESC, term) <= 25),
-scores AS (
+TEXT_MATCHES = f"""(
+    WITH entries AS {index_of(f"(SELECT mid, '' AS field, text FROM {_TEXTS})")},
+    picked AS (
+        SELECT mid AS src_mid, term, tf * ln(1 + (n_docs - df + 0.5) / (df + 0.5)) AS interest
+        FROM entries WHERE tf >= 2 AND df >= 5
+        QUALIFY row_number() OVER (PARTITION BY mid ORDER BY interest DESC, term) <= 25)
     SELECT src_mid, mid, sum({BM25}) AS score
     FROM (SELECT *, count(*) OVER (PARTITION BY src_mid) AS n_picked FROM picked) JOIN entries USING (term)
-    WHERE mid <> src_mid GROUP BY src_mid, mid, n_picked HAVING count(*) >= greatest(1, floor(0.3 * n_picked)))
-SELECT src_mid, rank, mid, score FROM {best("scores", "src_mid", 6)}"""
+    WHERE mid <> src_mid GROUP BY src_mid, mid, n_picked HAVING count(*) >= greatest(1, floor(0.3 * n_picked)))"""
+
+MORE_LIKE_THIS = f"SELECT src_mid, rank, mid, score FROM {best(TEXT_MATCHES, 'src_mid', 6)}"

@@ -34,7 +34,10 @@ def detailed(rows: str) -> str:
 
 
 def usable_vectors(table: str) -> str:
-    return f"(SELECT * FROM {table} WHERE len(features) = 48 AND len(list_filter(features, lambda x: isfinite(x))) = 48)"
+    return f"""(
+        FROM (SELECT * REPLACE (list_filter(features, lambda x: isfinite(x)) AS features)
+              FROM {table} WHERE len({table}.features) = 48)
+        WHERE len(features) = 48)"""
 
 
 def dot(left: str, right: str) -> str:

@@ -31,9 +31,8 @@ def _distinct_payloads(log: DataFrame) -> DataFrame:
     return parsing.rating_payloads(log).dropDuplicates(["seq"])
 
 
-def parse_with_quarantine(log: DataFrame, store: Store, update: Update, quarantine: tables.Table) -> DataFrame:
-    """The rating messages in a batch of log lines, typed. Malformed ones are appended to ``quarantine``."""
-    payloads = parsing.rating_payloads(log)
+def parse_with_quarantine(payloads: DataFrame, store: Store, update: Update, quarantine: tables.Table) -> DataFrame:
+    """A batch of rating messages as typed events. Malformed ones are appended to ``quarantine``."""
     update.append(quarantine, first_deliveries(parsing.rejected_payloads(payloads), store, quarantine))
     return parsing.parse_payloads(payloads)
 
@@ -45,4 +44,4 @@ def store_logged_events(log: DataFrame, store: Store, interval: str | None = DEF
         events = parse_with_quarantine(batch, store, update, tables.REJECTED_PAYLOADS)
         update.append(LOGGED_EVENTS, first_deliveries(events, store, LOGGED_EVENTS))
 
-    return start_batches(log, store, "logged_events", apply, interval)
+    return start_batches(parsing.rating_payloads(log), store, "logged_events", apply, interval)

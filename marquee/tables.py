@@ -152,3 +152,13 @@ MONTHLY_LISTS = Table(
 DAILY_ERRORS = Table("daily_errors", "day date, n_events bigint, n_scored bigint, rmse double", key=("day",))
 TRENDING_COUNTERS = Table("trending_counters", "mid bigint, est_count bigint")
 TRENDING_MOVIES = Table("trending_movies", "mid bigint, est_count bigint, n_total bigint")
+
+# Journal replay
+ACCOUNT_HISTORY = Table("account_history", "username string, uid bigint, since bigint, until bigint")
+RATING_HISTORY = Table("rating_history", "uid bigint, mid bigint, score double, since bigint, until bigint")
+TAG_HISTORY = Table("tag_history", "uid bigint, mid bigint, tag string, since bigint, until bigint")
+REPLAY_ANSWERS = Table(
+    "replay_answers",
+    "request_id bigint, step bigint, route string, status string, n_items bigint, mids array<bigint>, "
+    "score double, histogram array<bigint>",
+)
