@@ -58,7 +58,9 @@ class RatingMatrix:
 
         # A cell needs at most one partner vector, which bounds what a block receives.
         fitting = min(MAX_BLOCK_CELLS, 8 * blocks.BLOCK_VALUES // self.width)
-        block_cells = min(fitting, max(MIN_BLOCK_CELLS, math.ceil(n_cells / parallelism(ratings.sparkSession))))
+        cores = parallelism(ratings.sparkSession)
+        full_waves = cores * max(math.ceil(n_cells / (cores * fitting)), 1)
+        block_cells = min(fitting, max(MIN_BLOCK_CELLS, math.ceil(n_cells / full_waves)))
         self.n_blocks = max(math.ceil(n_cells / block_cells), 1)
 
         # Fewer than 4 * n_blocks ids per side can hold more than a quarter of a block each.

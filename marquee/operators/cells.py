@@ -7,39 +7,43 @@ and the search probes as many cells as it takes to reach the wanted share of tho
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.numbers import SCORE_DECIMALS
 from marquee.operators import blocks, vectors
-from marquee.operators.blocks import map_blocks, strips, to_lists, to_matrix
+from marquee.operators.blocks import ids_and_matrix, map_blocks, strips, to_lists, to_matrix
 from marquee.operators.joins import spread
+from marquee.operators.products import ENTRY_SCHEMA, ROUNDING_SLACK, Entries
 from marquee.operators.ranking import top_k
-from marquee.session import checkpoint, parallelism
+from marquee.session import checkpoint, parallelism, side_by_side
 
 # This bounds the centers, which every task receives.
 MAX_CELLS = 16_384
-SAMPLE_PER_CELL = 64
+K_MEANS_STEPS = 2
 CALIBRATION_QUERIES = 1_000
 
 # The share of true pairs to find above each cosine. Close pairs matter most.
 PAIR_RECALL = {-1.0: 0.96, 0.8: 0.997}
-LIST_RECALL = 0.95
+LIST_RECALL = 0.96
 
 
 def nearly_best_movies(
     users: DataFrame, movies: DataFrame, k: int = vectors.USER_LIST_LENGTH, recall: float = LIST_RECALL, seed: int = 0
 ) -> DataFrame:
     """``(uid, mid, score, rank)``: about the share ``recall`` of ``vectors.best_movies``, with true scores."""
-    queries = users.selectExpr("uid AS query", "features")
-    index = _CellIndex(movies, seed)
-    sample = _sample(queries, seed)
-    answers = vectors.best_movies(sample.withColumnRenamed("query", "uid"), movies, k).withColumnRenamed("uid", "query")
+    queries, movies = users.selectExpr("uid AS query", "features"), checkpoint(spread(movies, "mid"))
+    sample = _sample(queries, CALIBRATION_QUERIES, seed)
+    index, answers = side_by_side(
+        users.sparkSession,
+        lambda: _CellIndex(movies, sample, seed),
+        lambda: checkpoint(vectors.best_movies(sample.toDF("uid", "features"), movies, k).drop("rank")),
+    )
     found = index.search(queries, index.probes_needed(sample, answers, {-math.inf: recall}), above=0.0, k=k)
     return top_k(found.withColumnRenamed("query", "uid"), ["uid"], [F.desc("score"), "mid"], k)
 
@@ -51,151 +55,147 @@ def nearly_all_similar_pairs(
     seed: int = 0,
 ) -> DataFrame:
     """Most rows of ``vectors.similar_pairs`` and no others. A pair counts if either movie finds the other."""
-    units = vectors.unit_vectors(movies)
-    index = _CellIndex(units, seed, by_direction=True)
-    queries = index.members.selectExpr("mid AS query", "features")
-    sample = _sample(queries, seed)
-    answers = vectors.segment_edges(vectors.neighbor_segments(sample.toDF("mid", "features"), index.members, threshold))
-    found = index.search(queries, index.probes_needed(sample, answers.toDF("query", "mid", "score"), recall), threshold)
-    ends = [F.least("query", "mid").alias("a"), F.greatest("query", "mid").alias("b")]
+    units = checkpoint(vectors.unit_vectors(spread(movies.select("mid", "features"), "mid")))
+    queries = units.toDF("query", "features")
+    sample = _sample(queries, CALIBRATION_QUERIES, seed)
+    index, answers = side_by_side(
+        movies.sparkSession,
+        lambda: _CellIndex(units, sample, seed),
+        lambda: checkpoint(vectors.neighbor_segments(sample.toDF("mid", "features"), units, threshold)),
+    )
+    found = index.search(queries, index.probes_needed(sample, vectors.segment_edges(answers), recall), threshold)
+    ends = [F.least("query", "mid").alias("query"), F.greatest("query", "mid").alias("mid")]
     return vectors.both_directions(found.where("query != mid").groupBy(*ends).agg(F.max("score").alias("score")))
 
 
-def _sample(queries: DataFrame, seed: int) -> DataFrame:
-    return checkpoint(queries.orderBy(F.xxhash64(F.lit(seed), "query")).limit(CALIBRATION_QUERIES))
+def _sample(table: DataFrame, n: int, seed: int) -> DataFrame:
+    """``n`` rows, chosen by nothing but the seed and the ids in the first column."""
+    return checkpoint(table.orderBy(F.xxhash64(F.lit(seed), table.columns[0])).limit(n))
 
 
-class _CellIndex:
-    """Movie vectors, each assigned to the nearest of about ``sqrt(n)`` centers."""
+def _collect_matrix(sample: DataFrame) -> np.ndarray:
+    rows = sample.toArrow().sort_by(sample.columns[0])
+    return ids_and_matrix(rows)[1] if rows.num_rows else np.zeros((0, 0))
 
-    def __init__(self, movies: DataFrame, seed: int, by_direction: bool = False):
-        self.spark = movies.sparkSession
-        centers = _cluster_centers(movies, seed)
-        if by_direction:
-            centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-12)
-        self.centers = self.spark.sparkContext.broadcast(centers)
-        nearest = self._best_cells(1, handicaps=np.square(centers).sum(axis=1) / 2)
-        self.members = checkpoint(spread(movies, "mid").select("mid", "features", nearest[0].alias("cell")))
 
-    def _best_cells(self, n: int, handicaps: np.ndarray | float = 0.0) -> Column:
-        """The ``n`` cells whose centers have the highest dot product with ``features``, less their handicap."""
-        centers = self.centers
+def _highest_columns(spark: SparkSession, n: int, matrix: np.ndarray, handicaps: np.ndarray | float = 0.0) -> Column:
+    """The positions of the ``n`` highest values of ``features @ matrix - handicaps``."""
+    shared = spark.sparkContext.broadcast(matrix)
 
-        @F.arrow_udf("array<int>")
-        def best(features: pa.Array) -> pa.Array:
-            matrix = to_matrix(features)
-            costs = (handicaps - matrix[strip] @ centers.value.T for strip in strips(len(matrix), len(centers.value)))
-            return to_lists(np.vstack([np.argpartition(cost, n - 1)[:, :n].astype(np.int32) for cost in costs]))
+    @F.arrow_udf("array<int>")
+    def highest(features: pa.Array) -> pa.Array:
+        rows = to_matrix(features)
+        costs = (handicaps - rows[strip] @ shared.value for strip in strips(len(rows), shared.value.shape[1]))
+        return to_lists(np.vstack([np.argpartition(cost, n - 1)[:, :n].astype(np.int32) for cost in costs]))
+
+    return highest("features")
 
-        return best("features")
+
+class _CellIndex:
+    """Movie vectors, each assigned to the nearest of about ``2 * sqrt(n)`` centers.
+
+    Two vectors count as near if the sampled queries score them alike. That spends the cells on the
+    directions that queries care about (Guo et al., "Quantization based fast inner product search", 2016).
+    """
+
+    def __init__(self, movies: DataFrame, sample: DataFrame, seed: int):
+        self.spark, self.n_movies = movies.sparkSession, movies.count()
+        queries = _collect_matrix(sample)
+        self.centers = _collect_matrix(_sample(movies, min(2 * math.isqrt(self.n_movies), MAX_CELLS), seed + 1))
+        self.is_empty = not (len(queries) and len(self.centers))
+        if self.is_empty:
+            return
+        self.metric = queries.T @ queries
+        for _ in range(K_MEANS_STEPS):
+            components = movies.select(self._nearest_cell(), "features").select("cell", F.posexplode("features"))
+            means = components.groupBy("cell", "pos").agg(F.avg("col").cast("float").alias("mean")).toArrow()
+            in_order = means.sort_by([("cell", "ascending"), ("pos", "ascending")])["mean"]
+            self.centers = in_order.to_numpy().astype(np.float64).reshape(-1, len(self.metric))
+        self.members = checkpoint(movies.select("mid", "features", self._nearest_cell()))
+
+    def _nearest_cell(self) -> Column:
+        pulls = self.metric @ self.centers.T
+        return _highest_columns(self.spark, 1, pulls, (self.centers.T * pulls).sum(axis=0) / 2)[0].alias("cell")
 
     def probes_needed(self, sample: DataFrame, answers: DataFrame, recall: dict[float, float]) -> int:
-        """The fewest probes that find, above each score in ``recall``, that share of the sample's answers."""
-        centers = self.centers
+        """The fewest probes that find, above each score in ``recall``, that share of the sample's true answers."""
+        if self.is_empty:
+            return 0
+        centers = self.spark.sparkContext.broadcast(self.centers)
 
         @F.arrow_udf("array<int>")
         def depths(features: pa.Array) -> pa.Array:
             costs = -to_matrix(features) @ centers.value.T
-            return to_lists(np.array([np.searchsorted(np.sort(cost), cost, "right") for cost in costs], np.int32))
+            return to_lists(np.array([np.sort(cost).searchsorted(cost, "right") for cost in costs], np.int32))
 
         probe_order = sample.select("query", F.posexplode(depths("features")).alias("cell", "depth"))
-        reached = answers.join(self.members.select("mid", "cell"), "mid").join(probe_order, ["query", "cell"])
-        needed = [F.percentile(F.when(F.col("score") > above, F.col("depth")), share) for above, share in recall.items()]
-        return math.ceil(max(filter(None, reached.agg(*needed).first()), default=len(centers.value)))
+        homes = answers.toDF("query", "mid", "score").join(self.members.select("mid", "cell"), "mid")
+        needed = [F.percentile(F.when(F.col("score") > bar, F.col("depth")), share) for bar, share in recall.items()]
+        depths_reached = homes.join(probe_order, ["query", "cell"]).agg(*needed).first()
+        return math.ceil(max(filter(None, depths_reached), default=math.sqrt(len(self.centers))))
 
     def search(self, queries: DataFrame, n_probes: int, above: float, k: int | None = None) -> DataFrame:
-        """``(query, mid, score)`` above a score in each query's best cells; at most ``k`` per query and task."""
-        probing = checkpoint(spread(queries, "query").withColumn("cells", self._best_cells(n_probes)))
-        probes = probing.select("query", F.explode("cells").alias("cell"))
-        places, n_blocks = self._place_cells(probes)
-        row = F.expr("first_block + pmod(xxhash64(query), n_rows) * n_columns")
-        visits = probes.join(places, "cell").withColumn("block", F.explode(F.sequence(row, row + F.expr("n_columns - 1"))))
-        visits = visits.groupBy("query", "block").agg(F.collect_list("cell").alias("cells"))
-        column = "first_block + pmod(xxhash64(mid), n_columns)"
-        copies = f"explode(sequence({column}, {column} + (n_rows - 1) * n_columns, n_columns)) AS block"
-        members = self.members.join(places, "cell").selectExpr("mid", "features", "cell", copies)
-
-        def kernel(query_block: pa.Table, movie_block: pa.Table) -> Iterator[pa.RecordBatch]:
-            return _search_block(query_block, movie_block.sort_by("mid"), above, k)
-
-        visitors = visits.join(probing.drop("cells"), "query")
-        return map_blocks(visitors, members, n_blocks, kernel, "query bigint, mid bigint, score double")
-
-    def _place_cells(self, probes: DataFrame) -> tuple[DataFrame, int]:
-        """Pack cells into groups that fill a block, and give each group a grid of blocks.
-
-        A group gets more columns if one of its cells is too large, and more rows if many queries probe it.
-        There is one row per cell, so at most ``MAX_CELLS``.
+        """``(query, mid, score)`` above a score in each query's best cells; at most ``k`` per query and task.
+
+        Cells are dealt into groups of about one block, and a query goes once to each group that it probes.
         """
-        loads = self.members.groupBy("cell").count().join(probes.groupBy("cell").count(), "cell")
-        block_rows = max(blocks.BLOCK_VALUES // self.centers.value.shape[1], 1)
-        groups, filled = [], block_rows
-        for cell, n_members, n_probes in sorted(loads.collect()):
-            if filled + n_members > block_rows:
-                groups.append([])
-                filled = 0
-            groups[-1].append((cell, n_members, n_probes))
-            filled += n_members
-        places, n_blocks = [], 0
-        for group in groups:
-            cells, n_members, n_probes = zip(*group)
-            n_columns = math.ceil(sum(n_members) / block_rows)
-            n_rows = math.ceil(max(sum(n_probes) / (4 * block_rows), parallelism(self.spark) / len(groups)))
-            places += [(cell, n_blocks, n_rows, n_columns) for cell in cells]
-            n_blocks += n_rows * n_columns
-        columns = zip(("cell", "first_block", "n_rows", "n_columns"), np.array(places, np.int64).reshape(-1, 4).T)
-        return F.broadcast(self.spark.createDataFrame(pa.table(dict(columns)))), max(n_blocks, 1)
-
-
-def _cluster_centers(movies: DataFrame, seed: int) -> np.ndarray:
-    """K-means centers from a sample whose rows and order depend only on the ids and the seed."""
-    n_movies, size = movies.agg(F.count("*"), F.max(F.size("features"))).first()
-    n_cells = min(math.isqrt(n_movies), MAX_CELLS)
-    if n_cells < 2:
-        return np.zeros((1, size or 1))
-    sample = movies.where(blocks.hash_bucket(n_movies, F.lit(seed), "mid") < n_cells * SAMPLE_PER_CELL)
-    sample = sample.repartition(math.ceil(n_cells / 64), "mid").sortWithinPartitions("mid")
-    points = checkpoint(sample.select(array_to_vector("features").alias("features")))
-    model = KMeans(k=n_cells, initMode="random", maxIter=6, seed=seed).fit(points)
-    return np.array(model.clusterCenters(), np.float32).astype(np.float64)
+        if self.is_empty:
+            return self.spark.createDataFrame([], ENTRY_SCHEMA)
+        block_rows = max(blocks.BLOCK_VALUES // self.centers.shape[1], 1)
+        n_groups = min(math.ceil(self.n_movies / block_rows), len(self.centers))
+        probing = spread(queries, "query").withColumn("cells", _highest_columns(self.spark, n_probes, self.centers.T))
+        groups = F.expr(f"explode(array_distinct(transform(cells, cell -> cell % {n_groups})))")
+        visits = checkpoint(probing.withColumn("group", groups))
+        members = self.members.withColumn("group", F.col("cell") % n_groups)
+        grids = checkpoint(_grids(visits, members, block_rows, math.ceil(parallelism(self.spark) / n_groups)))
+
+        def placed(rows: DataFrame, row: str, column: str) -> DataFrame:
+            located = rows.join(F.broadcast(grids), "group").selectExpr("*", f"{row} AS row", f"{column} AS column")
+            return located.selectExpr(*rows.columns[:-1], "first_block + row * n_columns + column AS block")
+
+        return map_blocks(
+            placed(visits, "pmod(xxhash64(query), n_rows)", "explode(sequence(0, n_columns - 1))"),
+            placed(members, "explode(sequence(0, n_rows - 1))", "pmod(xxhash64(mid), n_columns)"),
+            grids.selectExpr("coalesce(sum(n_rows * n_columns), 1)").first()[0],
+            partial(_search_block, above=above, k=k),
+            ENTRY_SCHEMA,
+        )
+
+
+def _grids(visits: DataFrame, members: DataFrame, block_rows: int, least_rows: int) -> DataFrame:
+    """A grid of blocks for each of at most ``MAX_CELLS`` groups, so that a large or popular cell is split."""
+    rows = visits.groupBy("group").agg(F.expr(f"greatest(ceil(count(*) / {block_rows}), {least_rows}) AS n_rows"))
+    columns = members.groupBy("group").agg(F.expr(f"ceil(count(*) / {block_rows}) AS n_columns"))
+    size = F.col("n_rows") * F.col("n_columns")
+    return rows.join(columns, "group").withColumn("first_block", F.sum(size).over(Window.orderBy("group")) - size)
 
 
 def _search_block(queries: pa.Table, movies: pa.Table, above: float, k: int | None) -> Iterator[pa.RecordBatch]:
-    """Multiply each cell's movies by the queries that probe it."""
-    query_ids, query_matrix = vectors.ids_and_matrix(queries)
-    mids, movie_matrix = vectors.ids_and_matrix(movies)
-    lists = queries["cells"].combine_chunks()
-    probing, probed, homes = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy(), movies["cell"].to_numpy()
-    best = _RunningBest(len(query_ids), k) if k else None
-    for cell in np.intersect1d(probed, homes):
-        visitors, members = probing[probed == cell], np.flatnonzero(homes == cell)
-        member_matrix = movie_matrix[members]
-        for strip in strips(len(visitors), len(members)):
-            rows = visitors[strip]
-            scores = query_matrix[rows] @ member_matrix.T
-            row, column, score = vectors.entries_above(scores, above, best.raise_floor(rows, scores) if k else above)
-            if k:
-                best.entries.append((rows[row], members[column], score))
-            else:
-                yield pa.record_batch({"query": query_ids[rows[row]], "mid": mids[members[column]], "score": score})
-    if k and best.entries:
-        row, column, score = best.result()
-        yield pa.record_batch({"query": query_ids[row], "mid": mids[column], "score": score})
-
-
-class _RunningBest:
-    """Each query's ``k`` highest scores so far, and the entries that were among them when they were seen."""
-
-    def __init__(self, n_queries: int, k: int):
-        self.k = k
-        self.scores = np.full((n_queries, k), -np.inf)
-        self.entries = []
-
-    def raise_floor(self, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        self.scores[rows] = np.partition(np.hstack([self.scores[rows], scores]), -self.k)[:, -self.k :]
-        return self.scores[rows, :1]
-
-    def result(self) -> tuple[np.ndarray, ...]:
-        rows, columns, values = map(np.concatenate, zip(*self.entries))
-        kept = values >= np.round(self.scores[rows, 0], vectors.SCORE_DECIMALS)
-        return vectors.first_per_row(rows[kept], columns[kept], values[kept], self.k)
+    """Multiply each cell's movies by the queries that probe it, and keep each query's ``k`` best so far."""
+    query_ids, query_matrix = ids_and_matrix(queries)
+    movies = movies.sort_by("mid")
+    mids, movie_matrix = ids_and_matrix(movies)
+    highest, contenders = np.full((len(query_ids), k or 1), float(above)), []
+    for rows, members in _meetings(queries["cells"], movies["cell"].to_numpy()):
+        scores = query_matrix[rows] @ movie_matrix[members].T
+        if k:
+            highest[rows] = np.partition(np.hstack([highest[rows], scores]), -k)[:, -k:]
+        row, column = np.nonzero(scores >= highest[rows, :1] - ROUNDING_SLACK)
+        found = Entries(rows[row], members[column], scores[row, column].round(SCORE_DECIMALS))
+        found = found.only(found.scores > above)
+        if k:
+            contenders.append(found.best(k) if len(row) > 2 * k * len(rows) else found)
+        else:
+            yield found.to_batch(query_ids, mids)
+    if contenders:
+        found = Entries(*map(np.concatenate, zip(*contenders)))
+        yield found.only(found.scores >= highest[found.rows, 0] - ROUNDING_SLACK).best(k).to_batch(query_ids, mids)
+
+
+def _meetings(probes: pa.ChunkedArray, homes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each cell, the positions of the queries that probe it, a strip at a time, and of its movies."""
+    visits = pa.table({"cell": pc.list_flatten(probes), "row": pc.list_parent_indices(probes)})
+    visitors = visits.group_by("cell", use_threads=False).aggregate([("row", "list")])
+    for cell, rows in zip(visitors["cell"].to_pylist(), visitors["row_list"]):
+        if len(members := np.flatnonzero(homes == cell)):
+            yield from ((rows.values.to_numpy()[strip], members) for strip in strips(len(rows), len(members), 2**18))

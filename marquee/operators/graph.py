@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import lookup
-from marquee.session import checkpoint
+from marquee.session import scratch_table
 
 # Once contraction has left no more links than this, one task finishes the job.
 FINAL_LINKS = 20_000
@@ -24,16 +24,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, final_links: int =
     links = _distinct_links(edges.selectExpr("src_mid AS a", "mid AS b"))
     passes = []
     while not passes or links.count() > final_links:
-        leaders = checkpoint(_least_hash_neighbors(links, seed=len(passes)))
+        leaders = scratch_table(_least_hash_neighbors(links, seed=len(passes)))
         for end in ("a", "b"):
             links = lookup(links, leaders.toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
-        links = checkpoint(_distinct_links(links))
+        links = scratch_table(_distinct_links(links))
         passes.append(leaders)
 
     labels = links.repartition(1).mapInArrow(_label_small_graph, "node bigint, leader bigint")
     for leaders in reversed(passes):
         onward = lookup(leaders, labels.toDF("leader", "label"), ["leader"], "left")
-        labels = checkpoint(onward.select("node", F.coalesce("label", "leader").alias("leader")))
+        labels = scratch_table(onward.select("node", F.coalesce("label", "leader").alias("leader")))
 
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     linked = lookup(labels, components, ["leader"]).selectExpr("node AS mid", "component", "size")

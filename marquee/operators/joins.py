@@ -62,11 +62,15 @@ def key_filter(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     return lambda table: lookup(table, keys, [key], "left_semi")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Partition a small input by ``keys``, ahead of a step that costs far more than the bytes it reads.
+def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that costs far more than the bytes it reads.
 
-    Spark sizes tasks by bytes and would leave such a step on one core. A large input is already spread.
+    Spark sizes tasks by bytes, and would leave such a step to few cores.
     """
-    tasks = parallelism(df.sparkSession)
-    is_small = not df.isStreaming and estimated_bytes(df) < tasks * _BYTES_PER_TASK
-    return df.repartition(tasks, *keys) if is_small else df
+    return df.repartition(parallelism(df.sparkSession), *keys)
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """``over_all_cores`` for a table that is read from files. A large one is spread already and is left alone."""
+    is_small = not scan.isStreaming and estimated_bytes(scan) < parallelism(scan.sparkSession) * _BYTES_PER_TASK
+    return over_all_cores(scan, *keys) if is_small else scan

@@ -19,6 +19,7 @@ from marquee.operators.blocks import (
     Kernel,
     blocks_needed,
     hash_bucket,
+    ids_and_matrix,
     map_blocks,
     or_empty,
     strips,
@@ -26,16 +27,14 @@ from marquee.operators.blocks import (
     to_matrix,
 )
 from marquee.operators.joins import lookup, spread
+from marquee.operators.products import ENTRY_SCHEMA, high_products
 from marquee.operators.ranking import top_k
-from marquee.session import parallelism
+from marquee.session import parallelism, side_by_side
 
 DEPLOYED_FACTORS = 48
 USER_LIST_LENGTH = 20
 SIMILARITY_THRESHOLD = 0.6
 
-# More than rounding can move two scores towards each other.
-_ROUNDING_SLACK = 2 * 10.0**-SCORE_DECIMALS
-
 
 def usable(vectors: DataFrame, size: int = DEPLOYED_FACTORS) -> DataFrame:
     """The vectors that have exactly ``size`` finite values."""
@@ -102,15 +101,14 @@ def best_movies(
     def kernel(user_block: pa.Table, movie_block: pa.Table) -> Iterator[pa.RecordBatch]:
         mids, movie_matrix = ids_and_matrix(movie_block.sort_by("mid"))
         uids, user_matrix = ids_and_matrix(user_block)
-        for strip in strips(len(uids), len(mids)):
-            scores = user_matrix[strip] @ movie_matrix.T
-            if "seen" in user_block.column_names:
-                lists = user_block["seen"][strip].combine_chunks()
-                scores[pc.list_parent_indices(lists), np.searchsorted(mids, pc.list_flatten(lists))] = -np.inf
-            user, movie, score = best_entries(scores, k, above)
-            yield pa.record_batch({"uid": uids[strip][user], "mid": mids[movie], "score": score})
-
-    found = _map_grid(rows, movies, n_rows, n_columns, kernel, "uid bigint, mid bigint, score double")
+        excluded = None
+        if "seen" in user_block.column_names:
+            lists = user_block["seen"]
+            excluded = to_lists(mids.searchsorted(pc.list_flatten(lists)), pc.list_value_length(lists).to_numpy())
+        for entries in high_products(user_matrix, movie_matrix, above, k, excluded):
+            yield entries.to_batch(uids, mids)
+
+    found = _map_grid(rows, movies, n_rows, n_columns, kernel, ENTRY_SCHEMA).withColumnRenamed("query", "uid")
     return top_k(found, ["uid"], [F.desc("score"), "mid"], k).select("uid", "rank", "mid", "score")
 
 
@@ -121,26 +119,25 @@ def similar_pairs(movies: DataFrame, threshold: float = SIMILARITY_THRESHOLD) ->
     """
     units = unit_vectors(movies.select("mid", "features"))
     n = max(blocks_needed(movies), math.ceil(math.sqrt(2 * parallelism(movies.sparkSession))) - 1)
-    placed = units.withColumn("own", hash_bucket(n, "mid"))
-    as_first = placed.withColumn("block", F.expr(f"explode(transform(sequence(own, {n - 1}), j -> j * (j + 1L) div 2 + own))"))
-    as_second = placed.withColumn("block", F.expr("explode(transform(sequence(0, own), i -> own * (own + 1L) div 2 + i))"))
+    block = "j * (j + 1L) div 2 + i AS block"
+    as_first = units.withColumn("i", hash_bucket(n, "mid")).withColumn("j", F.expr(f"explode(sequence(i, {n - 1}))"))
+    as_second = units.withColumn("j", hash_bucket(n, "mid")).withColumn("i", F.expr("explode(sequence(0, j))"))
+    as_first, as_second = (copies.selectExpr("mid", "features", block) for copies in (as_first, as_second))
 
     def kernel(first_block: pa.Table, second_block: pa.Table) -> Iterator[pa.RecordBatch]:
         first_ids, first_matrix = ids_and_matrix(first_block)
         second_ids, second_matrix = ids_and_matrix(second_block)
         is_own_block = first_ids.min() == second_ids.min()
-        for strip in strips(len(first_ids), len(second_ids)):
-            first, second, score = entries_above(first_matrix[strip] @ second_matrix.T, threshold)
-            pairs = pa.record_batch({"a": first_ids[strip][first], "b": second_ids[second], "score": score})
-            yield pairs.filter(pc.less(pairs["a"], pairs["b"])) if is_own_block else pairs
+        for entries in high_products(first_matrix, second_matrix, threshold):
+            pairs = entries.to_batch(first_ids, second_ids)
+            yield pairs.filter(pc.less(pairs["query"], pairs["mid"])) if is_own_block else pairs
 
-    schema = "a bigint, b bigint, score double"
-    return both_directions(map_blocks(as_first.drop("own"), as_second.drop("own"), n * (n + 1) // 2, kernel, schema))
+    return both_directions(map_blocks(as_first, as_second, n * (n + 1) // 2, kernel, ENTRY_SCHEMA))
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
-    """Unordered pairs ``(a, b, score)`` as edges ``(src_mid, mid, score)``."""
-    return pairs.selectExpr("stack(2, a, b, b, a) AS (src_mid, mid)", "score")
+    """Unordered pairs ``(query, mid, score)`` as edges ``(src_mid, mid, score)``."""
+    return pairs.selectExpr("stack(2, query, mid, mid, query) AS (src_mid, mid)", "score")
 
 
 def neighbor_segments(owners: DataFrame, movies: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -179,41 +176,11 @@ def segment_edges(segments: DataFrame) -> DataFrame:
     return segments.selectExpr("src_mid", "inline(arrays_zip(mids, scores)) AS (mid, score)")
 
 
-def ids_and_matrix(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A block's first column, and its ``features`` in double precision."""
-    return block.column(0).to_numpy(), to_matrix(block["features"]).astype(np.float64, copy=False)
-
-
-def entries_above(scores: np.ndarray, above: float, floor: np.ndarray | float = -np.inf) -> tuple[np.ndarray, ...]:
-    """Row, column and rounded value of the scores that round to more than ``above`` and reach ``floor``."""
-    places = np.flatnonzero(scores >= np.maximum(floor, above) - _ROUNDING_SLACK)
-    values = np.round(scores.ravel()[places], SCORE_DECIMALS)
-    return *np.divmod(places[values > above], scores.shape[1]), values[values > above]
-
-
-def best_entries(scores: np.ndarray, k: int, above: float) -> tuple[np.ndarray, ...]:
-    """``entries_above``, cut to each row's ``k`` best, ties to the lowest column.
-
-    The k-th largest of a few slice maxima is a floor for a row's k best, so little is left to sort.
-    """
-    floor = -np.inf
-    if scores.shape[1] >= 8 * k:
-        maxima = np.maximum.reduceat(scores, np.linspace(0, scores.shape[1], 4 * k, endpoint=False, dtype=int), axis=1)
-        floor = np.partition(maxima, -k, axis=1)[:, [-k]]
-    return first_per_row(*entries_above(scores, above, floor), k)
-
-
-def first_per_row(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Each row's ``k`` entries with the highest value, ties to the lowest column."""
-    order = np.lexsort((columns, -values, rows))
-    order = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
-    return rows[order], columns[order], values[order]
-
-
 def _grid_shape(left: DataFrame, movies: DataFrame) -> tuple[int, int]:
     """Rows and columns of a grid whose blocks are bounded and that has a task for every core."""
-    n_columns = blocks_needed(movies)
-    return max(blocks_needed(left), math.ceil(parallelism(left.sparkSession) / n_columns)), n_columns
+    spark = left.sparkSession
+    n_rows, n_columns = side_by_side(spark, lambda: blocks_needed(left), lambda: blocks_needed(movies))
+    return max(n_rows, math.ceil(parallelism(spark) / n_columns)), n_columns
 
 
 def _each_of(n: int) -> Column:

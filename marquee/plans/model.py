@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee import tables
 from marquee.operators import als, evaluation, ratings, vectors
-from marquee.operators.joins import lookup
+from marquee.operators.joins import key_filter, lookup
 from marquee.operators.ranking import pack_lists, with_packed_lists
 from marquee.operators.ridge import Setting
 from marquee.session import checkpoint
@@ -17,6 +17,9 @@ from marquee.sources.store import Store, Update
 MODEL_SETTINGS = "model_settings"
 DEPLOYED_SETTINGS = "deployed_settings"
 
+# About a gigabyte of movie lists.
+MAX_WRITTEN_ENTRIES = 10**8
+
 WARM_USERS = tables.MODEL_USERS.owned_by("warm")
 WARM_MOVIES = tables.MODEL_MOVIES.owned_by("warm")
 
@@ -72,10 +75,32 @@ def write_user_lists(update: Update, model: als.Model, k: int = vectors.USER_LIS
     update.replace(tables.USER_LISTS, with_packed_lists(model.users.select("uid"), best, "uid"))
 
 
+def write_movie_lists(update: Update, movies: DataFrame) -> None:
+    """Replace every movie's uncapped list of similar movies, for ``read_movie_lists``.
+
+    Nearly all pairs can be similar. Where that could exceed ``MAX_WRITTEN_ENTRIES``, a list's entries are left
+    null, and are restored from the model's vectors for the movies that are read.
+    """
+    if movies.count() ** 2 <= MAX_WRITTEN_ENTRIES:
+        update.replace(tables.MOVIE_LISTS, vectors.neighbor_segments(movies, movies))
+    else:
+        update.replace(tables.MOVIE_LISTS, movies.selectExpr("mid AS src_mid", "NULL AS mids", "NULL AS scores"))
+
+
+def read_movie_lists(store: Store, owners: DataFrame) -> DataFrame:
+    """``(src_mid, mid, score)``: the whole stored list of each movie in ``owners (mid)``."""
+    segments = key_filter(owners.selectExpr("mid AS src_mid"), "src_mid")(store.read(tables.MOVIE_LISTS))
+    unwritten = segments.where("mids IS NULL").selectExpr("src_mid AS mid")
+    if not unwritten.isEmpty():
+        movies = store.read(tables.MODEL_MOVIES)
+        segments = vectors.neighbor_segments(movies.join(unwritten, "mid"), movies)
+    return vectors.segment_edges(segments)
+
+
 def write_recommender(store: Store, update: Update, setting: Setting, iterations: int, seed: int) -> None:
-    """Replace the model, every user's list, and every movie's uncapped list of similar movies."""
+    """Replace the model, every user's list, and every movie's list of similar movies."""
     model = write_model(update, store.read(tables.RATINGS), setting, iterations, seed)
-    update.replace(tables.MOVIE_LISTS, vectors.neighbor_segments(model.movies, model.movies))
+    write_movie_lists(update, model.movies)
     write_user_lists(update, model)
 
 

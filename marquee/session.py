@@ -57,6 +57,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, as a written table whose true size the optimizer can see.
+
+    A checkpoint keeps the estimate of its plan, and in a loop of joins those estimates multiply without bound.
+    """
+    path = scratch_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps that each start Spark jobs at the same time, and return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:

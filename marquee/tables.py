@@ -89,9 +89,9 @@ TUNING_RESULTS = Table(
     "baseline_rmse double, is_best boolean",
 )
 TRAINING_PROGRESS = Table("training_progress", "iteration int, n_ratings bigint, loss double, rmse double")
-USER_LISTS = Table("user_lists", f"uid bigint, {_RECS}", layouts=_BY_UID)
+USER_LISTS = Table("user_lists", f"uid bigint, {_RECS}")
 MOVIE_LISTS = Table("movie_lists", "src_mid bigint, mids array<bigint>, scores array<double>")
-NEIGHBOR_LISTS = Table("neighbor_lists", f"src_mid bigint, {_RECS}", layouts=(("src_mid",),))
+NEIGHBOR_LISTS = Table("neighbor_lists", f"src_mid bigint, {_RECS}")
 
 # Genre similarity, stored once per distinct combination of genres
 GENRE_PROFILES = Table("genre_profiles", "mid bigint, profile string", layouts=_BY_MID)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from marquee.operators import als, blocks, joins, ranking, temporal
+from marquee.operators import als, blocks, joins, ranking, retrieval, temporal
 from marquee.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import session_settings, write_tables
@@ -48,6 +48,8 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
     monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 2)
     monkeypatch.setattr(ranking, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(retrieval, "POSTINGS_PER_SHARD", 300)
+    monkeypatch.setattr(retrieval, "QUERY_TERMS_PER_GROUP", 300)
     monkeypatch.setattr(temporal, "STEPS_PER_SLICE", 50)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

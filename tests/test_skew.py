@@ -64,7 +64,7 @@ def test_components_of_a_long_chain_and_a_star(spark, final_links):
 
 
 @pytest.mark.parametrize("k", [1, 4])
-def test_pruned_retrieval_equals_scoring_every_pair(spark, k):
+def test_pruned_retrieval_equals_scoring_every_pair(spark, as_if_large, k):
     draw = random.Random(k)
 
     def terms():

@@ -9,7 +9,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from marquee import tables
-from marquee.operators import als, evaluation, ratings, vectors
+from marquee.operators import als, evaluation, ratings
 from marquee.operators.ranking import unpack_lists
 from marquee.operators.ridge import Setting
 from marquee.plans import model
@@ -102,7 +102,9 @@ def test_settings_trained_together_equal_those_trained_alone(spark, awkward_dir)
     np.testing.assert_allclose([together[mid][3:] for mid in alone], list(alone.values()), atol=1e-4)
 
 
-def test_recommender_lists_agree_with_the_stored_model(spark, awkward_dir):
+@pytest.mark.parametrize("max_written_entries", [0, 10**6])
+def test_recommender_lists_agree_with_the_stored_model(spark, awkward_dir, monkeypatch, max_written_entries):
+    monkeypatch.setattr(model, "MAX_WRITTEN_ENTRIES", max_written_entries)
     store = Store.scratch(spark, awkward_dir)
     model.refresh_recommender(store)
     assert store.note(model.MODEL_SETTINGS) == {"factors": 200, "reg": 0.1, "iterations": 5, "seed": 0}
@@ -116,7 +118,7 @@ def test_recommender_lists_agree_with_the_stored_model(spark, awkward_dir):
 
     units = {mid: v / np.linalg.norm(v) for mid, v in movies.items() if v.any()}
     pairs = [(a, b, float(units[a] @ units[b])) for a in units for b in units if a != b and units[a] @ units[b] > 0.6]
-    assert_rows(vectors.segment_edges(store.read(tables.MOVIE_LISTS)), pairs)
+    assert_rows(model.read_movie_lists(store, store.read(tables.MODEL_MOVIES)), pairs)
     assert {row[0] for row in rows_of(store.read(tables.MOVIE_LISTS))} == movies.keys()
 
 
