@@ -54,7 +54,8 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Order, rank: str = "r
     runs = rows.groupBy(*keys, "_run").agg(F.count("*").alias("_length"), F.max("_row").alias("_last_row"))
     last_rank = F.sum("_length").over(Window.partitionBy(*keys).orderBy("_run"))
     shifts = runs.select(*keys, "_run", (last_rank - F.col("_last_row")).alias("_shift"))
-    return rows.join(shifts, [*keys, "_run"]).select(*df.columns, (F.col("_row") + F.col("_shift")).alias(rank))
+    shifted = rows.join(shifts, [*keys, "_run"]).withColumn(rank, F.col("_row") + F.col("_shift"))
+    return shifted.select(*df.drop(rank).columns, rank)
 
 
 def list_heads(requests: DataFrame, ranked: DataFrame, key: str, length: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from marquee.operators import als, blocks, joins, ranking, retrieval, temporal
+from marquee.operators import als, blocks, joins, ranking, retrieval, temporal, unseen
 from marquee.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import session_settings, write_tables
@@ -51,5 +51,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(retrieval, "POSTINGS_PER_SHARD", 300)
     monkeypatch.setattr(retrieval, "QUERY_TERMS_PER_GROUP", 300)
     monkeypatch.setattr(temporal, "STEPS_PER_SLICE", 50)
+    monkeypatch.setattr(unseen, "BUSY_TRIGGERS", 2)
+    monkeypatch.setattr(unseen, "SLICES_PER_PASS", 6)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marquee.operators import graph, joins, ranking, retrieval
+from marquee.operators import graph, joins, ranking, retrieval, unseen
 from tests.support import assert_rows, executed_plan, frame, rows_of, session_settings
 
 
@@ -53,6 +53,21 @@ def test_large_groups_are_numbered_like_a_window(spark, skewed, as_if_large, key
         assert rows_of(ranking.rank_within(skewed, keys, [F.desc("value")])) == rows_of(expected)
 
 
+def test_a_busy_rater_gets_the_neighbors_that_were_unseen_at_each_turn(spark, as_if_large):
+    draw = random.Random(0)
+    starts = {mid: draw.choice([0, 3 * mid, draw.randrange(300)]) for mid in range(110)}
+    spans = [(7, mid, since, since + draw.choice([5, 40, 999, 999])) for mid, since in starts.items()]
+    found = unseen.unseen_neighbors_at(
+        spark.range(1, 300).selectExpr("7L AS uid", "-1L AS src_mid", "id AS turn", "id AS position"),
+        frame(spark, "uid bigint, mid bigint, since bigint, until bigint", spans),
+        spark.range(120).selectExpr("-1L AS src_mid", "id AS mid", "1 - id / 1000 AS score", "id + 1 AS rank"),
+        k=3,
+    )
+    hidden = {turn: {mid for _, mid, since, until in spans if since <= turn < until} for turn in range(1, 300)}
+    expected = [(turn, mid) for turn in hidden for mid in sorted(set(range(120)) - hidden[turn])[:3]]
+    assert_rows(found.select("turn", "mid"), expected)
+
+
 @pytest.mark.parametrize("final_links", [0, 200])
 def test_components_of_a_long_chain_and_a_star(spark, final_links):
     chain = random.Random(0).sample(range(600), 600)
