@@ -42,9 +42,3 @@ def is_finite_vector(vector: Column | str, size: int) -> Column:
 def root_mean_square(error: Column) -> Column:
     """Aggregate: the root of the mean of the squared non-null values."""
     return F.sqrt(F.avg(F.pow(error, 2)))
-
-
-def fingerprint(*columns: Column | str) -> Column:
-    """Aggregate: 128 bits that identify a set of distinct rows, whatever their order."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *columns)).alias(f"half_{seed}") for seed in (1, 2)]
-    return F.struct(*halves)

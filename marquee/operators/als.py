@@ -77,7 +77,8 @@ class RatingMatrix:
             self.cells = self.cells.withColumn(f"{side}_block", home)
             return
         part = F.coalesce(F.pmod(F.xxhash64("uid", "mid"), "parts"), F.lit(0))
-        placement = {f"{side}_block": ((home + part) % self.n_blocks).cast("int"), f"{side}_split": F.isnotnull("parts")}
+        block = ((home + part) % self.n_blocks).cast("int")
+        placement = {f"{side}_block": block, f"{side}_split": F.isnotnull("parts")}
         self.cells = self.cells.join(F.broadcast(hot), side, "left").withColumns(placement).drop("parts")
 
     def _rated_movies(self) -> DataFrame:
@@ -133,10 +134,11 @@ class RatingMatrix:
         """
         factors, reg = self.settings[0]
         penalty = (F.col("n_ratings") * squared_length(F.slice("features", 1, factors)) * reg).alias("penalty")
+        error = F.get("squared_errors", 0).alias("error")
         terms = (
             self.cells.selectExpr("n", "n * variance AS error")
-            .unionByName(model.movies.select(F.get("squared_errors", 0).alias("error"), penalty), True)
-            .unionByName(model.users.select(penalty), True)
+            .unionByName(model.movies.select(error, penalty), allowMissingColumns=True)
+            .unionByName(model.users.select(penalty), allowMissingColumns=True)
         )
         totals = ["sum(n) AS n_ratings", "sum(error) + sum(penalty) AS loss", "sqrt(sum(error) / sum(n)) AS rmse"]
         return terms.selectExpr(*totals).where("n_ratings > 0")

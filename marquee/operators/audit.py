@@ -25,28 +25,37 @@ def integrity_failures(
     ``label`` holds a row's text: the tag, the username or the movie's name.
     """
     catalog = movies.selectExpr("mid", "name AS label")
-    holders = accounts.groupBy("uid").count()
+    holders = accounts.groupBy("uid").agg(F.count("*").alias("n_holders"))
+    names = accounts.selectExpr("uid", "ts", "username AS label")
     failures = {
-        "rating_unknown_movie": lookup(ratings, catalog.select("mid"), ["mid"], "left_anti"),
-        "rating_without_account": lookup(ratings, holders.select("uid"), ["uid"], "left_anti"),
-        "rating_bad_score": ratings.where(F.isnull("score") | ~F.col("score").isin(HALF_STARS)),
         "rating_repeated_pair": _later_rows_of_pairs(ratings),
-        "tag_unknown_movie": lookup(tags.withColumnRenamed("tag", "label"), catalog.select("mid"), ["mid"], "left_anti"),
-        "account_shared_uid": lookup(
-            accounts.selectExpr("uid", "ts", "username AS label"), holders.where("count > 1"), ["uid"], "left_semi"
-        ),
+        "tag_unknown_movie": lookup(tags.withColumnRenamed("tag", "label"), movies.select("mid"), ["mid"], "left_anti"),
+        "account_shared_uid": lookup(names, holders.where("n_holders > 1"), ["uid"], "left_semi"),
         "movie_unrated": catalog.join(ratings.select("mid").distinct(), "mid", "left_anti"),
         "movie_without_neighbors": catalog.join(neighbors.selectExpr("src_mid AS mid").distinct(), "mid", "left_anti"),
     }
     named = [rows.withColumn("check_name", F.lit(name)) for name, rows in failures.items()]
+    named.append(_faulty_ratings(ratings, movies, holders))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named).fillna({"n_rows": 1})
 
 
+def _faulty_ratings(ratings: DataFrame, movies: DataFrame, holders: DataFrame) -> DataFrame:
+    """The three checks on single ratings, in one pass over them."""
+    with_movie = lookup(ratings, movies.selectExpr("mid", "true AS is_listed"), ["mid"], "left")
+    failed = F.array(
+        F.when(F.isnull("is_listed"), "rating_unknown_movie"),
+        F.when(F.isnull("n_holders"), "rating_without_account"),
+        F.when(F.isnull("score") | ~F.col("score").isin(HALF_STARS), "rating_bad_score"),
+    )
+    checked = lookup(with_movie, holders, ["uid"], "left")
+    return checked.select(*ratings.columns, F.explode(failed).alias("check_name")).where("check_name IS NOT NULL")
+
+
 def _later_rows_of_pairs(ratings: DataFrame) -> DataFrame:
     """All rows of a user and movie but the earliest. Equal rows are counted, so no task numbers them."""
-    rows = ratings.groupBy(*PAIR, F.struct("ts", "score").alias("row")).count()
-    repeated = ratings.groupBy(PAIR).agg(F.count("*").alias("n"), F.min(F.struct("ts", "score")).alias("earliest"))
-    counted = lookup(rows, repeated.where("n > 1"), PAIR)
+    row = F.struct("ts", "score")
+    repeated = ratings.groupBy(PAIR).agg(F.count("*").alias("n"), F.min(row).alias("earliest")).where("n > 1")
+    counted = lookup(ratings, repeated, PAIR).groupBy(*PAIR, row.alias("row"), "earliest").count()
     return counted.selectExpr(*PAIR, "row.*", "count - int(row <=> earliest) AS n_rows").where("n_rows > 0")
 
 

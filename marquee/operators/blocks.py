@@ -34,7 +34,8 @@ def map_blocks(left: DataFrame, right: DataFrame, n_blocks: int, kernel: Kernel,
             if lefts.num_rows and rights.num_rows:
                 yield from kernel(lefts, rights)
 
-    both = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)), True)
+    both = left.withColumn("is_left", F.lit(True))
+    both = both.unionByName(right.withColumn("is_left", F.lit(False)), allowMissingColumns=True)
     placed = both.repartitionById(n_blocks, F.col("block").cast("int")).drop("block")
     arrays = {name: or_empty(name) for name, kind in placed.dtypes if kind.startswith("array")}
     return placed.withColumns(arrays).mapInArrow(run, schema)

@@ -48,7 +48,8 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 def _least_hash_neighbors(links: DataFrame, seed: int) -> DataFrame:
     """``(node, leader)``: among a node and its neighbors, the one with the least hash."""
-    around = links.selectExpr("explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS end")
+    lesser_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS end"
+    around = links.selectExpr("explode(array(a, b)) AS node", lesser_end)
     return around.groupBy("node").agg(F.min_by("end", F.xxhash64(F.lit(seed), "end")).alias("leader"))
 
 

@@ -49,17 +49,18 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, salt_by: str) -> Da
     return salted.join(copied, [key, "_salt"]).drop("_salt")
 
 
-def key_filter(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def key_filter(rows: DataFrame, key: str, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
     """A function that narrows any table to the values of ``key`` that occur in ``rows``.
 
-    A few values become a filter that reaches the scan; more become a semi-join.
+    A few values become a filter that reaches the scan. More become a semi-join, unless ``exact`` is false
+    because a join that follows will drop the other rows anyway.
     """
     keys = rows.select(key).dropna().distinct()
     values = [row[0] for row in keys.limit(MAX_PUSHED_KEYS + 1).collect()]
     if len(values) <= MAX_PUSHED_KEYS:
         wanted = F.col(key).isin(values)
         return lambda table: table.where(wanted)
-    return lambda table: lookup(table, keys, [key], "left_semi")
+    return lambda table: lookup(table, keys, [key], "left_semi") if exact else table
 
 
 def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:

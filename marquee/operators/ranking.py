@@ -72,9 +72,15 @@ def list_heads(requests: DataFrame, ranked: DataFrame, key: str, length: str) ->
     return entries.where(F.col("rank") <= F.col(length)).drop("_page")
 
 
+def longest_request(requests: DataFrame) -> int:
+    """The greatest list length ``num`` that any request asks for, and at least 1."""
+    return requests.agg(F.greatest(F.max("num"), F.lit(1))).first()[0]
+
+
 def ordered_list(value: Column | str, *order: Column | str) -> Column:
     """Aggregate: the group's values as an array, sorted by ``order`` ascending."""
-    entry = F.struct(F.struct(*order).alias("place"), (F.col(value) if isinstance(value, str) else value).alias("value"))
+    value = F.col(value) if isinstance(value, str) else value
+    entry = F.struct(F.struct(*order).alias("place"), value.alias("value"))
     return F.sort_array(F.collect_list(entry))["value"]
 
 

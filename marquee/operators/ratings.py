@@ -46,12 +46,15 @@ def newest_events(events: DataFrame) -> DataFrame:
     )
 
 
-def pair_changes(events: DataFrame, ratings: DataFrame, live_pairs: DataFrame) -> DataFrame:
+def pair_changes(events: DataFrame, ratings: DataFrame, live_pairs: DataFrame, in_place: bool = False) -> DataFrame:
     """The state of each pair that a batch of events touches, next to its ``old_score`` and ``old_ts``.
 
     ``live_pairs`` holds this function's earlier results; a pair that it lacks starts from ``ratings``.
     The newest event sets the score, even over a newer stored row. A stored pair keeps its time, and a
     new pair has the time of its earliest event. ``is_first_event`` marks pairs without earlier events.
+
+    ``in_place`` says that the earlier results were merged into ``ratings``. One that is no longer found there,
+    after a removal or a new load, is then forgotten.
     """
     batch = newest_events(events).select(*PAIR, F.struct("score", "ts", "newest").alias("batch"))
     touched = batch.select(PAIR)
@@ -59,20 +62,19 @@ def pair_changes(events: DataFrame, ratings: DataFrame, live_pairs: DataFrame) -
     stored = stored.select(*PAIR, F.struct("score", "ts").alias("stored"))
     live = live_pairs.join(touched, PAIR, "left_semi")
     live = live.select(*PAIR, F.struct("score", "ts", "was_stored", "newest").alias("live"))
+    known = batch.join(stored, PAIR, "left").join(live, PAIR, "left")
+    if in_place:
+        known = known.withColumn("live", F.expr("if(live.score = stored.score AND live.ts = stored.ts, live, NULL)"))
     was_stored = "coalesce(live.was_stored, stored IS NOT NULL)"
-    return (
-        batch.join(stored, PAIR, "left")
-        .join(live, PAIR, "left")
-        .selectExpr(
-            *PAIR,
-            "if(live.newest >= batch.newest, live.score, batch.score) AS score",
-            f"if({was_stored}, coalesce(live.ts, stored.ts), least(live.ts, batch.ts)) AS ts",
-            f"{was_stored} AS was_stored",
-            "greatest(live.newest, batch.newest) AS newest",
-            "coalesce(live.score, stored.score) AS old_score",
-            "coalesce(live.ts, stored.ts) AS old_ts",
-            "live IS NULL AS is_first_event",
-        )
+    return known.selectExpr(
+        *PAIR,
+        "if(live.newest >= batch.newest, live.score, batch.score) AS score",
+        f"if({was_stored}, coalesce(live.ts, stored.ts), least(live.ts, batch.ts)) AS ts",
+        f"{was_stored} AS was_stored",
+        "greatest(live.newest, batch.newest) AS newest",
+        "coalesce(live.score, stored.score) AS old_score",
+        "coalesce(live.ts, stored.ts) AS old_ts",
+        "live IS NULL AS is_first_event",
     )
 
 
@@ -85,8 +87,8 @@ def merged_scores(ratings: DataFrame, events: DataFrame) -> DataFrame:
 
 def score_totals(ratings: DataFrame) -> DataFrame:
     """Per movie, the number and the sum of its pairs' current scores, before any event."""
-    totals = current_ratings(ratings).groupBy("mid").agg(F.count("*").alias("n_scores"), F.sum("score").alias("score_sum"))
-    return totals.withColumns({"n_inserted": F.lit(0), "n_updated": F.lit(0)})
+    totals = [F.count("*").alias("n_scores"), F.sum("score").alias("score_sum")]
+    return current_ratings(ratings).groupBy("mid").agg(*totals).selectExpr("*", "0L AS n_inserted", "0L AS n_updated")
 
 
 def score_total_deltas(changes: DataFrame) -> DataFrame:

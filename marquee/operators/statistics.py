@@ -79,7 +79,7 @@ def half_star(score: str) -> Column:
 def rating_histograms(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """``(uid, stars, n_ratings)``: ten rows for each distinct uid of ``users``, zeros included."""
     counters = [F.expr(f"count_if(stars = {stars})") for stars in HALF_STARS]
-    counts = ratings.select("uid", half_star("score").alias("stars")).groupBy("uid").agg(F.array(*counters).alias("counts"))
+    counts = ratings.withColumn("stars", half_star("score")).groupBy("uid").agg(F.array(*counters).alias("counts"))
     filled = F.coalesce("counts", F.array_repeat(F.lit(0).cast("bigint"), len(HALF_STARS)))
     buckets = users.select("uid").distinct().join(counts, "uid", "left")
     buckets = buckets.select("uid", F.posexplode(filled).alias("step", "n_ratings"))

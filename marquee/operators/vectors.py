@@ -165,7 +165,8 @@ def neighbor_segments(owners: DataFrame, movies: DataFrame, threshold: float = S
             )
 
     owners = owners.selectExpr("mid AS src_mid", "features")
-    rows, schema = _grid_rows(unit_vectors(owners), n_columns), "src_mid bigint, mids array<bigint>, scores array<double>"
+    rows = _grid_rows(unit_vectors(owners), n_columns)
+    schema = "src_mid bigint, mids array<bigint>, scores array<double>"
     without_direction = owners.where(F.forall("features", lambda value: value == 0))
     empty_lists = without_direction.selectExpr("src_mid", "array() AS mids", "array() AS scores")
     return _map_grid(rows, unit_vectors(movies), n_rows, n_columns, kernel, schema).unionByName(empty_lists)
@@ -191,7 +192,9 @@ def _grid_rows(left: DataFrame, n_columns: int) -> DataFrame:
     return left.withColumn("column", _each_of(n_columns))
 
 
-def _map_grid(rows: DataFrame, movies: DataFrame, n_rows: int, n_columns: int, kernel: Kernel, schema: str) -> DataFrame:
+def _map_grid(
+    rows: DataFrame, movies: DataFrame, n_rows: int, n_columns: int, kernel: Kernel, schema: str
+) -> DataFrame:
     """Run ``kernel`` on each cell of the grid. ``rows`` has one copy per ``column``, and its id first."""
     left = rows.withColumn("block", hash_bucket(n_rows, rows.columns[0]) * n_columns + F.col("column"))
     right = movies.select("mid", "features", _each_of(n_rows).alias("row"))

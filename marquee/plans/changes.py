@@ -42,13 +42,12 @@ def apply_ratings(store: Store, requests: DataFrame) -> None:
 def merge_ratings(store: Store, update: Update, events: DataFrame) -> None:
     """Replace the stored rows of the pairs that ``events`` touch. The rest of the table is not rewritten.
 
-    ``LIVE_PAIRS`` remembers which event set a score, so that a late event cannot undo it. That memory holds
-    only while the table still has the row: a removal or a new load voids it.
+    ``LIVE_PAIRS`` remembers which event set a score, so that a late event cannot undo it.
     """
-    of_raters = key_filter(events, "uid")
+    of_raters = key_filter(events, "uid", exact=False)
     history = of_raters(ratings.scored(store.read(tables.RATINGS)))
-    remembered = of_raters(store.read_or_empty(tables.LIVE_PAIRS)).join(history, history.columns, "left_semi")
-    changes = checkpoint(ratings.pair_changes(events, history, remembered))
+    remembered = of_raters(store.read_or_empty(tables.LIVE_PAIRS))
+    changes = checkpoint(ratings.pair_changes(events, history, remembered, in_place=True))
     update.merge(tables.LIVE_PAIRS, changes)
     update.merge(tables.RATINGS, changes)
 

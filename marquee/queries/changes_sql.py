@@ -39,7 +39,8 @@ FULL JOIN (SELECT uid, mid, last(stars::DOUBLE ORDER BY ts_ms, request_id) AS sc
 USING (uid, mid)"""
 
 RATING_LOG_EXPORT = f"""
-SELECT request_id, 'MOVIE_RATING_PREFIX:' || concat_ws('|', uid, mid, regexp_replace(stars::VARCHAR, '0$', ''), ts) AS line
+SELECT request_id,
+       'MOVIE_RATING_PREFIX:' || concat_ws('|', uid, mid, regexp_replace(stars::VARCHAR, '0$', ''), ts) AS line
 FROM {_ACCEPTED_RATINGS}"""
 
 TAG_SUBMISSION = f"""
@@ -56,7 +57,8 @@ FROM movies LEFT JOIN texts USING (mid)"""
 REGISTRATION = f"SELECT request_id, username, uid, outcome FROM {JUDGED_SIGNUPS}"
 
 PREFERENCE_UPDATE = f"""
-SELECT username, uid, is_first AND n IS NULL AS is_first, coalesce(pref_genres, []) || coalesce(chosen, []) AS pref_genres,
+SELECT username, uid, is_first AND n IS NULL AS is_first,
+       coalesce(pref_genres, []) || coalesce(chosen, []) AS pref_genres,
        coalesce(n, 0) AS n_changes
 FROM accounts
 LEFT JOIN (SELECT username, flatten(list({CHOSEN_GENRES} ORDER BY ts_ms, request_id)) AS chosen, count(*) AS n
@@ -68,6 +70,7 @@ FROM movies ANTI JOIN (FROM api_requests WHERE route = 'remove_movie') USING (mi
 UNION ALL SELECT 'ratings', uid, mid, ts, NULL
 FROM ratings ANTI JOIN (FROM api_requests WHERE route = 'remove_rating') USING (uid, mid)
 UNION ALL SELECT 'movie_tags', uid, mid, ts, tag
-FROM movie_tags ANTI JOIN (SELECT uid, mid, arg AS tag FROM api_requests WHERE route = 'remove_tag') USING (uid, mid, tag)
+FROM movie_tags
+ANTI JOIN (SELECT uid, mid, arg AS tag FROM api_requests WHERE route = 'remove_tag') USING (uid, mid, tag)
 UNION ALL SELECT 'accounts', uid, NULL, ts, username
 FROM accounts ANTI JOIN (FROM api_requests WHERE route = 'remove_user') USING (username)"""

@@ -34,6 +34,12 @@ def content_top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.top_content_neighbors(members, content.similar_profiles(members))
 
 
+def hashed_genre_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``content_top_neighbors`` from fixed-width vectors, in which terms that share a bucket count as one."""
+    members = checkpoint(content.genre_profiles(read_table(spark, data_dir, tables.MOVIES), content.HASH_BUCKETS))
+    return content.top_content_neighbors(members, content.similar_profiles(members))
+
+
 def credit_and_tag_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's twenty most similar movies by cast, directors and user tags."""
     movies, tags = read_tables(spark, data_dir, tables.MOVIES, tables.MOVIE_TAGS)

@@ -13,7 +13,8 @@ _CREDIT_AND_TAG_TERMS = f"""(
 
 def _weights(terms: str) -> str:
     return f"""
-        SELECT *, count(*) OVER (PARTITION BY term) AS df, tf * ln(((SELECT count(*) FROM movies) + 1) / (df + 1)) AS weight
+        SELECT *, count(*) OVER (PARTITION BY term) AS df,
+               tf * ln(((SELECT count(*) FROM movies) + 1) / (df + 1)) AS weight
         FROM (SELECT mid, term, count(*) AS tf FROM {terms} WHERE term <> '' GROUP BY ALL)"""
 
 

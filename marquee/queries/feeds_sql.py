@@ -2,7 +2,15 @@
 
 from marquee.queries.live_sql import ONLINE_LISTS
 from marquee.queries.search_sql import MORE_LIKE_THIS
-from marquee.queries.shared_sql import COUNTS, DISTINCT_TAGS, GENRE_SCORES, PREDICTIONS, RANKED_NEIGHBORS, best, detailed
+from marquee.queries.shared_sql import (
+    COUNTS,
+    DISTINCT_TAGS,
+    GENRE_SCORES,
+    PREDICTIONS,
+    RANKED_NEIGHBORS,
+    best,
+    detailed,
+)
 from marquee.queries.statistics_sql import HOT_MOVIES, MOST_RATED_MOVIES, NEWEST_MOVIES
 
 COLD_START_FEED = f"""
@@ -16,7 +24,8 @@ _BLENDED = f"""(
         SELECT uid, last(mid ORDER BY ts, mid) AS src_mid
         FROM (SELECT uid, mid, ts FROM ratings UNION ALL SELECT uid, mid, ts FROM rating_events) GROUP BY uid),
     weighted AS (
-        SELECT uid, mid, 'cf' AS source, score * 0.3 AS score FROM seeds JOIN {RANKED_NEIGHBORS} USING (src_mid) WHERE rank <= 6
+        SELECT uid, mid, 'cf' AS source, score * 0.3 AS score
+        FROM seeds JOIN {RANKED_NEIGHBORS} USING (src_mid) WHERE rank <= 6
         UNION ALL SELECT uid, mid, 'content', score * 0.3 FROM seeds JOIN ({MORE_LIKE_THIS}) USING (src_mid)
         UNION ALL SELECT uid, mid, 'stream', score * 0.4 FROM ({ONLINE_LISTS}) WHERE rank <= 6)
     SELECT *, (row_number() OVER (PARTITION BY uid ORDER BY round(score, 9) DESC, mid, source))::INTEGER AS rank
@@ -31,7 +40,8 @@ def _feeds(lists: str) -> str:
         WITH own AS (SELECT username, rank, mid, source, score FROM accounts JOIN {lists} USING (uid)),
         served AS (
             FROM own
-            UNION ALL SELECT username, rank, mid, 'genre', score FROM ({COLD_START_FEED}) ANTI JOIN own USING (username))
+            UNION ALL SELECT username, rank, mid, 'genre', score
+            FROM ({COLD_START_FEED}) ANTI JOIN own USING (username))
         FROM {detailed("served")} QUALIFY rank = min(rank) OVER (PARTITION BY username, mid))"""
 
 

@@ -31,11 +31,13 @@ LOG_TO_RECOMMENDATIONS = f"""
 {_lists_after(f"({LOGGED_EVENTS})", "next_mid IS NULL")}
 SELECT uid, turn AS n_events, mid AS trigger_mid, coalesce(mids, []) AS mids, top_score
 FROM timeline
-LEFT JOIN (SELECT seq, list(mid ORDER BY rank) AS mids, arg_min(score, rank) AS top_score FROM lists GROUP BY seq) USING (seq)
+LEFT JOIN (SELECT seq, list(mid ORDER BY rank) AS mids, arg_min(score, rank) AS top_score FROM lists GROUP BY seq)
+USING (seq)
 WHERE next_mid IS NULL"""
 
 UNSEEN_NEIGHBORS = f"""
-SELECT uid, src_mid, (row_number() OVER (PARTITION BY uid, src_mid ORDER BY score DESC, mid))::INTEGER AS rank, mid, score
+SELECT uid, src_mid, (row_number() OVER (PARTITION BY uid, src_mid ORDER BY score DESC, mid))::INTEGER AS rank,
+       mid, score
 FROM (SELECT DISTINCT uid, mid AS src_mid FROM rating_events) JOIN movie_neighbors USING (src_mid)
 ANTI JOIN {SEEN} USING (uid, mid) QUALIFY rank <= 20"""
 

@@ -11,7 +11,8 @@ _JUDGED_LINES = f"""(
                 WHEN NOT {is_integer("f[2]")} THEN 2
                 WHEN file_name = 'ratings.csv' AND NOT {is_decimal("f[3]")} THEN 3
                 WHEN NOT {is_integer("f[4]")} THEN 4 END AS bad_field
-    FROM (SELECT *, list_transform(string_split(line, if(file_name = 'movies.csv', '^', ',')), lambda x: {trimmed("x")}) AS f
+    FROM (SELECT *, list_transform(string_split(line, if(file_name = 'movies.csv', '^', ',')),
+                                   lambda x: {trimmed("x")}) AS f
           FROM import_lines WHERE file_name IN ('movies.csv', 'ratings.csv', 'tags.csv')))"""
 
 _VALID = f"{_JUDGED_LINES} WHERE NOT is_short AND bad_field IS NULL"
@@ -39,12 +40,14 @@ CATALOG_LOAD = f"""
 SELECT mid, name, n_lines, coalesce(n_ratings, 0) AS n_ratings, coalesce(n_tags, 0) AS n_tags, tags
 FROM (SELECT mid, arg_max(name, line_id) AS name, count(*) AS n_lines FROM m GROUP BY mid)
 LEFT JOIN (SELECT mid, count(*) AS n_ratings FROM r GROUP BY mid) USING (mid)
-LEFT JOIN (SELECT mid, count(*) AS n_tags, string_agg(DISTINCT tag, '|' ORDER BY tag) AS tags FROM t GROUP BY mid) USING (mid)"""
+LEFT JOIN (SELECT mid, count(*) AS n_tags, string_agg(DISTINCT tag, '|' ORDER BY tag) AS tags FROM t GROUP BY mid)
+USING (mid)"""
 
 # The calendar repeats every 146,097 days, so a month is found for any number of seconds.
 FULL_REFRESH = f"""
 {_LOADED},
-days AS (SELECT mid, (ts - (ts % 86400 + 86400) % 86400) // 86400 AS day, (day % 146097 + 146097) % 146097 AS in_cycle FROM r),
+days AS (SELECT mid, (ts - (ts % 86400 + 86400) % 86400) // 86400 AS day,
+                (day % 146097 + 146097) % 146097 AS in_cycle FROM r),
 months AS (SELECT DISTINCT mid, day - in_cycle, date_trunc('month', DATE '1970-01-01' + in_cycle::INTEGER) FROM days),
 rated AS (SELECT arg_max(genres, line_id) AS genres FROM m SEMI JOIN r USING (mid) GROUP BY mid)
 SELECT 'movies' AS table_name, count(*) AS n_entries FROM m
@@ -54,7 +57,8 @@ UNION ALL SELECT 'rejects', count(*) FROM ({IMPORT_REJECTS})
 UNION ALL SELECT unnest(['search_documents', 'content_lists']), count(DISTINCT mid) FROM m
 UNION ALL SELECT unnest(['rating_counts', 'averages', 'movie_lists']), count(DISTINCT mid) FROM r
 UNION ALL SELECT 'monthly_counts', count(*) FROM months
-UNION ALL SELECT 'genre_lists', count(DISTINCT genre) FROM genre_list JOIN rated ON contains(lower(genres), lower(genre))
+UNION ALL SELECT 'genre_lists', count(DISTINCT genre)
+FROM genre_list JOIN rated ON contains(lower(genres), lower(genre))
 UNION ALL SELECT 'user_lists', count(DISTINCT uid) FROM r"""
 
 TAGGED_CATALOG = f"""
@@ -87,7 +91,8 @@ RATINGS_KEYED_STORE = " UNION ALL ".join(
 STORE_INTEGRITY_AUDIT = """
 SELECT 'rating_unknown_movie' AS check_name, count(*) AS n_checked,
        count(*) FILTER (mid NOT IN (SELECT mid FROM movies)) AS n_failed FROM ratings
-UNION ALL SELECT 'rating_without_account', count(*), count(*) FILTER (uid NOT IN (SELECT uid FROM accounts)) FROM ratings
+UNION ALL SELECT 'rating_without_account', count(*),
+       count(*) FILTER (uid NOT IN (SELECT uid FROM accounts)) FROM ratings
 UNION ALL SELECT 'rating_bad_score', count(*),
        count(*) FILTER (score IS NULL OR score NOT IN (0.5, 1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5)) FROM ratings
 UNION ALL SELECT 'rating_repeated_pair', count(*), count(*) - count(DISTINCT (uid, mid)) FROM ratings

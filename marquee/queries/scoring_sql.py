@@ -17,7 +17,8 @@ _LISTS = best(PREDICTIONS, "uid", 20)
 
 PREDICTED_RATINGS = f"""
 SELECT uid, mid, round({_PREDICTION}, 9) AS prediction
-FROM (SELECT DISTINCT uid, mid FROM rating_events) JOIN {USER_VECTORS} u USING (uid) JOIN {MOVIE_VECTORS} m USING (mid)"""
+FROM (SELECT DISTINCT uid, mid FROM rating_events)
+JOIN {USER_VECTORS} u USING (uid) JOIN {MOVIE_VECTORS} m USING (mid)"""
 
 STORED_MODEL_RMSE = f"""
 SELECT count(*) AS n_ratings, count({_PREDICTION}) AS n_scored, sqrt(avg(pow({_PREDICTION} - score, 2))) AS rmse
@@ -59,7 +60,8 @@ SELECT src_mid, count(*)::INTEGER AS n_recs, list({'mid': mid, 'score': score} O
 FROM movie_neighbors GROUP BY src_mid"""
 
 NEIGHBOR_COMPONENTS = """
-WITH RECURSIVE links AS (SELECT src_mid AS a, mid AS b FROM movie_neighbors UNION SELECT mid, src_mid FROM movie_neighbors),
+WITH RECURSIVE
+links AS (SELECT src_mid AS a, mid AS b FROM movie_neighbors UNION SELECT mid, src_mid FROM movie_neighbors),
 nodes AS (SELECT mid FROM movies UNION SELECT a FROM links),
 reached(origin, mid) AS (
     SELECT mid, mid FROM nodes WHERE mid NOT IN (SELECT a FROM links WHERE b < a)

@@ -10,14 +10,16 @@ _TEXTS = f"""(
 def index_of(texts: str) -> str:
     """Index entries with their statistics, for rows ``(mid, field, text)``."""
     return f"""(
-        SELECT *, (sum(tf) OVER (PARTITION BY field, mid))::BIGINT AS dl, count(*) OVER (PARTITION BY field, term) AS df,
-               count(DISTINCT mid) OVER (PARTITION BY field) AS n_docs, sum(tf) OVER (PARTITION BY field) / n_docs AS avgdl
+        SELECT *, (sum(tf) OVER (PARTITION BY field, mid))::BIGINT AS dl,
+               count(*) OVER (PARTITION BY field, term) AS df,
+               count(DISTINCT mid) OVER (PARTITION BY field) AS n_docs,
+               sum(tf) OVER (PARTITION BY field) / n_docs AS avgdl
         FROM (SELECT field, term, mid, count(*) AS tf
               FROM (SELECT mid, field, {terms_of("text")} AS term FROM {texts}) GROUP BY ALL))"""
 
 
 def _words(route: str) -> str:
-    return f"(SELECT DISTINCT * FROM (SELECT arg AS query, {terms_of('arg')} AS word FROM api_requests WHERE route = '{route}'))"
+    return f"(SELECT DISTINCT arg AS query, {terms_of('arg')} AS word FROM api_requests WHERE route = '{route}')"
 
 
 SEARCH_INDEX = f"SELECT * FROM {index_of(_TEXTS)}"
@@ -29,11 +31,13 @@ WITH per_field AS (
 scores AS (SELECT query, mid, max(score) AS score FROM per_field GROUP BY ALL)
 SELECT query, rank, mid, score FROM {best("scores", "query", 100)}"""
 
+# DuckDB measures edits in bytes, so the letters of each pair are first mapped to one byte each.
 FUZZY_GENRE_SEARCH = f"""
 WITH per_word AS (
     SELECT query, mid, word, max((1 - edits / greatest(length(word), length(term))) * {BM25}) AS score
     FROM (SELECT *, array_to_string(list_distinct(string_split(word || term, '')), '') AS letters,
-                 array_to_string(list_transform(generate_series(1, length(letters)), lambda i: chr(i::INTEGER)), '') AS codes,
+                 array_to_string(list_transform(generate_series(1, length(letters)),
+                                                lambda i: chr(i::INTEGER)), '') AS codes,
                  levenshtein(translate(word, letters, codes), translate(term, letters, codes)) AS edits
           FROM {_words("genres")}, (SELECT DISTINCT {terms_of("genres")} AS term FROM movies))
     JOIN {index_of(_TEXTS)} USING (term)

@@ -61,13 +61,15 @@ MEMBERS = "(SELECT genre, mid FROM genre_list JOIN movies ON genres <> '' AND co
 GENRE_SCORES = f"(SELECT genre, mid, average AS score, n_scores FROM {MEMBERS} JOIN {AVERAGES} USING (mid))"
 
 RANKED_NEIGHBORS = """(
-    SELECT *, (row_number() OVER (PARTITION BY src_mid ORDER BY score DESC, mid))::INTEGER AS rank FROM movie_neighbors)"""
+    SELECT *, (row_number() OVER (PARTITION BY src_mid ORDER BY score DESC, mid))::INTEGER AS rank
+    FROM movie_neighbors)"""
 
 MERGED_RATINGS = f"""(
     SELECT uid, mid, coalesce(e.score, s.score) AS score, coalesce(s.ts, e.ts) AS ts,
            s.ts IS NOT NULL AS is_stored, e.ts IS NOT NULL AS is_live
     FROM (SELECT uid, mid, last(score ORDER BY ts, score) AS score, min(ts) AS ts FROM {SCORED_RATINGS} GROUP BY ALL) s
-    FULL JOIN (SELECT uid, mid, last(score ORDER BY ts, seq) AS score, min(ts) AS ts FROM {SCORED_EVENTS} GROUP BY ALL) e
+    FULL JOIN (SELECT uid, mid, last(score ORDER BY ts, seq) AS score, min(ts) AS ts
+               FROM {SCORED_EVENTS} GROUP BY ALL) e
     USING (uid, mid))"""
 
 PREDICTIONS = f"""(

@@ -8,6 +8,7 @@ from marquee import tables
 from marquee.operators import catalog, statistics
 from marquee.operators.ranking import unpack_lists
 from marquee.plans.statistics import refresh_statistics, update_score_totals
+from marquee.session import checkpoint
 from marquee.sources.folders import read_tables
 from marquee.sources.store import Store
 
@@ -50,26 +51,24 @@ def genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies rated most often in the latest month, running on into earlier months."""
     movies, ratings = read_tables(spark, data_dir, tables.MOVIES, tables.RATINGS)
-    chart = statistics.hot_movies(statistics.monthly_totals(ratings), CHART_LENGTH)
-    return _with_details(chart.select("rank", "mid", "yearmonth", "n_ratings"), movies, ratings)
+    monthly = checkpoint(statistics.monthly_totals(ratings))
+    chart = statistics.hot_movies(monthly, CHART_LENGTH).select("rank", "mid", "yearmonth", "n_ratings")
+    return catalog.with_details(chart, movies, statistics.averages_of(statistics.movie_totals(monthly)))
 
 
 def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies with the most ratings of all time."""
     movies, ratings = read_tables(spark, data_dir, tables.MOVIES, tables.RATINGS)
-    chart = statistics.most_rated(statistics.rating_counts(ratings), CHART_LENGTH)
-    return _with_details(chart.select("rank", "mid", "n_ratings"), movies, ratings)
+    totals = checkpoint(statistics.rating_totals(ratings))
+    chart = statistics.most_rated(totals, CHART_LENGTH).select("rank", "mid", "n_ratings")
+    return catalog.with_details(chart, movies, statistics.averages_of(totals))
 
 
 def newest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently released movies."""
     movies, ratings = read_tables(spark, data_dir, tables.MOVIES, tables.RATINGS)
-    chart = catalog.newest_movies(movies, CHART_LENGTH)
-    return _with_details(chart.select("rank", "mid", "issue_date"), movies, ratings)
-
-
-def _with_details(chart: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    return catalog.with_details(chart, movies, statistics.average_scores(ratings))
+    chart = catalog.newest_movies(movies, CHART_LENGTH).select("rank", "mid", "issue_date")
+    return catalog.with_details(chart, movies, statistics.average_scores(ratings.join(chart, "mid", "left_semi")))
 
 
 def rating_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

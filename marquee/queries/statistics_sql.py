@@ -1,6 +1,15 @@
 """SQL definitions of the reports in ``statistics``."""
 
-from marquee.queries.shared_sql import AVERAGES, COUNTS, GENRE_SCORES, MEMBERS, MERGED_RATINGS, YEARMONTH, best, detailed
+from marquee.queries.shared_sql import (
+    AVERAGES,
+    COUNTS,
+    GENRE_SCORES,
+    MEMBERS,
+    MERGED_RATINGS,
+    YEARMONTH,
+    best,
+    detailed,
+)
 
 _MONTHLY = f"(SELECT mid, {YEARMONTH} AS yearmonth, count(*) AS n_ratings FROM ratings GROUP BY ALL)"
 

@@ -37,12 +37,14 @@ WITH pairs AS (
     SELECT uid, mid, first(ts ORDER BY is_live, ts) AS ts
     FROM (SELECT uid, mid, ts, false AS is_live FROM ratings UNION ALL SELECT uid, mid, ts, true FROM rating_events)
     GROUP BY ALL)
-SELECT yearmonth, (row_number() OVER (PARTITION BY yearmonth ORDER BY n_ratings DESC, mid))::INTEGER AS rank, mid, n_ratings
+SELECT yearmonth, (row_number() OVER (PARTITION BY yearmonth ORDER BY n_ratings DESC, mid))::INTEGER AS rank,
+       mid, n_ratings
 FROM (SELECT {YEARMONTH} AS yearmonth, mid, count(*) AS n_ratings FROM pairs GROUP BY ALL) QUALIFY rank <= 100"""
 
 LIVE_GENRE_TOP_MOVIES = f"""
 WITH scores AS (
-    SELECT genre, mid, avg(score) AS score, count(*) AS n_ratings FROM {MERGED_RATINGS} JOIN {MEMBERS} USING (mid) GROUP BY ALL)
+    SELECT genre, mid, avg(score) AS score, count(*) AS n_ratings
+    FROM {MERGED_RATINGS} JOIN {MEMBERS} USING (mid) GROUP BY ALL)
 SELECT genre, rank, mid, score, n_ratings FROM {best("scores", "genre", 10)}"""
 
 PREDICTION_ERROR = f"""
@@ -62,7 +64,8 @@ SELECT term, mid, tf, dl, df FROM {index_of("texts")}"""
 MAINTAINED_ACCOUNTS = f"""
 WITH everyone AS (
     SELECT *, NULL AS opened FROM accounts
-    UNION ALL SELECT username, uid, true, ts_ms // 1000, [], (ts_ms, request_id) FROM {JUDGED_SIGNUPS} WHERE outcome = 'created'),
+    UNION ALL SELECT username, uid, true, ts_ms // 1000, [], (ts_ms, request_id)
+    FROM {JUDGED_SIGNUPS} WHERE outcome = 'created'),
 choices AS (
     SELECT username, flatten(list({CHOSEN_GENRES} ORDER BY ts_ms, request_id)) AS chosen
     FROM api_requests JOIN everyone USING (username)

@@ -74,6 +74,11 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+def checkpoint_all(spark: SparkSession, *builders: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Build and checkpoint independent results side by side."""
+    return side_by_side(spark, *(lambda build=build: checkpoint(build()) for build in builders))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate, which takes no job to obtain."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -26,13 +26,15 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Make a new file appear whole or not at all. An existing file is never replaced."""
+    def create_text(self, path: str, text: str) -> bool:
+        """Make a new file appear whole or not at all. Returns false, and leaves it alone, if the file exists."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        is_created = not self.exists(path) and self._system.rename(draft, self._path(path))
+        if not is_created and not self.exists(path):
+            raise OSError(f"Could not create {path}.")
+        return is_created

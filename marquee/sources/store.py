@@ -29,12 +29,18 @@ INCREMENTS_PER_FOLD = 8
 
 _CONCURRENT_WRITES = 8
 _PUBLISHING = threading.Lock()
+_EMPTY = {"copies": [], "increments": []}
+
+
+class ConcurrentUpdateError(RuntimeError):
+    """Two jobs added to one table at the same time. Nothing of the later one was published."""
 
 
 class Store:
-    """The tables under ``root``. One process may write to a store at a time; any number may read.
+    """The tables under ``root``.
 
     Tables that the store has not replaced are taken from ``base``, a read-only folder of ``<name>.parquet``.
+    Several applications can write to one store only where a rename never replaces a file, as on HDFS.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
@@ -77,11 +83,7 @@ class Store:
             update = Update(self, pool)
             yield update
             tables = {name: write.result() for name, write in update._writes.items()}
-        with _PUBLISHING:
-            last = self._version()
-            number = last["number"] + 1
-            version = {"number": number, "tables": last["tables"] | tables, "notes": last["notes"] | update._notes}
-            self._files.create_text(self._version_path(number), json.dumps(version, indent=1))
+        self._publish(tables, update._notes, update._extended)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the newest version does not use, for the operator's retention policy to expire."""
@@ -90,6 +92,18 @@ class Store:
         found = self._files.matching(f"{self.root}/[!_]*/*")
         return sorted(path for path in found if "/".join(path.split("/")[-2:]) not in used)
 
+    def _publish(self, tables: dict, notes: dict, extended: dict) -> None:
+        """Add the next version. If another job gets there first, try again on top of its version."""
+        with _PUBLISHING:
+            while True:
+                last = self._version()
+                if clashes := [name for name, entry in extended.items() if last["tables"].get(name, _EMPTY) != entry]:
+                    raise ConcurrentUpdateError(f"Another job has changed {', '.join(clashes)} meanwhile.")
+                number = last["number"] + 1
+                version = {"number": number, "tables": last["tables"] | tables, "notes": last["notes"] | notes}
+                if self._files.create_text(self._version_path(number), json.dumps(version, indent=1)):
+                    return
+
     def _version_path(self, number: int) -> str:
         return f"{self.root}/_versions/{number:012d}.json"
 
@@ -107,7 +121,7 @@ class Store:
         return known
 
     def _entry(self, table: Table) -> dict:
-        return self._version()["tables"].get(table.name, {"copies": [], "increments": []})
+        return self._version()["tables"].get(table.name, _EMPTY)
 
     def _base_folders(self, table: Table) -> list[str]:
         path = f"{self.base}/{table.name}.parquet"
@@ -153,6 +167,7 @@ class Update:
         self._pool = pool
         self._writes: dict[str, Future] = {}
         self._notes: dict[str, Any] = {}
+        self._extended: dict[str, dict] = {}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content, in each of its layouts."""
@@ -192,7 +207,7 @@ class Update:
         return self._store._load(table, self._writes[table.name].result())
 
     def _add_increment(self, table: Table, rows: DataFrame) -> None:
-        entry = self._store._entry(table)
+        entry = self._extended[table.name] = self._store._entry(table)
         order = table.layouts[0] if table.layouts else ()
 
         def write_and_fold() -> dict:

@@ -39,7 +39,8 @@ def track_trending_movies(
 
     def apply(batch: DataFrame, update: Update) -> None:
         n_total = store.note("trending_total", 0) + batch.count()
-        counters = checkpoint(statistics.frequent_movies(batch, store.read_or_empty(tables.TRENDING_COUNTERS), 4 * one_in))
+        earlier = store.read_or_empty(tables.TRENDING_COUNTERS)
+        counters = checkpoint(statistics.frequent_movies(batch, earlier, capacity=4 * one_in))
         trending = counters.where(F.col("est_count") * one_in >= n_total).withColumn("n_total", F.lit(n_total))
         update.replace(tables.TRENDING_COUNTERS, counters)
         update.replace(tables.TRENDING_MOVIES, trending)

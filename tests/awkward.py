@@ -20,9 +20,11 @@ STORED_NAMES = ["guest", "ann", "Ann", " ann", "", "🍿", "AaAa", "BBBB", "poly
 NEW_NAMES = ["Aa", "BB", "C#", "AaBB", "zoë", "🎬 fan", "late"]
 
 WORDS = "the the the and and of night Night city star STAR war dark river café straße мир 電影 o'neil 42 ½ x".split()
-GENRES = [*DEFAULT_GENRES[:5], "Drama", "Drama", "drama ", "Sci-Fi", "Film-Noir", "Postwar", "Science Fiction", "Drâma", ""]
+GENRES = [*DEFAULT_GENRES[:5], "Drama", "Drama", "drama ", "Sci-Fi", "Film-Noir", "Postwar", "Science Fiction"]
+GENRES += ["Drâma", ""]
 TAGS = [None, "", " ", "twist", "Twist", " twist\t", "dark city", "a|b", "a,b", "🍿", "～", "night night", '"star"']
-ISSUES = [None, "", "May 4, 2011", "MAY 04, 2011", "February 29, 2024", "February 29, 2023", "Sept. 3, 1990", "2025-04-12"]
+ISSUES = [None, "", "May 4, 2011", "MAY 04, 2011", "February 29, 2024", "February 29, 2023"]
+ISSUES += ["Sept. 3, 1990", "2025-04-12"]
 ISSUES += ["May 4, 2031 ", "May 4, 2031\n", "december 31, 2099", "June 0, 2020", "March 1, 0000", "October 10, 1582"]
 SCORES = [step / 2 for step in range(1, 11)] * 2 + [0.0, 0.25, 3.75, -0.5, 5.25, 7.0, math.nan, math.inf, -math.inf]
 
@@ -43,8 +45,8 @@ def awkward_tables(seed: int = 0) -> dict[tables.Table, list[tuple]]:
     draw = _Draw(seed)
     return {
         tables.MOVIES: draw.movies(),
-        tables.RATINGS: draw.with_repeats([(draw.user(), draw.movie(), draw.score(), draw.second()) for _ in range(450)]),
-        tables.MOVIE_TAGS: draw.with_repeats([(draw.user(), draw.movie(), draw.tag(), draw.second()) for _ in range(200)]),
+        tables.RATINGS: draw.with_repeats([draw.activity(draw.score) for _ in range(450)]),
+        tables.MOVIE_TAGS: draw.with_repeats([draw.activity(draw.tag) for _ in range(200)]),
         tables.ACCOUNTS: draw.accounts(),
         tables.GENRE_LIST: [(genre,) for genre in DEFAULT_GENRES],
         tables.IMPORT_LINES: [(3 * number, *draw.delivered_line()) for number in range(400)],
@@ -81,6 +83,9 @@ class _Draw(random.Random):
     def tag(self):
         return self.choice(TAGS)
 
+    def activity(self, value):
+        return self.user(), self.movie(), value(), self.second()
+
     def joined(self, separator, pool, most):
         return separator.join(self.choices(pool, k=self.randint(0, most)))
 
@@ -93,7 +98,8 @@ class _Draw(random.Random):
         def texts():
             people = ["Ada One", "ada one ", "Bo Two", "Cy Three", "Di Four", "Ed Five", "Twist", ""]
             own = [self.joined(" ", WORDS, 3), self.joined(", ", WORDS, 40), "97 minutes", self.choice(ISSUES), "2011"]
-            own += ["English|日本語", self.joined("|", GENRES, 3), self.joined("|", people, 4), self.joined("|", people, 1)]
+            own += ["English|日本語", self.joined("|", GENRES, 3)]
+            own += [self.joined("|", people, 4), self.joined("|", people, 1)]
             return [self.mostly(text, None) for text in own]
 
         copied = texts()
@@ -110,14 +116,17 @@ class _Draw(random.Random):
 
     def integer_text(self, value):
         value = value % 10**18 if abs(value) >= 10**18 else value
-        return self.mostly(str(value), f" {value}\t", f"+{abs(value)}", "", "x", "1" * 19, "1.0", "١", f"{value} ", "- 1")
+        others = [f" {value}\t", f"+{abs(value)}", "", "x", "1" * 19, "1.0", "١", f"{value}\u2028", "- 1"]
+        return self.mostly(str(value), *others)
 
     def rating_fields(self):
         score = self.mostly(str(self.choice(SCORES[:20])), "4", "-0.25", " 3.50 ", "NaN", "", ".5", "4.", "1e1", '"4"')
-        return [self.integer_text(self.user()), self.integer_text(self.movie()), score, self.integer_text(self.second())]
+        ids = [self.integer_text(self.user()), self.integer_text(self.movie())]
+        return [*ids, score, self.integer_text(self.second())]
 
     def line(self, separator, fields):
-        return separator.join(self.mostly(fields, fields[:-1], fields + ["extra"], [""], fields + [""])) + self.mostly("", "\r")
+        fields = self.mostly(fields, fields[:-1], fields + ["extra"], [""], fields + [""])
+        return separator.join(fields) + self.mostly("", "\r")
 
     def delivered_line(self):
         rating = self.rating_fields()
@@ -132,7 +141,8 @@ class _Draw(random.Random):
 
     def log_line(self):
         message = RATING_MARKER + self.line("|", self.rating_fields())
-        return self.mostly(f"INFO : {message}", None, "", "served", message.lower(), message + message, RATING_MARKER + message)
+        others = [None, "", "served", message.lower(), message + message, RATING_MARKER + message]
+        return self.mostly(f"INFO : {message}", *others)
 
     def request(self, request_id):
         reads = "guess guess wish hot search genres same info tag myrate stat mytag rating rating user user".split()
@@ -141,7 +151,7 @@ class _Draw(random.Random):
         arguments = {
             "pref": self.joined(",", ["Drama", "Action", " War", ""], 3),
             "search": self.joined(" ", [*WORDS, "unheard"], 4),
-            "genres": self.joined(" ", ["Drama", "drma", "darma", "acion", "Comedyyy", "sci", "fi", "fa", "nior", "war"], 2),
+            "genres": self.joined(" ", "Drama drma darma acion Comedyyy sci fi fa nior war".split(), 2),
         }
         if route in ("register", "remove_user"):
             username = self.mostly(self.choice(NEW_NAMES), "AaAa", "BBBB", "squatter", "b")

@@ -27,7 +27,8 @@ _ARROW_TYPES = {
 
 def arrow_table(schema: Table | str, rows: list[tuple]) -> pa.Table:
     columns = [column.split() for column in getattr(schema, "schema", schema).split(", ")]
-    return pa.table({name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(columns)})
+    arrays = [pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (_, kind) in enumerate(columns)]
+    return pa.table(arrays, names=[name for name, _ in columns])
 
 
 def frame(spark: SparkSession, schema: Table | str, rows: list[tuple]) -> DataFrame:

@@ -47,7 +47,10 @@ def test_a_journal_that_has_grown_is_applied_once(spark, awkward_dir, job):
 
 
 def test_a_new_score_keeps_the_first_time_and_its_log_line_parses_back(spark, small_store):
-    rated = [request(2, 200_100, "rate", "ann", mid=1, score=9.0), request(1, 200_900, "rate", "ann", mid=1, score=7.25)]
+    rated = [
+        request(2, 200_100, "rate", "ann", mid=1, score=9.0),
+        request(1, 200_900, "rate", "ann", mid=1, score=7.25),
+    ]
     changes.apply_ratings(small_store, journal(spark, *rated))
     assert_rows(small_store.read(tables.RATINGS).where("mid = 1"), [(7, 1, 3.63, 100)])
     assert_rows(small_store.read(changes.SUBMITTED_RECENT).select("uid", "recent.score"), [(7, [3.63, 4.5])])

@@ -40,10 +40,12 @@ def test_is_finite(spark):
 
 def test_months_begin_in_the_given_time_zone(spark):
     assert_maps(spark, dates.yearmonth, "bigint", {1580515199: 202001, 1580515200: 202002, 0: 197001, -1: 196912})
-    assert_maps(spark, lambda ts: dates.yearmonth(ts, "Asia/Shanghai"), "bigint", {1580486399: 202001, 1580486400: 202002})
+    in_shanghai = {1580486399: 202001, 1580486400: 202002}
+    assert_maps(spark, lambda ts: dates.yearmonth(ts, "Asia/Shanghai"), "bigint", in_shanghai)
 
 
 def test_written_date(spark):
     readable = {"May 4, 2011": date(2011, 5, 4), "FEBRUARY 29, 2024": date(2024, 2, 29)}
-    others = ["February 30, 2025", "Sept. 3, 1990", "Sep 3, 1990", "2025-04-12", "May 4, 2011\n", "May 4,2011", "", None]
+    others = ["February 30, 2025", "Sept. 3, 1990", "Sep 3, 1990", "2025-04-12"]
+    others += ["May 4, 2011\n", "May 4,2011", "", None]
     assert_maps(spark, dates.written_date, "string", readable | dict.fromkeys(others))

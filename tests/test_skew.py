@@ -13,7 +13,8 @@ from tests.support import assert_rows, executed_plan, frame, rows_of, session_se
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key", "id * 7919 % 30011 AS value")
+    rows = spark.range(30_000, numPartitions=8)
+    return rows.selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key", "id * 7919 % 30011 AS value")
 
 
 def largest_task_share(df):
@@ -37,9 +38,9 @@ def test_spark_can_split_a_lookup_in_a_grouped_table(spark, skewed, as_if_large)
 def test_a_salted_join_spreads_the_hot_key(spark, skewed, as_if_large):
     right = spark.range(30).selectExpr("if(id < 20, 0, id) AS key", "id AS other")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        salted = joins.salted_join(skewed, right, "key", "id")
-        assert largest_task_share(salted) < 0.3 < 0.9 < largest_task_share(skewed.join(right, "key"))
-        assert salted.exceptAll(skewed.join(right, "key")).isEmpty() and salted.count() == skewed.join(right, "key").count()
+        salted, plain = joins.salted_join(skewed, right, "key", "id"), skewed.join(right, "key")
+        assert largest_task_share(salted) < 0.3 < 0.9 < largest_task_share(plain)
+        assert salted.exceptAll(plain).isEmpty() and salted.count() == plain.count()
 
 
 def test_top_k_cuts_groups_before_the_shuffle(skewed):
@@ -92,11 +93,12 @@ def test_pruned_retrieval_equals_scoring_every_pair(spark, as_if_large, k):
         for mid, weights in movies.items():
             if len(shared := boosts.keys() & weights.keys()) >= need:
                 ranked[query].append((-sum(boosts[term] * weights[term] for term in shared), mid))
-    query_rows = [(query, term, boost, need) for query, (boosts, need) in queries.items() for term, boost in boosts.items()]
+    query_rows = [(query, *entry, need) for query, (boosts, need) in queries.items() for entry in boosts.items()]
     postings = [(term, mid, weight) for mid, weights in movies.items() for term, weight in weights.items()]
     found = retrieval.best_matches(
         frame(spark, "query bigint, term bigint, boost double, need int", query_rows),
         frame(spark, "term bigint, mid bigint, weight double", postings),
         k,
     )
-    assert_rows(found, [(q, mid, -score, rank) for q in ranked for rank, (score, mid) in enumerate(sorted(ranked[q])[:k], 1)])
+    best = {query: enumerate(sorted(entries)[:k], 1) for query, entries in ranked.items()}
+    assert_rows(found, [(query, mid, -score, rank) for query in best for rank, (score, mid) in best[query]])

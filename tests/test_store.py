@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from marquee import session, tables
 from marquee.plans import maintenance
-from marquee.sources import folders, store as store_module
+from marquee.sources import folders
+from marquee.sources import store as store_module
 from marquee.sources.store import Store
 from tests.support import assert_rows, executed_plan, frame, rows_of, session_settings, write_tables
 
@@ -68,6 +69,20 @@ def test_many_increments_are_folded_without_changing_the_tables(spark, store, mo
     assert len({Path(file).parent for file in store.read(LOG).inputFiles()}) == 2
 
 
+def test_jobs_may_overlap_unless_they_add_to_the_same_table(spark, store):
+    def append_while_another_job_writes(table, rows):
+        with store.update() as update:
+            update.append(LOG, frame(spark, LOG, [(1,)]))
+            with Store(spark, store.root).update() as other:
+                other.replace(table, frame(spark, table, rows))
+
+    append_while_another_job_writes(PRICES, [(1, 2.5)])
+    assert (rows_of(store.read(LOG)), rows_of(store.read(PRICES))) == ([(1,)], [(1, 2.5)])
+    with pytest.raises(store_module.ConcurrentUpdateError):
+        append_while_another_job_writes(LOG, [(9,)])
+    assert rows_of(store.read(LOG)) == [(9,)]
+
+
 def test_base_tables_are_read_but_never_written(spark, tmp_path):
     base = write_tables(tmp_path / "base", {LOG: [(1,)]})
     store = Store.scratch(spark, base)
@@ -89,11 +104,13 @@ def test_misuse_is_an_error(spark, store):
 
 @pytest.mark.parametrize("key", ["uid", "mid"])
 def test_one_key_lies_in_a_small_share_of_the_files(spark, store, key):
-    rows = spark.range(40_000).selectExpr("if(id % 3 = 0, 0, id % 1009) AS uid", "id % 997 AS mid", "3d AS score", "id AS ts")
+    columns = ["if(id % 3 = 0, 0, id % 1009) AS uid", "id % 997 AS mid", "3d AS score", "id AS ts"]
+    rows = spark.range(40_000).selectExpr(*columns)
     many_files = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, many_files), store.update() as update:
         update.replace(tables.RATINGS, rows)
-    files = [pq.read_table(file.removeprefix("file:"))[key].to_numpy() for file in store.read(tables.RATINGS, key).inputFiles()]
+    paths = [file.removeprefix("file:") for file in store.read(tables.RATINGS, by=key).inputFiles()]
+    files = [pq.read_table(path)[key].to_numpy() for path in paths]
     assert len(files) == 16 and sum(ids.min() <= 500 <= ids.max() for ids in files) <= 2
     assert max(map(len, files)) < 2 * 40_000 / 16
 
@@ -128,6 +145,7 @@ def test_scratch_data_goes_to_the_configured_shared_folder():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert session.scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})).startswith("hdfs:///shared/marquee-")
+    configured = cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert session.scratch_folder(configured).startswith("hdfs:///shared/marquee-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.scratch_folder(cluster({}))

@@ -59,10 +59,12 @@ def expected_warm_start(folder):
 
 def assert_fold_in_is_exact(spark, folder):
     movies = dict(sql_rows(folder, f"FROM {shared_sql.MOVIE_VECTORS}"))
-    current = f"SELECT uid, mid, score FROM {shared_sql.MERGED_RATINGS} SEMI JOIN {shared_sql.SCORED_EVENTS} USING (uid)"
+    active = f"{shared_sql.MERGED_RATINGS} SEMI JOIN {shared_sql.SCORED_EVENTS} USING (uid)"
+    current = f"SELECT uid, mid, score FROM {active}"
     triples = [row for row in sql_rows(folder, current) if row[1] in movies]
     counts = Counter(uid for uid, _, _ in triples)
-    expected = [(uid, i, float(x), counts[uid]) for uid, vector in solve(triples, movies).items() for i, x in enumerate(vector)]
+    solved = solve(triples, movies)
+    expected = [(uid, i, float(value), counts[uid]) for uid in solved for i, value in enumerate(solved[uid])]
     assert_rows(training.als_fold_in_users(spark, folder), expected)
 
 
@@ -112,7 +114,8 @@ def test_recommender_lists_agree_with_the_stored_model(spark, awkward_dir, monke
     solved = solve(by_movie(sql_rows(awkward_dir, USABLE)), users)
     np.testing.assert_allclose([movies[mid] for mid in solved], list(solved.values()), atol=1e-4)
 
-    best = {uid: sorted((-round(u @ v, 9), mid) for mid, v in movies.items() if u @ v > 0)[:20] for uid, u in users.items()}
+    scores = {uid: [(-round(u @ v, 9), mid) for mid, v in movies.items() if u @ v > 0] for uid, u in users.items()}
+    best = {uid: sorted(entries)[:20] for uid, entries in scores.items()}
     expected = [(uid, rank, mid, float(-score)) for uid in users for rank, (score, mid) in enumerate(best[uid], 1)]
     assert_rows(unpack_lists(store.read(tables.USER_LISTS)), expected)
 
@@ -141,7 +144,8 @@ def test_tuning_finds_a_setting_as_good_as_spark_ml(spark, larger_sample_dir):
     assert best.n_train + best.n_test == len(sql_rows(larger_sample_dir, USABLE))
 
     usable, is_test = ratings.scored(read_table(spark, larger_sample_dir, tables.RATINGS)), evaluation.is_test_pair()
-    trainer = ALS(rank=best.factors, regParam=best.reg, maxIter=5, userCol="uid", itemCol="mid", ratingCol="score", seed=1)
+    columns = {"userCol": "uid", "itemCol": "mid", "ratingCol": "score"}
+    trainer = ALS(rank=best.factors, regParam=best.reg, maxIter=5, seed=1, **columns)
     predicted = trainer.setColdStartStrategy("drop").fit(usable.where(~is_test)).transform(usable.where(is_test))
     n_scored, rmse = predicted.agg(*evaluation.error_figures()).first()
     assert best.n_scored == n_scored and best.rmse < 1.03 * rmse

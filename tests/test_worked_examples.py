@@ -11,8 +11,9 @@ from marquee.functions.text import genre_terms
 from marquee.operators import catalog, content, feeds, fuzzy, online, ranking, search, vectors
 from marquee.plans import content as content_jobs
 from marquee.queries import content_sql
-from marquee.queries.content import genre_term_buckets
+from marquee.queries.content import genre_term_buckets, hashed_genre_neighbors
 from marquee.sources.store import Store
+from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, write_tables
 
 TITLES_AND_GENRES = [
@@ -51,7 +52,8 @@ def test_weights_equal_those_of_spark_ml(store):
     counter = CountVectorizer(inputCol="terms", outputCol="tf").fit(movies)
     counted = counter.transform(movies)
     weighed = IDF(inputCol="tf", outputCol="weights").fit(counted).transform(counted).collect()
-    expected = [(row.mid, counter.vocabulary[i], float(row.weights[int(i)])) for row in weighed for i in row.weights.indices]
+    entries = [(row.mid, *entry) for row in weighed for entry in zip(row.weights.indices, row.weights.values)]
+    expected = [(mid, counter.vocabulary[index], float(weight)) for mid, index, weight in entries]
     assert_rows(content.with_tfidf(content.genre_term_counts(movies), movies).select("mid", "term", "weight"), expected)
 
 
@@ -69,25 +71,36 @@ def test_terms_that_share_a_bucket_add_up(spark, store, awkward_dir):
     assert_matches_sql(counts, awkward_dir, f"SELECT mid, term, tf FROM ({content_sql.GENRE_TFIDF})")
 
 
+def test_hashed_neighbors_are_those_of_genres_named_by_their_buckets(spark, awkward_dir, tmp_path):
+    genres = {mid: "" for mid, *_ in awkward_tables()[tables.MOVIES]}
+    for mid, _, tf, bucket, _ in rows_of(genre_term_buckets(spark, awkward_dir)):
+        genres[mid] += f"{bucket}|" * tf
+    renamed = [(mid, *[""] * 6, text, "", "") for mid, text in genres.items()]
+    folder = write_tables(tmp_path, {tables.MOVIES: renamed})
+    assert_matches_sql(hashed_genre_neighbors(spark, awkward_dir), folder, content_sql.CONTENT_TOP_NEIGHBORS)
+
+
 def test_search_in_the_stored_index(spark, store):
     content_jobs.rebuild_search_index(store)
     hits = search.search(content_jobs.read_search_index(store), frame(spark, "query string", [("STAR dark, dark",)]))
-    assert_rows(to_six_places(hits).drop("query"), [(1, 3, 1.778741), (2, 6, 1.063073), (3, 1, 0.715668), (4, 2, 0.598913)])
+    expected = [(1, 3, 1.778741), (2, 6, 1.063073), (3, 1, 0.715668), (4, 2, 0.598913)]
+    assert_rows(to_six_places(hits).drop("query"), expected)
 
 
 def test_close_terms_are_all_those_within_the_allowed_edits(spark):
     spellings = spark.range(2, 256).select(F.translate(F.substring(F.bin("id"), 2, 7), "01", "aé").alias("word"))
     vocabulary = spellings.toDF("term")
-    within = spellings.crossJoin(vocabulary).where(F.levenshtein("word", "term") <= fuzzy.allowed_edits(F.length("word")))
+    within = spellings.join(vocabulary, F.levenshtein("word", "term") <= fuzzy.allowed_edits(F.length("word")))
     assert rows_of(fuzzy.close_terms(spellings, vocabulary).select("word", "term")) == rows_of(within)
 
 
 def test_live_score(spark):
     similarities = {10: [0.9, 0.8, 0.75, 0.7], 11: [0.65, None, 0.8, 0.9], 12: [0.7, None, None, None]}
     edges = [(owner, mid, score) for owner, row in similarities.items() for mid, score in enumerate(row, 1) if score]
+    recent = [(7, 1, 5.0), (7, 2, 4.0), (7, 3, 3.0), (7, 4, 1.0)]
     scored = online.score_candidates(
         frame(spark, "uid bigint, mid bigint", [(7, mid) for mid in similarities]),
-        frame(spark, "uid bigint, rated_mid bigint, rating double", [(7, 1, 5.0), (7, 2, 4.0), (7, 3, 3.0), (7, 4, 1.0)]),
+        frame(spark, "uid bigint, rated_mid bigint, rating double", recent),
         online.ListedSimilarity(frame(spark, tables.MOVIE_NEIGHBORS, edges)),
         ["uid"],
     )
