@@ -11,8 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split hot join keys at run time, and keep small but costly stages on several cores.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Gather lists and sketches for a few thousand groups without sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Loops and streams run the same plans again and again: keep their code, and let go of their checkpoints.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
