@@ -30,8 +30,9 @@ def squared_length(vector: Column | str) -> Column:
 
 
 def unit_length(vector: str) -> Column:
-    """A non-zero vector scaled to length 1. Scaling inside ``aggregate`` measures it once, not per component."""
-    return F.aggregate(vector, F.lit(0.0), F.hypot, lambda length: F.transform(vector, lambda value: value / length))
+    """A non-zero vector scaled to length 1. Inside the lambda, the length would be measured per component."""
+    lengths = F.array_repeat(F.aggregate(vector, F.lit(0.0), F.hypot), F.size(vector))
+    return F.zip_with(vector, lengths, lambda value, length: value / length)
 
 
 def is_finite_vector(vector: Column | str, size: int) -> Column:

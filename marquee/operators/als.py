@@ -14,12 +14,12 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import squared_length
 from marquee.operators import blocks, ridge
-from marquee.operators.blocks import hash_bucket, map_blocks
+from marquee.operators.blocks import hash_bucket, map_blocks, pack_blocks
 from marquee.operators.joins import lookup
 from marquee.operators.ridge import Setting
 from marquee.session import checkpoint, parallelism
@@ -31,7 +31,6 @@ MIN_BLOCK_CELLS = 10_000
 MAX_BLOCK_CELLS = 2_000_000
 
 _PARTNER = {"uid": "mid", "mid": "uid"}
-_NUMPY_TYPES = {"array<float>": "float32", "array<double>": "float64"}
 
 
 class Model(NamedTuple):
@@ -42,48 +41,52 @@ class Model(NamedTuple):
 
 
 class RatingMatrix:
-    """Ratings with finite scores, laid out in blocks for solving either side.
+    """Ratings with finite scores, laid out in blocks for solving either side, 'uid' or 'mid'.
 
     ``settings`` are the models to solve side by side; their vectors lie end to end in ``features``.
     """
 
     def __init__(self, ratings: DataFrame, settings: Sequence[Setting]):
         self.settings = list(settings)
-        self.width = sum(setting.factors for setting in settings)
-        cells = ratings.groupBy("uid", "mid").agg(
-            F.count("*").alias("n"), F.avg("score").alias("score"), F.var_pop("score").alias("variance")
-        )
-        self.cells = checkpoint(cells)
-        n_cells = self.cells.count()
-
-        # A cell needs at most one partner vector, which bounds what a block receives.
-        fitting = min(MAX_BLOCK_CELLS, 8 * blocks.BLOCK_VALUES // self.width)
-        cores = parallelism(ratings.sparkSession)
-        full_waves = cores * max(math.ceil(n_cells / (cores * fitting)), 1)
-        block_cells = min(fitting, max(MIN_BLOCK_CELLS, math.ceil(n_cells / full_waves)))
+        totals = [F.count("*").alias("n"), F.avg("score").alias("score"), F.var_pop("score").alias("variance")]
+        cells = checkpoint(ratings.groupBy("uid", "mid").agg(*totals))
+        n_cells = cells.count()
+        block_cells = _cells_per_block(n_cells, self.settings, parallelism(ratings.sparkSession))
         self.n_blocks = max(math.ceil(n_cells / block_cells), 1)
 
-        # Fewer than 4 * n_blocks ids per side can hold more than a quarter of a block each.
-        ends = self.cells.selectExpr("stack(2, 'uid', uid, 'mid', mid) AS (side, id)")
-        parts = ends.groupBy("side", "id").agg(F.ceil(F.count("*") * 4 / block_cells).alias("parts"))
-        hot = checkpoint(parts.where("parts > 1"))
+        # Fewer than 4 * n_blocks ids per side can each hold over a quarter of a block, so these can be broadcast.
+        ends = cells.selectExpr("stack(2, 'uid', uid, 'mid', mid) AS (side, id)").groupBy("side", "id")
+        hot = checkpoint(ends.agg(F.ceil(F.count("*") * 4 / block_cells).alias("parts")).where("parts > 1"))
         self._split_sides = {row.side for row in hot.select("side").distinct().collect()}
         for side in _PARTNER:
-            self._assign_blocks(side, hot.where(F.col("side") == side).selectExpr(f"id AS {side}", "parts"))
-
-    def _assign_blocks(self, side: str, hot: DataFrame) -> None:
-        home = hash_bucket(self.n_blocks, side)
-        if side not in self._split_sides:
-            self.cells = self.cells.withColumn(f"{side}_block", home)
-            return
-        part = F.coalesce(F.pmod(F.xxhash64("uid", "mid"), "parts"), F.lit(0))
-        block = ((home + part) % self.n_blocks).cast("int")
-        placement = {f"{side}_block": block, f"{side}_split": F.isnotnull("parts")}
-        self.cells = self.cells.join(F.broadcast(hot), side, "left").withColumns(placement).drop("parts")
+            cells = self._with_blocks(cells, side, hot)
+        self.cells = cells
+        self._packed: dict[str, DataFrame] = {}
+
+    def _with_blocks(self, cells: DataFrame, side: str, hot: DataFrame) -> DataFrame:
+        """Cells with their block on one side. A hot id's cells are dealt over ``parts`` neighboring blocks."""
+        if side in self._split_sides:
+            own = hot.where(F.col("side") == side).selectExpr(f"id AS {side}", "parts")
+            cells = cells.join(F.broadcast(own), side, "left").fillna({"parts": 1})
+        else:
+            cells = cells.withColumn("parts", F.lit(1))
+        block = (hash_bucket(self.n_blocks, side) + F.expr("pmod(xxhash64(uid, mid), parts)")) % self.n_blocks
+        placement = {f"{side}_block": block.cast("int"), f"{side}_split": F.col("parts") > 1}
+        return cells.withColumns(placement).drop("parts")
+
+    def _packed_cells(self, side: str) -> DataFrame:
+        """One side's blocks with thousands of cells to a row, so that every half-step moves only a few rows."""
+        if side not in self._packed:
+            partner = _PARTNER[side]
+            roles = [f"{side} AS id", f"{partner} AS partner", f"{partner}_block AS reader"]
+            own = self.cells.selectExpr(f"{side}_block AS block", *roles, f"{side}_split AS is_split", "n", "score")
+            self._packed[side] = checkpoint(pack_blocks(own, self.n_blocks))
+        return self._packed[side]
 
     def _rated_movies(self) -> DataFrame:
         """``(mid, readers)``: the user blocks that need each movie's vector."""
-        return self.cells.groupBy("mid").agg(F.collect_set("uid_block").alias("readers"))
+        needs = self.cells.select("mid", "uid_block").distinct().repartition(self.n_blocks, "mid")
+        return needs.groupBy("mid").agg(F.collect_list("uid_block").alias("readers"))
 
     def given_movies(self, movies: DataFrame) -> DataFrame:
         """Starting vectors for ``solve``, from a vector table that covers every rated movie."""
@@ -91,41 +94,39 @@ class RatingMatrix:
 
     def random_movies(self, seed: int) -> DataFrame:
         """Starting vectors for ``solve``, of about unit length, that depend only on the seed and the id."""
-        uniform = f"xxhash64({seed}L, mid, i) / pow(2, 63)"
-        pieces = [f"transform(sequence(1, {k}), i -> float({uniform} * sqrt(3 / {k})))" for k, _ in self.settings]
-        movies = self._rated_movies().repartition(self.n_blocks, "mid")
-        return movies.withColumn("features", F.expr(f"concat({', '.join(pieces)})"))
+
+        def uniform(factors: int) -> Column:
+            scale = math.sqrt(3 / factors) / 2**63
+            copies = F.array_repeat(F.xxhash64(F.lit(seed), "mid"), factors)
+            return F.transform(copies, lambda own, position: (F.xxhash64(own, position) * scale).cast("float"))
+
+        pieces = [uniform(setting.factors) for setting in self.settings]
+        return self._rated_movies().withColumn("features", F.concat(*pieces))
 
     def solve(self, side: str, fixed: DataFrame) -> DataFrame:
-        """The best vectors of one side, 'uid' or 'mid', given the other side's, in the same precision.
+        """The best vectors of one side given the other side's, in the same precision, and checkpointed.
 
         Beside ``features``, the result has ``n_ratings``, each setting's ``squared_errors`` on the id's
         cells, and the ``readers`` that make it the ``fixed`` side of the next call.
         """
-        partner, settings, vector_type = _PARTNER[side], self.settings, dict(fixed.dtypes)["features"]
-        shipped = fixed.selectExpr(f"{partner} AS partner", "features", "explode(readers) AS block")
-        head = "id bigint, n_ratings bigint, readers array<int>"
-        solved = f"{head}, features {vector_type}, squared_errors array<double>"
-
-        def run(cells: DataFrame, kernel, schema: str) -> DataFrame:
-            roles = [f"{side} AS id", f"{partner} AS partner", f"{side}_block AS block", f"{partner}_block AS reader"]
-            own = cells.selectExpr(*roles, "n", "score")
-            return map_blocks(own, shipped, self.n_blocks, partial(kernel, settings=settings), schema)
-
-        if side not in self._split_sides:
-            return run(self.cells, ridge.solve_ids, solved).withColumnRenamed("id", side)
+        settings = self.settings
+        schema = ridge.SOLUTION_SCHEMA.format(vector_type=dict(fixed.dtypes)["features"])
+        shipped = fixed.selectExpr(f"{_PARTNER[side]} AS owner", "features", "explode(readers) AS block")
+        kernel = partial(ridge.solve_block, settings=settings)
+        solved = checkpoint(map_blocks(self._packed_cells(side), shipped, self.n_blocks, kernel, schema))
 
         def add_and_solve(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield ridge.solve_parts(parts, settings, _NUMPY_TYPES[vector_type])
+            yield ridge.solve_parts(parts, settings)
 
-        whole = run(self.cells.where(f"NOT {side}_split"), ridge.solve_ids, solved)
-        parts = run(self.cells.where(f"{side}_split"), ridge.summarize_parts, f"{head}, moments array<double>")
-        return whole.union(parts.groupBy("id").applyInArrow(add_and_solve, solved)).withColumnRenamed("id", side)
+        if side in self._split_sides:
+            joined_up = solved.where("size(moments) > 0").groupBy("id").applyInArrow(add_and_solve, schema)
+            solved = solved.where("size(moments) = 0").union(checkpoint(joined_up))
+        return solved.drop("moments").withColumnRenamed("id", side)
 
     def iterate(self, movies: DataFrame) -> Model:
-        """One alternation: users from movies, then movies from those users. Both are checkpointed."""
-        users = checkpoint(self.solve("uid", movies))
-        return Model(users, checkpoint(self.solve("mid", users)))
+        """One alternation: users from movies, then movies from those users."""
+        users = self.solve("uid", movies)
+        return Model(users, self.solve("mid", users))
 
     def fit_quality(self, model: Model) -> DataFrame:
         """``(n_ratings, loss, rmse)`` of the first setting after ``iterate``; no row without ratings.
@@ -144,6 +145,13 @@ class RatingMatrix:
         return terms.selectExpr(*totals).where("n_ratings > 0")
 
 
+def _cells_per_block(n_cells: int, settings: Sequence[Setting], cores: int) -> int:
+    """A size that fills all cores evenly. A cell needs at most one partner vector, which bounds a task's memory."""
+    fitting = min(MAX_BLOCK_CELLS, 8 * blocks.BLOCK_VALUES // sum(setting.factors for setting in settings))
+    n_blocks = cores * max(math.ceil(n_cells / (cores * fitting)), 1)
+    return min(fitting, max(MIN_BLOCK_CELLS, math.ceil(n_cells / n_blocks)))
+
+
 def train(
     ratings: DataFrame, settings: Sequence[Setting] = (Setting(),), iterations: int = ITERATIONS, seed: int = 0
 ) -> Model:

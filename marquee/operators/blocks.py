@@ -41,6 +41,24 @@ def map_blocks(left: DataFrame, right: DataFrame, n_blocks: int, kernel: Kernel,
     return placed.withColumns(arrays).mapInArrow(run, schema)
 
 
+def pack_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
+    """Each ``block`` as a few rows in which every other column is an array. ``unpack_block`` undoes this."""
+    columns = [(name, kind) for name, kind in rows.dtypes if name != "block"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays = {name: pa.ListArray.from_arrays([0, batch.num_rows], batch[name]) for name, _ in columns}
+            yield pa.record_batch({"block": batch["block"][:1]} | arrays)
+
+    schema = ", ".join(["block int", *(f"{name} array<{kind}>" for name, kind in columns)])
+    return rows.repartitionById(n_blocks, "block").mapInArrow(pack, schema)
+
+
+def unpack_block(packed: pa.Table) -> pa.Table:
+    """The rows that ``pack_blocks`` packed."""
+    return pa.table({name: pc.list_flatten(packed[name]) for name in packed.column_names})
+
+
 def or_empty(array: str) -> Column:
     """An array column without nulls. Spark's Arrow writer takes quadratic time over a run of null arrays."""
     return F.expr(f"coalesce({array}, array())")

@@ -14,7 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marquee.operators.blocks import strips, to_lists, to_matrix
+from marquee.operators.blocks import strips, to_lists, to_matrix, unpack_block
+
+# A row has either features and squared errors, or the moments of one part of a split id.
+SOLUTION_SCHEMA = (
+    "id bigint, n_ratings bigint, readers array<int>, features {vector_type}, squared_errors array<double>, "
+    "moments array<double>"
+)
 
 
 class Setting(NamedTuple):
@@ -36,7 +42,7 @@ class _Block:
     def __init__(self, cells: pa.Table, partners: pa.Table):
         cells = cells.sort_by([("id", "ascending"), ("partner", "ascending")])
         self.vectors = to_matrix(partners["features"])
-        self.vector_rows = pc.index_in(cells["partner"], partners["partner"].combine_chunks()).to_numpy()
+        self.vector_rows = pc.index_in(cells["partner"], partners["owner"].combine_chunks()).to_numpy()
         self.ids, self.starts, self.sizes = np.unique(cells["id"].to_numpy(), return_index=True, return_counts=True)
         self.n_ratings = np.add.reduceat(cells["n"].to_numpy(), self.starts)
         self.scales = np.sqrt(cells["n"].to_numpy()).astype(self.vectors.dtype)
@@ -50,38 +56,24 @@ class _Block:
         vectors *= self.scales[cells][..., None]
         return vectors, self.targets[cells][..., None]
 
-
-def solve_ids(cells: pa.Table, partners: pa.Table, settings: Sequence[Setting]) -> Iterator[pa.RecordBatch]:
-    """Solve ids whose cells are all in this block. Those with equally many cells are solved as one stack."""
-    block = _Block(cells, partners)
-    features = np.empty((len(block.ids), block.vectors.shape[1]), block.vectors.dtype)
-    errors = np.empty((len(block.ids), len(settings)))
-    for size in np.unique(block.sizes):
-        alike = np.flatnonzero(block.sizes == size)
-        for index, (setting, span) in enumerate(zip(settings, spans(settings))):
-            for strip in strips(len(alike), size * setting.factors, 2**18):
-                stack = alike[strip]
-                a, y = block.equations(block.starts[stack, None] + np.arange(size), span)
-                x = _ridge(a, y, setting.reg * block.n_ratings[stack])
-                features[stack, span] = x[..., 0]
-                errors[stack, index] = np.square(a @ x - y).sum(axis=(1, 2))
-    yield _solutions(block.ids, block.n_ratings, block.readers, features, errors)
+    def rows(self, ids: slice, features: np.ndarray, errors: np.ndarray, moments: np.ndarray) -> pa.RecordBatch:
+        """Rows of ``SOLUTION_SCHEMA`` for some of the ids."""
+        columns = {"id": self.ids[ids], "n_ratings": self.n_ratings[ids], "readers": self.readers[ids]}
+        arrays = {"features": features, "squared_errors": errors, "moments": moments}
+        return pa.record_batch(columns | {name: to_lists(values) for name, values in arrays.items()})
 
 
-def summarize_parts(cells: pa.Table, partners: pa.Table, settings: Sequence[Setting]) -> Iterator[pa.RecordBatch]:
-    """For ids that are split over blocks: this block's share of ``[A y]' [A y]``, which adds up across blocks."""
-    block = _Block(cells, partners)
-    for row, (start, size) in enumerate(zip(block.starts, block.sizes)):
-        own = np.arange(start, start + size)
-        systems = [np.hstack(block.equations(own, span), dtype=np.float64) for span in spans(settings)]
-        moments = np.concatenate([(system.T @ system).ravel() for system in systems])
-        columns = {"id": block.ids, "n_ratings": block.n_ratings, "readers": block.readers}
-        summary = {name: values[row : row + 1] for name, values in columns.items()}
-        yield pa.record_batch(summary | {"moments": to_lists(moments[None])})
+def solve_block(packed_cells: pa.Table, partners: pa.Table, settings: Sequence[Setting]) -> Iterator[pa.RecordBatch]:
+    """A solution for each id whose cells are all in this block, and ``moments`` for each that is split."""
+    cells = unpack_block(packed_cells)
+    if (whole := cells.filter(pc.invert(cells["is_split"]))).num_rows:
+        yield _solve_whole(_Block(whole, partners), settings)
+    if (split := cells.filter(cells["is_split"])).num_rows:
+        yield from _summarize_parts(_Block(split, partners), settings)
 
 
-def solve_parts(parts: Iterator[pa.RecordBatch], settings: Sequence[Setting], dtype: str) -> pa.RecordBatch:
-    """Add up one id's results of ``summarize_parts`` and solve them."""
+def solve_parts(parts: Iterator[pa.RecordBatch], settings: Sequence[Setting]) -> pa.RecordBatch:
+    """Add up the ``moments`` of one id and solve them."""
     moments, n_ratings, readers = 0.0, 0, set()
     for batch in parts:
         moments += to_matrix(batch["moments"]).sum(axis=0)
@@ -94,9 +86,33 @@ def solve_parts(parts: Iterator[pa.RecordBatch], settings: Sequence[Setting], dt
         x = np.linalg.solve(own[:-1, :-1] + reg * n_ratings * np.eye(factors), own[:-1, -1])
         vectors.append(x)
         errors.append(np.append(x, -1) @ own @ np.append(x, -1))
-    reader_lists = pa.array([sorted(readers)], pa.list_(pa.int32()))
-    features = np.concatenate(vectors, dtype=dtype)[None]
-    return _solutions(batch["id"][:1], [n_ratings], reader_lists, features, np.array([errors]))
+    solution = [batch["id"][0], n_ratings, sorted(readers), np.concatenate(vectors).tolist(), errors, []]
+    return pa.record_batch([[value] for value in solution], batch.schema)
+
+
+def _solve_whole(block: _Block, settings: Sequence[Setting]) -> pa.RecordBatch:
+    """Ids with equally many cells are solved as one stack of systems."""
+    features = np.empty((len(block.ids), block.vectors.shape[1]), block.vectors.dtype)
+    errors = np.empty((len(block.ids), len(settings)))
+    for index, (setting, span) in enumerate(zip(settings, spans(settings))):
+        for size in np.unique(block.sizes):
+            alike = np.flatnonzero(block.sizes == size)
+            for strip in strips(len(alike), size * setting.factors, 2**17):
+                stack = alike[strip]
+                a, y = block.equations(block.starts[stack, None] + np.arange(size), span)
+                x = _ridge(a, y, setting.reg * block.n_ratings[stack])
+                features[stack, span] = x[..., 0]
+                errors[stack, index] = np.square(a @ x - y).sum(axis=(1, 2))
+    return block.rows(slice(None), features, errors, np.empty((len(block.ids), 0)))
+
+
+def _summarize_parts(block: _Block, settings: Sequence[Setting]) -> Iterator[pa.RecordBatch]:
+    """This block's share of each id's ``[A y]' [A y]``, which adds up across blocks."""
+    for row, (start, size) in enumerate(zip(block.starts, block.sizes)):
+        cells = np.arange(start, start + size)
+        systems = (np.hstack(block.equations(cells, span), dtype=np.float64) for span in spans(settings))
+        moments = np.concatenate([(system.T @ system).ravel() for system in systems])
+        yield block.rows(slice(row, row + 1), block.vectors[:1, :0], np.empty((1, 0)), moments[None])
 
 
 def _ridge(a: np.ndarray, y: np.ndarray, penalties: np.ndarray) -> np.ndarray:
@@ -109,8 +125,3 @@ def _ridge(a: np.ndarray, y: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     gram = a @ transposed if has_few_equations else transposed @ a
     np.einsum("ijj->ij", gram)[:] += penalties[:, None]
     return transposed @ np.linalg.solve(gram, y) if has_few_equations else np.linalg.solve(gram, transposed @ y)
-
-
-def _solutions(ids, n_ratings, readers: pa.Array, features: np.ndarray, errors: np.ndarray) -> pa.RecordBatch:
-    columns = {"id": ids, "n_ratings": n_ratings, "readers": readers}
-    return pa.record_batch(columns | {"features": to_lists(features), "squared_errors": to_lists(errors)})

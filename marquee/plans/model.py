@@ -155,7 +155,7 @@ def fold_in_users(store: Store, events: DataFrame) -> DataFrame:
     events = ratings.scored(ratings.as_events(events))
     history = lookup(ratings.scored(store.read(tables.RATINGS)), events.select("uid").distinct(), ["uid"], "left_semi")
     current = ratings.merged_scores(history, events)
-    fresh = checkpoint(als.fold_in(current, deployed_movies(store), deployed_setting(store)))
+    fresh = als.fold_in(current, deployed_movies(store), deployed_setting(store))
     with store.update() as update:
         update.replace(tables.FRESH_USER_FACTORS, fresh)
     return fresh
