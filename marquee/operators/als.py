@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import squared_length
-from marquee.operators import blocks, ridge
+from marquee.operators import ridge
 from marquee.operators.blocks import hash_bucket, map_blocks, pack_blocks
 from marquee.operators.joins import lookup
 from marquee.operators.ridge import Setting
@@ -26,6 +26,9 @@ from marquee.session import checkpoint, parallelism
 
 ITERATIONS = 5
 
+# A task receives at most this many vector components: 256 MB in single precision.
+TASK_VALUES = 2**26
+
 # Bounds on a block's cells. The lower one keeps small inputs from being split needlessly.
 MIN_BLOCK_CELLS = 10_000
 MAX_BLOCK_CELLS = 2_000_000
@@ -43,21 +46,24 @@ class Model(NamedTuple):
 class RatingMatrix:
     """Ratings with finite scores, laid out in blocks for solving either side, 'uid' or 'mid'.
 
-    ``settings`` are the models to solve side by side; their vectors lie end to end in ``features``.
+    The blocks are small enough for vectors of ``factors`` values. ``capacity`` is the length that they allow.
     """
 
-    def __init__(self, ratings: DataFrame, settings: Sequence[Setting]):
-        self.settings = list(settings)
+    def __init__(self, ratings: DataFrame, factors: int):
         totals = [F.count("*").alias("n"), F.avg("score").alias("score"), F.var_pop("score").alias("variance")]
         cells = checkpoint(ratings.groupBy("uid", "mid").agg(*totals))
-        n_cells = cells.count()
-        block_cells = _cells_per_block(n_cells, self.settings, parallelism(ratings.sparkSession))
-        self.n_blocks = max(math.ceil(n_cells / block_cells), 1)
+        ends = cells.selectExpr("stack(2, 'uid', uid, 'mid', mid) AS (side, id)")
+        ids = checkpoint(ends.groupBy("side", "id").agg(F.count("*").alias("n_cells")))
+        sizes = [F.count("*").alias("n_ids"), F.sum("n_cells").alias("n_cells"), F.max("n_cells").alias("most")]
+        sides = ids.groupBy("side").agg(*sizes).collect()
+        n_cells, n_ids = (max((side[name] for side in sides), default=1) for name in ("n_cells", "n_ids"))
+        block_cells = _cells_per_block(n_cells, n_ids, factors, parallelism(ratings.sparkSession))
+        self.n_blocks = math.ceil(n_cells / block_cells)
+        self.capacity = TASK_VALUES // min(block_cells, n_ids)
 
         # Fewer than 4 * n_blocks ids per side can each hold over a quarter of a block, so these can be broadcast.
-        ends = cells.selectExpr("stack(2, 'uid', uid, 'mid', mid) AS (side, id)").groupBy("side", "id")
-        hot = checkpoint(ends.agg(F.ceil(F.count("*") * 4 / block_cells).alias("parts")).where("parts > 1"))
-        self._split_sides = {row.side for row in hot.select("side").distinct().collect()}
+        hot = ids.withColumn("parts", F.ceil(F.col("n_cells") * 4 / block_cells)).where("parts > 1")
+        self._split_sides = {side.side for side in sides if side.most * 4 > block_cells}
         for side in _PARTNER:
             cells = self._with_blocks(cells, side, hot)
         self.cells = cells
@@ -92,7 +98,7 @@ class RatingMatrix:
         """Starting vectors for ``solve``, from a vector table that covers every rated movie."""
         return self._rated_movies().join(movies.select("mid", "features"), "mid")
 
-    def random_movies(self, seed: int) -> DataFrame:
+    def random_movies(self, settings: Sequence[Setting], seed: int) -> DataFrame:
         """Starting vectors for ``solve``, of about unit length, that depend only on the seed and the id."""
 
         def uniform(factors: int) -> Column:
@@ -100,16 +106,15 @@ class RatingMatrix:
             copies = F.array_repeat(F.xxhash64(F.lit(seed), "mid"), factors)
             return F.transform(copies, lambda own, position: (F.xxhash64(own, position) * scale).cast("float"))
 
-        pieces = [uniform(setting.factors) for setting in self.settings]
+        pieces = [uniform(setting.factors) for setting in settings]
         return self._rated_movies().withColumn("features", F.concat(*pieces))
 
-    def solve(self, side: str, fixed: DataFrame) -> DataFrame:
+    def solve(self, side: str, fixed: DataFrame, settings: Sequence[Setting]) -> DataFrame:
         """The best vectors of one side given the other side's, in the same precision, and checkpointed.
 
-        Beside ``features``, the result has ``n_ratings``, each setting's ``squared_errors`` on the id's
-        cells, and the ``readers`` that make it the ``fixed`` side of the next call.
+        The vectors of the ``settings`` lie end to end in ``features``. The result also has ``n_ratings``, each
+        setting's ``squared_errors``, and the ``readers`` that make it the ``fixed`` side of the next call.
         """
-        settings = self.settings
         schema = ridge.SOLUTION_SCHEMA.format(vector_type=dict(fixed.dtypes)["features"])
         shipped = fixed.selectExpr(f"{_PARTNER[side]} AS owner", "features", "explode(readers) AS block")
         kernel = partial(ridge.solve_block, settings=settings)
@@ -123,18 +128,26 @@ class RatingMatrix:
             solved = solved.where("size(moments) = 0").union(checkpoint(joined_up))
         return solved.drop("moments").withColumnRenamed("id", side)
 
-    def iterate(self, movies: DataFrame) -> Model:
+    def iterate(self, movies: DataFrame, settings: Sequence[Setting]) -> Model:
         """One alternation: users from movies, then movies from those users."""
-        users = self.solve("uid", movies)
-        return Model(users, self.solve("mid", users))
+        users = self.solve("uid", movies, settings)
+        return Model(users, self.solve("mid", users, settings))
+
+    def fit(self, settings: Sequence[Setting], iterations: int, seed: int) -> Model:
+        """Alternate from a random start."""
+        if iterations < 1:
+            raise ValueError("Training needs at least one iteration.")
+        movies = self.random_movies(settings, seed)
+        for _ in range(iterations):
+            users, movies = self.iterate(movies, settings)
+        return Model(users.select("uid", "n_ratings", "features"), movies.select("mid", "n_ratings", "features"))
 
-    def fit_quality(self, model: Model) -> DataFrame:
-        """``(n_ratings, loss, rmse)`` of the first setting after ``iterate``; no row without ratings.
+    def fit_quality(self, model: Model, reg: float) -> DataFrame:
+        """``(n_ratings, loss, rmse)`` after ``iterate`` with one setting; no row without ratings.
 
         The errors are a by-product of solving the movies, so no rating is scored a second time.
         """
-        factors, reg = self.settings[0]
-        penalty = (F.col("n_ratings") * squared_length(F.slice("features", 1, factors)) * reg).alias("penalty")
+        penalty = (F.col("n_ratings") * squared_length("features") * reg).alias("penalty")
         error = F.get("squared_errors", 0).alias("error")
         terms = (
             self.cells.selectExpr("n", "n * variance AS error")
@@ -145,24 +158,29 @@ class RatingMatrix:
         return terms.selectExpr(*totals).where("n_ratings > 0")
 
 
-def _cells_per_block(n_cells: int, settings: Sequence[Setting], cores: int) -> int:
-    """A size that fills all cores evenly. A cell needs at most one partner vector, which bounds a task's memory."""
-    fitting = min(MAX_BLOCK_CELLS, 8 * blocks.BLOCK_VALUES // sum(setting.factors for setting in settings))
-    n_blocks = cores * max(math.ceil(n_cells / (cores * fitting)), 1)
+def _cells_per_block(n_cells: int, n_ids: int, factors: int, cores: int) -> int:
+    """A size that fills all cores evenly. A block needs at most one vector per cell, and one per id."""
+    fitting = MAX_BLOCK_CELLS if n_ids * factors <= TASK_VALUES else min(MAX_BLOCK_CELLS, TASK_VALUES // factors)
+    n_blocks = cores * math.ceil(n_cells / (cores * fitting))
     return min(fitting, max(MIN_BLOCK_CELLS, math.ceil(n_cells / n_blocks)))
 
 
-def train(
-    ratings: DataFrame, settings: Sequence[Setting] = (Setting(),), iterations: int = ITERATIONS, seed: int = 0
-) -> Model:
+def train(ratings: DataFrame, setting: Setting = Setting(), iterations: int = ITERATIONS, seed: int = 0) -> Model:
     """Fit single-precision vectors to ratings with finite scores. Repeated rows each count."""
-    if iterations < 1:
-        raise ValueError("Training needs at least one iteration.")
-    matrix = RatingMatrix(ratings, settings)
-    movies = matrix.random_movies(seed)
-    for _ in range(iterations):
-        users, movies = matrix.iterate(movies)
-    return Model(users.select("uid", "n_ratings", "features"), movies.select("mid", "n_ratings", "features"))
+    return RatingMatrix(ratings, setting.factors).fit([setting], iterations, seed)
+
+
+def train_each(
+    ratings: DataFrame, grid: Sequence[Setting], iterations: int = ITERATIONS, seed: int = 0
+) -> Iterator[tuple[list[Setting], Model]]:
+    """Fit every setting on one layout of the ratings, as many in the same passes as its blocks have room for."""
+    matrix = RatingMatrix(ratings, max(setting.factors for setting in grid))
+    batches: list[list[Setting]] = [[]]
+    for setting in grid:
+        if sum(other.factors for other in batches[-1]) + setting.factors > matrix.capacity:
+            batches.append([])
+        batches[-1].append(setting)
+    return ((batch, matrix.fit(batch, iterations, seed)) for batch in batches)
 
 
 def covered_by(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -172,5 +190,5 @@ def covered_by(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def fold_in(ratings: DataFrame, movies: DataFrame, setting: Setting) -> DataFrame:
     """``(uid, n_ratings, features)``: the best user vectors for fixed movie vectors, without retraining."""
-    matrix = RatingMatrix(covered_by(ratings, movies), [setting])
-    return matrix.solve("uid", matrix.given_movies(movies)).select("uid", "n_ratings", "features")
+    matrix = RatingMatrix(covered_by(ratings, movies), setting.factors)
+    return matrix.solve("uid", matrix.given_movies(movies), [setting]).select("uid", "n_ratings", "features")

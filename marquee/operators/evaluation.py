@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate, starmap
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from marquee.operators.ranking import top_n
 from marquee.operators.ratings import PAIR, latest_ratings, newest_events
 from marquee.operators.ridge import Setting, spans
 from marquee.operators.vectors import USER_LIST_LENGTH, dot, dot_by_span, with_vectors
+from marquee.session import checkpoint
 
 TEST_SHARE = 0.2
 TUNING_GRID = tuple(Setting(factors, reg) for factors in (50, 100, 200, 300) for reg in (0.01, 0.1, 1.0))
@@ -56,28 +58,29 @@ def compare_settings(
 ) -> DataFrame:
     """One row per setting with its hold-out ``rmse``, next to that of always predicting the training mean.
 
-    All settings are trained in the same passes over the data. ``is_best`` marks the lowest error.
+    ``is_best`` marks the lowest error.
     """
-    model = als.train(training, grid, iterations, seed)
     n_train, mean = training.agg(F.count("*"), F.avg("score")).first()
-    predictions = dot_by_span("user_vector", "movie_vector", spans(grid)).alias("predictions")
+    fitted = als.train_each(training, grid, iterations, seed)
+    results = reduce(DataFrame.union, [checkpoint(_test_errors(test, *batch, mean)) for batch in fitted])
+    ranked = top_n(results, [F.asc_nulls_last("rmse"), "factors", "reg"], len(grid))
+    return ranked.withColumns({"n_train": F.lit(n_train), "is_best": F.col("rank") == 1}).drop("rank")
+
 
+def _test_errors(test: DataFrame, settings: Sequence[Setting], model: als.Model, mean: float | None) -> DataFrame:
     def result(index: int, setting: Setting) -> Column:
         rmse = root_mean_square(F.get("predictions", index) - F.col("score")).alias("rmse")
         return F.struct(F.lit(setting.factors).alias("factors"), F.lit(float(setting.reg)).alias("reg"), rmse)
 
-    baseline_error = F.when(F.isnotnull("predictions"), F.col("score") - F.lit(mean))
-    predicted = with_vectors(test, *model).select("score", predictions)
+    predictions = dot_by_span("user_vector", "movie_vector", spans(settings))
+    predicted = with_vectors(test, *model).select("score", predictions.alias("predictions"))
     totals = predicted.agg(
-        F.lit(n_train).alias("n_train"),
         F.count("*").alias("n_test"),
         F.count("predictions").alias("n_scored"),
-        root_mean_square(baseline_error).alias("baseline_rmse"),
-        F.array(*starmap(result, enumerate(grid))).alias("results"),
+        root_mean_square(F.when(F.isnotnull("predictions"), F.col("score") - F.lit(mean))).alias("baseline_rmse"),
+        F.array(*starmap(result, enumerate(settings))).alias("results"),
     )
-    results = totals.select("*", F.inline("results")).drop("results")
-    ranked = top_n(results, [F.asc_nulls_last("rmse"), "factors", "reg"], len(grid))
-    return ranked.withColumn("is_best", F.col("rank") == 1).drop("rank")
+    return totals.select("*", F.inline("results")).drop("results")
 
 
 def liked_pairs(events: DataFrame) -> DataFrame:

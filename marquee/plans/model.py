@@ -56,7 +56,7 @@ def trained_model(store: Store) -> als.Model:
 
 def write_model(update: Update, history: DataFrame, setting: Setting, iterations: int, seed: int) -> als.Model:
     """Train on ``history``, and replace the stored model and its settings."""
-    model = als.train(ratings.scored(history), [setting], iterations, seed)
+    model = als.train(ratings.scored(history), setting, iterations, seed)
     update.replace(tables.MODEL_USERS, model.users)
     update.replace(tables.MODEL_MOVIES, model.movies)
     update.note(MODEL_SETTINGS, setting._asdict() | {"iterations": iterations, "seed": seed})
@@ -170,13 +170,14 @@ def warm_start(store: Store, iterations: int = als.ITERATIONS) -> None:
     finished = store.note("warm_start_iterations", 0)
     if finished >= iterations:
         return
-    matrix = als.RatingMatrix(als.covered_by(ratings.scored(store.read(tables.RATINGS)), deployed), [setting])
+    matrix = als.RatingMatrix(als.covered_by(ratings.scored(store.read(tables.RATINGS)), deployed), setting.factors)
     movies = matrix.given_movies(store.read(WARM_MOVIES) if finished else deployed)
     for iteration in range(finished + 1, iterations + 1):
-        model = matrix.iterate(movies)
+        model = matrix.iterate(movies, [setting])
         movies = model.movies
+        quality = matrix.fit_quality(model, setting.reg).withColumn("iteration", F.lit(iteration))
         with store.update() as update:
             update.replace(WARM_USERS, model.users)
             update.replace(WARM_MOVIES, model.movies)
-            update.append(tables.TRAINING_PROGRESS, matrix.fit_quality(model).withColumn("iteration", F.lit(iteration)))
+            update.append(tables.TRAINING_PROGRESS, quality)
             update.note("warm_start_iterations", iteration)

@@ -44,6 +44,7 @@ def awkward_dir(tmp_path_factory) -> str:
 def as_if_large(spark, monkeypatch):
     """Shrink every size limit, so that small tables take the paths that large ones would."""
     monkeypatch.setattr(blocks, "BLOCK_VALUES", 1_000)
+    monkeypatch.setattr(als, "TASK_VALUES", 2_500)
     monkeypatch.setattr(als, "MIN_BLOCK_CELLS", 10)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
     monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 2)

@@ -92,15 +92,19 @@ def test_warm_start_resumes_with_split_users_and_movies(spark, awkward_dir, as_i
 
 def test_a_user_with_a_third_of_the_cells_is_spread_over_blocks(spark):
     triples = spark.range(120_000).selectExpr("if(id % 3 = 0, -1, id div 30) AS uid", "id AS mid", "3d AS score")
-    matrix = als.RatingMatrix(triples, [Setting(2)])
+    matrix = als.RatingMatrix(triples, factors=2)
     sizes = [n for _, n in rows_of(matrix.cells.groupBy("uid_block").count())]
     assert len(sizes) == matrix.n_blocks > 1 and max(sizes) < 1.25 * np.mean(sizes)
 
 
-def test_settings_trained_together_equal_those_trained_alone(spark, awkward_dir):
+def test_settings_trained_together_equal_those_trained_alone(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(als, "TASK_VALUES", 1_000)
     usable = ratings.scored(read_table(spark, awkward_dir, tables.RATINGS))
-    together = vectors_of(als.train(usable, [Setting(3, 1.0), Setting(8, 0.1)], iterations=2).movies)
-    alone = vectors_of(als.train(usable.repartition(3), [Setting(8, 0.1)], iterations=2).movies)
+    grid = [Setting(3, 1.0), Setting(8, 0.1), Setting(9, 0.1)]
+    batches, models = zip(*als.train_each(usable, grid, iterations=2))
+    assert batches == (grid[:2], grid[2:])
+    together = vectors_of(models[0].movies)
+    alone = vectors_of(als.train(usable.repartition(3), grid[1], iterations=2).movies)
     np.testing.assert_allclose([together[mid][3:] for mid in alone], list(alone.values()), atol=1e-4)
 
 
