@@ -219,9 +219,9 @@ def _audit(store, args):
 
 @_command("compact", "table")
 def _compact(store, args):
-    """Rewrite a base table in key order, and list the folders that are no longer used."""
+    """Rewrite a base table in key order, and list the paths that are no longer used."""
     maintenance.compact(store, _BASE_TABLES[args.table])
-    return "\n".join(store.unused_folders())
+    return "\n".join(store.unused_paths())
 
 
 @_command("export", "target")

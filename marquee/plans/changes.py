@@ -104,8 +104,9 @@ def apply_removals(store: Store, requests: DataFrame) -> dict[str, int]:
     with store.update() as update:
         for table, (route, key) in _REMOVALS.items():
             update.replace(table, submissions.without_keys(before[table], of_route(requests, route).selectExpr(*key)))
-        n_before = {table: rows.count() for table, rows in before.items()}
-    return {table.name: n_rows - store.read(table).count() for table, n_rows in n_before.items()}
+        n_deleted = {table.name: rows.count() - update.read(table).count() for table, rows in before.items()}
+        update.note("rows_deleted", n_deleted)
+    return n_deleted
 
 
 def _unhandled(store: Store, requests: DataFrame, route: str) -> DataFrame:

@@ -19,6 +19,11 @@ class Files:
         """The paths that match a glob pattern."""
         return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or []]
 
+    def last_matching(self, pattern: str) -> str | None:
+        """The last in alphabetical order of the paths that match a glob pattern."""
+        found = self._system.globStatus(self._path(pattern))
+        return found[-1].getPath().toString() if found else None
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

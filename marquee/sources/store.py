@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -56,7 +57,8 @@ class Store:
         return cls(spark, scratch_folder(spark), base)
 
     def has(self, table: Table) -> bool:
-        return table.name in self._version()["tables"] or bool(self._base_folders(table))
+        entry = self._entry(table)
+        return entry is not _EMPTY or bool(self._base_paths(table, entry))
 
     def read(self, table: Table, by: str | None = None) -> DataFrame:
         """The table as last published. ``by`` picks the copy that is sorted by that column."""
@@ -85,12 +87,14 @@ class Store:
             tables = {name: write.result() for name, write in update._writes.items()}
         self._publish(tables, update._notes, update._extended)
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the newest version does not use, for the operator's retention policy to expire."""
-        entries = self._version()["tables"].values()
-        used = {folder for entry in entries for folder in entry["copies"] + _folders(entry["increments"])}
-        found = self._files.matching(f"{self.root}/[!_]*/*")
-        return sorted(path for path in found if "/".join(path.split("/")[-2:]) not in used)
+    def unused_paths(self) -> list[str]:
+        """The older versions and the data folders that the newest does not use, for a retention policy to expire."""
+        folders, versions = (self._files.matching(f"{self.root}/{part}/*") for part in ("[!_]*", "_versions"))
+        newest = self._version()
+        used = {self._version_path(newest["number"]).removeprefix(f"{self.root}/")}
+        for entry in newest["tables"].values():
+            used.update(entry["copies"], _folders(entry["increments"]))
+        return sorted(path for path in folders + versions if "/".join(path.split("/")[-2:]) not in used)
 
     def _publish(self, tables: dict, notes: dict, extended: dict) -> None:
         """Add the next version. If another job gets there first, try again on top of its version."""
@@ -108,14 +112,14 @@ class Store:
         return f"{self.root}/_versions/{number:012d}.json"
 
     def _version(self) -> dict:
-        """The newest version. Numbers have no gaps, so doubling steps find it without listing the folder."""
+        """The newest version. The folder is listed only when the one read last is not there to count on from."""
         known = self._known
-        number, step = known["number"], 1
-        while step:
-            if self._files.exists(self._version_path(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
+        number = known["number"]
+        if not self._files.exists(self._version_path(number)):
+            last = self._files.last_matching(f"{self.root}/_versions/*.json")
+            number = int(PurePosixPath(last).stem) if last else 0
+        while self._files.exists(self._version_path(number + 1)):
+            number += 1
         if number > known["number"]:
             known = self._known = json.loads(self._files.read_text(self._version_path(number)))
         return known
@@ -123,7 +127,10 @@ class Store:
     def _entry(self, table: Table) -> dict:
         return self._version()["tables"].get(table.name, _EMPTY)
 
-    def _base_folders(self, table: Table) -> list[str]:
+    def _base_paths(self, table: Table, entry: dict) -> list[str]:
+        """Where the table's first rows lie outside the store. Its first increment settles that for good."""
+        if entry is not _EMPTY:
+            return entry["base"]
         path = f"{self.base}/{table.name}.parquet"
         return [path] if self.base and Files(self.spark, path).exists(path) else []
 
@@ -138,7 +145,7 @@ class Store:
 
     def _load(self, table: Table, entry: dict, by: str | None = None) -> DataFrame:
         copy = [layout[0] for layout in table.layouts].index(by) if by else 0
-        rows = self._scan(table, self._paths(entry["copies"][copy : copy + 1]) or self._base_folders(table))
+        rows = self._scan(table, self._paths(entry["copies"][copy : copy + 1]) or self._base_paths(table, entry))
         if not entry["increments"]:
             return rows
         later = self._load_increments(table, entry["increments"])
@@ -178,7 +185,7 @@ class Update:
             folder = self._write(table, _clustered(rows, first))
             written = self._store._scan(table, self._store._paths([folder])) if others else None
             copies = [folder] + [self._write(table, _clustered(written, layout)) for layout in others]
-            return {"copies": copies, "increments": []}
+            return {"base": [], "copies": copies, "increments": []}
 
         self._start(table, write_copies)
 
@@ -218,7 +225,7 @@ class Update:
                 folder = self._write(table, _clustered(together, order) if order else together.hint("rebalance"))
                 level += 1
                 increments[-INCREMENTS_PER_FOLD:] = [{"folder": folder, "level": level}]
-            return {"copies": entry["copies"], "increments": increments}
+            return {"base": self._store._base_paths(table, entry), "copies": entry["copies"], "increments": increments}
 
         self._start(table, write_and_fold)
 

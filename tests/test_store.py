@@ -46,11 +46,14 @@ def test_a_reader_keeps_its_version_and_old_folders_are_only_listed(spark, store
     with store.update() as update:
         update.replace(LOG, frame(spark, LOG, [(1,)]))
     earlier = store.read(LOG)
-    assert store.unused_folders() == []
+    assert store.unused_paths() == []
     with store.update() as update:
         update.replace(LOG, earlier.withColumn("n", F.col("n") + 1))
     assert (rows_of(earlier), rows_of(store.read(LOG))) == ([(1,)], [(2,)])
-    assert rows_of(spark.read.parquet(*store.unused_folders())) == [(1,)]
+    old_version, old_folder = store.unused_paths()
+    assert rows_of(spark.read.parquet(old_folder)) == [(1,)]
+    Path(old_version.removeprefix("file:")).unlink()
+    assert rows_of(Store(spark, store.root).read(LOG)) == [(2,)]
 
 
 def test_many_increments_are_folded_without_changing_the_tables(spark, store, monkeypatch):
@@ -88,7 +91,7 @@ def test_base_tables_are_read_but_never_written(spark, tmp_path):
     store = Store.scratch(spark, base)
     with store.update() as update:
         update.append(LOG, frame(spark, LOG, [(2,)]))
-    assert rows_of(store.read(LOG)) == [(1,), (2,)]
+    assert rows_of(store.read(LOG)) == rows_of(Store(spark, store.root).read(LOG)) == [(1,), (2,)]
     assert rows_of(folders.read_table(spark, base, LOG)) == [(1,)]
 
 

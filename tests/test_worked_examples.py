@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee import tables
 from marquee.functions.text import genre_terms
-from marquee.operators import catalog, content, feeds, fuzzy, online, ranking, search, vectors
+from marquee.operators import catalog, content, feeds, fuzzy, lookups, online, ranking, search, vectors
 from marquee.plans import content as content_jobs
 from marquee.queries import content_sql
 from marquee.queries.content import genre_term_buckets, hashed_genre_neighbors
@@ -123,7 +123,7 @@ def test_packed_lists_unpack_to_their_first_entries(spark):
     rows = [(7, 2, 30, 0.5), (7, 1, 40, 0.9), (7, 3, 10, 0.1), (8, 1, 10, 0.2)]
     packed = ranking.pack_lists(frame(spark, "uid bigint, rank int, mid bigint, score double", rows), "uid")
     assert_rows(ranking.unpack_lists(packed), rows)
-    assert_rows(ranking.unpack_lists(packed, length=2), [row for row in rows if row[1] <= 2])
+    assert_rows(lookups.stored_recommendations(frame(spark, "uid bigint", [(7,), (7,), (9,)]), packed, 2), rows[:2])
 
 
 def test_newest_movies_by_date_or_by_text(spark):
