@@ -1,6 +1,6 @@
 """Joins and repartitioning that stay balanced when one key holds much of a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ ROWS_PER_SALT = 500
 # At most this many keys are salted. Any other key holds under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
 
-# Up to this many keys are handed to the scan as a filter, so that it can skip files.
+# How many keys may be handed to a scan as a filter, and how many may be broadcast.
 MAX_PUSHED_KEYS = 200
+MAX_BROADCAST_KEYS = 1_000_000
 
 _BYTES_PER_TASK = 32 * 2**20
 
@@ -49,18 +50,27 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, salt_by: str) -> Da
     return salted.join(copied, [key, "_salt"]).drop("_salt")
 
 
-def key_filter(rows: DataFrame, key: str, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
-    """A function that narrows any table to the values of ``key`` that occur in ``rows``.
+def with_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose ``key`` occurs in ``rows``."""
+    if (narrower := pruned(table, rows, key)) is not table:
+        return narrower
+    return lookup(table, rows.select(key).distinct(), [key], "left_semi").select(table.columns)
 
-    A few values become a filter that reaches the scan. More become a semi-join, unless ``exact`` is false
-    because a join that follows will drop the other rows anyway.
+
+def pruned(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``with_keys_of`` where that spares a large table its shuffle in a join with ``rows``; else ``table`` itself.
+
+    The keys are counted first. A few become a filter that lets the scan skip files, and more are broadcast.
     """
+    if estimated_bytes(table) <= broadcast_limit(table.sparkSession):
+        return table
     keys = rows.select(key).dropna().distinct()
-    values = [row[0] for row in keys.limit(MAX_PUSHED_KEYS + 1).collect()]
-    if len(values) <= MAX_PUSHED_KEYS:
-        wanted = F.col(key).isin(values)
-        return lambda table: table.where(wanted)
-    return lambda table: lookup(table, keys, [key], "left_semi") if exact else table
+    n_keys = keys.count()
+    if n_keys <= MAX_PUSHED_KEYS:
+        return table.where(F.col(key).isin([row[0] for row in keys.collect()]))
+    if n_keys <= MAX_BROADCAST_KEYS:
+        return table.join(F.broadcast(keys), key, "left_semi").select(table.columns)
+    return table
 
 
 def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:

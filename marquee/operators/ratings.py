@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.dates import yearmonth
 from marquee.functions.numbers import is_finite
-from marquee.operators.joins import lookup
+from marquee.operators.joins import lookup, pruned, with_keys_of
 from marquee.operators.ranking import top_k
 
 PAIR = ["uid", "mid"]
@@ -58,9 +58,9 @@ def pair_changes(events: DataFrame, ratings: DataFrame, live_pairs: DataFrame, i
     """
     batch = newest_events(events).select(*PAIR, F.struct("score", "ts", "newest").alias("batch"))
     touched = batch.select(PAIR)
-    stored = current_ratings(lookup(ratings, touched, PAIR, "left_semi"))
+    stored = current_ratings(lookup(pruned(ratings, events, "uid"), touched, PAIR, "left_semi"))
     stored = stored.select(*PAIR, F.struct("score", "ts").alias("stored"))
-    live = live_pairs.join(touched, PAIR, "left_semi")
+    live = pruned(live_pairs, events, "uid").join(touched, PAIR, "left_semi")
     live = live.select(*PAIR, F.struct("score", "ts", "was_stored", "newest").alias("live"))
     known = batch.join(stored, PAIR, "left").join(live, PAIR, "left")
     if in_place:
@@ -117,18 +117,19 @@ def first_rated_deltas(changes: DataFrame) -> DataFrame:
 def add_deltas(totals: DataFrame, deltas: DataFrame, keys: list[str]) -> DataFrame:
     """The new totals of the keys that ``deltas`` touch. Every other column is a running sum."""
     sums = [F.sum(name).alias(name) for name in deltas.columns if name not in keys]
-    return totals.join(deltas.select(keys), keys, "left_semi").unionByName(deltas).groupBy(keys).agg(*sums)
+    touched = pruned(totals, deltas, keys[-1]).join(deltas.select(keys), keys, "left_semi")
+    return touched.unionByName(deltas).groupBy(keys).agg(*sums)
 
 
 def recent_ratings(events: DataFrame, earlier: DataFrame | None = None, keep: int = RECENT_KEPT) -> DataFrame:
     """``(uid, recent)``: each user's ``keep`` newest events as an array, newest first.
 
-    ``earlier`` holds lists from previous batches. A late event takes its place among them, and a
-    repeated one counts once.
+    ``earlier`` holds the lists after previous batches; only those of users in ``events`` are returned.
+    A late event takes its place among them, and a repeated one counts once.
     """
     fields = [*EVENT_ORDER, "mid", "score"]
     known = events.select("uid", *fields)
     if earlier is not None:
-        known = known.unionByName(earlier.select("uid", F.inline("recent")))
+        known = known.unionByName(with_keys_of(earlier, events, "uid").select("uid", F.inline("recent")))
     newest = top_k(known.distinct(), ["uid"], [F.desc(name) for name in EVENT_ORDER], keep)
     return newest.groupBy("uid").agg(F.sort_array(F.collect_list(F.struct(*fields)), asc=False).alias("recent"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marquee.functions.dates import whole_seconds
 from marquee.functions.numbers import finite_or_null
 from marquee.operators.catalog import TAG_SEPARATOR
-from marquee.operators.joins import lookup
+from marquee.operators.joins import lookup, pruned
 from marquee.operators.ranking import ordered_list
 
 # Requests take effect in the order in which they were made, whenever they arrive.
@@ -41,7 +41,8 @@ def refusal_reason() -> Column:
 
 def check_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Ratings, tags or genre choices with the ``uid`` of the account that has exactly their username."""
-    senders = lookup(requests.drop("uid"), accounts.select("username", "uid"), ["username"], "left")
+    uids = pruned(accounts.select("username", "uid"), requests, "username")
+    senders = lookup(requests.drop("uid"), uids, ["username"], "left")
     return senders.withColumn("reason", refusal_reason())
 
 

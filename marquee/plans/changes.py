@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee import tables
 from marquee.operators import accounts, catalog, ratings, submissions
-from marquee.operators.joins import key_filter
+from marquee.operators.joins import with_keys_of
 from marquee.operators.parsing import rating_log_line
 from marquee.operators.submissions import of_route
 from marquee.session import checkpoint
@@ -34,8 +34,7 @@ def apply_ratings(store: Store, requests: DataFrame) -> None:
     with store.update() as update:
         events = submissions.submitted_events(_record(update, checked))
         update.append(tables.RATING_LOG, events.select(rating_log_line().alias("line")))
-        earlier = key_filter(events, "uid")(store.read_or_empty(SUBMITTED_RECENT))
-        update.merge(SUBMITTED_RECENT, ratings.recent_ratings(events, earlier))
+        update.merge(SUBMITTED_RECENT, ratings.recent_ratings(events, store.read_or_empty(SUBMITTED_RECENT)))
         merge_ratings(store, update, events)
 
 
@@ -44,9 +43,7 @@ def merge_ratings(store: Store, update: Update, events: DataFrame) -> None:
 
     ``LIVE_PAIRS`` remembers which event set a score, so that a late event cannot undo it.
     """
-    of_raters = key_filter(events, "uid", exact=False)
-    history = of_raters(ratings.scored(store.read(tables.RATINGS)))
-    remembered = of_raters(store.read_or_empty(tables.LIVE_PAIRS))
+    history, remembered = ratings.scored(store.read(tables.RATINGS)), store.read_or_empty(tables.LIVE_PAIRS)
     changes = checkpoint(ratings.pair_changes(events, history, remembered, in_place=True))
     update.merge(tables.LIVE_PAIRS, changes)
     update.merge(tables.RATINGS, changes)
@@ -92,7 +89,7 @@ def apply_choices(store: Store, requests: DataFrame) -> None:
     checked = submissions.check_requests(_unhandled(store, requests, "pref"), stored)
     with store.update() as update:
         choices = _record(update, checked)
-        update.merge(tables.ACCOUNTS, accounts.with_choices(key_filter(choices, "username")(stored), choices))
+        update.merge(tables.ACCOUNTS, accounts.with_choices(with_keys_of(stored, choices, "username"), choices))
 
 
 def apply_removals(store: Store, requests: DataFrame) -> dict[str, int]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from marquee import tables
 from marquee.operators import audit
-from marquee.operators.joins import key_filter, spread
+from marquee.operators.joins import spread, with_keys_of
 from marquee.session import side_by_side
 from marquee.sources.store import Store
 
@@ -26,7 +26,7 @@ def compact(store: Store, table: tables.Table) -> None:
 
 def rows_by_key(store: Store, table: tables.Table, keys: DataFrame, key: str) -> DataFrame:
     """The stored rows whose ``key`` occurs in ``keys``, read from the copy that is sorted by it."""
-    return key_filter(keys, key)(store.read(table, by=key))
+    return with_keys_of(store.read(table, by=key), keys, key)
 
 
 def audit_store(store: Store) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee import tables
 from marquee.operators import als, evaluation, ratings, vectors
-from marquee.operators.joins import key_filter, lookup
+from marquee.operators.joins import with_keys_of
 from marquee.operators.ranking import pack_lists, with_packed_lists
 from marquee.operators.ridge import Setting
 from marquee.session import checkpoint
@@ -89,7 +89,7 @@ def write_movie_lists(update: Update, movies: DataFrame) -> None:
 
 def read_movie_lists(store: Store, owners: DataFrame) -> DataFrame:
     """``(src_mid, mid, score)``: the whole stored list of each movie in ``owners (mid)``."""
-    segments = key_filter(owners.selectExpr("mid AS src_mid"), "src_mid")(store.read(tables.MOVIE_LISTS))
+    segments = with_keys_of(store.read(tables.MOVIE_LISTS), owners.selectExpr("mid AS src_mid"), "src_mid")
     unwritten = segments.where("mids IS NULL").selectExpr("src_mid AS mid")
     if not unwritten.isEmpty():
         movies = store.read(tables.MODEL_MOVIES)
@@ -153,7 +153,7 @@ def tune_model(
 def fold_in_users(store: Store, events: DataFrame) -> DataFrame:
     """Store and return fresh vectors for the users with an event, fitted to the deployed movie vectors."""
     events = ratings.scored(ratings.as_events(events))
-    history = lookup(ratings.scored(store.read(tables.RATINGS)), events.select("uid").distinct(), ["uid"], "left_semi")
+    history = with_keys_of(ratings.scored(store.read(tables.RATINGS)), events, "uid")
     current = ratings.merged_scores(history, events)
     fresh = als.fold_in(current, deployed_movies(store), deployed_setting(store))
     with store.update() as update:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee import tables
 from marquee.operators import ratings
-from marquee.operators.joins import key_filter
+from marquee.operators.joins import with_keys_of
 from marquee.operators.ranking import ordered_list, top_k
 from marquee.plans import changes, statistics
 from marquee.session import checkpoint
@@ -27,8 +27,7 @@ def track_recent_ratings(events: DataFrame, store: Store, interval: str | None =
     """Keep each user's newest events in ``TRACKED_RECENT``. A batch rewrites only the users that it touches."""
 
     def apply(batch: DataFrame, update: Update) -> None:
-        earlier = key_filter(batch, "uid")(store.read_or_empty(TRACKED_RECENT))
-        update.merge(TRACKED_RECENT, ratings.recent_ratings(batch, earlier))
+        update.merge(TRACKED_RECENT, ratings.recent_ratings(batch, store.read_or_empty(TRACKED_RECENT)))
 
     return start_batches(ratings.scored(ratings.as_events(events)), store, "recent_ratings", apply, interval)
 
@@ -68,10 +67,10 @@ def track_monthly_lists(
 
     def apply(batch: DataFrame, update: Update) -> None:
         moved = statistics.track_pairs(store, update, _MONTHLY_PAIRS, batch, store.read(tables.RATINGS))
-        deltas = ratings.first_rated_deltas(moved)
+        deltas = checkpoint(ratings.first_rated_deltas(moved))
         update.merge(_MONTHLY_COUNTS, ratings.add_deltas(store.read(_MONTHLY_COUNTS), deltas, ["yearmonth", "mid"]))
-        of_touched_months = key_filter(deltas, "yearmonth")
-        update.merge(tables.MONTHLY_LISTS, monthly_lists(of_touched_months(update.read(_MONTHLY_COUNTS))))
+        touched_months = with_keys_of(update.read(_MONTHLY_COUNTS), deltas, "yearmonth")
+        update.merge(tables.MONTHLY_LISTS, monthly_lists(touched_months))
 
     if not store.has(_MONTHLY_COUNTS):
         with store.update() as update:

@@ -145,7 +145,7 @@ LIVE_PAIRS = Table(
     key=("uid", "mid"),
     layouts=(("uid", "mid"),),
 )
-RANKED_NEIGHBORS = Table("ranked_neighbors", f"{MOVIE_NEIGHBORS.schema}, rank bigint")
+RANKED_NEIGHBORS = Table("ranked_neighbors", f"{MOVIE_NEIGHBORS.schema}, rank bigint", layouts=(("src_mid", "rank"),))
 MONTHLY_LISTS = Table(
     "monthly_lists", "yearmonth int, entries array<struct<mid: bigint, n_ratings: bigint>>", key=("yearmonth",)
 )

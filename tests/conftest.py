@@ -48,6 +48,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(als, "MIN_BLOCK_CELLS", 10)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
     monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 20)
     monkeypatch.setattr(ranking, "ROWS_PER_TASK", 10)
     monkeypatch.setattr(retrieval, "POSTINGS_PER_SHARD", 300)
     monkeypatch.setattr(retrieval, "QUERY_TERMS_PER_GROUP", 300)

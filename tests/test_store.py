@@ -106,7 +106,7 @@ def test_misuse_is_an_error(spark, store):
 
 
 @pytest.mark.parametrize("key", ["uid", "mid"])
-def test_one_key_lies_in_a_small_share_of_the_files(spark, store, key):
+def test_one_key_lies_in_a_small_share_of_the_files(spark, store, as_if_large, key):
     columns = ["if(id % 3 = 0, 0, id % 1009) AS uid", "id % 997 AS mid", "3d AS score", "id AS ts"]
     rows = spark.range(40_000).selectExpr(*columns)
     many_files = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
