@@ -95,4 +95,4 @@ def to_lists(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.ListAr
 def strips(n_rows: int, row_width: int, n_values: int = 2**21) -> Iterator[slice]:
     """Slices of ``n_rows`` rows that keep a work array to about ``n_values`` entries."""
     step = max(n_values // max(row_width, 1), 1)
-    return (slice(start, start + step) for start in range(0, n_rows, step))
+    return (slice(start, min(start + step, n_rows)) for start in range(0, n_rows, step))

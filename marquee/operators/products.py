@@ -13,6 +13,8 @@ from marquee.operators.blocks import strips
 # More than rounding can move two scores towards each other.
 ROUNDING_SLACK = 2 * 10.0**-SCORE_DECIMALS
 
+ENTRY_SCHEMA = "query bigint, mid bigint, score double"
+
 
 class Entries(NamedTuple):
     """Some cells of a matrix of scores, with their scores rounded."""
@@ -33,14 +35,17 @@ class Entries(NamedTuple):
         """Rows of ``ENTRY_SCHEMA``."""
         return pa.record_batch({"query": row_ids[self.rows], "mid": column_ids[self.columns], "score": self.scores})
 
-
-ENTRY_SCHEMA = "query bigint, mid bigint, score double"
+    def to_recs(self, strip: slice, column_ids: np.ndarray) -> pa.ListArray:
+        """Entries that are ordered by row as one list of ``(mid, score)`` for each row of ``strip``."""
+        entries = pa.StructArray.from_arrays([column_ids[self.columns], self.scores], ["mid", "score"])
+        starts = self.rows.searchsorted(np.arange(strip.start, strip.stop + 1))
+        return pa.ListArray.from_arrays(starts.astype(np.int32), entries)
 
 
 def high_products(
     left: np.ndarray, right: np.ndarray, above: float, k: int | None = None, excluded: pa.ListArray | None = None
-) -> Iterator[Entries]:
-    """The entries of ``left @ right.T`` that exceed ``above``; only each row's ``k`` best if ``k`` is given.
+) -> Iterator[tuple[slice, Entries]]:
+    """Per strip of rows, the entries of ``left @ right.T`` that exceed ``above``; at most ``k`` per row if given.
 
     ``excluded`` lists the columns to leave out of each row. The product is screened in single precision, which
     is twice as fast, with a margin wider than its error. What passes is scored again in double precision.
@@ -60,12 +65,17 @@ def high_products(
             exact = np.einsum("ij,ij->i", left[found.rows[part]], right[columns[part]])
             found.scores[part] = exact.round(SCORE_DECIMALS)
         found = found.only(found.scores > above)
-        yield found if k is None else found.best(k)
+        yield strip, (found if k is None else found.best(k))
 
 
 def _floor_of_best(scores: np.ndarray, k: int | None) -> np.ndarray | float:
-    """A score that ``k`` entries of each row reach: the k-th largest of the maxima of a few slices of it."""
-    if not k or k >= scores.shape[1]:
+    """A score that ``k`` entries of each row reach: the k-th largest of the maxima of a few sets of columns.
+
+    The sets are interleaved, because a row's best columns often lie close together.
+    """
+    n_rows, n_columns = scores.shape
+    if not k or k >= n_columns:
         return -np.inf
-    starts = np.linspace(0, scores.shape[1], min(4 * k, scores.shape[1]), endpoint=False, dtype=int)
-    return np.partition(np.maximum.reduceat(scores, starts, axis=1), -k)[:, [-k]]
+    n_sets = min(max(4 * k, 512), n_columns)
+    maxima = scores[:, : n_columns - n_columns % n_sets].reshape(n_rows, -1, n_sets).max(axis=1)
+    return np.partition(maxima, -k)[:, [-k]]

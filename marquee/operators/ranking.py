@@ -94,6 +94,13 @@ def with_packed_lists(owners: DataFrame, ranked: DataFrame, key: str) -> DataFra
     return owners.join(pack_lists(ranked, key), key, "left").withColumn("recs", F.coalesce("recs", F.array()))
 
 
+def merge_lists(lists: DataFrame, key: str, k: int) -> DataFrame:
+    """A key's several short ``recs`` as one list of the ``k`` best entries."""
+    entries = F.flatten(F.collect_list("recs"))
+    keyed = F.transform(entries, lambda entry: F.struct((-entry["score"]).alias("place"), entry.alias("entry")))
+    return lists.groupBy(key).agg(F.slice(F.sort_array(keyed)["entry"], 1, k).alias("recs"))
+
+
 def unpack_lists(lists: DataFrame, column: str = "recs", length: int | None = None) -> DataFrame:
     """One row per list entry, with its ``rank``; only the first ``length`` entries if that is given."""
     owner = [name for name in lists.columns if name != column]

@@ -7,6 +7,7 @@ inside the task, so the pairs themselves never become rows.
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,9 @@ from marquee.operators.blocks import (
 )
 from marquee.operators.joins import lookup, spread
 from marquee.operators.products import ENTRY_SCHEMA, high_products
-from marquee.operators.ranking import top_k
+from marquee.operators.ranking import merge_lists, unpack_lists
 from marquee.session import parallelism, side_by_side
+from marquee.tables import MOVIE_LISTS, USER_LISTS
 
 DEPLOYED_FACTORS = 48
 USER_LIST_LENGTH = 20
@@ -83,19 +85,19 @@ def predict(pairs: DataFrame, users: DataFrame, movies: DataFrame, how: str = "l
     return with_vectors(pairs, users, movies, how).select(*pairs.columns, prediction)
 
 
-def best_movies(
+def best_lists(
     users: DataFrame, movies: DataFrame, k: int = USER_LIST_LENGTH, above: float = 0.0, seen: DataFrame | None = None
 ) -> DataFrame:
-    """``(uid, rank, mid, score)``: each user's ``k`` highest dot products that exceed ``above``.
+    """``(uid, recs)``: each user's ``k`` highest dot products that exceed ``above``, as a best-first list.
 
     The ``(uid, mid)`` pairs of ``seen`` are left out before the cut. Each goes only to the task that would
     score it, so a user who has seen everything adds no more than one block's ids to any task.
     """
-    n_rows, n_columns = _grid_shape(users, movies)
-    rows = _grid_rows(users.select("uid", "features"), n_columns)
+    grid = _Grid.fitting(users, movies)
+    rows = grid.per_column(users.select("uid", "features"))
     if seen is not None:
         scorable = lookup(seen.select("uid", "mid"), movies.select("mid"), ["mid"], "left_semi").distinct()
-        per_column = scorable.groupBy("uid", hash_bucket(n_columns, "mid").alias("column"))
+        per_column = scorable.groupBy("uid", hash_bucket(grid.n_columns, "mid").alias("column"))
         rows = rows.join(per_column.agg(F.collect_list("mid").alias("seen")), ["uid", "column"], "left")
 
     def kernel(user_block: pa.Table, movie_block: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -105,11 +107,18 @@ def best_movies(
         if "seen" in user_block.column_names:
             lists = user_block["seen"]
             excluded = to_lists(mids.searchsorted(pc.list_flatten(lists)), pc.list_value_length(lists).to_numpy())
-        for entries in high_products(user_matrix, movie_matrix, above, k, excluded):
-            yield entries.to_batch(uids, mids)
+        for strip, entries in high_products(user_matrix, movie_matrix, above, k, excluded):
+            yield pa.record_batch({"uid": uids[strip], "recs": entries.to_recs(strip, mids)})
+
+    per_block = grid.map(rows, movies, kernel, USER_LISTS.schema)
+    return per_block if grid.n_columns == 1 else merge_lists(per_block, "uid", k)
 
-    found = _map_grid(rows, movies, n_rows, n_columns, kernel, ENTRY_SCHEMA).withColumnRenamed("query", "uid")
-    return top_k(found, ["uid"], [F.desc("score"), "mid"], k).select("uid", "rank", "mid", "score")
+
+def best_movies(
+    users: DataFrame, movies: DataFrame, k: int = USER_LIST_LENGTH, above: float = 0.0, seen: DataFrame | None = None
+) -> DataFrame:
+    """``best_lists`` as rows ``(uid, rank, mid, score)``."""
+    return unpack_lists(best_lists(users, movies, k, above, seen))
 
 
 def similar_pairs(movies: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -128,7 +137,7 @@ def similar_pairs(movies: DataFrame, threshold: float = SIMILARITY_THRESHOLD) ->
         first_ids, first_matrix = ids_and_matrix(first_block)
         second_ids, second_matrix = ids_and_matrix(second_block)
         is_own_block = first_ids.min() == second_ids.min()
-        for entries in high_products(first_matrix, second_matrix, threshold):
+        for _, entries in high_products(first_matrix, second_matrix, threshold):
             pairs = entries.to_batch(first_ids, second_ids)
             yield pairs.filter(pc.less(pairs["query"], pairs["mid"])) if is_own_block else pairs
 
@@ -146,30 +155,23 @@ def neighbor_segments(owners: DataFrame, movies: DataFrame, threshold: float = S
     With freshly trained vectors nearly every pair qualifies. So a list is kept as one best-first segment
     per block of movies, which needs neither a shuffle of the pairs nor a row as long as the catalog.
     """
-    n_rows, n_columns = _grid_shape(owners, movies)
 
     def kernel(owner_block: pa.Table, movie_block: pa.Table) -> Iterator[pa.RecordBatch]:
         mids, movie_matrix = ids_and_matrix(movie_block.sort_by("mid"))
         owner_ids, owner_matrix = ids_and_matrix(owner_block.sort_by("src_mid"))
-        for strip in strips(len(owner_ids), len(mids)):
-            scores = np.round(owner_matrix[strip] @ movie_matrix.T, SCORE_DECIMALS)
-            kept = [np.flatnonzero(row) for row in (scores > threshold) & (owner_ids[strip, None] != mids)]
-            places = [columns[np.argsort(-row[columns], kind="stable")] for row, columns in zip(scores, kept)]
-            lengths = np.array([len(columns) for columns in places])
-            yield pa.record_batch(
-                {
-                    "src_mid": owner_ids[strip],
-                    "mids": to_lists(mids[np.concatenate(places)], lengths),
-                    "scores": to_lists(np.concatenate([row[columns] for row, columns in zip(scores, places)]), lengths),
-                }
-            )
-
-    owners = owners.selectExpr("mid AS src_mid", "features")
-    rows = _grid_rows(unit_vectors(owners), n_columns)
-    schema = "src_mid bigint, mids array<bigint>, scores array<double>"
+        for strip in strips(len(owner_ids), len(mids), 2**19):
+            scores = (owner_matrix[strip] @ movie_matrix.T).round(SCORE_DECIMALS)
+            scores[(scores <= threshold) | (owner_ids[strip, None] == mids)] = -np.inf
+            order = np.argsort(-scores, kind="stable")
+            scores = np.take_along_axis(scores, order, axis=1)
+            is_listed = scores > threshold
+            lists = [to_lists(values, is_listed.sum(axis=1)) for values in (mids[order[is_listed]], scores[is_listed])]
+            yield pa.record_batch([owner_ids[strip], *lists], ["src_mid", "mids", "scores"])
+
+    grid, owners = _Grid.fitting(owners, movies), owners.selectExpr("mid AS src_mid", "features")
+    segments = grid.map(grid.per_column(unit_vectors(owners)), unit_vectors(movies), kernel, MOVIE_LISTS.schema)
     without_direction = owners.where(F.forall("features", lambda value: value == 0))
-    empty_lists = without_direction.selectExpr("src_mid", "array() AS mids", "array() AS scores")
-    return _map_grid(rows, unit_vectors(movies), n_rows, n_columns, kernel, schema).unionByName(empty_lists)
+    return segments.unionByName(without_direction.selectExpr("src_mid", "array() AS mids", "array() AS scores"))
 
 
 def segment_edges(segments: DataFrame) -> DataFrame:
@@ -177,26 +179,28 @@ def segment_edges(segments: DataFrame) -> DataFrame:
     return segments.selectExpr("src_mid", "inline(arrays_zip(mids, scores)) AS (mid, score)")
 
 
-def _grid_shape(left: DataFrame, movies: DataFrame) -> tuple[int, int]:
-    """Rows and columns of a grid whose blocks are bounded and that has a task for every core."""
-    spark = left.sparkSession
-    n_rows, n_columns = side_by_side(spark, lambda: blocks_needed(left), lambda: blocks_needed(movies))
-    return max(n_rows, math.ceil(parallelism(spark) / n_columns)), n_columns
-
+class _Grid(NamedTuple):
+    """Tasks in rows and columns. A row holds one block of the left table, and a column one block of the movies."""
 
-def _each_of(n: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    n_rows: int
+    n_columns: int
 
+    @classmethod
+    def fitting(cls, left: DataFrame, movies: DataFrame) -> "_Grid":
+        """A grid whose blocks are bounded and that has a task for every core."""
+        spark = left.sparkSession
+        n_rows, n_columns = side_by_side(spark, lambda: blocks_needed(left), lambda: blocks_needed(movies))
+        return cls(max(n_rows, math.ceil(parallelism(spark) / n_columns)), n_columns)
 
-def _grid_rows(left: DataFrame, n_columns: int) -> DataFrame:
-    return left.withColumn("column", _each_of(n_columns))
+    def per_column(self, left: DataFrame) -> DataFrame:
+        """One copy of each left row for every ``column``."""
+        return left.withColumn("column", F.expr(f"explode(sequence(0, {self.n_columns - 1}))"))
 
-
-def _map_grid(
-    rows: DataFrame, movies: DataFrame, n_rows: int, n_columns: int, kernel: Kernel, schema: str
-) -> DataFrame:
-    """Run ``kernel`` on each cell of the grid. ``rows`` has one copy per ``column``, and its id first."""
-    left = rows.withColumn("block", hash_bucket(n_rows, rows.columns[0]) * n_columns + F.col("column"))
-    right = movies.select("mid", "features", _each_of(n_rows).alias("row"))
-    right = right.withColumn("block", F.col("row") * n_columns + hash_bucket(n_columns, "mid"))
-    return map_blocks(left.drop("column"), right.drop("row"), n_rows * n_columns, kernel, schema)
+    def map(self, copies: DataFrame, movies: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+        """Run ``kernel`` in each task. ``copies`` come from ``per_column`` and have their id first."""
+        block = (F.col("row") * self.n_columns + F.col("column")).alias("block")
+        left = copies.withColumn("row", hash_bucket(self.n_rows, copies.columns[0]))
+        right = movies.selectExpr("mid", "features", f"explode(sequence(0, {self.n_rows - 1})) AS row")
+        right = right.withColumn("column", hash_bucket(self.n_columns, "mid"))
+        left, right = (side.select("*", block).drop("row", "column") for side in (left, right))
+        return map_blocks(left, right, self.n_rows * self.n_columns, kernel, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marquee import tables
 from marquee.operators import als, evaluation, ratings, vectors
 from marquee.operators.joins import with_keys_of
-from marquee.operators.ranking import pack_lists, with_packed_lists
+from marquee.operators.ranking import pack_lists
 from marquee.operators.ridge import Setting
 from marquee.session import checkpoint
 from marquee.sources.store import Store, Update
@@ -71,8 +71,7 @@ def train_model(store: Store, setting: Setting = Setting(), iterations: int = al
 
 def write_user_lists(update: Update, model: als.Model, k: int = vectors.USER_LIST_LENGTH) -> None:
     """Replace every user's best-first list. Rated movies stay in, and a list may be empty."""
-    best = vectors.best_movies(*model, k)
-    update.replace(tables.USER_LISTS, with_packed_lists(model.users.select("uid"), best, "uid"))
+    update.replace(tables.USER_LISTS, vectors.best_lists(*model, k))
 
 
 def write_movie_lists(update: Update, movies: DataFrame) -> None:
