@@ -8,6 +8,7 @@ from itertools import accumulate, starmap
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.dates import calendar_day
 from marquee.functions.numbers import root_mean_square
 from marquee.operators import als
 from marquee.operators.ranking import top_n
@@ -42,6 +43,15 @@ def error_figures() -> list[Column]:
     return [F.count("prediction").alias("n_scored"), root_mean_square(error).alias("rmse")]
 
 
+def daily_errors(predicted: DataFrame) -> DataFrame:
+    """``(day, n_events, n_scored, squared_error)`` per UTC day of ``ts``. These figures add up across batches."""
+    return predicted.groupBy(calendar_day(F.col("ts")).alias("day")).agg(
+        F.count("*").alias("n_events"),
+        F.count("prediction").alias("n_scored"),
+        F.expr("sum(pow(prediction - score, 2)) AS squared_error"),
+    )
+
+
 def backtest(events: DataFrame, model: als.Model) -> DataFrame:
     """``events`` with ``status`` ('new_user', 'new_movie' or 'scored') and the model's ``prediction``."""
     status = F.when(F.isnull("user_vector"), "new_user").when(F.isnull("movie_vector"), "new_movie").otherwise("scored")

@@ -83,5 +83,5 @@ def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """``over_all_cores`` for a table that is read from files. A large one is spread already and is left alone."""
-    is_small = not scan.isStreaming and estimated_bytes(scan) < parallelism(scan.sparkSession) * _BYTES_PER_TASK
+    is_small = estimated_bytes(scan) < parallelism(scan.sparkSession) * _BYTES_PER_TASK
     return over_all_cores(scan, *keys) if is_small else scan

@@ -63,7 +63,7 @@ def live_genre_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's coverage and error on each day's live ratings."""
     store = _drain(spark, data_dir, tables.RATING_EVENTS, monitoring.track_prediction_error)
-    return store.read_or_empty(tables.DAILY_ERRORS)
+    return monitoring.read_prediction_error(store)
 
 
 def trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split hot join keys at run time, and keep small but costly stages on several cores.
@@ -21,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The log filter remembers every message number, which belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

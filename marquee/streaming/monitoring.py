@@ -5,27 +5,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee import tables
-from marquee.functions.dates import calendar_day
 from marquee.operators import evaluation, ratings, statistics, vectors
+from marquee.operators.joins import pruned
 from marquee.plans.model import deployed_model
 from marquee.session import checkpoint
 from marquee.sources.store import Store, Update
-from marquee.streaming.runner import DEFAULT_INTERVAL, start_batches
+from marquee.streaming.runner import DEFAULT_INTERVAL, first_deliveries, start_batches
 
 # A movie is trending if it draws at least one event in this many.
 TRENDING_ONE_IN = 1_000
 
+_MEASURED_EVENTS = tables.Table("measured_events", "seq bigint", layouts=(("seq",),))
+
 
 def track_prediction_error(events: DataFrame, store: Store, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
     """Keep the deployed model's coverage and error per UTC day. No event is too late for its own day."""
-    predicted = vectors.predict(ratings.scored(events).dropDuplicates(["seq"]), *deployed_model(store))
-    days = predicted.groupBy(calendar_day(F.col("ts")).alias("day"))
-    days = days.agg(F.count("*").alias("n_events"), *evaluation.error_figures())
 
-    def apply(changed_days: DataFrame, update: Update) -> None:
-        update.merge(tables.DAILY_ERRORS, changed_days)
+    def apply(batch: DataFrame, update: Update) -> None:
+        new = checkpoint(first_deliveries(batch, store, _MEASURED_EVENTS))
+        update.append(_MEASURED_EVENTS, new)
+        users, movies = deployed_model(store)
+        predicted = vectors.predict(new, pruned(users, new, "uid"), pruned(movies, new, "mid"))
+        days = checkpoint(evaluation.daily_errors(predicted))
+        update.merge(tables.DAILY_ERRORS, ratings.add_deltas(store.read_or_empty(tables.DAILY_ERRORS), days, ["day"]))
+
+    return start_batches(ratings.scored(events), store, "prediction_error", apply, interval)
+
 
-    return start_batches(days, store, "prediction_error", apply, interval)
+def read_prediction_error(store: Store) -> DataFrame:
+    """``(day, n_events, n_scored, rmse)`` as of the last batch."""
+    rmse = "sqrt(try_divide(squared_error, n_scored)) AS rmse"
+    return store.read_or_empty(tables.DAILY_ERRORS).selectExpr("day", "n_events", "n_scored", rmse)
 
 
 def track_trending_movies(

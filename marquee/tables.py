@@ -34,6 +34,7 @@ _EVENT = "seq bigint, uid bigint, mid bigint, score double, ts bigint"
 _RECS = "recs array<struct<mid: bigint, score: double>>"
 _BY_MID = (("mid",),)
 _BY_UID = (("uid",),)
+_BY_SEQ = (("seq",),)
 _BY_USER_AND_BY_MOVIE = (("uid", "mid"), ("mid", "uid"))
 
 # Base tables
@@ -53,7 +54,7 @@ GENRE_LIST = Table("genre_list", "genre string")
 # Deliveries, logs and journals
 IMPORT_LINES = Table("import_lines", "line_id bigint, file_name string, line string")
 SERVER_LOG = Table("server_log", "seq bigint, line string")
-RATING_EVENTS = Table("rating_events", _EVENT)
+RATING_EVENTS = Table("rating_events", _EVENT, layouts=_BY_SEQ)
 API_REQUESTS = Table("api_requests", _REQUEST)
 
 # The deployed model
@@ -129,7 +130,7 @@ REFUSED_REQUESTS = Table("refused_requests", f"{_REQUEST}, reason string")
 RATING_LOG = Table("rating_log", "line string", format="text")
 
 # Live ratings
-LIVE_RATINGS = Table("live_ratings", _EVENT)
+LIVE_RATINGS = Table("live_ratings", _EVENT, layouts=_BY_SEQ)
 RATING_PAYLOADS = Table("rating_payloads", "seq bigint, payload string")
 REJECTED_PAYLOADS = Table("rejected_payloads", f"{RATING_PAYLOADS.schema}, n_fields int, reason string, bad_field int")
 RECENT_RATINGS = Table(
@@ -149,7 +150,7 @@ RANKED_NEIGHBORS = Table("ranked_neighbors", f"{MOVIE_NEIGHBORS.schema}, rank bi
 MONTHLY_LISTS = Table(
     "monthly_lists", "yearmonth int, entries array<struct<mid: bigint, n_ratings: bigint>>", key=("yearmonth",)
 )
-DAILY_ERRORS = Table("daily_errors", "day date, n_events bigint, n_scored bigint, rmse double", key=("day",))
+DAILY_ERRORS = Table("daily_errors", "day date, n_events bigint, n_scored bigint, squared_error double", key=("day",))
 TRENDING_COUNTERS = Table("trending_counters", "mid bigint, est_count bigint")
 TRENDING_MOVIES = Table("trending_movies", "mid bigint, est_count bigint, n_total bigint")
 
