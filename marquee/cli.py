@@ -67,6 +67,7 @@ _OPTIONS = {
     "--length": {"type": int, "default": FEED_LENGTH, "help": "entries per list"},
     "--weights": {"type": float, "nargs": 3, "default": BlendWeights(), "metavar": ("CF", "CONTENT", "STREAM")},
     "--kafka": {"metavar": "SERVERS", "help": "read from a Kafka topic on these servers"},
+    "--text": {"action": "store_true", "help": "the source holds plain log files"},
     "--interval": {"default": DEFAULT_INTERVAL, "help": "the time between batches"},
     "--drain": {"action": "store_const", "dest": "interval", "const": UNTIL_DRAINED, "help": "stop when caught up"},
     "--every": {"type": float, "default": recommender.RETRAIN_SECONDS, "help": "seconds between trainings"},
@@ -236,7 +237,7 @@ def _restore(store, args):
     maintenance.restore_documents(Store(store.spark, args.origin), store)
 
 
-@_command("stream", "job", "source", "--kafka", "--interval", "--drain")
+@_command("stream", "job", "source", "--kafka", "--text", "--interval", "--drain")
 def _stream(store, args):
     """Run a streaming job."""
     job, table = STREAM_JOBS[args.job]
@@ -250,7 +251,7 @@ def _stream_and_retrain(store, args):
     recommender.recommend_with_retraining(events, store, args.every, interval=args.interval)
 
 
-@_command("filter-log", "source", "target", "--kafka", "--interval", "--drain")
+@_command("filter-log", "source", "target", "--kafka", "--text", "--interval", "--drain")
 def _filter_log(store, args):
     """Forward the log's rating messages to a folder or, with --kafka, to a topic."""
     lines, progress = _follow(store, tables.SERVER_LOG, args), store.stream_folder("log_filter")
@@ -269,6 +270,10 @@ def _queries(store: Store, args: argparse.Namespace) -> DataFrame:
 
 
 def _follow(store: Store, table: tables.Table, args: argparse.Namespace) -> DataFrame:
+    if args.text:
+        if table != tables.SERVER_LOG:
+            raise SystemExit("Only jobs that read log lines can follow plain text files.")
+        return streams.stream_log_files(store.spark, args.source)
     if not args.kafka:
         return streams.stream_folder(store.spark, args.source, table)
     if table not in (tables.SERVER_LOG, tables.RATING_PAYLOADS):

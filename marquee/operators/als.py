@@ -33,6 +33,9 @@ TASK_VALUES = 2**26
 MIN_BLOCK_CELLS = 10_000
 MAX_BLOCK_CELLS = 2_000_000
 
+# Training runs in single precision, which halves its shuffles, unless a score is larger than this.
+SINGLE_PRECISION_SCORES = 100
+
 _PARTNER = {"uid": "mid", "mid": "uid"}
 
 
@@ -52,10 +55,11 @@ class RatingMatrix:
     def __init__(self, ratings: DataFrame, factors: int):
         totals = [F.count("*").alias("n"), F.avg("score").alias("score"), F.var_pop("score").alias("variance")]
         cells = checkpoint(ratings.groupBy("uid", "mid").agg(*totals))
-        ends = cells.selectExpr("stack(2, 'uid', uid, 'mid', mid) AS (side, id)")
-        ids = checkpoint(ends.groupBy("side", "id").agg(F.count("*").alias("n_cells")))
+        ends = cells.selectExpr("stack(2, 'uid', uid, 'mid', mid) AS (side, id)", "abs(score) AS score")
+        ids = checkpoint(ends.groupBy("side", "id").agg(F.count("*").alias("n_cells"), F.max("score").alias("score")))
         sizes = [F.count("*").alias("n_ids"), F.sum("n_cells").alias("n_cells"), F.max("n_cells").alias("most")]
-        sides = ids.groupBy("side").agg(*sizes).collect()
+        sides = ids.groupBy("side").agg(*sizes, F.max("score").alias("score")).collect()
+        self._precision = "double" if any(side.score > SINGLE_PRECISION_SCORES for side in sides) else "float"
         n_cells, n_ids = (max((side[name] for side in sides), default=1) for name in ("n_cells", "n_ids"))
         block_cells = _cells_per_block(n_cells, n_ids, factors, parallelism(ratings.sparkSession))
         self.n_blocks = math.ceil(n_cells / block_cells)
@@ -104,7 +108,7 @@ class RatingMatrix:
         def uniform(factors: int) -> Column:
             scale = math.sqrt(3 / factors) / 2**63
             copies = F.array_repeat(F.xxhash64(F.lit(seed), "mid"), factors)
-            return F.transform(copies, lambda own, position: (F.xxhash64(own, position) * scale).cast("float"))
+            return F.transform(copies, lambda own, position: (F.xxhash64(own, position) * scale).cast(self._precision))
 
         pieces = [uniform(setting.factors) for setting in settings]
         return self._rated_movies().withColumn("features", F.concat(*pieces))
@@ -166,7 +170,7 @@ def _cells_per_block(n_cells: int, n_ids: int, factors: int, cores: int) -> int:
 
 
 def train(ratings: DataFrame, setting: Setting = Setting(), iterations: int = ITERATIONS, seed: int = 0) -> Model:
-    """Fit single-precision vectors to ratings with finite scores. Repeated rows each count."""
+    """Fit user and movie vectors to ratings with finite scores. Repeated rows each count."""
     return RatingMatrix(ratings, setting.factors).fit([setting], iterations, seed)
 
 

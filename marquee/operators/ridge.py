@@ -83,7 +83,7 @@ def solve_parts(parts: Iterator[pa.RecordBatch], settings: Sequence[Setting]) ->
     for factors, reg in settings:
         own, moments = np.split(moments, [(factors + 1) ** 2])
         own = own.reshape(factors + 1, factors + 1)
-        x = np.linalg.solve(own[:-1, :-1] + reg * n_ratings * np.eye(factors), own[:-1, -1])
+        x = _solve_penalized(own[None, :-1, :-1].copy(), own[None, :-1, -1:], np.array([reg * n_ratings])).ravel()
         vectors.append(x)
         errors.append(np.append(x, -1) @ own @ np.append(x, -1))
     solution = [batch["id"][0], n_ratings, sorted(readers), np.concatenate(vectors).tolist(), errors, []]
@@ -121,7 +121,13 @@ def _ridge(a: np.ndarray, y: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     Most users have far fewer ratings than the model has factors, so the first form saves most of the work.
     """
     transposed = a.transpose(0, 2, 1)
-    has_few_equations = a.shape[1] < a.shape[2]
-    gram = a @ transposed if has_few_equations else transposed @ a
-    np.einsum("ijj->ij", gram)[:] += penalties[:, None]
-    return transposed @ np.linalg.solve(gram, y) if has_few_equations else np.linalg.solve(gram, transposed @ y)
+    if a.shape[1] < a.shape[2]:
+        return transposed @ _solve_penalized(a @ transposed, y, penalties)
+    return _solve_penalized(transposed @ a, transposed @ y, penalties)
+
+
+def _solve_penalized(grams: np.ndarray, sides: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Solve ``(gram + penalty * I) x = side``. Next to absurd scores, the penalty is raised so as not to vanish."""
+    diagonals = np.einsum("ijj->ij", grams)
+    diagonals += np.maximum(penalties[:, None], 16 * np.finfo(grams.dtype).eps * diagonals)
+    return np.linalg.solve(grams, sides)

@@ -4,6 +4,8 @@ A job publishes its changes together with the requests that it applied or refuse
 are already recorded. So it can be run again, or on a journal that has grown, without doubling anything.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,7 +102,7 @@ def apply_removals(store: Store, requests: DataFrame) -> dict[str, int]:
     before = {table: store.read(table) for table in _REMOVALS}
     with store.update() as update:
         for table, (route, key) in _REMOVALS.items():
-            update.replace(table, submissions.without_keys(before[table], of_route(requests, route).selectExpr(*key)))
+            update.rewrite(table, partial(submissions.without_keys, keys=of_route(requests, route).selectExpr(*key)))
         n_deleted = {table.name: rows.count() - update.read(table).count() for table, rows in before.items()}
         update.note("rows_deleted", n_deleted)
     return n_deleted

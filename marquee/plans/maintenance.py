@@ -21,7 +21,7 @@ class ExportMismatchError(RuntimeError):
 def compact(store: Store, table: tables.Table) -> None:
     """Rewrite a table with all its increments, sorted into each of its layouts."""
     with store.update() as update:
-        update.replace(table, store.read(table))
+        update.rewrite(table, lambda rows: rows)
 
 
 def rows_by_key(store: Store, table: tables.Table, keys: DataFrame, key: str) -> DataFrame:

@@ -34,7 +34,7 @@ _EMPTY = {"copies": [], "increments": []}
 
 
 class ConcurrentUpdateError(RuntimeError):
-    """Two jobs added to one table at the same time. Nothing of the later one was published."""
+    """Another job changed a table that this one was building on. Nothing of this one was published."""
 
 
 class Store:
@@ -85,7 +85,7 @@ class Store:
             update = Update(self, pool)
             yield update
             tables = {name: write.result() for name, write in update._writes.items()}
-        self._publish(tables, update._notes, update._extended)
+        self._publish(tables, update._notes, update._built_on)
 
     def unused_paths(self) -> list[str]:
         """The older versions and the data folders that the newest does not use, for a retention policy to expire."""
@@ -96,12 +96,12 @@ class Store:
             used.update(entry["copies"], _folders(entry["increments"]))
         return sorted(path for path in folders + versions if "/".join(path.split("/")[-2:]) not in used)
 
-    def _publish(self, tables: dict, notes: dict, extended: dict) -> None:
+    def _publish(self, tables: dict, notes: dict, built_on: dict) -> None:
         """Add the next version. If another job gets there first, try again on top of its version."""
         with _PUBLISHING:
             while True:
                 last = self._version()
-                if clashes := [name for name, entry in extended.items() if last["tables"].get(name, _EMPTY) != entry]:
+                if clashes := [name for name, entry in built_on.items() if last["tables"].get(name, _EMPTY) != entry]:
                     raise ConcurrentUpdateError(f"Another job has changed {', '.join(clashes)} meanwhile.")
                 number = last["number"] + 1
                 version = {"number": number, "tables": last["tables"] | tables, "notes": last["notes"] | notes}
@@ -174,7 +174,7 @@ class Update:
         self._pool = pool
         self._writes: dict[str, Future] = {}
         self._notes: dict[str, Any] = {}
-        self._extended: dict[str, dict] = {}
+        self._built_on: dict[str, dict] = {}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content, in each of its layouts."""
@@ -189,6 +189,11 @@ class Update:
 
         self._start(table, write_copies)
 
+    def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table with a function of itself. Rows that another job adds meanwhile are never lost."""
+        self._built_on[table.name] = self._store._entry(table)
+        self.replace(table, change(self._store.read(table)))
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
         if table.key:
@@ -214,7 +219,7 @@ class Update:
         return self._store._load(table, self._writes[table.name].result())
 
     def _add_increment(self, table: Table, rows: DataFrame) -> None:
-        entry = self._extended[table.name] = self._store._entry(table)
+        entry = self._built_on[table.name] = self._store._entry(table)
         order = table.layouts[0] if table.layouts else ()
 
         def write_and_fold() -> dict:

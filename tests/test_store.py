@@ -86,6 +86,16 @@ def test_jobs_may_overlap_unless_they_add_to_the_same_table(spark, store):
     assert rows_of(store.read(LOG)) == [(9,)]
 
 
+def test_a_rewrite_cannot_lose_rows_that_arrive_meanwhile(spark, store):
+    with store.update() as update:
+        update.replace(LOG, frame(spark, LOG, [(1,)]))
+    with pytest.raises(store_module.ConcurrentUpdateError), store.update() as update:
+        update.rewrite(LOG, lambda rows: rows)
+        with store.update() as stream:
+            stream.append(LOG, frame(spark, LOG, [(2,)]))
+    assert rows_of(store.read(LOG)) == [(1,), (2,)]
+
+
 def test_base_tables_are_read_but_never_written(spark, tmp_path):
     base = write_tables(tmp_path / "base", {LOG: [(1,)]})
     store = Store.scratch(spark, base)

@@ -201,6 +201,13 @@ def test_a_pair_keeps_its_side_until_the_seed_changes(spark):
     assert rows_of(pairs.where(evaluation.is_test_pair(2))) != held_out
 
 
+@pytest.mark.parametrize("absurd", [1e9, 1e18])
+def test_absurd_scores_still_give_finite_vectors(spark, absurd):
+    rows = [(uid, 1, absurd, 0) for uid in (1, 2)] + [(uid, 2, absurd, 0) for uid in range(3, 900)] + [(3, 3, 4.0, 0)]
+    trained = als.train(frame(spark, tables.RATINGS, rows), Setting(4), iterations=2)
+    assert all(np.isfinite(vector).all() for side in trained for vector in vectors_of(side).values())
+
+
 def test_training_needs_an_iteration(spark):
     with pytest.raises(ValueError):
         als.train(frame(spark, tables.RATINGS, []), iterations=0)
