@@ -30,12 +30,13 @@ from marquee.operators.blocks import (
 from marquee.operators.joins import lookup, spread
 from marquee.operators.products import ENTRY_SCHEMA, high_products
 from marquee.operators.ranking import merge_lists, unpack_lists
-from marquee.session import parallelism, side_by_side
+from marquee.session import broadcast_limit, estimated_bytes, parallelism, side_by_side
 from marquee.tables import MOVIE_LISTS, USER_LISTS
 
 DEPLOYED_FACTORS = 48
 USER_LIST_LENGTH = 20
 SIMILARITY_THRESHOLD = 0.6
+BROADCAST_BLOCKS = 2
 
 
 def usable(vectors: DataFrame, size: int = DEPLOYED_FACTORS) -> DataFrame:
@@ -73,10 +74,20 @@ def dot(left: str, right: str) -> Column:
     return dot_by_span(left, right, [slice(None)])[0]
 
 
+def broadcast_if_few(movies: DataFrame) -> DataFrame:
+    """Movie vectors, marked for broadcast if a count shows that they fit ``BROADCAST_BLOCKS``.
+
+    That is well beyond Spark's own limit. It pays, because the shuffle that it saves has a vector in every row.
+    """
+    if estimated_bytes(movies) <= broadcast_limit(movies.sparkSession) or blocks_needed(movies) > BROADCAST_BLOCKS:
+        return movies
+    return F.broadcast(movies)
+
+
 def with_vectors(pairs: DataFrame, users: DataFrame, movies: DataFrame, how: str = "left") -> DataFrame:
     """``pairs`` with ``user_vector`` and ``movie_vector``. A missing one is null, or with 'inner' drops the pair."""
     with_user = lookup(spread(pairs, "uid", "mid"), users.selectExpr("uid", "features AS user_vector"), ["uid"], how)
-    return lookup(with_user, movies.selectExpr("mid", "features AS movie_vector"), ["mid"], how)
+    return lookup(with_user, broadcast_if_few(movies).selectExpr("mid", "features AS movie_vector"), ["mid"], how)
 
 
 def predict(pairs: DataFrame, users: DataFrame, movies: DataFrame, how: str = "left") -> DataFrame:
