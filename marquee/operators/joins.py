@@ -23,13 +23,14 @@ _BYTES_PER_TASK = 32 * 2**20
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, where a key may be hot, to a ``dimension`` that has few rows per key.
 
-    Spark broadcasts a dimension that is under its limit. Beyond that, adaptive execution splits a hot key's
+    A dimension under Spark's broadcast limit is broadcast. Left to choose, Spark may pick the facts instead,
+    because its estimates do not grow with an explode. Beyond the limit, adaptive execution splits a hot key's
     partition, but only if both sides come straight from a shuffle, and a dimension that was just grouped by
     the keys would skip its own. Joining on the keys' hash as well rules that out.
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     if estimated_bytes(dimension) <= broadcast_limit(facts.sparkSession):
-        return facts.join(dimension, list(keys), how)
+        return facts.join(F.broadcast(dimension), list(keys), how)
     key_hash = F.hash(*keys)
     joined = facts.withColumn("_hash", key_hash).join(dimension.withColumn("_hash", key_hash), [*keys, "_hash"], how)
     return joined.drop("_hash")

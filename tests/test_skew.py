@@ -79,8 +79,14 @@ def test_components_of_a_long_chain_and_a_star(spark, final_links):
     assert_rows(components, [*expected, (3000, 3000, 1), (4000, 4000, 1)])
 
 
-@pytest.mark.parametrize("k", [1, 4])
-def test_pruned_retrieval_equals_scoring_every_pair(spark, as_if_large, k):
+def test_a_query_visits_only_the_shards_of_its_leads(spark):
+    queries = frame(spark, "query bigint, term string, is_lead boolean", [(1, "rare", True), (1, "the", False)])
+    lists = frame(spark, "term string, shard int", [("rare", 3), *(("the", shard) for shard in range(50))])
+    assert_rows(retrieval.shard_visits(queries, lists, 50).select("term", "shard"), [("rare", 3), ("the", 3)])
+
+
+@pytest.mark.parametrize(("k", "first_lead"), [(1, 0), (4, 0), (4, 3)])
+def test_pruned_retrieval_equals_scoring_every_pair(spark, as_if_large, k, first_lead):
     draw = random.Random(k)
 
     def terms():
@@ -91,14 +97,13 @@ def test_pruned_retrieval_equals_scoring_every_pair(spark, as_if_large, k):
     ranked = defaultdict(list)
     for query, (boosts, need) in queries.items():
         for mid, weights in movies.items():
-            if len(shared := boosts.keys() & weights.keys()) >= need:
+            if len(shared := boosts.keys() & weights.keys()) >= need and max(shared) >= first_lead:
                 ranked[query].append((-sum(boosts[term] * weights[term] for term in shared), mid))
     query_rows = [(query, *entry, need) for query, (boosts, need) in queries.items() for entry in boosts.items()]
     postings = [(term, mid, weight) for mid, weights in movies.items() for term, weight in weights.items()]
-    found = retrieval.best_matches(
-        frame(spark, "query bigint, term bigint, boost double, need int", query_rows),
-        frame(spark, "term bigint, mid bigint, weight double", postings),
-        k,
-    )
+    asked = frame(spark, "query bigint, term bigint, boost double, need int", query_rows)
+    if first_lead:
+        asked = asked.withColumn("is_lead", F.col("term") >= first_lead)
+    found = retrieval.best_matches(asked, frame(spark, "term bigint, mid bigint, weight double", postings), k)
     best = {query: enumerate(sorted(entries)[:k], 1) for query, entries in ranked.items()}
     assert_rows(found, [(query, mid, -score, rank) for query in best for rank, (score, mid) in best[query]])
