@@ -63,6 +63,7 @@ _OPTIONS = {
     "--grid": {"nargs": "+", "metavar": "FACTORS:REG", "help": "the settings to compare"},
     "--iterations": {"type": int, "default": als.ITERATIONS},
     "--seed": {"type": int, "default": 0},
+    "--warm": {"action": "store_true", "help": "take the result of warm-start instead"},
     "--threshold": {"type": float, "default": SIMILARITY_THRESHOLD, "help": "the cosine that a neighbor must exceed"},
     "--length": {"type": int, "default": FEED_LENGTH, "help": "entries per list"},
     "--weights": {"type": float, "nargs": 3, "default": BlendWeights(), "metavar": ("CF", "CONTENT", "STREAM")},
@@ -130,10 +131,13 @@ def _tune(store, args):
     return model.tune_model(store, given or evaluation.TUNING_GRID, args.iterations, args.seed).asDict()
 
 
-@_command("deploy")
+@_command("deploy", "--warm")
 def _deploy(store, args):
     """Serve from the trained model."""
-    model.deploy_trained_model(store)
+    if args.warm:
+        model.deploy_warm_model(store)
+    else:
+        model.deploy_trained_model(store)
 
 
 @_command("warm-start", "--iterations")
@@ -162,6 +166,12 @@ def _neighbors(store, args):
     model.pack_neighbor_lists(store)
 
 
+@_command("deploy-neighbors")
+def _deploy_neighbors(store, args):
+    """Switch the live recommender, running or not, to the stored similar movies."""
+    recommender.deploy_neighbor_lists(store)
+
+
 @_command("content", "--threshold")
 def _content(store, args):
     """Store the movies with similar genres."""

@@ -113,37 +113,40 @@ class RatingMatrix:
         pieces = [uniform(setting.factors) for setting in settings]
         return self._rated_movies().withColumn("features", F.concat(*pieces))
 
-    def solve(self, side: str, fixed: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+    def solve(self, side: str, fixed: DataFrame, settings: Sequence[Setting], is_draft: bool = False) -> DataFrame:
         """The best vectors of one side given the other side's, in the same precision, and checkpointed.
 
         The vectors of the ``settings`` lie end to end in ``features``. The result also has ``n_ratings``, each
         setting's ``squared_errors``, and the ``readers`` that make it the ``fixed`` side of the next call.
+        A draft is cheaper to move, and is good only for that next call.
         """
-        schema = ridge.SOLUTION_SCHEMA.format(vector_type=dict(fixed.dtypes)["features"])
+        precision = "double" if ("features", "array<double>") in fixed.dtypes else self._precision
+        step = ridge.Step(settings, precision, is_draft)
         shipped = fixed.selectExpr(f"{_PARTNER[side]} AS owner", "features", "explode(readers) AS block")
-        kernel = partial(ridge.solve_block, settings=settings)
-        solved = checkpoint(map_blocks(self._packed_cells(side), shipped, self.n_blocks, kernel, schema))
+        kernel = partial(ridge.solve_block, step=step)
+        solved = checkpoint(map_blocks(self._packed_cells(side), shipped, self.n_blocks, kernel, step.schema))
 
         def add_and_solve(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield ridge.solve_parts(parts, settings)
+            yield ridge.solve_parts(parts, step)
 
         if side in self._split_sides:
-            joined_up = solved.where("size(moments) > 0").groupBy("id").applyInArrow(add_and_solve, schema)
+            joined_up = solved.where("size(moments) > 0").groupBy("id").applyInArrow(add_and_solve, step.schema)
             solved = solved.where("size(moments) = 0").union(checkpoint(joined_up))
         return solved.drop("moments").withColumnRenamed("id", side)
 
-    def iterate(self, movies: DataFrame, settings: Sequence[Setting]) -> Model:
+    def iterate(self, movies: DataFrame, settings: Sequence[Setting], is_draft: bool = False) -> Model:
         """One alternation: users from movies, then movies from those users."""
-        users = self.solve("uid", movies, settings)
-        return Model(users, self.solve("mid", users, settings))
+        users = self.solve("uid", movies, settings, is_draft)
+        return Model(users, self.solve("mid", users, settings, is_draft))
 
     def fit(self, settings: Sequence[Setting], iterations: int, seed: int) -> Model:
         """Alternate from a random start."""
         if iterations < 1:
             raise ValueError("Training needs at least one iteration.")
         movies = self.random_movies(settings, seed)
-        for _ in range(iterations):
-            users, movies = self.iterate(movies, settings)
+        for _ in range(iterations - 1):
+            movies = self.iterate(movies, settings, is_draft=True).movies
+        users, movies = self.iterate(movies, settings)
         return Model(users.select("uid", "n_ratings", "features"), movies.select("mid", "n_ratings", "features"))
 
     def fit_quality(self, model: Model, reg: float) -> DataFrame:

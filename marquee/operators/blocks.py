@@ -92,6 +92,17 @@ def to_lists(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.ListAr
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values.ravel())
 
 
+def to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix as raw bytes. Spark copies those whole, but converts an array value by value."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix[:1].nbytes
+    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.ravel())])
+
+
+def from_bytes(rows: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The matrix whose rows ``to_bytes`` made."""
+    return np.frombuffer(pa.concat_arrays(rows.chunks).buffers()[2], dtype).reshape(len(rows), -1)
+
+
 def strips(n_rows: int, row_width: int, n_values: int = 2**21) -> Iterator[slice]:
     """Slices of ``n_rows`` rows that keep a work array to about ``n_values`` entries."""
     step = max(n_values // max(row_width, 1), 1)

@@ -14,13 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marquee.operators.blocks import strips, to_lists, to_matrix, unpack_block
-
-# A row has either features and squared errors, or the moments of one part of a split id.
-SOLUTION_SCHEMA = (
-    "id bigint, n_ratings bigint, readers array<int>, features {vector_type}, squared_errors array<double>, "
-    "moments array<double>"
-)
+from marquee.operators.blocks import from_bytes, strips, to_bytes, to_lists, to_matrix, unpack_block
 
 
 class Setting(NamedTuple):
@@ -36,12 +30,43 @@ def spans(settings: Sequence[Setting]) -> list[slice]:
     return [slice(end - setting.factors, end) for setting, end in zip(settings, ends)]
 
 
+class Step(NamedTuple):
+    """One half-step: its settings, and its ``precision``, 'float' or 'double'.
+
+    A draft is read only by the next half-step, so its ``features`` are raw bytes and its errors are left out.
+    """
+
+    settings: Sequence[Setting]
+    precision: str
+    is_draft: bool
+
+    @property
+    def schema(self) -> str:
+        """A row has either features and squared errors, or the moments of one part of a split id."""
+        vector = "binary" if self.is_draft else f"array<{self.precision}>"
+        return (
+            f"id bigint, n_ratings bigint, readers array<int>, features {vector}, "
+            "squared_errors array<double>, moments array<double>"
+        )
+
+    @property
+    def dtype(self) -> type:
+        return np.float32 if self.precision == "float" else np.float64
+
+    def read(self, features: pa.ChunkedArray) -> np.ndarray:
+        return to_matrix(features) if pa.types.is_list(features.type) else from_bytes(features, self.dtype)
+
+    def write(self, vectors: np.ndarray) -> pa.Array:
+        vectors = vectors.astype(self.dtype, copy=False)
+        return to_bytes(vectors) if self.is_draft else to_lists(vectors)
+
+
 class _Block:
     """Cells ``(id, partner, n, score, reader)`` grouped by id, with their partners' vectors."""
 
-    def __init__(self, cells: pa.Table, partners: pa.Table):
+    def __init__(self, cells: pa.Table, partners: pa.Table, step: Step):
         cells = cells.sort_by([("id", "ascending"), ("partner", "ascending")])
-        self.vectors = to_matrix(partners["features"])
+        self.vectors = step.read(partners["features"])
         self.vector_rows = pc.index_in(cells["partner"], partners["owner"].combine_chunks()).to_numpy()
         self.ids, self.starts, self.sizes = np.unique(cells["id"].to_numpy(), return_index=True, return_counts=True)
         self.n_ratings = np.add.reduceat(cells["n"].to_numpy(), self.starts)
@@ -52,27 +77,28 @@ class _Block:
 
     def equations(self, cells: np.ndarray, span: slice) -> tuple[np.ndarray, np.ndarray]:
         """The scaled partner vectors and scores of the given cells."""
-        vectors = self.vectors[self.vector_rows[cells], span]
-        vectors *= self.scales[cells][..., None]
+        vectors, scales = self.vectors[self.vector_rows[cells], span], self.scales[cells]
+        repeated = np.nonzero(scales > 1)
+        vectors[repeated] *= scales[repeated][:, None]
         return vectors, self.targets[cells][..., None]
 
-    def rows(self, ids: slice, features: np.ndarray, errors: np.ndarray, moments: np.ndarray) -> pa.RecordBatch:
+    def rows(self, ids: slice, features: pa.Array, errors: np.ndarray, moments: np.ndarray) -> pa.RecordBatch:
         """Rows of ``SOLUTION_SCHEMA`` for some of the ids."""
         columns = {"id": self.ids[ids], "n_ratings": self.n_ratings[ids], "readers": self.readers[ids]}
-        arrays = {"features": features, "squared_errors": errors, "moments": moments}
-        return pa.record_batch(columns | {name: to_lists(values) for name, values in arrays.items()})
+        arrays = {"features": features, "squared_errors": to_lists(errors), "moments": to_lists(moments)}
+        return pa.record_batch(columns | arrays)
 
 
-def solve_block(packed_cells: pa.Table, partners: pa.Table, settings: Sequence[Setting]) -> Iterator[pa.RecordBatch]:
+def solve_block(packed_cells: pa.Table, partners: pa.Table, step: Step) -> Iterator[pa.RecordBatch]:
     """A solution for each id whose cells are all in this block, and ``moments`` for each that is split."""
     cells = unpack_block(packed_cells)
     if (whole := cells.filter(pc.invert(cells["is_split"]))).num_rows:
-        yield _solve_whole(_Block(whole, partners), settings)
+        yield _solve_whole(_Block(whole, partners, step), step)
     if (split := cells.filter(cells["is_split"])).num_rows:
-        yield from _summarize_parts(_Block(split, partners), settings)
+        yield from _summarize_parts(_Block(split, partners, step), step)
 
 
-def solve_parts(parts: Iterator[pa.RecordBatch], settings: Sequence[Setting]) -> pa.RecordBatch:
+def solve_parts(parts: Iterator[pa.RecordBatch], step: Step) -> pa.RecordBatch:
     """Add up the ``moments`` of one id and solve them."""
     moments, n_ratings, readers = 0.0, 0, set()
     for batch in parts:
@@ -80,21 +106,22 @@ def solve_parts(parts: Iterator[pa.RecordBatch], settings: Sequence[Setting]) ->
         n_ratings += pc.sum(batch["n_ratings"]).as_py()
         readers.update(pc.unique(batch["readers"].flatten()).to_pylist())
     vectors, errors = [], []
-    for factors, reg in settings:
+    for factors, reg in step.settings:
         own, moments = np.split(moments, [(factors + 1) ** 2])
         own = own.reshape(factors + 1, factors + 1)
         x = _solve_penalized(own[None, :-1, :-1].copy(), own[None, :-1, -1:], np.array([reg * n_ratings])).ravel()
         vectors.append(x)
         errors.append(np.append(x, -1) @ own @ np.append(x, -1))
-    solution = [batch["id"][0], n_ratings, sorted(readers), np.concatenate(vectors).tolist(), errors, []]
+    features = step.write(np.concatenate(vectors)[None])[0].as_py()
+    solution = [batch["id"][0], n_ratings, sorted(readers), features, errors, []]
     return pa.record_batch([[value] for value in solution], batch.schema)
 
 
-def _solve_whole(block: _Block, settings: Sequence[Setting]) -> pa.RecordBatch:
+def _solve_whole(block: _Block, step: Step) -> pa.RecordBatch:
     """Ids with equally many cells are solved as one stack of systems."""
     features = np.empty((len(block.ids), block.vectors.shape[1]), block.vectors.dtype)
-    errors = np.empty((len(block.ids), len(settings)))
-    for index, (setting, span) in enumerate(zip(settings, spans(settings))):
+    errors = np.empty((len(block.ids), 0 if step.is_draft else len(step.settings)))
+    for index, (setting, span) in enumerate(zip(step.settings, spans(step.settings))):
         for size in np.unique(block.sizes):
             alike = np.flatnonzero(block.sizes == size)
             for strip in strips(len(alike), size * setting.factors, 2**17):
@@ -102,17 +129,18 @@ def _solve_whole(block: _Block, settings: Sequence[Setting]) -> pa.RecordBatch:
                 a, y = block.equations(block.starts[stack, None] + np.arange(size), span)
                 x = _ridge(a, y, setting.reg * block.n_ratings[stack])
                 features[stack, span] = x[..., 0]
-                errors[stack, index] = np.square(a @ x - y).sum(axis=(1, 2))
-    return block.rows(slice(None), features, errors, np.empty((len(block.ids), 0)))
+                if not step.is_draft:
+                    errors[stack, index] = np.square(a @ x - y).sum(axis=(1, 2))
+    return block.rows(slice(None), step.write(features), errors, np.empty((len(block.ids), 0)))
 
 
-def _summarize_parts(block: _Block, settings: Sequence[Setting]) -> Iterator[pa.RecordBatch]:
+def _summarize_parts(block: _Block, step: Step) -> Iterator[pa.RecordBatch]:
     """This block's share of each id's ``[A y]' [A y]``, which adds up across blocks."""
     for row, (start, size) in enumerate(zip(block.starts, block.sizes)):
         cells = np.arange(start, start + size)
-        systems = (np.hstack(block.equations(cells, span), dtype=np.float64) for span in spans(settings))
+        systems = (np.hstack(block.equations(cells, span), dtype=np.float64) for span in spans(step.settings))
         moments = np.concatenate([(system.T @ system).ravel() for system in systems])
-        yield block.rows(slice(row, row + 1), block.vectors[:1, :0], np.empty((1, 0)), moments[None])
+        yield block.rows(slice(row, row + 1), step.write(np.empty((1, 0))), np.empty((1, 0)), moments[None])
 
 
 def _ridge(a: np.ndarray, y: np.ndarray, penalties: np.ndarray) -> np.ndarray:

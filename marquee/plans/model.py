@@ -17,6 +17,9 @@ from marquee.sources.store import Store, Update
 MODEL_SETTINGS = "model_settings"
 DEPLOYED_SETTINGS = "deployed_settings"
 
+# The note that counts the warm-start iterations finished since the last deployment.
+WARM_ITERATIONS = "warm_start_iterations"
+
 # About a gigabyte of movie lists.
 MAX_WRITTEN_ENTRIES = 10**8
 
@@ -43,10 +46,22 @@ def deployed_model(store: Store) -> als.Model:
 
 def deploy_trained_model(store: Store) -> None:
     """Make the stored trained model the one that is being served."""
+    _deploy(store, trained_model(store), store.note(MODEL_SETTINGS))
+
+
+def deploy_warm_model(store: Store) -> None:
+    """Serve the vectors of the last finished ``warm_start`` iteration."""
+    if not store.note(WARM_ITERATIONS):
+        raise LookupError("No warm start has run since the last deployment.")
+    _deploy(store, als.Model(store.read(WARM_USERS), store.read(WARM_MOVIES)), deployed_setting(store)._asdict())
+
+
+def _deploy(store: Store, model: als.Model, settings: dict) -> None:
     with store.update() as update:
-        for table, side in zip((tables.USER_FACTORS, tables.MOVIE_FACTORS), trained_model(store)):
-            update.replace(table, side)
-        update.note(DEPLOYED_SETTINGS, store.note(MODEL_SETTINGS))
+        update.replace(tables.USER_FACTORS, model.users)
+        update.replace(tables.MOVIE_FACTORS, model.movies)
+        update.note(DEPLOYED_SETTINGS, settings)
+        update.note(WARM_ITERATIONS, 0)
 
 
 def trained_model(store: Store) -> als.Model:
@@ -164,9 +179,10 @@ def warm_start(store: Store, iterations: int = als.ITERATIONS) -> None:
     """Continue training from the deployed movie vectors until ``iterations`` are done, recording each one's loss.
 
     Every iteration is published with its vectors, so a stopped run resumes after the last finished one.
+    After a deployment, the count starts again.
     """
     deployed, setting = deployed_movies(store), deployed_setting(store)
-    finished = store.note("warm_start_iterations", 0)
+    finished = store.note(WARM_ITERATIONS, 0)
     if finished >= iterations:
         return
     matrix = als.RatingMatrix(als.covered_by(ratings.scored(store.read(tables.RATINGS)), deployed), setting.factors)
@@ -178,5 +194,6 @@ def warm_start(store: Store, iterations: int = als.ITERATIONS) -> None:
         with store.update() as update:
             update.replace(WARM_USERS, model.users)
             update.replace(WARM_MOVIES, model.movies)
-            update.append(tables.TRAINING_PROGRESS, quality)
-            update.note("warm_start_iterations", iteration)
+            record = update.replace if iteration == 1 else update.append
+            record(tables.TRAINING_PROGRESS, quality)
+            update.note(WARM_ITERATIONS, iteration)

@@ -5,6 +5,7 @@ import pytest
 from marquee import cli, tables
 from marquee.plans import model
 from marquee.sources.store import Store
+from marquee.streaming import recommender
 from tests.awkward import awkward_tables
 from tests.support import deliver, write_delivery
 
@@ -43,6 +44,11 @@ def test_from_an_empty_store_to_feeds(spark, awkward_dir, tmp_path, run):
     assert "'is_best': True" in run("tune", "--grid", "2:0.1", "3:1", "--iterations", 1)
     assert "rating_repeated_pair" in run("audit")
 
+    run("neighbors", "--threshold", 0.99)
+    run("deploy-neighbors")
+    assert store.note(recommender.LIVE_MODEL) == {"kind": "lists", "version": 2}
+    assert store.read(tables.RANKED_NEIGHBORS).where("score <= 0.99").isEmpty()
+
 
 def test_typed_streams_cannot_come_from_kafka(run):
     with pytest.raises(SystemExit, match="Kafka"):

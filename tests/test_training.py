@@ -90,6 +90,28 @@ def test_warm_start_resumes_with_split_users_and_movies(spark, awkward_dir, as_i
     np.testing.assert_allclose([stored[mid] for mid in movies], list(movies.values()), atol=1e-9)
 
 
+def test_warm_start_begins_anew_from_each_deployment(spark, awkward_dir):
+    store = Store.scratch(spark, awkward_dir)
+    model.warm_start(store, 1)
+    model.deploy_warm_model(store)
+    with pytest.raises(LookupError):
+        model.deploy_warm_model(store)
+    model.warm_start(store, 1)
+    _, *second_iteration = expected_warm_start(awkward_dir)[0][1]
+    assert_rows(store.read(tables.TRAINING_PROGRESS), [(1, *second_iteration)])
+
+
+@pytest.mark.parametrize("single_precision_scores", [0, math.inf])
+def test_drafts_lead_to_the_same_vectors(spark, awkward_dir, as_if_large, monkeypatch, single_precision_scores):
+    monkeypatch.setattr(als, "SINGLE_PRECISION_SCORES", single_precision_scores)
+    matrix, settings = als.RatingMatrix(ratings.scored(read_table(spark, awkward_dir, tables.RATINGS)), 5), [Setting(5)]
+    first = matrix.iterate(matrix.random_movies(settings, seed=0), settings)
+    second = matrix.iterate(first.movies, settings).movies.select("mid", "n_ratings", "features")
+    assert rows_of(matrix.fit(settings, iterations=2, seed=0).movies) == [
+        (mid, n_ratings, pytest.approx(features, abs=1e-6)) for mid, n_ratings, features in rows_of(second)
+    ]
+
+
 def test_a_user_with_a_third_of_the_cells_is_spread_over_blocks(spark):
     triples = spark.range(120_000).selectExpr("if(id % 3 = 0, -1, id div 30) AS uid", "id AS mid", "3d AS score")
     matrix = als.RatingMatrix(triples, factors=2)
