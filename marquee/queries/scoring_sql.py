@@ -26,6 +26,11 @@ FROM {SCORED_RATINGS} LEFT JOIN {USER_VECTORS} u USING (uid) LEFT JOIN {MOVIE_VE
 
 USER_TOP_RECOMMENDATIONS = f"SELECT uid, rank, mid, score FROM {_LISTS}"
 
+REQUESTED_USER_LISTS = f"""
+SELECT request_id, a.uid, l.rank, l.mid, l.score
+FROM api_requests q JOIN accounts a USING (username) JOIN {_LISTS} l ON l.uid = a.uid AND l.rank <= q.num
+WHERE route = 'wish'"""
+
 UNSEEN_USER_RECOMMENDATIONS = f"""
 SELECT uid, rank, mid, score FROM {best(f"{PREDICTIONS} ANTI JOIN {SEEN} USING (uid, mid)", "uid", 20)}"""
 
