@@ -139,6 +139,7 @@ RECENT_RATINGS = Table(
     key=("uid",),
     layouts=_BY_UID,
 )
+SEEN_MOVIES = Table("seen_movies", "uid bigint, mid bigint", layouts=(("uid", "mid"),))
 LIVE_LISTS = Table("live_lists", f"uid bigint, trigger_mid bigint, {_RECS}", key=("uid",), layouts=_BY_UID)
 LIVE_PAIRS = Table(
     "live_pairs",
