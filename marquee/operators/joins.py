@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import broadcast_limit, estimated_bytes, parallelism
+from marquee.session import MAX_PUSHED_KEYS, broadcast_limit, estimated_bytes, parallelism
 
 # In a join that multiplies rows, a key's rows are salted into parts of this size.
 ROWS_PER_SALT = 500
@@ -13,8 +13,7 @@ ROWS_PER_SALT = 500
 # At most this many keys are salted. Any other key holds under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
 
-# How many keys may be handed to a scan as a filter, and how many may be broadcast.
-MAX_PUSHED_KEYS = 200
+# How many keys may be broadcast once they have been counted.
 MAX_BROADCAST_KEYS = 1_000_000
 
 _BYTES_PER_TASK = 32 * 2**20

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee import tables
-from marquee.operators import accounts, catalog, ratings, submissions
-from marquee.operators.joins import with_keys_of
+from marquee.operators import accounts, catalog, joins, ratings, submissions
 from marquee.operators.parsing import rating_log_line
 from marquee.operators.submissions import of_route
-from marquee.session import checkpoint
+from marquee.session import checkpoint, side_by_side
 from marquee.sources.store import Store, Update
 
 SUBMITTED_RECENT = tables.RECENT_RATINGS.owned_by("submitted")
@@ -91,19 +90,27 @@ def apply_choices(store: Store, requests: DataFrame) -> None:
     checked = submissions.check_requests(_unhandled(store, requests, "pref"), stored)
     with store.update() as update:
         choices = _record(update, checked)
-        update.merge(tables.ACCOUNTS, accounts.with_choices(with_keys_of(stored, choices, "username"), choices))
+        update.merge(tables.ACCOUNTS, accounts.with_choices(joins.with_keys_of(stored, choices, "username"), choices))
 
 
 def apply_removals(store: Store, requests: DataFrame) -> dict[str, int]:
     """Rewrite the four base tables without the rows that requests name. Returns the rows deleted per table.
 
-    Nothing cascades: the ratings and tags of a removed movie or user stay.
+    Nothing cascades: the ratings and tags of a removed movie or user stay. If the requests are few enough to
+    broadcast, a table is filtered as it lies, without a shuffle.
     """
-    before = {table: store.read(table) for table in _REMOVALS}
+
+    def remove(update: Update, table: tables.Table) -> tuple[str, int]:
+        route, key = _REMOVALS[table]
+        keys, before = of_route(requests, route).selectExpr(*key), store.read(table)
+        if keys.count() <= joins.MAX_BROADCAST_KEYS:
+            update.filter(table, partial(submissions.without_keys, keys=F.broadcast(keys)))
+        else:
+            update.rewrite(table, partial(submissions.without_keys, keys=keys))
+        return table.name, before.count() - update.read(table).count()
+
     with store.update() as update:
-        for table, (route, key) in _REMOVALS.items():
-            update.rewrite(table, partial(submissions.without_keys, keys=of_route(requests, route).selectExpr(*key)))
-        n_deleted = {table.name: rows.count() - update.read(table).count() for table, rows in before.items()}
+        n_deleted = dict(side_by_side(store.spark, *(partial(remove, update, table) for table in _REMOVALS)))
         update.note("rows_deleted", n_deleted)
     return n_deleted
 

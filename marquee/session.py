@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# How many keys may be handed to a scan as a filter.
+MAX_PUSHED_KEYS = 200
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split hot join keys at run time, and keep small but costly stages on several cores.
@@ -19,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Gather lists and sketches for a few thousand groups without sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Parquet skips data key by key only for lists up to this length. For longer ones it reads their whole range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS),
     # Loops and streams run the same plans again and again: keep their code, and let go of their checkpoints.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

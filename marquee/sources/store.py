@@ -61,7 +61,7 @@ class Store:
         return entry is not _EMPTY or bool(self._base_paths(table, entry))
 
     def read(self, table: Table, by: str | None = None) -> DataFrame:
-        """The table as last published. ``by`` picks the copy that is sorted by that column."""
+        """The table as last published. ``by`` picks the copy that is sorted by that column, if there is one."""
         if not self.has(table):
             raise LookupError(f"The store at {self.root} has no table '{table.name}'.")
         return self._load(table, self._entry(table), by)
@@ -145,7 +145,8 @@ class Store:
 
     def _load(self, table: Table, entry: dict, by: str | None = None) -> DataFrame:
         copy = [layout[0] for layout in table.layouts].index(by) if by else 0
-        rows = self._scan(table, self._paths(entry["copies"][copy : copy + 1]) or self._base_paths(table, entry))
+        folders = entry["copies"][copy : copy + 1] or entry["copies"][:1]
+        rows = self._scan(table, self._paths(folders) or self._base_paths(table, entry))
         if not entry["increments"]:
             return rows
         later = self._load_increments(table, entry["increments"])
@@ -194,6 +195,20 @@ class Update:
         self._built_on[table.name] = self._store._entry(table)
         self.replace(table, change(self._store.read(table)))
 
+    def filter(self, table: Table, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """``rewrite`` for a function that drops rows without a shuffle. Each copy keeps the order it has."""
+        entry = self._built_on[table.name] = self._store._entry(table)
+        sources = [[path] for path in self._store._paths(entry["copies"])] or [self._store._base_paths(table, entry)]
+
+        def write_copies() -> dict:
+            copies = [self._write(table, keep(self._store._scan(table, paths))) for paths in sources]
+            return {"base": [], "copies": copies, "increments": []}
+
+        if entry["increments"]:
+            self.rewrite(table, keep)
+        else:
+            self._start(table, write_copies)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table without a key."""
         if table.key:

@@ -132,6 +132,32 @@ def test_one_key_lies_in_a_small_share_of_the_files(spark, store, as_if_large, k
     assert rows_of(found) == rows_of(rows.where(F.col(key) == 500))
 
 
+def test_scattered_keys_skip_most_of_a_sorted_table(spark, store):
+    table = tables.Table("visits", "uid bigint, mid bigint", layouts=(("uid",),))
+    with store.update() as update:
+        update.replace(table, spark.range(2_000_000).selectExpr("id div 20 AS uid", "id AS mid"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = maintenance.rows_by_key(store, table, spark.range(7, 100_000, 5_000).toDF("uid"), "uid")
+        assert len(found.collect()) == 400
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 2_000_000 / 4
+
+
+@pytest.mark.parametrize("state", ["in_base", "sorted", "with_increment"])
+def test_a_filter_drops_rows_from_every_copy(spark, awkward_dir, state):
+    store = Store.scratch(spark, awkward_dir)
+    if state != "in_base":
+        maintenance.compact(store, tables.RATINGS)
+    if state == "with_increment":
+        with store.update() as update:
+            update.merge(tables.RATINGS, frame(spark, tables.RATINGS, [(1, 2, 3.0, 0), (1, 3, 3.0, 0)]))
+    expected = [row for row in rows_of(store.read(tables.RATINGS)) if row[1] % 2 == 0]
+    with store.update() as update:
+        update.filter(tables.RATINGS, lambda rows: rows.where("mid % 2 = 0"))
+    for key in ("uid", "mid"):
+        assert_rows(store.read(tables.RATINGS, by=key), expected)
+
+
 def test_a_json_export_restores_every_row(spark, awkward_dir, store):
     source, restored = Store.scratch(spark, awkward_dir), Store.scratch(spark)
     maintenance.export_documents(source, store)
