@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import squared_length
 from marquee.operators import ridge
 from marquee.operators.blocks import hash_bucket, map_blocks, pack_blocks
-from marquee.operators.joins import lookup
+from marquee.operators.joins import MAX_BROADCAST_KEYS, lookup
 from marquee.operators.ridge import Setting
 from marquee.session import checkpoint, parallelism
 
@@ -65,7 +65,6 @@ class RatingMatrix:
         self.n_blocks = math.ceil(n_cells / block_cells)
         self.capacity = TASK_VALUES // min(block_cells, n_ids)
 
-        # Fewer than 4 * n_blocks ids per side can each hold over a quarter of a block, so these can be broadcast.
         hot = ids.withColumn("parts", F.ceil(F.col("n_cells") * 4 / block_cells)).where("parts > 1")
         self._split_sides = {side.side for side in sides if side.most * 4 > block_cells}
         for side in _PARTNER:
@@ -77,7 +76,9 @@ class RatingMatrix:
         """Cells with their block on one side. A hot id's cells are dealt over ``parts`` neighboring blocks."""
         if side in self._split_sides:
             own = hot.where(F.col("side") == side).selectExpr(f"id AS {side}", "parts")
-            cells = cells.join(F.broadcast(own), side, "left").fillna({"parts": 1})
+            # Fewer than 4 * n_blocks ids can each hold over a quarter of a block.
+            are_few = 4 * self.n_blocks <= MAX_BROADCAST_KEYS
+            cells = lookup(cells, F.broadcast(own) if are_few else own, [side], "left").fillna({"parts": 1})
         else:
             cells = cells.withColumn("parts", F.lit(1))
         block = (hash_bucket(self.n_blocks, side) + F.expr("pmod(xxhash64(uid, mid), parts)")) % self.n_blocks

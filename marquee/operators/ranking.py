@@ -30,16 +30,22 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str =
     extra. It does so only for small ``k``; longer lists go through ``rank_within``.
     """
     if k > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000")):
-        return rank_within(df, keys, order, rank).where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("int"))
+        return _first_of_many(df, keys, order, k, rank)
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn(rank, position).where(F.col(rank) <= k)
 
 
 def top_n(df: DataFrame, order: Order, n: int) -> DataFrame:
-    """The first ``n`` rows of the whole table, with ``rank`` from 1. Only those rows meet in one task."""
+    """The first ``n`` rows of the whole table, with ``rank`` from 1. They meet in one task only if they are few."""
+    if n > ROWS_PER_TASK:
+        return _first_of_many(df, [], order, n, "rank")
     return df.orderBy(*order).limit(max(n, 0)).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
+def _first_of_many(df: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
+    return rank_within(df, keys, order, rank).where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("int"))
+
+
 def rank_within(df: DataFrame, keys: Sequence[str], order: Order, rank: str = "rank") -> DataFrame:
     """Number all rows of each group from 1, however large the group. The keys must not be null.
 

@@ -53,7 +53,7 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
 def dot_by_span(left: str, right: str, spans: Sequence[slice]) -> Column:
     """An array with the dot product over each span of two vector columns; null if either vector is null.
 
-    Spark interprets its array functions element by element, which takes five times as long as this.
+    Spark interprets its array functions element by element, which is slow for long vectors.
     """
 
     @F.arrow_udf("array<double>")

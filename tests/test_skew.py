@@ -54,6 +54,11 @@ def test_large_groups_are_numbered_like_a_window(spark, skewed, as_if_large, key
         assert rows_of(ranking.rank_within(skewed, keys, [F.desc("value")])) == rows_of(expected)
 
 
+def test_an_absurdly_long_chart_is_the_whole_table(skewed):
+    expected = skewed.withColumn("rank", F.row_number().over(Window.orderBy("value")))
+    assert rows_of(ranking.top_n(skewed, ["value"], 10**9)) == rows_of(expected)
+
+
 def test_a_busy_rater_gets_the_neighbors_that_were_unseen_at_each_turn(spark, as_if_large):
     draw = random.Random(0)
     starts = {mid: draw.choice([0, 3 * mid, draw.randrange(300)]) for mid in range(110)}
@@ -79,6 +84,14 @@ def test_components_of_a_long_chain_and_a_star(spark, final_links):
     assert_rows(components, [*expected, (3000, 3000, 1), (4000, 4000, 1)])
 
 
+def test_one_long_request_does_not_lengthen_the_others(spark, as_if_large):
+    rows = [(1, 0, 1.0, 1, 2), (2, 0, 1.0, 1, 2**31 - 1)]
+    queries = frame(spark, "query bigint, term bigint, boost double, need int, length int", rows)
+    postings = spark.range(700).selectExpr("0L AS term", "id AS mid", "1000d - id AS weight")
+    found = retrieval.best_matches(queries, postings, 2**31 - 1)
+    assert_rows(found.select("query", "mid"), [(1, 0), (1, 1), *((2, mid) for mid in range(700))])
+
+
 def test_a_query_visits_only_the_shards_of_its_leads(spark):
     queries = frame(spark, "query bigint, term string, is_lead boolean", [(1, "rare", True), (1, "the", False)])
     lists = frame(spark, "term string, shard int", [("rare", 3), *(("the", shard) for shard in range(50))])
