@@ -1,4 +1,4 @@
-"""Neighbor lists seen as a graph of movies."""
+"""Connected components, and neighbor lists seen as a graph of movies."""
 
 from collections.abc import Iterator
 
@@ -17,29 +17,47 @@ FINAL_LINKS = 20_000
 def connected_components(nodes: DataFrame, edges: DataFrame, final_links: int = FINAL_LINKS) -> DataFrame:
     """``(mid, component, size)`` for the ``mid`` of ``nodes`` and both ends of ``edges (src_mid, mid)``.
 
-    A component is named by its least id. Each pass merges every node into its neighbor with the least
-    hash, which shrinks even a long chain by a constant factor, so the passes are logarithmic in number
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    A component is named by its least id.
     """
-    links = _distinct_links(edges.selectExpr("src_mid AS a", "mid AS b"))
+    labels = component_leaders(edges.selectExpr("src_mid AS a", "mid AS b"), final_links)
+    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    linked = lookup(labels, components, ["leader"]).selectExpr("node AS mid", "component", "size")
+    others = nodes.select("mid").union(edges.where("src_mid = mid").select("mid")).distinct()
+    alone = others.join(labels.selectExpr("node AS mid"), "mid", "left_anti")
+    return linked.unionByName(alone.selectExpr("mid", "mid AS component", "1L AS size"))
+
+
+def component_leaders(links: DataFrame, final_links: int = FINAL_LINKS) -> DataFrame:
+    """``(node, leader)`` for every node that ``links (a, b)`` join to another. Connected nodes share a leader.
+
+    Each pass merges every node into its neighbor with the least hash, which shrinks even a long chain by a
+    constant factor, so the passes are logarithmic in number (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020).
+    """
+    links = scratch_table(_distinct_links(links))
     passes = []
-    while not passes or links.count() > final_links:
+    while links.count() > final_links:
         leaders = scratch_table(_least_hash_neighbors(links, seed=len(passes)))
         for end in ("a", "b"):
             links = lookup(links, leaders.toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
         links = scratch_table(_distinct_links(links))
         passes.append(leaders)
 
-    labels = links.repartition(1).mapInArrow(_label_small_graph, "node bigint, leader bigint")
+    labels = scratch_table(links.repartition(1).mapInArrow(_label_small_graph, "node bigint, leader bigint"))
     for leaders in reversed(passes):
         onward = lookup(leaders, labels.toDF("leader", "label"), ["leader"], "left")
         labels = scratch_table(onward.select("node", F.coalesce("label", "leader").alias("leader")))
+    return labels
 
-    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    linked = lookup(labels, components, ["leader"]).selectExpr("node AS mid", "component", "size")
-    others = nodes.select("mid").union(edges.where("src_mid = mid").select("mid")).distinct()
-    alone = others.join(labels.selectExpr("node AS mid"), "mid", "left_anti")
-    return linked.unionByName(alone.selectExpr("mid", "mid AS component", "1L AS size"))
+
+def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's root after linking ``a`` to ``b``: the greater root is hooked under the lesser until all agree."""
+    while (is_apart := roots[a] != roots[b]).any():
+        a, b, roots = roots[a[is_apart]], roots[b[is_apart]], roots.copy()
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while ((flatter := roots[roots]) != roots).any():
+            roots = flatter
+    return roots
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -54,17 +72,10 @@ def _least_hash_neighbors(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook the greater root of each link under the lesser, and flatten, until no link spans two roots."""
-    ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    if not ends:
-        return
-    nodes, links = np.unique(np.concatenate(ends), return_inverse=True)
-    links, root = links.reshape(-1, 2), np.arange(len(nodes))
-    while (root[links[:, 0]] != root[links[:, 1]]).any():
-        np.minimum.at(root, root[links].max(axis=1), root[links].min(axis=1))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "leader": nodes[root]})
+    if ends := [np.column_stack([batch["a"], batch["b"]]) for batch in batches]:
+        nodes, links = np.unique(np.concatenate(ends), return_inverse=True)
+        roots = merge_roots(np.arange(len(nodes)), *links.reshape(-1, 2).T)
+        yield pa.record_batch({"node": nodes, "leader": nodes[roots]})
 
 
 def list_drift(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host, so that it means the same outside Spark."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern."""
         return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or []]
