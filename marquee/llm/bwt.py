@@ -1,9 +1,10 @@
 """The Burrows-Wheeler transform and the common prefixes of a collection of strings, built column by column.
 
-Round ``j`` inserts the suffix of length ``j`` of every string into the sorted list of all shorter suffixes. The list
-lives in a file, which a round only reads from front to back while it writes the next one (Bauer, Cox and Rosone,
-"Lightweight algorithms for constructing and inverting the BWT of string collections", 2013; with common prefixes,
-Cox, Garofalo, Rosone and Sciortino, 2016).
+The columns are taken from right to left. Each round extends every string's latest suffix by one symbol, and inserts
+it into the sorted list of all suffixes so far. The list lives in a file, which a round only reads from front to back
+while it writes the next one (Bauer, Cox and Rosone, "Lightweight algorithms for constructing and inverting the BWT of
+string collections", 2013; with common prefixes, Cox, Garofalo, Rosone and Sciortino, 2016). A shorter string joins
+when the rounds reach its end, which keeps the list short for as long as possible.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ MAX_PREFIX = 255
 
 # A row of the file is a suffix: the byte before it, and the prefix that it shares with the row above.
 ROW = np.dtype([("symbol", np.uint8), ("prefix", np.uint8)])
+_PACKED_ROW = np.dtype("<u2")
 
 ROWS_PER_READ = 2**17
 
@@ -28,21 +30,22 @@ _ALPHABET = 256
 
 
 class ColumnwiseTransform:
-    """The sorted suffixes of the strings between ``offsets`` in ``data``. Equal suffixes follow their strings' order.
+    """The sorted suffixes of the strings between ``offsets`` in ``data``. Of equal ones, a longer string's is first.
 
-    It starts with the empty suffixes. ``strings`` are those that got a suffix in the latest round, and ``rows``,
-    ascending, are the places of these suffixes. Use it in a ``with`` statement, which discards the last file.
+    ``strings`` are those that reach the current ``column``, and ``rows``, ascending, are the places of their
+    suffixes from there. Use it in a ``with`` statement, which discards the last file.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, folder: Folder):
-        self._data, self._ends, self._lengths = np.append(data, np.uint8(NO_SYMBOL)), offsets[1:], np.diff(offsets)
+        self._data, self._starts, self._lengths = data, offsets[:-1], np.diff(offsets)
         self._folder, self._file = folder, folder.draft()
-        self.suffix_length = 0
-        self.rows = self.strings = np.arange(len(self._lengths))
-        first_rows = self._new_rows()
-        self._symbol_counts = np.bincount(first_rows["symbol"], minlength=_ALPHABET)
+        self.column = int(self._lengths.max(initial=0))
+        self.strings = np.flatnonzero(self._lengths == self.column)
+        self.rows = np.arange(len(self.strings))
+        symbols = self._symbols_before()
+        self._symbol_counts = np.bincount(symbols, minlength=_ALPHABET)
         with self._file.write() as stream:
-            stream.write(first_rows.view(np.uint8))
+            stream.write(symbols.astype(_PACKED_ROW))
 
     def __enter__(self) -> "ColumnwiseTransform":
         return self
@@ -51,16 +54,18 @@ class ColumnwiseTransform:
         self._file.discard()
 
     def advance(self) -> bool:
-        """Insert one more symbol of every string that has one. Returns false if none has."""
-        continues = self._lengths[self.strings] > self.suffix_length
-        if not continues.any():
+        """Move one column to the left. Returns false if there is none."""
+        if self.column == 0:
             return False
-        places, prefixes, strings = self._last_to_first(self.rows[continues], self.strings[continues])
-        self.suffix_length += 1
-        self.rows, self.strings = places[strings >= 0], strings[strings >= 0]
-        new_rows = self._new_rows()
-        self._symbol_counts += np.bincount(new_rows["symbol"], minlength=_ALPHABET)
-        self._merge(new_rows, places, prefixes)
+        self.column -= 1
+        joining = np.flatnonzero(self._lengths == self.column)
+        empty_suffixes = len(self.strings) + np.arange(len(joining))
+        places, prefixes, strings = self._last_to_first(len(self.strings) + len(joining))
+        extended = np.flatnonzero(strings >= 0)
+        self.rows, self.strings = np.append(empty_suffixes, places[extended]), np.append(joining, strings[extended])
+        symbols = self._symbols_before()
+        self._symbol_counts += np.bincount(symbols, minlength=_ALPHABET)
+        self._merge(symbols, places, prefixes)
         return True
 
     def scan(self) -> Iterator[tuple[int, np.ndarray]]:
@@ -71,41 +76,41 @@ class ColumnwiseTransform:
                 yield first, np.frombuffer(piece, ROW)
                 first += len(piece) // ROW.itemsize
 
-    def _new_rows(self) -> np.ndarray:
-        rows = np.zeros(len(self.strings), ROW)
-        before = self._data[self._ends[self.strings] - self.suffix_length - 1]
-        rows["symbol"] = np.where(self._lengths[self.strings] > self.suffix_length, before, NO_SYMBOL)
-        return rows
+    def _symbols_before(self) -> np.ndarray:
+        if self.column == 0:
+            return np.full(len(self.strings), NO_SYMBOL, np.uint8)
+        return self._data.take(self._starts + self.column - 1, mode="clip")[self.strings]
 
-    def _last_to_first(self, rows: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _last_to_first(self, n_empty_suffixes: int) -> tuple[np.ndarray, ...]:
         """The places in the next list that are new or follow a new one, their prefixes, and the new ones' strings.
 
         The ``n``-th row with some symbol, extended by it, is the ``n``-th suffix that starts with that symbol. With
         the suffix above it shares the symbol, and then the least of the prefixes since the symbol's last row.
         """
-        next_place = len(self._lengths) + offsets_of(self._symbol_counts)[:-1]
+        next_place = n_empty_suffixes + offsets_of(self._symbol_counts)[:-1]
         least_since = np.full(_ALPHABET, -1)
         found = []
         for first, piece in self.scan():
-            symbols, prefixes = piece["symbol"].copy(), np.append(piece["prefix"], np.uint8(MAX_PREFIX))
+            packed = piece.view(_PACKED_ROW)
+            symbols, prefixes = packed.astype(np.uint8), np.append((packed >> 8).astype(np.uint8), np.uint8(MAX_PREFIX))
             order = np.argsort(symbols, kind="stable")
             bounds = np.searchsorted(symbols, np.arange(_ALPHABET, dtype=np.uint8), sorter=order)
             order, present = order[: bounds[NO_SYMBOL]], np.flatnonzero(np.diff(bounds))
 
-            inside = slice(*np.searchsorted(rows, [first, first + len(piece)]))
+            inside = slice(*np.searchsorted(self.rows, [first, first + len(piece)]))
             string_at = np.full(len(piece), -1, np.int32)
-            string_at[rows[inside] - first] = strings[inside]
+            string_at[self.rows[inside] - first] = self.strings[inside]
             changes = (string_at >= 0).take(order)
             changes[1:] |= changes[:-1]
             changes[bounds[present]] = True
 
             ranks = np.flatnonzero(changes)
-            sources = order[ranks]
-            symbol = symbols[sources]
-            nth = ranks - bounds[symbol]
-            least = _range_minima(prefixes, np.where(nth > 0, order[ranks - 1] + 1, 0), sources + 1).astype(np.int16)
-            least[nth == 0] = np.minimum(least[nth == 0], least_since[present])
-            found.append((symbol, next_place[symbol] + nth, np.minimum(least + 1, MAX_PREFIX), string_at[sources]))
+            sources, after_last, firsts = order[ranks], order[ranks - 1] + 1, np.searchsorted(ranks, bounds[present])
+            after_last[firsts] = 0
+            least = _range_minima(prefixes, after_last, sources + 1).astype(np.int16)
+            least[firsts] = np.minimum(least[firsts], least_since[present])
+            places = ranks + np.repeat((next_place - bounds)[present], np.diff(firsts, append=len(ranks)))
+            found.append((symbols[sources], places, np.minimum(least + 1, MAX_PREFIX), string_at[sources]))
 
             next_place[:-1] += np.diff(bounds)
             least_since = np.minimum(least_since, prefixes.min())
@@ -114,18 +119,18 @@ class ColumnwiseTransform:
         by_place = np.argsort(symbols, kind="stable")
         return tuple(column[by_place] for column in columns)
 
-    def _merge(self, new_rows: np.ndarray, places: np.ndarray, prefixes: np.ndarray) -> None:
+    def _merge(self, new_symbols: np.ndarray, places: np.ndarray, prefixes: np.ndarray) -> None:
         """Write the next file: the old rows with the new ones between them, and with ``prefixes`` at ``places``."""
         old_rows_above = self.rows - np.arange(len(self.rows))
         next_file = self._folder.draft()
         with next_file.write() as stream:
             for first, piece in self.scan():
                 new = slice(*np.searchsorted(old_rows_above, [first, first + len(piece)], side="right"))
-                merged = np.insert(piece.view(np.uint16), old_rows_above[new] - first, new_rows[new].view(np.uint16))
+                merged = np.insert(piece.view(_PACKED_ROW), old_rows_above[new] - first, new_symbols[new])
                 first += new.start
                 changed = slice(*np.searchsorted(places, [first, first + len(merged)]))
                 merged.view(ROW)["prefix"][places[changed] - first] = prefixes[changed]
-                stream.write(merged.view(np.uint8))
+                stream.write(merged)
         self._file.discard()
         self._file = next_file
 
@@ -136,16 +141,17 @@ def window_classes(data: np.ndarray, offsets: np.ndarray, window: int, folder: F
     The result has the first string's runs from left to right, then the second's, and so on. Equal runs start
     suffixes that stand together in the sorted list, each sharing at least ``window`` bytes with the one above.
     """
-    window_offsets = offsets_of(np.maximum(np.diff(offsets) - window + 1, 0))
+    n_windows = np.maximum(np.diff(offsets) - window + 1, 0)
+    first_windows = offsets_of(n_windows)
     rows = windows = np.empty(0, np.int64)
     with ColumnwiseTransform(data, offsets, folder) as transform:
         while transform.advance():
-            if transform.suffix_length >= window:
+            if transform.column < n_windows.max():
                 slots = np.searchsorted(rows, transform.rows - np.arange(len(transform.rows)))
                 pushed_down = np.cumsum(np.bincount(slots, minlength=len(rows) + 1))[:-1]
-                new_windows = window_offsets[transform.strings + 1] - 1 - (transform.suffix_length - window)
-                rows = np.insert(rows + pushed_down, slots, transform.rows)
-                windows = np.insert(windows, slots, new_windows)
+                long = np.flatnonzero(n_windows[transform.strings] > transform.column)
+                rows = np.insert(rows + pushed_down, slots[long], transform.rows[long])
+                windows = np.insert(windows, slots[long], first_windows[transform.strings[long]] + transform.column)
         begins_class = np.empty(len(rows), bool)
         for first, piece in transform.scan():
             inside = slice(*np.searchsorted(rows, [first, first + len(piece)]))

@@ -38,6 +38,7 @@ def test_the_transform_equals_that_of_the_sorted_suffixes(tmp_path, monkeypatch,
             while transform.advance():
                 pass
             rows = np.concatenate([piece for _, piece in transform.scan()])
+        strings.sort(key=len, reverse=True)
         suffixes = sorted((text[at:], n, at) for n, text in enumerate(strings) for at in range(len(text) + 1))
         assert rows["symbol"].tolist() == [strings[n][at - 1] if at else bwt.NO_SYMBOL for _, n, at in suffixes]
         shared = [len(os.path.commonprefix([above[0], below[0]])) for above, below in zip(suffixes, suffixes[1:])]
