@@ -17,6 +17,7 @@ of arrays. However often a passage occurs, a collection gets it at most once fro
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,9 @@ BLOCK_BYTES = 2**23
 # An anchor with more fragments than this could overfill its collection.
 CROWDED_FRAGMENTS = 100_000
 
+# Fragments are too scattered for the shuffle's own compression, which only looks for repeats nearby.
+_CODEC = "zstd"
+
 _FLAGS, _INTS, _LONGS = pa.list_(pa.int8()), pa.list_(pa.int32()), pa.list_(pa.int64())
 _ADDRESS = {"part": pa.int32(), "sender": pa.int32()}
 _REPORTS = pa.schema(_ADDRESS | {"tags": _INTS, "counts": _INTS, "in_several": _FLAGS})
@@ -151,7 +155,9 @@ class _Steps:
             parts, lengths = self._keys(chosen) >> 32, chosen.ends - chosen.starts
             rows = _mail(block, parts, starts=chosen.starts, lengths=lengths, doc_ids=ids[texts.owners(chosen.starts)])
             data, offsets = bytes_and_offsets(chosen.content(texts))
-            mail.append(rows.append_column("content", binaries(data, offsets[np.append(run_starts(parts), -1)])))
+            per_part = pairwise(offsets[np.append(run_starts(parts), -1)])
+            content = [pa.compress(data[start:end], _CODEC, asbytes=True) for start, end in per_part]
+            mail.append(rows.append_column("content", pa.array(content, pa.binary())))
         for repeated in (fragments[~is_first], windows[~is_first_window]):
             starts, ends = merge_ranges(repeated.starts, repeated.ends)
             rows = _mail(block, np.full(len(starts), _number(block)), starts=starts, lengths=ends - starts)
@@ -163,7 +169,9 @@ class _Steps:
         is_decided = mail["content"].is_null()
         fragments = mail.filter(pc.invert(is_decided))
         ids, lengths = flat(fragments["doc_ids"]), flat(fragments["lengths"])
-        encoded = binaries(bytes_and_offsets(fragments["content"])[0], offsets_of(lengths)).dictionary_encode()
+        sizes = np.diff(offsets_of(lengths)[offsets_of(pc.list_value_length(fragments["lengths"]).to_numpy())])
+        content = map(pa.Codec(_CODEC).decompress, fragments["content"].to_pylist(), sizes.tolist())
+        encoded = binaries(b"".join(content), offsets_of(lengths)).dictionary_encode()
         strings, (data, offsets) = encoded.indices.to_numpy(), bytes_and_offsets(encoded.dictionary)
         n_windows = np.diff(offsets) - self.window + 1
 
