@@ -4,21 +4,34 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SAMPLING_MARGIN = 2
+
+
+def sample_rows(rows: DataFrame, n_rows: int, weight: Column | None = None, **narrowed: Column) -> pa.Table:
+    """At most ``n_rows`` rows, with chances that follow ``weight``, and with the ``narrowed`` columns replaced.
+
+    Rows are drawn by a hash of all their columns, so partitioning does not matter. Tasks first keep only the share
+    that is needed, with a margin, so that what is gathered does not grow with the table.
+    """
+    weight = F.lit(1.0) if weight is None else weight
+    share = _SAMPLING_MARGIN * n_rows / (rows.agg(F.sum(weight)).first()[0] or 1)
+    drawn = rows.withColumn("_draw", F.pmod(F.xxhash64(*rows.columns), F.lit(2**53)) / 2**53 / weight)
+    candidates = drawn.where(F.col("_draw") < share).withColumns(narrowed)
+    return candidates.orderBy("_draw").limit(n_rows).drop("_draw").toArrow()
+
 
 def sample_passages(docs: DataFrame, n_rows: int, n_chars: int, weight: Column | None = None) -> pa.Table:
-    """At most ``n_rows`` rows, each ``text`` narrowed to ``n_chars`` characters from anywhere in it.
+    """``sample_rows`` with each ``text`` narrowed to ``n_chars`` characters from anywhere in it, less the empty ones.
 
-    Rows and places are drawn by hash, so partitioning does not matter. A row's chance follows its ``weight``.
-    All columns enter the hash: with an id among them, a large group of copies gets only its share.
+    With an id among the columns, a large group of copies gets only its share.
     """
-    draw = F.pmod(F.xxhash64(*docs.columns), F.lit(2**53))
-    priority = draw if weight is None else draw / weight
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - n_chars + 1, F.lit(1)))
-    chosen = docs.where(F.col("text") != "").withColumn("priority", priority).orderBy("priority").limit(n_rows)
-    return chosen.withColumn("text", F.substring("text", place + 1, n_chars)).drop("priority").toArrow()
+    passages = sample_rows(docs, n_rows, weight, text=F.substring("text", place + 1, n_chars))
+    return passages.filter(pc.not_equal(passages["text"], ""))
 
 
 def sum_over(

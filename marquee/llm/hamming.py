@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.arrays import portions, ranges
-from marquee.llm.fitting import sum_over
+from marquee.llm.fitting import sample_rows, sum_over
 from marquee.llm.pigeonhole import SEGMENT_BITS, Partitioning, Planner
 from marquee.operators.blocks import hash_bucket
 from marquee.operators.graph import merge_roots
@@ -37,7 +37,7 @@ def spanning_links(fingerprints: DataFrame, distance: int, cell_rows: int = CELL
     ``fingerprints`` has one column, ``fingerprint``, of distinct values. It is read several times.
     """
     n_fingerprints = fingerprints.count()
-    sample = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_FINGERPRINTS).toArrow()
+    sample = sample_rows(fingerprints, SAMPLE_FINGERPRINTS)
     partitioning = Partitioning.choose(_unsigned(sample), n_fingerprints, distance)
     shape = (2**SEGMENT_BITS, len(partitioning.segments))
     histograms = sum_over(fingerprints, lambda batch: [partitioning.histograms(_unsigned(batch))], shape)
