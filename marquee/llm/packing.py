@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.arrays import binaries, offsets_of, owners_of, ranges
-from marquee.llm.tokenization import Encoded, Encoder, ids_checksum
+from marquee.llm.tokenization import Encoded, Encoder, ids_checksum, in_runs
 from marquee.session import scratch_table
 
 MAX_LENGTH = 1024
@@ -33,12 +33,11 @@ def decompose(docs: DataFrame, encoder: Encoder, max_length: int = MAX_LENGTH) -
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("The greatest length must be a power of two.")
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    runs = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    runs = in_runs(docs).sortWithinPartitions("doc_id", "text")
     pieces = runs.mapInArrow(lambda batches: _pieces(encoder.encode(batches), max_length), _PIECES)
     pieces = scratch_table(pieces.withColumn("run", F.spark_partition_id()))
 
-    # This table has one row per length and shuffle partition at most, so the ids are never shuffled.
+    # This table has one row per length and task at most, so the ids are never shuffled.
     counts = pieces.groupBy("length", "run").count()
     first_id = F.sum("count").over(Window.orderBy(F.desc("length"), "run")) - F.col("count")
     numbered = pieces.join(F.broadcast(counts.withColumn("first_id", first_id)), ["length", "run"])

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from marquee.llm import decontamination, language, likelihood, packing, pii, quality, repeats, simhash, vector_search
 from marquee.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, export_encoder, packing_encoder
 from marquee.llm.token_files import TokenFiles, write_token_files
-from marquee.llm.tokenization import ids_checksum
 from marquee.session import scratch_folder, scratch_table
 from marquee.sources.folders import read_table, read_tables
 
@@ -99,11 +98,10 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back through the index of newly written token files."""
-    encoder = export_encoder()
-    written = write_token_files(read_table(spark, data_dir, DOCUMENTS), encoder, scratch_folder(spark))
+    written = write_token_files(read_table(spark, data_dir, DOCUMENTS), export_encoder(), scratch_folder(spark))
     files = TokenFiles.open(written.folder)
-    stored = files.fetch(files.keys(spark))
-    return stored.select("doc_id", "start", "n_tokens", ids_checksum("ids", encoder.dtype).alias("ids_crc32"))
+    stored = files.fetch(files.keys(spark), dtype="<u4")
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

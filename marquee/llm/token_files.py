@@ -14,6 +14,7 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from marquee.llm import perfect_hash
 from marquee.llm.arrays import binaries, merge_ranges, offsets_of, portions, run_starts, scramble, unscramble
 from marquee.llm.task_files import Folder
-from marquee.llm.tokenization import Encoder
+from marquee.llm.tokenization import Encoder, in_runs
 from marquee.session import scratch_table
 from marquee.sources.files import Files
 
@@ -35,7 +36,7 @@ SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<u4"), ("
 
 _PLACE_FIELDS = ("shard", "offset", "n_tokens")
 _PLACES = "doc_id bigint, shard bigint, offset bigint, n_tokens bigint"
-_TOKENS_PER_READ = 2**22
+_TOKENS_PER_READ = 2**20
 
 
 @dataclass(frozen=True)
@@ -66,17 +67,18 @@ class TokenFiles:
         with Folder(self.folder).open(_shard_name(slot["shard"])) as shard:
             return _read(shard, np.dtype(self.dtype), slot["offset"], slot["n_tokens"])
 
-    def fetch(self, keys: DataFrame) -> DataFrame:
+    def fetch(self, keys: DataFrame, dtype: str | None = None) -> DataFrame:
         """``(doc_id, start, n_tokens, ids)`` for each distinct ``doc_id`` of ``keys`` that is stored.
 
-        ``start`` counts the ids of all documents before it, and ``ids`` are raw values of ``dtype``. Only keys and
-        places are shuffled: first to their index files, then into the order of the shards.
+        ``start`` counts the ids of all documents before it, and ``ids`` are raw values of ``dtype``, by default
+        the stored one. Only keys and places are shuffled: first to their index files, then to their shards.
         """
         keys = keys.select(F.col("doc_id").cast("bigint")).dropna().distinct()
         places = _by_index_file(keys, len(self.index_keys)).applyInArrow(lambda part: self._locate(part), _PLACES)
         in_order = places.repartitionById(len(self.shard_tokens), F.col("shard").cast("int"))
         schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
-        return in_order.sortWithinPartitions("shard", "offset").mapInArrow(self._load, schema)
+        load = partial(self._load, wanted=np.dtype(dtype or self.dtype))
+        return in_order.sortWithinPartitions("shard", "offset").mapInArrow(load, schema)
 
     def keys(self, spark: SparkSession) -> DataFrame:
         """The ``doc_id`` of every stored document, recovered from the fingerprints."""
@@ -104,22 +106,22 @@ class TokenFiles:
         places = {name: slots[name].astype(np.int64) for name in _PLACE_FIELDS}
         return pa.table({"doc_id": unscramble(slots["fingerprint"])} | places)
 
-    def _load(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _load(self, batches: Iterator[pa.RecordBatch], wanted: np.dtype) -> Iterator[pa.RecordBatch]:
         shard_starts = offsets_of(self.shard_tokens)
         for batch in batches:
             for rows in np.split(np.arange(len(batch)), run_starts(batch["shard"].to_numpy())[1:]):
                 places = batch.take(rows)
                 for portion in portions(places["n_tokens"].to_numpy(), _TOKENS_PER_READ):
-                    yield self._load_places(places[portion], shard_starts)
+                    yield self._load_places(places[portion], shard_starts, wanted)
 
-    def _load_places(self, places: pa.RecordBatch, shard_starts: np.ndarray) -> pa.RecordBatch:
+    def _load_places(self, places: pa.RecordBatch, shard_starts: np.ndarray, wanted: np.dtype) -> pa.RecordBatch:
         """Documents of one shard. Neighbors are fetched by a single read."""
         number, dtype = places["shard"][0].as_py(), np.dtype(self.dtype)
         offsets, n_tokens = places["offset"].to_numpy(), places["n_tokens"].to_numpy()
         with Folder(self.folder).open(_shard_name(number)) as shard:
             stretches = zip(*merge_ranges(offsets, offsets + n_tokens))
             ids = np.concatenate([_read(shard, dtype, start, end - start) for start, end in stretches])
-        raw = binaries(ids, offsets_of(n_tokens) * dtype.itemsize).cast(pa.binary())
+        raw = binaries(ids.astype(wanted), offsets_of(n_tokens) * wanted.itemsize).cast(pa.binary())
         starts = shard_starts[number] + offsets
         return pa.record_batch({"doc_id": places["doc_id"], "start": starts, "n_tokens": n_tokens, "ids": raw})
 
@@ -127,7 +129,7 @@ class TokenFiles:
 def write_token_files(
     docs: DataFrame, encoder: Encoder, folder: str, keys_per_index: int = KEYS_PER_INDEX
 ) -> TokenFiles:
-    """Encode every whole ``text`` into a new folder that all executors share, one shard per shuffle partition.
+    """Encode every whole ``text`` into a new folder that all executors share, one shard per task.
 
     A null text is empty and still gets its end id. Rows without a ``doc_id`` are not stored, and of rows that share
     one, the least text is. No rows give a valid folder without documents. Other columns are ignored.
@@ -136,8 +138,7 @@ def write_token_files(
     if files.matching(f"{folder}/*"):
         raise FileExistsError(f"{folder} is not empty.")
     folder = files.qualified(folder)
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
-    runs = docs.repartitionByRange("doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+    runs = in_runs(docs.where("doc_id IS NOT NULL")).groupBy("doc_id").agg(F.min("text").alias("text"))
     written = runs.sortWithinPartitions("doc_id").mapInArrow(lambda run: _write_shard(run, encoder, folder), _PLACES)
     places = scratch_table(written)
 

@@ -1,27 +1,37 @@
 """Texts as token ids, by a vocabulary file of the ``tokenizers`` library.
 
-Most tokenizers never merge across the white space before a word. A batch of text is therefore cut there, and each
-distinct piece is encoded once, which is several times faster than encoding every occurrence.
+Most tokenizers never merge across the white space before a word. Texts are therefore cut there, and a task encodes
+each distinct piece once, which is several times faster than encoding every occurrence.
 """
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marquee.llm.arrays import binaries, bytes_and_offsets, offsets_of, portions
+from marquee.llm.arrays import binaries, bytes_and_offsets, offsets_of, portions, run_starts
 from marquee.llm.texts import byte_lengths
+from marquee.session import estimated_bytes, parallelism
 
 # Text that is searched for equal pieces at once, and text that is handed to the tokenizer at once.
-_BATCH_BYTES = 3 * 2**23
-_CALL_BYTES = 2**16
+_BATCH_BYTES = 2**23
+_CALL_BYTES = 2**12
+
+# A task forgets its pieces and their ids when they take more room than this.
+_MEMORY_BYTES = 2**25
+
+# The stored size of the documents that one task encodes. The more it gets, the more of its pieces repeat.
+_RUN_BYTES = 2**26
 
 # The last byte but one of every white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -49,16 +59,26 @@ class Encoder:
         self._end_id, self._special_as_text = end_id, special_as_text
         tokenizer = self._load()
         self.dtype = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        in_pieces, whole = (self._encode(tokenizer, pa.array(_PROBES), cuts)[0] for cuts in (True, False))
-        self.cuts_texts = np.array_equal(in_pieces, whole)
+        probes = pa.array(_PROBES)
+        self.cuts_texts = _PieceEncoder(tokenizer, self.dtype).encode(probes) == self._encode_whole(tokenizer, probes)
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
-        """The ids of a task's ``(doc_id, text)`` rows, in their order. A null text is empty."""
-        tokenizer = None
+        """The ids of a task's ``(doc_id, text)`` rows, in their order. A null text is empty.
+
+        Arrow would keep what it frees for later, also while the worker is idle, so it is told to hand that back.
+        """
+        tokenizer = self._load()
+        in_pieces = _PieceEncoder(tokenizer, self.dtype)
         for batch in batches:
-            tokenizer = tokenizer or self._load()
             for rows in portions(byte_lengths(batch["text"]), _BATCH_BYTES):
-                yield Encoded(batch["doc_id"][rows], *self._encode(tokenizer, batch["text"][rows], self.cuts_texts))
+                texts = batch["text"][rows]
+                lists = in_pieces.encode(texts) if self.cuts_texts else self._encode_whole(tokenizer, texts)
+                offsets = lists.offsets.to_numpy()
+                ids = np.insert(lists.values.to_numpy(), offsets[1:], self._end_id)
+                pa.default_memory_pool().release_unused()
+                yield Encoded(batch["doc_id"][rows], ids, offsets + np.arange(len(offsets)))
+        del tokenizer, in_pieces
+        pa.default_memory_pool().release_unused()
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -67,24 +87,67 @@ class Encoder:
         tokenizer.encode_special_tokens = self._special_as_text
         return tokenizer
 
-    def _encode(self, tokenizer: Tokenizer, texts: pa.Array, cuts_texts: bool) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_whole(self, tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+        ids = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.from_numpy_dtype(self.dtype)))
+
+
+class _PieceEncoder:
+    """Encodes texts piece by piece, and remembers a bounded number of pieces with their ids."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+        self._tokenizer, self._dtype = tokenizer, dtype
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._forget()
         data, text_offsets = bytes_and_offsets(texts)
-        is_cut = _before_white_space(data) if cuts_texts else np.zeros(len(data) + 1, bool)
+        is_cut = _before_white_space(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = binaries(data, cuts).dictionary_encode()
-        per_piece = self._encode_each(tokenizer, pieces.dictionary).take(pieces.indices)
-        offsets = per_piece.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-        return np.insert(per_piece.values.to_numpy(), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
-
-    def _encode_each(self, tokenizer: Tokenizer, pieces: pa.Array) -> pa.ListArray:
-        ids, lengths = [np.empty(0, self.dtype)], []
-        for portion in portions(byte_lengths(pieces), _CALL_BYTES):
-            strings = pieces[portion].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            encoded = [each.ids for each in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), self.dtype))
-            lengths += map(len, encoded)
-        return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), np.concatenate(ids))
+        encoded = binaries(data, cuts).dictionary_encode()
+        entries = self._learn(encoded.dictionary)
+        per_piece = self._ids.take(entries).take(encoded.indices)
+        return pa.ListArray.from_arrays(per_piece.offsets.take(np.searchsorted(cuts, text_offsets)), per_piece.values)
+
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Where distinct pieces are remembered, once the new ones are added. Only they fill a hash table."""
+        matches = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        entries = np.full(len(pieces), -1)
+        entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = pieces.filter(entries < 0)
+        entries[entries < 0] = len(self._pieces) + np.arange(len(new))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new)])
+        return entries
+
+    def _forget(self) -> None:
+        self._pieces = pa.array([], pa.large_binary())
+        self._ids = self._encode_new(self._pieces)
+
+    def _encode_new(self, pieces: pa.Array) -> pa.ListArray:
+        """Pieces share a call wherever their joined text would be cut between them, and are told apart by offset."""
+        data, offsets = bytes_and_offsets(pieces)
+        char_offsets = offsets_of(pc.utf8_length(pieces.cast(pa.large_string())).to_numpy())
+        calls = np.cumsum(~_before_white_space(data)[offsets]) + offsets // _CALL_BYTES
+        ids, starts = [np.empty(0, self._dtype)], [np.empty(0, np.int64)]
+        for first, end in pairwise(run_starts(calls)):
+            text = data[offsets[first] : offsets[end]].tobytes().decode()
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, self._dtype))
+            starts.append(char_offsets[first] + np.fromiter(map(itemgetter(0), encoding.offsets), np.int64))
+        id_offsets = np.searchsorted(np.concatenate(starts), char_offsets)
+        return pa.ListArray.from_arrays(id_offsets.astype(np.int32), np.concatenate(ids))
+
+
+def in_runs(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` in partitions of ascending ids, large enough to encode cheaply, and filling all cores."""
+    spark = docs.sparkSession
+    wanted = min(estimated_bytes(docs) // _RUN_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_runs = math.ceil(wanted / parallelism(spark)) * parallelism(spark)
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    return rows.repartitionByRange(n_runs, "doc_id")
 
 
 def ids_checksum(ids: Column | str, dtype: np.dtype) -> Column:
