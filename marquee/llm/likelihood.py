@@ -10,6 +10,7 @@ others are looked up by a join, in which no word is hot any more.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -72,10 +73,8 @@ def score(docs: DataFrame, model: LanguageModel, frequent_words: int = FREQUENT_
     ``n_known`` counts the tokens seen in training. A null text is empty, and has only its end token. Every row gets
     a result, also repeated ones and those without an id. Other columns are ignored.
     """
-    short_words = model.word_counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
-    frequent = scratch_table(short_words.orderBy(F.desc("count"), "word").limit(frequent_words)).toArrow()
     class_masses = model.class_tokens + SMOOTHING * np.append(model.class_words[: hmm.END] + 1, 1)
-    scorer = _Scorer(model.classes, np.log10(class_masses), frequent.combine_chunks())
+    scorer = _Scorer(model.classes, np.log10(class_masses), _most_frequent(model.word_counts, frequent_words))
     partial = annotate(docs.select("doc_id", "text"), scorer.score, _PARTIAL_SCORES).drop("text")
     partial = scratch_table(partial.withColumn("row", F.monotonically_increasing_id()))
 
@@ -125,6 +124,16 @@ class _Scorer:
         }
 
 
+def _most_frequent(word_counts: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` short words, the most frequent. A histogram of a few hundred levels tells where to cut."""
+    short_words = word_counts.where(F.octet_length("word") <= _FREQUENT_WORD_BYTES)
+    level = F.floor(8 * F.log2("count")).alias("level")
+    histogram = sorted(short_words.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(n_words for _, n_words in histogram)
+    lowest = min((row.level for row, total in zip(histogram, totals) if total <= limit), default=math.inf)
+    return short_words.where(level >= lowest).toArrow().combine_chunks()
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         column = batch["text"]
