@@ -1,11 +1,14 @@
 """Joins and repartitioning that stay balanced when one key holds much of a table."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import MAX_PUSHED_KEYS, broadcast_limit, estimated_bytes, parallelism
+from marquee.session import KEYS_PER_FILTER, broadcast_limit, estimated_bytes, parallelism
 
 # In a join that multiplies rows, a key's rows are salted into parts of this size.
 ROWS_PER_SALT = 500
@@ -13,6 +16,9 @@ ROWS_PER_SALT = 500
 # At most this many keys are salted. Any other key holds under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
 
+# How many keys may be handed to a scan as a filter.
+MAX_PUSHED_KEYS = 2_000
+
 # How many keys may be broadcast once they have been counted.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -67,12 +73,20 @@ def pruned(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     keys = rows.select(key).dropna().distinct()
     n_keys = keys.count()
     if n_keys <= MAX_PUSHED_KEYS:
-        return table.where(F.col(key).isin([row[0] for row in keys.collect()]))
+        lists = batched(sorted(row[0] for row in keys.collect()), KEYS_PER_FILTER)
+        return table.where(reduce(or_, (_is_among(key, values) for values in lists), F.lit(False)))
     if n_keys <= MAX_BROADCAST_KEYS:
         return table.join(F.broadcast(keys), key, "left_semi").select(table.columns)
     return table
 
 
+def _is_among(key: str, values: Sequence) -> Column:
+    """Integers are written out as SQL, which saves a call into the JVM for each."""
+    if isinstance(values[0], int):
+        return F.expr(f"{key} IN ({', '.join(map(str, values))})")
+    return F.col(key).isin(*values)
+
+
 def over_all_cores(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of a step that costs far more than the bytes it reads.
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# How many keys may be handed to a scan as a filter.
-MAX_PUSHED_KEYS = 200
+# How many keys one list in a scan's filter may hold.
+KEYS_PER_FILTER = 200
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,7 +23,7 @@ SESSION_DEFAULTS = {
     # Gather lists and sketches for a few thousand groups without sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Parquet skips data key by key only for lists up to this length. For longer ones it reads their whole range.
-    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS),
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_FILTER),
     # Loops and streams run the same plans again and again: keep their code, and let go of their checkpoints.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -95,6 +95,11 @@ def checkpoint_all(spark: SparkSession, *builders: Callable[[], DataFrame]) -> l
     return side_by_side(spark, *(lambda build=build: checkpoint(build()) for build in builders))
 
 
+def scratch_tables(spark: SparkSession, *builders: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Build and write independent results side by side."""
+    return side_by_side(spark, *(lambda build=build: scratch_table(build()) for build in builders))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate, which takes no job to obtain."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

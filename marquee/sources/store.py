@@ -5,6 +5,7 @@ version then says which folders make up each table. Readers follow the newest su
 half a job, and a job that stops early has changed nothing. Nothing is overwritten or deleted.
 """
 
+import copy
 import json
 import threading
 import uuid
@@ -16,11 +17,10 @@ from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.operators.ranking import top_k
 from marquee.session import scratch_folder
 from marquee.sources.files import Files
 from marquee.tables import Table
@@ -50,12 +50,19 @@ class Store:
         self.base = base
         self._files = Files(spark, self.root)
         self._known = {"number": 0, "tables": {}, "notes": {}}
+        self._is_pinned = False
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> "Store":
         """A new store in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark), base)
 
+    def pinned(self) -> "Store":
+        """A view for reading several tables as they are now, whatever is published meanwhile."""
+        view = copy.copy(self)
+        view._known, view._is_pinned = self._version(), True
+        return view
+
     def has(self, table: Table) -> bool:
         entry = self._entry(table)
         return entry is not _EMPTY or bool(self._base_paths(table, entry))
@@ -70,6 +77,10 @@ class Store:
         """Like ``read``, for job state that does not exist before the first run."""
         return self._load(table, self._entry(table))
 
+    def stamp(self, table: Table, with_increments: bool = True) -> str:
+        """A text that changes whenever the table is replaced and, ``with_increments``, whenever it is added to."""
+        return _stamp(self._entry(table) | ({} if with_increments else {"increments": []}))
+
     def note(self, name: str, default: Any = None) -> Any:
         """A small value that a job published with its tables, such as its settings or its progress."""
         return self._version()["notes"].get(name, default)
@@ -81,8 +92,10 @@ class Store:
     @contextmanager
     def update(self) -> Iterator["Update"]:
         """Collect writes, run them side by side, and publish them together if the block succeeds."""
+        if self._is_pinned:
+            raise ValueError("A pinned view of a store is only for reading.")
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            update = Update(self, pool)
+            update = Update(self.pinned(), pool)
             yield update
             tables = {name: write.result() for name, write in update._writes.items()}
         self._publish(tables, update._notes, update._built_on)
@@ -114,6 +127,8 @@ class Store:
     def _version(self) -> dict:
         """The newest version. The folder is listed only when the one read last is not there to count on from."""
         known = self._known
+        if self._is_pinned:
+            return known
         number = known["number"]
         if not self._files.exists(self._version_path(number)):
             last = self._files.last_matching(f"{self.root}/_versions/*.json")
@@ -144,8 +159,8 @@ class Store:
         return [f"{self.root}/{folder}" for folder in folders]
 
     def _load(self, table: Table, entry: dict, by: str | None = None) -> DataFrame:
-        copy = [layout[0] for layout in table.layouts].index(by) if by else 0
-        folders = entry["copies"][copy : copy + 1] or entry["copies"][:1]
+        number = [layout[0] for layout in table.layouts].index(by) if by else 0
+        folders = entry["copies"][number : number + 1] or entry["copies"][:1]
         rows = self._scan(table, self._paths(folders) or self._base_paths(table, entry))
         if not entry["increments"]:
             return rows
@@ -156,7 +171,7 @@ class Store:
         return kept.unionByName(later.where("NOT is_deleted").drop("is_deleted"))
 
     def _load_increments(self, table: Table, increments: list[dict]) -> DataFrame:
-        """All appended rows or, for a keyed table, the newest row of each key."""
+        """All appended rows or, for a keyed table, the newest rows of each key."""
         paths = self._paths(_folders(increments))
         if not table.key:
             return self._scan(table, paths)
@@ -164,11 +179,15 @@ class Store:
         if len(scans) == 1:
             return scans[0]
         aged = [scan.withColumn("_age", F.lit(age)) for age, scan in enumerate(reversed(scans))]
-        return top_k(reduce(DataFrame.unionByName, aged), table.key, ["_age"], 1, "_rank").drop("_age", "_rank")
+        rank = F.rank().over(Window.partitionBy(*table.key).orderBy("_age"))
+        return reduce(DataFrame.unionByName, aged).withColumn("_rank", rank).where("_rank = 1").drop("_age", "_rank")
 
 
 class Update:
-    """The writes of one job step. Each starts at once in the background and is invisible until published."""
+    """The writes of one job step. Each starts at once in the background and is invisible until published.
+
+    They build on the store as it was when the step began.
+    """
 
     def __init__(self, store: Store, pool: ThreadPoolExecutor):
         self._store = store
@@ -216,7 +235,7 @@ class Update:
         self._add_increment(table, _conform(rows, table))
 
     def merge(self, table: Table, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
-        """Let ``rows``, one per key, take the place of the stored rows with their keys. Only they are written."""
+        """Replace the stored rows that have the keys of ``rows`` or ``deleted_keys``, writing only ``rows``."""
         if not table.key:
             raise ValueError(f"'{table.name}' has no key; append to it instead.")
         increment = _conform(rows, table).withColumn("is_deleted", F.lit(False))
@@ -225,6 +244,11 @@ class Update:
             increment = increment.unionByName(deletions, allowMissingColumns=True)
         self._add_increment(table, increment)
 
+    def snapshot(self, table: Table, kept_as: Table) -> None:
+        """Keep the table's present rows under a second name. Both names share the files, so nothing is copied."""
+        entry = self._store._entry(table)
+        self._start(kept_as, lambda: entry | {"base": self._store._base_paths(table, entry)})
+
     def note(self, name: str, value: Any) -> None:
         """Publish a JSON value together with the tables."""
         self._notes[name] = value
@@ -233,6 +257,10 @@ class Update:
         """Wait for this update's write to the table, and read the table as it will be published."""
         return self._store._load(table, self._writes[table.name].result())
 
+    def stamp(self, table: Table) -> str:
+        """Wait for this update's write to the table, and return the stamp that it will have."""
+        return _stamp(self._writes[table.name].result())
+
     def _add_increment(self, table: Table, rows: DataFrame) -> None:
         entry = self._built_on[table.name] = self._store._entry(table)
         order = table.layouts[0] if table.layouts else ()
@@ -264,6 +292,10 @@ def _folders(increments: list[dict]) -> list[str]:
     return [increment["folder"] for increment in increments]
 
 
+def _stamp(entry: dict) -> str:
+    return " ".join(entry["copies"] + _folders(entry["increments"][-1:]))
+
+
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
     """Exactly the declared columns, in their declared order and types."""
     fields = StructType.fromDDL(table.schema).fields

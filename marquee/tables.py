@@ -38,11 +38,13 @@ _BY_SEQ = (("seq",),)
 _BY_USER_AND_BY_MOVIE = (("uid", "mid"), ("mid", "uid"))
 
 # Base tables
-MOVIES = Table("movies", _MOVIE, layouts=_BY_MID)
+MOVIES = Table("movies", _MOVIE, key=("mid",), layouts=_BY_MID)
 RATINGS = Table(
     "ratings", "uid bigint, mid bigint, score double, ts bigint", key=("uid", "mid"), layouts=_BY_USER_AND_BY_MOVIE
 )
-MOVIE_TAGS = Table("movie_tags", "uid bigint, mid bigint, tag string, ts bigint", layouts=_BY_USER_AND_BY_MOVIE)
+MOVIE_TAGS = Table(
+    "movie_tags", "uid bigint, mid bigint, tag string, ts bigint", key=("uid", "mid"), layouts=_BY_USER_AND_BY_MOVIE
+)
 ACCOUNTS = Table(
     "accounts",
     "username string, uid bigint, is_first boolean, ts bigint, pref_genres array<string>",
@@ -70,9 +72,12 @@ AUDIT_FAILURES = Table(
 )
 
 # Statistics
-RATING_COUNTS = Table("rating_counts", "mid bigint, n_ratings bigint")
+RATING_COUNTS = Table("rating_counts", "mid bigint, n_ratings bigint", key=("mid",))
 MONTHLY_COUNTS = Table("monthly_counts", "yearmonth int, mid bigint, n_ratings bigint", key=("yearmonth", "mid"))
-AVERAGES = Table("averages", "mid bigint, avg_score double, n_scores bigint")
+AVERAGES = Table("averages", "mid bigint, avg_score double, n_scores bigint", key=("mid",))
+MOVIE_TOTALS = Table(
+    "movie_totals", "mid bigint, n_ratings bigint, n_scores bigint, score_sum decimal(38,12)", key=("mid",)
+)
 GENRE_LISTS = Table("genre_lists", f"genre string, {_RECS}")
 SCORE_TOTALS = Table(
     "score_totals", "mid bigint, n_scores bigint, score_sum double, n_inserted bigint, n_updated bigint", key=("mid",)
@@ -101,20 +106,24 @@ SIMILAR_PROFILES = Table("similar_profiles", "src_profile string, profile string
 # Search
 SEARCH_DOCUMENTS = Table("search_documents", f"{_MOVIE}, tags string", key=("mid",), layouts=_BY_MID)
 INDEX_ENTRIES = Table(
-    "index_entries", "field string, term string, mid bigint, tf bigint, dl bigint", layouts=(("term", "field", "mid"),)
-)
-INDEX_TERMS = Table("index_terms", "field string, term string, df bigint")
-INDEX_FIELDS = Table("index_fields", "field string, n_docs bigint, avgdl double")
-TAG_ENTRIES = Table(
-    "tag_entries", "term string, mid bigint, tf bigint", key=("term", "mid"), layouts=(("mid", "term"),)
+    "index_entries",
+    "field string, term string, mid bigint, tf bigint",
+    key=("field", "mid", "term"),
+    layouts=(("field", "term", "mid"),),
 )
-TAG_LENGTHS = Table("tag_lengths", "mid bigint, dl bigint", key=("mid",))
-TAG_TERMS = Table("tag_terms", "term string, df bigint", key=("term",))
+INDEX_LENGTHS = Table("index_lengths", "field string, mid bigint, dl bigint", key=("field", "mid"))
+INDEX_TERMS = Table("index_terms", "field string, term string, df bigint", key=("field", "term"))
+INDEX_FIELDS = Table("index_fields", "field string, n_docs bigint, n_terms bigint", key=("field",))
+INDEXED_REQUESTS = Table("indexed_requests", "request_id bigint", layouts=(("request_id",),))
 
 # Feeds and pages
 _FEED = "username string, rank int, mid bigint, source string, score double, name string, avg_score double"
 HYBRID_FEEDS = Table("hybrid_feeds", _FEED)
 OFFLINE_FEEDS = Table("offline_feeds", _FEED)
+SERVED_LISTS = Table(
+    "served_lists",
+    "request_id bigint, route string, rank int, mid bigint, source string, score double, name string, avg_score double",
+)
 HOME_PAGES = Table(
     "home_pages", "username string, entries array<struct<shelf: string, rank: int, mid: bigint, name: string>>"
 )
@@ -125,8 +134,8 @@ DETAIL_PAGES = Table(
 )
 
 # Requests that change the base tables
-APPLIED_REQUESTS = Table("applied_requests", _REQUEST)
-REFUSED_REQUESTS = Table("refused_requests", f"{_REQUEST}, reason string")
+APPLIED_REQUESTS = Table("applied_requests", _REQUEST, key=("request_id",))
+REFUSED_REQUESTS = Table("refused_requests", f"{_REQUEST}, reason string", key=("request_id",))
 RATING_LOG = Table("rating_log", "line string", format="text")
 
 # Live ratings
@@ -159,6 +168,9 @@ TRENDING_MOVIES = Table("trending_movies", "mid bigint, est_count bigint, n_tota
 ACCOUNT_HISTORY = Table("account_history", "username string, uid bigint, since bigint, until bigint")
 RATING_HISTORY = Table("rating_history", "uid bigint, mid bigint, score double, since bigint, until bigint")
 TAG_HISTORY = Table("tag_history", "uid bigint, mid bigint, tag string, since bigint, until bigint")
+REPLAY_ITEMS = Table(
+    "replay_items", "step bigint, item_uid bigint, item_mid bigint, item_score double, field string, text string"
+)
 REPLAY_ANSWERS = Table(
     "replay_answers",
     "request_id bigint, step bigint, route string, status string, n_items bigint, mids array<bigint>, "

@@ -143,6 +143,18 @@ def test_scattered_keys_skip_most_of_a_sorted_table(spark, store):
     assert scan.metrics().apply("numOutputRows").value() < 2_000_000 / 4
 
 
+def test_a_thousand_senders_read_a_small_share_of_a_large_state(spark, store):
+    small_pages = {"parquet.page.row.count.limit": "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    spark.conf.set("parquet.page.row.count.limit", "20000")
+    with session_settings(spark, small_pages):
+        with store.update() as update:
+            update.replace(tables.SEEN_MOVIES, spark.range(2_000_000).selectExpr("id div 20 AS uid", "id AS mid"))
+        found = maintenance.rows_by_key(store, tables.SEEN_MOVIES, spark.range(7, 100_000, 100).toDF("uid"), "uid")
+        assert len(found.collect()) == 20_000
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 2_000_000 / 10
+
+
 @pytest.mark.parametrize("state", ["in_base", "sorted", "with_increment"])
 def test_a_filter_drops_rows_from_every_copy(spark, awkward_dir, state):
     store = Store.scratch(spark, awkward_dir)
