@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marquee.operators import graph, joins, ranking, retrieval, unseen
+from marquee.operators import candidates, graph, joins, ranking, retrieval, unseen
 from tests.support import assert_rows, executed_plan, frame, rows_of, session_settings
 
 
@@ -92,14 +92,16 @@ def test_one_long_request_does_not_lengthen_the_others(spark, as_if_large):
     assert_rows(found.select("query", "mid"), [(1, 0), (1, 1), *((2, mid) for mid in range(700))])
 
 
-def test_a_query_visits_only_the_shards_of_its_leads(spark):
-    queries = frame(spark, "query bigint, term string, is_lead boolean", [(1, "rare", True), (1, "the", False)])
-    lists = frame(spark, "term string, shard int", [("rare", 3), *(("the", shard) for shard in range(50))])
-    assert_rows(retrieval.shard_visits(queries, lists, 50).select("term", "shard"), [("rare", 3), ("the", 3)])
+def test_a_common_term_gives_a_query_few_candidates(spark):
+    queries = frame(spark, "query bigint, term string, rarer_postings bigint", [(-1, "rare", 0), (-1, "the", 2)])
+    common = spark.range(5_000).selectExpr("'the' AS term", "id AS mid", "id + 1 AS place")
+    rare = frame(spark, "term string, mid bigint, place bigint", [("rare", -1, 1), ("rare", 77, 2)])
+    assert_rows(candidates.candidate_pairs(queries, common.union(rare), 2), [(-1, 77)])
+    assert_rows(candidates.candidate_pairs(queries, common.union(rare), 3), [(-1, 77), (-1, 0), (-1, 1), (-1, 2)])
 
 
-@pytest.mark.parametrize(("k", "first_lead"), [(1, 0), (4, 0), (4, 3)])
-def test_pruned_retrieval_equals_scoring_every_pair(spark, as_if_large, k, first_lead):
+@pytest.mark.parametrize("k", [1, 4])
+def test_sharded_retrieval_equals_scoring_every_pair(spark, as_if_large, k):
     draw = random.Random(k)
 
     def terms():
@@ -110,13 +112,11 @@ def test_pruned_retrieval_equals_scoring_every_pair(spark, as_if_large, k, first
     ranked = defaultdict(list)
     for query, (boosts, need) in queries.items():
         for mid, weights in movies.items():
-            if len(shared := boosts.keys() & weights.keys()) >= need and max(shared) >= first_lead:
+            if len(shared := boosts.keys() & weights.keys()) >= need:
                 ranked[query].append((-sum(boosts[term] * weights[term] for term in shared), mid))
     query_rows = [(query, *entry, need) for query, (boosts, need) in queries.items() for entry in boosts.items()]
     postings = [(term, mid, weight) for mid, weights in movies.items() for term, weight in weights.items()]
     asked = frame(spark, "query bigint, term bigint, boost double, need int", query_rows)
-    if first_lead:
-        asked = asked.withColumn("is_lead", F.col("term") >= first_lead)
     found = retrieval.best_matches(asked, frame(spark, "term bigint, mid bigint, weight double", postings), k)
     best = {query: enumerate(sorted(entries)[:k], 1) for query, entries in ranked.items()}
     assert_rows(found, [(query, mid, -score, rank) for query in best for rank, (score, mid) in best[query]])
