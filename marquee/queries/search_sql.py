@@ -46,8 +46,10 @@ WITH per_word AS (
 scores AS (SELECT query, mid, sum(score) AS score FROM per_word GROUP BY ALL)
 SELECT query, rank, mid, score FROM {best("scores", "query", 100)}"""
 
-TEXT_MATCHES = f"""(
-    WITH entries AS {index_of(f"(SELECT mid, '' AS field, text FROM {_TEXTS})")},
+
+def _text_matches(texts: str) -> str:
+    return f"""(
+    WITH entries AS {index_of(f"(SELECT mid, '' AS field, text FROM {texts})")},
     picked AS (
         SELECT mid AS src_mid, term, tf * ln(1 + (n_docs - df + 0.5) / (df + 0.5)) AS interest
         FROM entries WHERE tf >= 2 AND df >= 5
@@ -56,4 +58,16 @@ TEXT_MATCHES = f"""(
     FROM (SELECT *, count(*) OVER (PARTITION BY src_mid) AS n_picked FROM picked) JOIN entries USING (term)
     WHERE mid <> src_mid GROUP BY src_mid, mid, n_picked HAVING count(*) >= greatest(1, floor(0.3 * n_picked)))"""
 
+
+TEXT_MATCHES = _text_matches(_TEXTS)
+
 MORE_LIKE_THIS = f"SELECT src_mid, rank, mid, score FROM {best(TEXT_MATCHES, 'src_mid', 6)}"
+
+_LIVE_TEXTS = f"""(
+    FROM {_TEXTS} UNION ALL SELECT mid, 'tags', arg
+    FROM api_requests SEMI JOIN accounts USING (username) SEMI JOIN movies USING (mid) WHERE route = 'newtag')"""
+
+LIVE_SEARCH = f"""
+SELECT 'search' AS kind, * FROM ({TEXT_SEARCH})
+UNION ALL SELECT 'genres', * FROM ({FUZZY_GENRE_SEARCH})
+UNION ALL SELECT 'like', src_mid::VARCHAR, rank, mid, score FROM {best(_text_matches(_LIVE_TEXTS), "src_mid", 6)}"""
