@@ -33,9 +33,6 @@ TASK_VALUES = 2**26
 MIN_BLOCK_CELLS = 10_000
 MAX_BLOCK_CELLS = 2_000_000
 
-# Training runs in single precision, which halves its shuffles, unless a score is larger than this.
-SINGLE_PRECISION_SCORES = 100
-
 _PARTNER = {"uid": "mid", "mid": "uid"}
 
 
@@ -50,16 +47,17 @@ class RatingMatrix:
     """Ratings with finite scores, laid out in blocks for solving either side, 'uid' or 'mid'.
 
     The blocks are small enough for vectors of ``factors`` values. ``capacity`` is the length that they allow.
+    ``precision`` is that of vectors trained from a random start: 'float', which halves the shuffles, or 'double'.
     """
 
-    def __init__(self, ratings: DataFrame, factors: int):
+    def __init__(self, ratings: DataFrame, factors: int, precision: str = "float"):
         totals = [F.count("*").alias("n"), F.avg("score").alias("score"), F.var_pop("score").alias("variance")]
         cells = checkpoint(ratings.groupBy("uid", "mid").agg(*totals))
-        ends = cells.selectExpr("stack(2, 'uid', uid, 'mid', mid) AS (side, id)", "abs(score) AS score")
-        ids = checkpoint(ends.groupBy("side", "id").agg(F.count("*").alias("n_cells"), F.max("score").alias("score")))
+        ends = cells.selectExpr("stack(2, 'uid', uid, 'mid', mid) AS (side, id)")
+        ids = checkpoint(ends.groupBy("side", "id").agg(F.count("*").alias("n_cells")))
         sizes = [F.count("*").alias("n_ids"), F.sum("n_cells").alias("n_cells"), F.max("n_cells").alias("most")]
-        sides = ids.groupBy("side").agg(*sizes, F.max("score").alias("score")).collect()
-        self._precision = "double" if any(side.score > SINGLE_PRECISION_SCORES for side in sides) else "float"
+        sides = ids.groupBy("side").agg(*sizes).collect()
+        self._precision = precision
         n_cells, n_ids = (max((side[name] for side in sides), default=1) for name in ("n_cells", "n_ids"))
         block_cells = _cells_per_block(n_cells, n_ids, factors, parallelism(ratings.sparkSession))
         self.n_blocks = math.ceil(n_cells / block_cells)
@@ -173,9 +171,15 @@ def _cells_per_block(n_cells: int, n_ids: int, factors: int, cores: int) -> int:
     return min(fitting, max(MIN_BLOCK_CELLS, math.ceil(n_cells / n_blocks)))
 
 
-def train(ratings: DataFrame, setting: Setting = Setting(), iterations: int = ITERATIONS, seed: int = 0) -> Model:
+def train(
+    ratings: DataFrame,
+    setting: Setting = Setting(),
+    iterations: int = ITERATIONS,
+    seed: int = 0,
+    precision: str = "float",
+) -> Model:
     """Fit user and movie vectors to ratings with finite scores. Repeated rows each count."""
-    return RatingMatrix(ratings, setting.factors).fit([setting], iterations, seed)
+    return RatingMatrix(ratings, setting.factors, precision).fit([setting], iterations, seed)
 
 
 def train_each(

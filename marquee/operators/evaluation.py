@@ -1,21 +1,25 @@
 """Hold-out splits, and measures of a model's predictions and lists."""
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from itertools import accumulate, starmap
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import calendar_day
 from marquee.functions.numbers import root_mean_square
 from marquee.operators import als
+from marquee.operators.blocks import map_blocks, strips, to_matrix
 from marquee.operators.ranking import top_n
 from marquee.operators.ratings import PAIR, latest_ratings, newest_events
 from marquee.operators.ridge import Setting, spans
-from marquee.operators.vectors import USER_LIST_LENGTH, dot, dot_by_span, with_vectors
-from marquee.session import checkpoint
+from marquee.operators.vectors import USER_LIST_LENGTH, dot, with_vectors
+from marquee.session import checkpoint, parallelism, scratch_table
 
 TEST_SHARE = 0.2
 TUNING_GRID = tuple(Setting(factors, reg) for factors in (50, 100, 200, 300) for reg in (0.01, 0.1, 1.0))
@@ -79,18 +83,54 @@ def compare_settings(
 
 def _test_errors(test: DataFrame, settings: Sequence[Setting], model: als.Model, mean: float | None) -> DataFrame:
     def result(index: int, setting: Setting) -> Column:
-        rmse = root_mean_square(F.get("predictions", index) - F.col("score")).alias("rmse")
+        rmse = F.get("rmses", index).alias("rmse")
         return F.struct(F.lit(setting.factors).alias("factors"), F.lit(float(setting.reg)).alias("reg"), rmse)
 
-    predictions = dot_by_span("user_vector", "movie_vector", spans(settings))
-    predicted = with_vectors(test, *model).select("score", predictions.alias("predictions"))
-    totals = predicted.agg(
-        F.count("*").alias("n_test"),
-        F.count("predictions").alias("n_scored"),
-        root_mean_square(F.when(F.isnotnull("predictions"), F.col("score") - F.lit(mean))).alias("baseline_rmse"),
-        F.array(*starmap(result, enumerate(settings))).alias("results"),
-    )
-    return totals.select("*", F.inline("results")).drop("results")
+    errors = model_errors(test, *model, spans(settings), mean or 0.0).withColumnRenamed("n_ratings", "n_test")
+    return errors.select("*", F.inline(F.array(*starmap(result, enumerate(settings))))).drop("rmses")
+
+
+def model_errors(
+    ratings: DataFrame, users: DataFrame, movies: DataFrame, models: Sequence[slice] = (slice(None),), mean: float = 0.0
+) -> DataFrame:
+    """One row: ``n_ratings``, the ``n_scored`` that have both vectors, their ``rmses`` and that of predicting ``mean``.
+
+    ``models`` says where each model lies in the vectors. Ratings are reduced to one cell per user and movie, and cut
+    into bounded blocks, also within a user. A block gets each vector that it needs once, and returns only sums.
+    """
+    totals = [F.count("*").alias("n"), F.avg("score").alias("score"), F.var_pop("score").alias("variance")]
+    cells, spark = ratings.groupBy(PAIR).agg(*totals), ratings.sparkSession
+    length = movies.agg(F.max(F.size("features"))).first()[0] or 1
+    n_blocks = max(math.ceil(2 * ratings.count() * length / als.TASK_VALUES), parallelism(spark))
+    cells = scratch_table(cells.repartitionByRange(n_blocks, *PAIR).withColumn("block", F.spark_partition_id()))
+
+    def shipped(vectors: DataFrame, side: str) -> DataFrame:
+        readers = cells.groupBy(side).agg(F.collect_set("block").alias("blocks"))
+        fields = [f"'{side}' AS side", f"{side} AS owner", "features", "explode(blocks) AS block"]
+        return vectors.join(readers, side).selectExpr(*fields)
+
+    needed, kernel = shipped(users, "uid").union(shipped(movies, "mid")), partial(_error_sums, models=models, mean=mean)
+    sums = map_blocks(cells, needed, n_blocks, kernel, "n_scored bigint, squares array<double>")
+    baseline, *rmses = (F.sqrt(F.sum(F.get("squares", index)) / F.sum("n_scored")) for index in range(len(models) + 1))
+    n_scored = F.zeroifnull(F.sum("n_scored"))
+    errors = sums.agg(n_scored.alias("n_scored"), baseline.alias("baseline_rmse"), F.array(*rmses).alias("rmses"))
+    return errors.withColumn("n_ratings", cells.agg(F.zeroifnull(F.sum("n"))).scalar())
+
+
+def _error_sums(cells: pa.Table, vectors: pa.Table, models: Sequence[slice], mean: float) -> Iterator[pa.RecordBatch]:
+    for side in PAIR:
+        owners = pc.if_else(pc.equal(vectors["side"], side), vectors["owner"], None).combine_chunks()
+        cells = cells.append_column(f"{side}_row", pc.index_in(cells[side], owners, skip_nulls=True))
+    if not (cells := cells.drop_null()).num_rows:
+        return
+    columns = ("uid_row", "mid_row", "n", "score", "variance")
+    user_rows, movie_rows, n, scores, variances = (cells[name].to_numpy() for name in columns)
+    matrix, predictions = to_matrix(vectors["features"]), np.full((len(models) + 1, len(n)), mean)
+    for strip in strips(len(n), matrix.shape[1], 2**18):
+        users, movies = matrix[user_rows[strip]], matrix[movie_rows[strip]]
+        for row, span in enumerate(models, 1):
+            predictions[row, strip] = np.einsum("ij,ij->i", users[:, span], movies[:, span], dtype=np.float64)
+    yield pa.record_batch({"n_scored": [n.sum()], "squares": [((predictions - scores) ** 2 + variances) @ n]})
 
 
 def liked_pairs(events: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ ROUNDING_SLACK = 2 * 10.0**-SCORE_DECIMALS
 
 ENTRY_SCHEMA = "query bigint, mid bigint, score double"
 
+_USUAL_LENGTH_RATIO = 30
+
 
 class Entries(NamedTuple):
     """Some cells of a matrix of scores, with their scores rounded."""
@@ -26,8 +28,8 @@ class Entries(NamedTuple):
     def only(self, selection: np.ndarray) -> "Entries":
         return Entries(*(values[selection] for values in self))
 
-    def best(self, k: int) -> "Entries":
-        """Each row's ``k`` highest scores, ties to the lowest column."""
+    def best(self, k: int | np.ndarray) -> "Entries":
+        """Each row's ``k`` highest scores, ties to the lowest column. ``k`` may be given per entry if rows ascend."""
         ordered = self.only(np.lexsort((self.columns, -self.scores, self.rows)))
         return ordered.only(np.arange(len(ordered.rows)) - ordered.rows.searchsorted(ordered.rows) < k)
 
@@ -49,17 +51,20 @@ def high_products(
 
     ``excluded`` lists the columns to leave out of each row. The product is screened in single precision, which
     is twice as fast, with a margin wider than its error. What passes is scored again in double precision.
+    The margin follows the longest vector, so a block with one far longer than usual is screened in double precision.
     """
     left_lengths = np.maximum(np.linalg.norm(left, axis=1, keepdims=True), 1e-15)
-    longest_right = max(np.linalg.norm(right, axis=1).max(), 1e-15)
-    rough_left, rough_right = (left / left_lengths).astype(np.float32), (right / longest_right).astype(np.float32)
-    scales, margin = left_lengths * longest_right, (left.shape[1] + 4) * np.finfo(np.float32).eps
+    right_lengths = np.linalg.norm(right, axis=1)
+    longest_right = max(right_lengths.max(), 1e-15)
+    dtype = np.float32 if longest_right < _USUAL_LENGTH_RATIO * np.median(right_lengths) else np.float64
+    rough_left, rough_right = (left / left_lengths).astype(dtype), (right / longest_right).astype(dtype)
+    scales, margin = left_lengths * longest_right, (left.shape[1] + 4) * np.finfo(dtype).eps
     for strip in strips(len(left), len(right), 2**23):
         rough = rough_left[strip] @ rough_right.T
         if excluded is not None:
             rough[pc.list_parent_indices(excluded[strip]), excluded[strip].flatten()] = -np.inf
-        floors = np.maximum(above / scales[strip], _floor_of_best(rough, k) - ROUNDING_SLACK / scales[strip]) - margin
-        rows, columns = np.divmod(np.flatnonzero(rough >= floors.astype(np.float32)), len(right))
+        floors = np.maximum(above / scales[strip], floor_of_best(rough, k) - ROUNDING_SLACK / scales[strip]) - margin
+        rows, columns = np.divmod(np.flatnonzero(rough >= floors.astype(dtype)), len(right))
         found = Entries(rows + strip.start, columns, np.empty(len(rows)))
         for part in strips(len(rows), left.shape[1]):
             exact = np.einsum("ij,ij->i", left[found.rows[part]], right[columns[part]])
@@ -68,7 +73,7 @@ def high_products(
         yield strip, (found if k is None else found.best(k))
 
 
-def _floor_of_best(scores: np.ndarray, k: int | None) -> np.ndarray | float:
+def floor_of_best(scores: np.ndarray, k: int | None) -> np.ndarray | float:
     """A score that ``k`` entries of each row reach: the k-th largest of the maxima of a few sets of columns.
 
     The sets are interleaved, because a row's best columns often lie close together.

@@ -147,11 +147,16 @@ def _ridge(a: np.ndarray, y: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """Solve a stack of ridge regressions in whichever form is smaller: per equation or per unknown.
 
     Most users have far fewer ratings than the model has factors, so the first form saves most of the work.
+    A stack whose products overflow single precision is solved in double.
     """
-    transposed = a.transpose(0, 2, 1)
-    if a.shape[1] < a.shape[2]:
-        return transposed @ _solve_penalized(a @ transposed, y, penalties)
-    return _solve_penalized(transposed @ a, transposed @ y, penalties)
+    transposed, per_equation = a.transpose(0, 2, 1), a.shape[1] < a.shape[2]
+    with np.errstate(over="ignore", invalid="ignore"):
+        grams, sides = (a @ transposed, y) if per_equation else (transposed @ a, transposed @ y)
+        overflows = not np.isfinite(np.einsum("ijj", grams).sum() + sides.sum())
+    if overflows and a.dtype != np.float64:
+        return _ridge(a.astype(np.float64), y.astype(np.float64), penalties)
+    solutions = _solve_penalized(grams, sides, penalties)
+    return transposed @ solutions if per_equation else solutions
 
 
 def _solve_penalized(grams: np.ndarray, sides: np.ndarray, penalties: np.ndarray) -> np.ndarray:

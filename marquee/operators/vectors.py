@@ -6,7 +6,7 @@ inside the task, so the pairs themselves never become rows.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -50,28 +50,22 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return nonzero.withColumn("features", unit_length("features"))
 
 
-def dot_by_span(left: str, right: str, spans: Sequence[slice]) -> Column:
-    """An array with the dot product over each span of two vector columns; null if either vector is null.
+def dot(left: str, right: str) -> Column:
+    """The dot product of two vector columns in double precision; null if either is null.
 
     Spark interprets its array functions element by element, which is slow for long vectors.
     """
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("double")
     def products(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         has_both = (lefts.value_lengths().to_numpy() > 0) & (rights.value_lengths().to_numpy() > 0)
-        result = np.zeros((len(lefts), len(spans)))
+        result = np.zeros(len(lefts))
         if has_both.any():
             a, b = to_matrix(lefts.filter(has_both)), to_matrix(rights.filter(has_both))
-            for index, span in enumerate(spans):
-                result[has_both, index] = np.einsum("ij,ij->i", a[:, span], b[:, span], dtype=np.float64)
-        return to_lists(result)
-
-    return F.when(F.isnotnull(left) & F.isnotnull(right), products(or_empty(left), or_empty(right)))
+            result[has_both] = np.einsum("ij,ij->i", a, b, dtype=np.float64)
+        return pa.array(result, mask=~has_both)
 
-
-def dot(left: str, right: str) -> Column:
-    """The dot product of two vector columns in double precision; null if either is null."""
-    return dot_by_span(left, right, [slice(None)])[0]
+    return products(or_empty(left), or_empty(right))
 
 
 def broadcast_if_few(movies: DataFrame) -> DataFrame:

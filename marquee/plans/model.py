@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee import tables
 from marquee.operators import als, evaluation, ratings, vectors
-from marquee.operators.joins import with_keys_of
+from marquee.operators.joins import lookup, with_keys_of
 from marquee.operators.ranking import pack_lists
 from marquee.operators.ridge import Setting
 from marquee.session import checkpoint
@@ -20,9 +20,6 @@ DEPLOYED_SETTINGS = "deployed_settings"
 # The note that counts the warm-start iterations finished since the last deployment.
 WARM_ITERATIONS = "warm_start_iterations"
 
-# About a gigabyte of movie lists.
-MAX_WRITTEN_ENTRIES = 10**8
-
 WARM_USERS = tables.MODEL_USERS.owned_by("warm")
 WARM_MOVIES = tables.MODEL_MOVIES.owned_by("warm")
 
@@ -90,24 +87,20 @@ def write_user_lists(update: Update, model: als.Model, k: int = vectors.USER_LIS
 
 
 def write_movie_lists(update: Update, movies: DataFrame) -> None:
-    """Replace every movie's uncapped list of similar movies, for ``read_movie_lists``.
-
-    Nearly all pairs can be similar. Where that could exceed ``MAX_WRITTEN_ENTRIES``, a list's entries are left
-    null, and are restored from the model's vectors for the movies that are read.
-    """
-    if movies.count() ** 2 <= MAX_WRITTEN_ENTRIES:
-        update.replace(tables.MOVIE_LISTS, vectors.neighbor_segments(movies, movies))
-    else:
-        update.replace(tables.MOVIE_LISTS, movies.selectExpr("mid AS src_mid", "NULL AS mids", "NULL AS scores"))
+    """Replace every movie's uncapped list of similar movies, for ``read_movie_lists``."""
+    update.replace(tables.MOVIE_LISTS, vectors.neighbor_segments(movies, movies))
 
 
 def read_movie_lists(store: Store, owners: DataFrame) -> DataFrame:
-    """``(src_mid, mid, score)``: the whole stored list of each movie in ``owners (mid)``."""
-    segments = with_keys_of(store.read(tables.MOVIE_LISTS), owners.selectExpr("mid AS src_mid"), "src_mid")
-    unwritten = segments.where("mids IS NULL").selectExpr("src_mid AS mid")
-    if not unwritten.isEmpty():
-        movies = store.read(tables.MODEL_MOVIES)
-        segments = vectors.neighbor_segments(movies.join(unwritten, "mid"), movies)
+    """``(src_mid, mid, score)``: the whole stored list of each movie in ``owners (mid)``.
+
+    If ``owners`` has a column ``num``, a list may lack entries beyond its first ``num``.
+    """
+    owners = owners.withColumnRenamed("mid", "src_mid")
+    segments = with_keys_of(store.read(tables.MOVIE_LISTS), owners, "src_mid")
+    if "num" in owners.columns:
+        wanted = lookup(segments, owners.groupBy("src_mid").agg(F.max("num").alias("num")), ["src_mid"])
+        segments = wanted.withColumns({name: F.slice(name, 1, F.col("num")) for name in ("mids", "scores")})
     return vectors.segment_edges(segments)
 
 

@@ -101,10 +101,10 @@ def test_warm_start_begins_anew_from_each_deployment(spark, awkward_dir):
     assert_rows(store.read(tables.TRAINING_PROGRESS), [(1, *second_iteration)])
 
 
-@pytest.mark.parametrize("single_precision_scores", [0, math.inf])
-def test_drafts_lead_to_the_same_vectors(spark, awkward_dir, as_if_large, monkeypatch, single_precision_scores):
-    monkeypatch.setattr(als, "SINGLE_PRECISION_SCORES", single_precision_scores)
-    matrix, settings = als.RatingMatrix(ratings.scored(read_table(spark, awkward_dir, tables.RATINGS)), 5), [Setting(5)]
+@pytest.mark.parametrize("precision", ["double", "float"])
+def test_drafts_lead_to_the_same_vectors(spark, awkward_dir, as_if_large, precision):
+    usable = ratings.scored(read_table(spark, awkward_dir, tables.RATINGS))
+    matrix, settings = als.RatingMatrix(usable, 5, precision), [Setting(5)]
     first = matrix.iterate(matrix.random_movies(settings, seed=0), settings)
     second = matrix.iterate(first.movies, settings).movies.select("mid", "n_ratings", "features")
     assert rows_of(matrix.fit(settings, iterations=2, seed=0).movies) == [
@@ -130,9 +130,7 @@ def test_settings_trained_together_equal_those_trained_alone(spark, awkward_dir,
     np.testing.assert_allclose([together[mid][3:] for mid in alone], list(alone.values()), atol=1e-4)
 
 
-@pytest.mark.parametrize("max_written_entries", [0, 10**6])
-def test_recommender_lists_agree_with_the_stored_model(spark, awkward_dir, monkeypatch, max_written_entries):
-    monkeypatch.setattr(model, "MAX_WRITTEN_ENTRIES", max_written_entries)
+def test_recommender_lists_agree_with_the_stored_model(spark, awkward_dir):
     store = Store.scratch(spark, awkward_dir)
     model.refresh_recommender(store)
     assert store.note(model.MODEL_SETTINGS) == {"factors": 200, "reg": 0.1, "iterations": 5, "seed": 0}
@@ -151,6 +149,18 @@ def test_recommender_lists_agree_with_the_stored_model(spark, awkward_dir, monke
     assert {row[0] for row in rows_of(store.read(tables.MOVIE_LISTS))} == movies.keys()
 
 
+def test_errors_summed_in_blocks_equal_those_of_each_rating(spark, awkward_dir, as_if_large):
+    store, halves = Store.scratch(spark, awkward_dir), [slice(0, 20), slice(20, 48)]
+    users, movies = map(vectors_of, model.deployed_model(store))
+    triples = sql_rows(awkward_dir, USABLE)
+    scored = [(users[uid] * movies[mid], score) for uid, mid, score in triples if uid in users and mid in movies]
+    rmses = [root_mean_square([products[half].sum() - score for products, score in scored]) for half in halves]
+    usable = ratings.scored(store.read(tables.RATINGS))
+    found = evaluation.model_errors(usable, *model.deployed_model(store), halves, 3.0)
+    expected = (len(triples), len(scored), *rmses, root_mean_square([score - 3 for _, score in scored]))
+    assert_rows(found.selectExpr("n_ratings", "n_scored", "rmses[0]", "rmses[1]", "baseline_rmse"), [expected])
+
+
 def test_factors_fit_the_ratings(spark, sample_dir):
     triples = sql_rows(sample_dir, USABLE)
     rows = rows_of(training.als_factors(spark, sample_dir))
