@@ -78,6 +78,13 @@ def pair_changes(events: DataFrame, ratings: DataFrame, live_pairs: DataFrame, i
     )
 
 
+def upserted(ratings: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per user and movie after all ``events``: the newest one's score, and the time of a stored rating."""
+    stored = current_ratings(scored(ratings)).toDF(*PAIR, "stored_score", "stored_ts")
+    both = stored.join(newest_events(events), PAIR, "full")
+    return both.selectExpr(*PAIR, "coalesce(score, stored_score) AS score", "coalesce(stored_ts, ts) AS ts")
+
+
 def merged_scores(ratings: DataFrame, events: DataFrame) -> DataFrame:
     """``(uid, mid, score)``: every pair's score once all events are applied to the stored ratings."""
     stored = ratings.selectExpr(*PAIR, "struct(false AS is_live, ts, 0 AS millis, 0L AS seq, score) AS entry")

@@ -42,6 +42,19 @@ def monthly_totals(ratings: DataFrame, time_zone: str = "UTC") -> DataFrame:
     return rating_totals(ratings, yearmonth(F.col("ts"), time_zone).alias("yearmonth"))
 
 
+def exact_totals(ratings: DataFrame, less: DataFrame | None = None) -> DataFrame:
+    """The ``monthly_totals`` of ``ratings`` minus those of ``less``. Sums are decimal, so a score can be taken back."""
+    signed = ratings.withColumn("sign", F.lit(1))
+    if less is not None:
+        signed = signed.unionByName(less.withColumn("sign", F.lit(-1)))
+    score = (finite_or_null("score") * F.col("sign")).try_cast("decimal(32,12)")
+    return signed.groupBy(yearmonth(F.col("ts")).alias("yearmonth"), "mid").agg(
+        F.sum("sign").alias("n_ratings"),
+        F.sum(F.when(score.isNull(), 0).otherwise(F.col("sign"))).alias("n_scores"),
+        F.sum(score).alias("score_sum"),
+    )
+
+
 def movie_totals(monthly: DataFrame) -> DataFrame:
     """``(mid, n_ratings, n_scores, score_sum)``: the monthly totals summed over all months."""
     return monthly.groupBy("mid").agg(*(F.sum(name).alias(name) for name in ("n_ratings", "n_scores", "score_sum")))
@@ -49,7 +62,7 @@ def movie_totals(monthly: DataFrame) -> DataFrame:
 
 def averages_of(totals: DataFrame) -> DataFrame:
     """The result of ``average_scores``, from per-movie ``n_scores`` and ``score_sum``."""
-    return totals.where("n_scores > 0").selectExpr("mid", "score_sum / n_scores AS avg_score", "n_scores")
+    return totals.where("n_scores > 0").selectExpr("mid", "double(score_sum) / n_scores AS avg_score", "n_scores")
 
 
 def genre_top_movies(members: DataFrame, averages: DataFrame, k: int = GENRE_LIST_LENGTH) -> DataFrame:

@@ -68,10 +68,20 @@ def submitted_tags(tags: DataFrame) -> DataFrame:
     return tags.select("uid", "mid", F.col("arg").alias("tag"), whole_seconds(F.col("ts_ms")).alias("ts"))
 
 
-def extend_tag_texts(documents: DataFrame, tags: DataFrame) -> DataFrame:
-    """The search documents that accepted tag requests touch, with the new tags appended, repeats included."""
-    added = tags.groupBy("mid").agg(ordered_list("arg", *REQUEST_ORDER).alias("added"))
-    return documents.join(added, "mid").withColumn("tags", F.concat_ws(TAG_SEPARATOR, "tags", "added")).drop("added")
+def extend_tag_texts(documents: DataFrame, tags: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The search documents that accepted tag requests touch, with the new tags appended, repeats included.
+
+    Where the tags of ``earlier`` requests still end a document's text, old and new are put in order together.
+    """
+    requests = tags.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    added = requests.groupBy("mid").agg(ordered_list(F.struct("arg", "is_new"), *REQUEST_ORDER).alias("added"))
+    new, old = F.expr("filter(added, tag -> tag.is_new).arg"), F.expr("filter(added, tag -> NOT tag.is_new).arg")
+    ending = F.array_join(old, TAG_SEPARATOR)
+    opening = F.left(F.col("tags"), F.length("tags") - F.length(ending))
+    reordered = F.concat(opening, F.array_join("added.arg", TAG_SEPARATOR))
+    text = F.when((F.size(old) > 0) & F.col("tags").endswith(ending), reordered)
+    text = text.otherwise(F.concat_ws(TAG_SEPARATOR, "tags", new))
+    return documents.join(added, "mid").withColumn("tags", text).drop("added")
 
 
 def without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 A job publishes its changes together with the requests that it applied or refused, and skips requests that
 are already recorded. So it can be run again, or on a journal that has grown, without doubling anything.
+A request that arrives late is put in its place among the applied ones, unless another job has changed its row since.
 """
 
 from functools import partial
@@ -10,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee import tables
+from marquee.functions.text import name_hash
 from marquee.operators import accounts, catalog, joins, ratings, submissions
 from marquee.operators.parsing import rating_log_line
+from marquee.operators.ratings import PAIR
 from marquee.operators.submissions import of_route
+from marquee.plans import content
 from marquee.session import checkpoint, side_by_side
 from marquee.sources.store import Store, Update
 
@@ -20,6 +24,8 @@ SUBMITTED_RECENT = tables.RECENT_RATINGS.owned_by("submitted")
 EXPORTED_LOG = tables.RATING_LOG.owned_by("export")
 UNEXPORTED_REQUESTS = tables.REFUSED_REQUESTS.owned_by("export")
 
+_REDUCED_STAMP = "reduced_ratings_stamp"
+
 # For each table, the route that deletes from it and the request's fields that name the rows.
 _REMOVALS = {
     tables.MOVIES: ("remove_movie", ["mid"]),
@@ -31,6 +37,7 @@ _REMOVALS = {
 
 def apply_ratings(store: Store, requests: DataFrame) -> None:
     """Merge submitted ratings into the rating table, update each sender's recent ratings, and log them."""
+    reduce_ratings(store)
     checked = submissions.check_requests(_unhandled(store, requests, "rate"), store.read(tables.ACCOUNTS))
     with store.update() as update:
         events = submissions.submitted_events(_record(update, checked))
@@ -39,6 +46,14 @@ def apply_ratings(store: Store, requests: DataFrame) -> None:
         merge_ratings(store, update, events)
 
 
+def reduce_ratings(store: Store) -> None:
+    """Leave one row with a finite score per user and movie, unless only merges have changed the table since."""
+    if store.note(_REDUCED_STAMP) != store.stamp(tables.RATINGS, with_increments=False):
+        with store.update() as update:
+            update.rewrite(tables.RATINGS, lambda rows: ratings.current_ratings(ratings.scored(rows)))
+            update.note(_REDUCED_STAMP, update.stamp(tables.RATINGS))
+
+
 def merge_ratings(store: Store, update: Update, events: DataFrame) -> None:
     """Replace the stored rows of the pairs that ``events`` touch. The rest of the table is not rewritten.
 
@@ -65,7 +80,7 @@ def export_rating_log(store: Store, requests: DataFrame) -> DataFrame:
 
 
 def apply_tags(store: Store, requests: DataFrame) -> None:
-    """Append submitted tags to the tag table and to the searchable text of their movies."""
+    """Append submitted tags to the tag table, to their movies' searchable text, and to the index if there is one."""
     if not store.has(tables.SEARCH_DOCUMENTS):
         with store.update() as update:
             documents = catalog.with_tags(store.read(tables.MOVIES), store.read(tables.MOVIE_TAGS))
@@ -73,15 +88,27 @@ def apply_tags(store: Store, requests: DataFrame) -> None:
     checked = submissions.check_requests(_unhandled(store, requests, "newtag"), store.read(tables.ACCOUNTS))
     with store.update() as update:
         tags = _record(update, checked)
-        update.append(tables.MOVIE_TAGS, submissions.submitted_tags(tags))
-        update.merge(tables.SEARCH_DOCUMENTS, submissions.extend_tag_texts(store.read(tables.SEARCH_DOCUMENTS), tags))
+        stored = joins.pruned(store.read(tables.MOVIE_TAGS), tags, "uid")
+        same_pairs = joins.lookup(stored, tags.select(PAIR).distinct(), PAIR, "left_semi")
+        update.merge(tables.MOVIE_TAGS, same_pairs.unionByName(submissions.submitted_tags(tags)))
+        documents, earlier = store.read(tables.SEARCH_DOCUMENTS), _applied(store, "newtag", tags, "mid")
+        update.merge(tables.SEARCH_DOCUMENTS, submissions.extend_tag_texts(documents, tags, earlier))
+        if store.has(tables.INDEX_ENTRIES):
+            content.index_tags(store, update, tags)
 
 
 def apply_signups(store: Store, requests: DataFrame) -> None:
     """Create accounts from sign-ups, refusing taken names and names whose uid is in use."""
-    checked = accounts.check_signups(_unhandled(store, requests, "register"), store.read_or_empty(tables.ACCOUNTS))
+    signups, stored, undone = _unhandled(store, requests, "register"), store.read_or_empty(tables.ACCOUNTS), None
+    if store.has(tables.APPLIED_REQUESTS):
+        winners = _applied(store, "register", signups.withColumn("uid", name_hash("username")), "uid")
+        undone = checkpoint(accounts.still_as_created(winners, stored))
+        losers = of_route(store.read(tables.REFUSED_REQUESTS), "register").drop("reason")
+        signups = signups.unionByName(accounts.contest_since(undone, losers))
+        stored = stored.join(undone, "username", "left_anti")
+    checked = accounts.check_signups(signups, stored)
     with store.update() as update:
-        update.merge(tables.ACCOUNTS, accounts.new_accounts(_record(update, checked)))
+        update.merge(tables.ACCOUNTS, accounts.new_accounts(_record(update, checked, undone)), deleted_keys=undone)
 
 
 def apply_choices(store: Store, requests: DataFrame) -> None:
@@ -90,7 +117,8 @@ def apply_choices(store: Store, requests: DataFrame) -> None:
     checked = submissions.check_requests(_unhandled(store, requests, "pref"), stored)
     with store.update() as update:
         choices = _record(update, checked)
-        update.merge(tables.ACCOUNTS, accounts.with_choices(joins.with_keys_of(stored, choices, "username"), choices))
+        touched, earlier = joins.with_keys_of(stored, choices, "username"), _applied(store, "pref", choices, "username")
+        update.merge(tables.ACCOUNTS, accounts.with_late_choices(touched, choices, earlier))
 
 
 def apply_removals(store: Store, requests: DataFrame) -> dict[str, int]:
@@ -122,9 +150,14 @@ def _unhandled(store: Store, requests: DataFrame, route: str) -> DataFrame:
     return new
 
 
-def _record(update: Update, checked: DataFrame) -> DataFrame:
-    """Record checked requests as applied or refused, and return those to apply."""
+def _applied(store: Store, route: str, rows: DataFrame, key: str) -> DataFrame:
+    """The applied requests of a route whose ``key`` occurs in ``rows``."""
+    return joins.with_keys_of(of_route(store.read_or_empty(tables.APPLIED_REQUESTS), route), rows, key)
+
+
+def _record(update: Update, checked: DataFrame, undone: DataFrame | None = None) -> DataFrame:
+    """Record checked requests as applied or refused, in the place of any ``undone`` ones. Returns those to apply."""
     checked = checkpoint(checked)
-    update.append(tables.REFUSED_REQUESTS, submissions.refused(checked))
-    update.append(tables.APPLIED_REQUESTS, submissions.accepted(checked))
+    update.merge(tables.REFUSED_REQUESTS, submissions.refused(checked))
+    update.merge(tables.APPLIED_REQUESTS, submissions.accepted(checked), deleted_keys=undone)
     return submissions.accepted(checked)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee import tables
 from marquee.operators.ranking import unpack_lists
-from marquee.operators.ratings import current_ratings, scored
+from marquee.plans.content import read_search_index
 from marquee.session import scratch_folder
 from marquee.sources.store import Store
 from marquee.sources.streams import stream_table
@@ -43,8 +43,7 @@ def recent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upserted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's current rating, with the live ratings merged in."""
-    store = _drain(spark, data_dir, tables.RATING_EVENTS, ratings.upsert_ratings)
-    return current_ratings(scored(store.read(tables.RATINGS)))
+    return _drain(spark, data_dir, tables.RATING_EVENTS, ratings.upsert_ratings).read(tables.RATINGS)
 
 
 def monthly_hot_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +72,9 @@ def trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index of movie tags, submitted tags included."""
-    return requests.read_tag_index(_drain(spark, data_dir, tables.API_REQUESTS, requests.index_submitted_tags))
+    """The tag field of the search index, submitted tags included."""
+    index = read_search_index(_drain(spark, data_dir, tables.API_REQUESTS, requests.index_submitted_tags))
+    return index.with_statistics(index.entries.where("field = 'tags'")).select("term", "mid", "tf", "dl", "df")
 
 
 def maintained_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ MONTHLY_LIST_LENGTH = 100
 TRACKED_RECENT = tables.RECENT_RATINGS.owned_by("tracked")
 _MONTHLY_COUNTS = tables.MONTHLY_COUNTS.owned_by("hot")
 _MONTHLY_PAIRS = tables.LIVE_PAIRS.owned_by("hot")
+_MONTHLY_HISTORY = tables.RATINGS.owned_by("hot")
 
 
 def track_recent_ratings(events: DataFrame, store: Store, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -33,11 +34,12 @@ def track_recent_ratings(events: DataFrame, store: Store, interval: str | None =
 
 
 def upsert_ratings(events: DataFrame, store: Store, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Merge each batch into the stored rating table."""
+    """Merge each batch into the stored rating table, which is first reduced to one row per user and movie."""
 
     def apply(batch: DataFrame, update: Update) -> None:
         changes.merge_ratings(store, update, batch)
 
+    changes.reduce_ratings(store)
     return start_batches(ratings.scored(ratings.as_events(events)), store, "rating_upsert", apply, interval)
 
 
@@ -66,7 +68,7 @@ def track_monthly_lists(
         return best.groupBy("yearmonth").agg(entries.alias("entries"))
 
     def apply(batch: DataFrame, update: Update) -> None:
-        moved = statistics.track_pairs(store, update, _MONTHLY_PAIRS, batch, store.read(tables.RATINGS))
+        moved = statistics.track_pairs(store, update, _MONTHLY_PAIRS, batch, store.read(_MONTHLY_HISTORY))
         deltas = checkpoint(ratings.first_rated_deltas(moved))
         update.merge(_MONTHLY_COUNTS, ratings.add_deltas(store.read(_MONTHLY_COUNTS), deltas, ["yearmonth", "mid"]))
         touched_months = with_keys_of(update.read(_MONTHLY_COUNTS), deltas, "yearmonth")
@@ -74,7 +76,8 @@ def track_monthly_lists(
 
     if not store.has(_MONTHLY_COUNTS):
         with store.update() as update:
-            counts = checkpoint(ratings.first_rated_counts(store.read(tables.RATINGS)))
+            update.snapshot(tables.RATINGS, _MONTHLY_HISTORY)
+            counts = checkpoint(ratings.first_rated_counts(update.read(_MONTHLY_HISTORY)))
             update.replace(_MONTHLY_COUNTS, counts)
             update.replace(tables.MONTHLY_LISTS, monthly_lists(counts))
     return start_batches(ratings.as_events(events), store, "monthly_lists", apply, interval)

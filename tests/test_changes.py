@@ -38,7 +38,7 @@ def test_a_journal_that_has_grown_is_applied_once(spark, awkward_dir, job):
     at_once, in_two = Store.scratch(spark, awkward_dir), Store.scratch(spark, awkward_dir)
     requests = at_once.read(tables.API_REQUESTS)
     job(at_once, requests)
-    job(in_two, requests.where("ts_ms < 1706000020000"))
+    job(in_two, requests.where("request_id % 3 = 1"))
     job(in_two, requests)
     for table in [*changed, tables.REFUSED_REQUESTS]:
         assert_rows(in_two.read(table), rows_of(at_once.read(table)))
