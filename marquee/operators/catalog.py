@@ -43,13 +43,11 @@ def with_tags(movies: DataFrame, tags: DataFrame) -> DataFrame:
 def genre_members(movies: DataFrame, genre_list: DataFrame) -> DataFrame:
     """``(genre, mid)`` wherever the movie's genres text contains the genre, ignoring case.
 
-    A text can only contain a genre whose initial it has. That makes the search an equi-join.
+    The list of genres is short by nature, and reaches every task as one array.
     """
-    texts = movies.where("genres != ''").select("mid", F.lower("genres").alias("text"))
-    initials = F.array_distinct(F.array_append(F.split("text", ""), ""))
-    genres = genre_list.select("genre", F.lower("genre").alias("name"), F.lower("genre").substr(1, 1).alias("initial"))
-    candidates = lookup(texts.withColumn("initial", F.explode(initials)), genres, ["initial"])
-    return candidates.where(F.contains("text", "name")).select("genre", "mid")
+    genres = genre_list.agg(F.collect_list("genre")).scalar()
+    texts = movies.where("genres != ''").select("mid", F.lower("genres").alias("text"), genres.alias("listed"))
+    return texts.selectExpr("explode(filter(listed, genre -> contains(text, lower(genre)))) AS genre", "mid")
 
 
 def newest_movies(movies: DataFrame, n: int, by_text: bool = False) -> DataFrame:

@@ -28,7 +28,8 @@ USER_TOP_RECOMMENDATIONS = f"SELECT uid, rank, mid, score FROM {_LISTS}"
 
 REQUESTED_USER_LISTS = f"""
 SELECT request_id, a.uid, l.rank, l.mid, l.score
-FROM api_requests q JOIN accounts a USING (username) JOIN {_LISTS} l ON l.uid = a.uid AND l.rank <= q.num
+FROM api_requests q JOIN accounts a USING (username)
+JOIN {best(PREDICTIONS, "uid", 2**31 - 1)} l ON l.uid = a.uid AND l.rank <= q.num
 WHERE route = 'wish'"""
 
 UNSEEN_USER_RECOMMENDATIONS = f"""
