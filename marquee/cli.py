@@ -10,12 +10,12 @@ from marquee.operators import als, evaluation, fuzzy, search
 from marquee.operators.feeds import FEED_LENGTH, BlendWeights
 from marquee.operators.ridge import Setting
 from marquee.operators.vectors import SIMILARITY_THRESHOLD
-from marquee.plans import changes, content, feeds, load, maintenance, model, refresh, replay, statistics
+from marquee.plans import changes, content, feeds, load, maintenance, model, refresh, replay, serving, statistics
 from marquee.session import build_session
 from marquee.sources import streams
 from marquee.sources.delivery import read_delivery
 from marquee.sources.store import Store
-from marquee.streaming import log, monitoring, ratings, recommender, requests
+from marquee.streaming import log, monitoring, ratings, recommender, requests, service
 from marquee.streaming.runner import DEFAULT_INTERVAL, UNTIL_DRAINED
 
 # Each streaming job, and the table whose rows it follows.
@@ -52,6 +52,7 @@ _OPTIONS = {
     "target": {"help": "the folder to write to"},
     "origin": {"help": "the folder of an export"},
     "texts": {"nargs": "+", "metavar": "TEXT"},
+    "mids": {"nargs": "+", "type": int, "metavar": "MID"},
     "table": {"choices": _BASE_TABLES},
     "kind": {"choices": CHANGE_JOBS},
     "job": {"choices": STREAM_JOBS},
@@ -192,8 +193,28 @@ def _search(store, args):
 
 @_command("search-genres", "texts", "--length")
 def _search_genres(store, args):
-    """Search genres, allowing for typing errors."""
-    return fuzzy.fuzzy_search(store.read(tables.MOVIES), _queries(store, args), args.length).orderBy("query", "rank")
+    """Search genres in the stored index, allowing for typing errors."""
+    hits = fuzzy.search_index(content.read_search_index(store), _queries(store, args), args.length)
+    return hits.orderBy("query", "rank")
+
+
+@_command("like", "mids", "--length")
+def _like(store, args):
+    """Find the movies whose texts and tags resemble those of the given ones."""
+    seeds = store.spark.createDataFrame([(mid,) for mid in args.mids], "mid bigint")
+    return search.more_like_this(content.read_document_index(store), args.length, seeds).orderBy("src_mid", "rank")
+
+
+@_command("prepare-serving", "--factors", "--reg", "--iterations", "--seed")
+def _prepare_serving(store, args):
+    """Rebuild the statistics, the model and its lists in one step."""
+    serving.refresh_served_tables(store, Setting(args.factors, args.reg), args.iterations, args.seed)
+
+
+@_command("serve", "journal")
+def _serve(store, args):
+    """Answer requests for similar movies, model feeds and the chart from the stored tables."""
+    serving.answer_requests(store, _read(store, tables.API_REQUESTS, args.journal))
 
 
 @_command("feeds", "--length", "--weights")
@@ -254,6 +275,14 @@ def _stream(store, args):
     job(_follow(store, table, args), store, interval=args.interval).awaitTermination()
 
 
+@_command("stream-all", "journal", "events", "--interval", "--drain")
+def _stream_all(store, args):
+    """Keep base tables, statistics and live lists current from arriving requests and rating events."""
+    journal = streams.stream_folder(store.spark, args.journal, tables.API_REQUESTS)
+    events = streams.stream_folder(store.spark, args.events, tables.RATING_EVENTS)
+    service.maintain_store(journal, events, store, args.interval).awaitTermination()
+
+
 @_command("stream-and-retrain", "source", "--every", "--interval", "--drain")
 def _stream_and_retrain(store, args):
     """Run the live recommender, and switch it to a retrained model periodically."""

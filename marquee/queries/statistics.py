@@ -19,6 +19,11 @@ def rating_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four statistics tables, and return them as one."""
     store = Store.scratch(spark, data_dir)
     refresh_statistics(store)
+    return statistics_as_rows(store)
+
+
+def statistics_as_rows(store: Store) -> DataFrame:
+    """``(stat, bucket, mid, value, rank)``: the four stored statistics tables as one."""
     parts = [
         store.read(tables.RATING_COUNTS).selectExpr("'count'", "'all'", "mid", "double(n_ratings)", "int(NULL)"),
         store.read(tables.MONTHLY_COUNTS).selectExpr("'monthly'", "string(yearmonth)", "mid", "n_ratings", "NULL"),
