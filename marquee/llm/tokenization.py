@@ -33,6 +33,9 @@ _MEMORY_BYTES = 2**25
 # The stored size of the documents that one task encodes. The more it gets, the more of its pieces repeat.
 _RUN_BYTES = 2**26
 
+# Only the size of a stored table is known well. This keeps a wild estimate from making runs of a few documents.
+_MIN_RUN_DOCUMENTS = 500
+
 # The last byte but one of every white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -144,7 +147,7 @@ class _PieceEncoder:
 def in_runs(docs: DataFrame) -> DataFrame:
     """``(doc_id, text)`` in partitions of ascending ids, large enough to encode cheaply, and filling all cores."""
     spark = docs.sparkSession
-    wanted = min(estimated_bytes(docs) // _RUN_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    wanted = min(estimated_bytes(docs) // _RUN_BYTES, docs.count() // _MIN_RUN_DOCUMENTS) + 1
     n_runs = math.ceil(wanted / parallelism(spark)) * parallelism(spark)
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     return rows.repartitionByRange(n_runs, "doc_id")
