@@ -1,8 +1,8 @@
 """Texts cut into overlapping fragments, so that equal windows of bytes can be brought together.
 
-A window's anchor is the least hash among the seeds in it, a seed being any run of a little over half its length
-(Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Equal windows have equal anchors, and about a dozen
-consecutive windows share one. Those make a fragment. Every window of a text lies in exactly one fragment.
+A window picks one of its seeds, the runs of a little over half its length, by where its least short hash lies
+(Groot Koerkamp and Pibiri, "The mod-minimizer", 2024). The seed's hash is its anchor. Equal windows have equal
+anchors, and consecutive windows mostly share one. Those make a fragment, and every window lies in exactly one.
 """
 
 from dataclasses import dataclass
@@ -11,12 +11,14 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from marquee.llm.arrays import GOLDEN, binaries, offsets_of, ranges, scramble
+from marquee.llm.arrays import GOLDEN, binaries, offsets_of, ranges, run_starts, scramble
 from marquee.llm.texts import Texts
 
 MIN_WINDOW = 8
 
-# Hashes are computed for this many positions at a time, which fit the processor's cache.
+_SHORT_HASH_BYTES = 5
+
+# Hashes are computed for this many positions at a time. These fit the processor's cache, and count in 16 bits.
 _STRIP = 2**15
 
 
@@ -40,26 +42,25 @@ class Fragments:
     def single_windows(self, texts: Texts, window: int) -> "Fragments":
         """Every window as a fragment of its own, anchored by the hash of all its bytes."""
         starts = ranges(self.starts, self.ends - self.starts - window + 1)
-        octets, anchors = texts.octets(), np.zeros(len(starts), np.uint64)
-        for shift in _octet_shifts(window):
-            anchors = scramble(anchors ^ octets[starts + shift])
-        return Fragments(starts, starts + window, anchors)
+        return Fragments(starts, starts + window, _hashes(texts.octets(), starts, window))
 
 
 def cut_fragments(texts: Texts, window: int) -> Fragments:
     """The fragments of all texts, in order. A text shorter than ``window`` has none."""
-    seed = max(MIN_WINDOW, window * 14 // 25)
-    n_seeds = window - seed + 1
+    n_seeds = min((window - _SHORT_HASH_BYTES + 1) // 2, window - MIN_WINDOW + 1)
     beyond_last_window = np.maximum(texts.ends - window + 1, texts.starts)
     is_cut = np.zeros(len(texts.data) + 1, bool)
     is_cut[texts.offsets] = is_cut[beyond_last_window] = True
 
     octets, anchors = texts.octets(beyond=window), []
     for first in range(0, len(texts.data), _STRIP):
-        end = min(first + _STRIP, len(texts.data))
-        least = _least_seed_hashes(octets[first : end + window].copy(), seed, n_seeds)[: end - first + 1]
-        is_cut[first + 1 : end + 1] |= least[1:] != least[:-1]
-        anchors.append(least[np.flatnonzero(is_cut[first:end])])
+        size = min(_STRIP, len(texts.data) - first)
+        strip = octets[first : first + size + window].copy()
+        seeds = _seed_starts(strip, n_seeds)[: size + 1]
+        moves = run_starts(seeds)
+        hashes = _hashes(strip, seeds[moves], window - n_seeds + 1)
+        is_cut[first + moves[run_starts(hashes)[1:]]] = True
+        anchors.append(hashes[np.searchsorted(moves, np.flatnonzero(is_cut[first : first + size]), side="right") - 1])
 
     cuts = np.flatnonzero(is_cut)
     firsts = np.searchsorted(cuts, texts.starts)
@@ -70,23 +71,25 @@ def cut_fragments(texts: Texts, window: int) -> Fragments:
     runs = np.repeat(runs, n_pieces)
     starts = cuts[runs] + n_seeds * ranges(0, n_pieces)
     ends = np.minimum(starts + n_seeds, cuts[runs + 1]) + window - 1
-    return Fragments(starts, ends, scramble(np.concatenate(anchors)[runs]))
-
-
-def _least_seed_hashes(octets: np.ndarray, seed: int, n_seeds: int) -> np.ndarray:
-    """For each position, the least hash of the ``n_seeds`` seeds from there on."""
-    hashes = np.zeros(len(octets) - seed + 8, np.uint64)
-    for shift in _octet_shifts(seed):
-        hashes ^= octets[shift : shift + len(hashes)]
-        hashes *= GOLDEN
-    covered = 1
-    while covered < n_seeds:
-        step = min(covered, n_seeds - covered)
-        hashes = np.minimum(hashes[:-step], hashes[step:])
+    return Fragments(starts, ends, np.concatenate(anchors)[runs])
+
+
+def _seed_starts(octets: np.ndarray, n_seeds: int) -> np.ndarray:
+    """For each window, where its seed starts: at the least of ``2 * n_seeds`` short hashes, modulo ``n_seeds``."""
+    positions = np.arange(len(octets), dtype=np.uint32)
+    hashes = (octets << (64 - 8 * _SHORT_HASH_BYTES)) * GOLDEN >> 48
+    least, covered = hashes.astype(np.uint32) << 16 | positions, 1
+    while covered < 2 * n_seeds:
+        step = min(covered, 2 * n_seeds - covered)
+        least = np.minimum(least[:-step], least[step:])
         covered += step
-    return hashes
+    least &= 0xFFFF
+    return least - (least >= positions[: len(least)] + n_seeds) * np.uint32(n_seeds)
 
 
-def _octet_shifts(length: int) -> list[int]:
-    """Where to read eight bytes at a time to cover exactly ``length`` bytes."""
-    return [*range(0, length - 8, 8), length - 8]
+def _hashes(octets: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each start, read eight at a time."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for shift in (*range(0, length - 8, 8), length - 8):
+        hashes = scramble(hashes ^ octets[starts + shift])
+    return hashes

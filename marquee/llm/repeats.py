@@ -3,7 +3,7 @@
 One sorted list of all suffixes would have to be rewritten once per byte of the longest document. The corpus is
 therefore cut into short fragments, and these are dealt to independent collections in which equal windows meet:
 
-1. Documents are shuffled once, into blocks. Each block reports its anchors, four bytes for a dozen of text.
+1. Documents are shuffled once, into blocks. Each block reports its anchors, four bytes for about fifteen of text.
 2. The reports are counted. An anchor found in one document only rules out a repeat, so its fragments stay home.
 3. Each block sends its other fragments to their anchors' collections, and of equal ones only the earliest
    document's. The fragments of a crowded anchor are spread window by window instead.
