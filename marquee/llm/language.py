@@ -45,9 +45,13 @@ class _Features:
 
 @dataclass(frozen=True)
 class LanguageField:
-    """A trained field: log weights with a column per language, for features, first words and transitions."""
+    """A trained field: log weights with a column per language, for features, first words and transitions.
+
+    ``alphabet`` holds the characters of the words that it was trained on.
+    """
 
     languages: list[str]
+    alphabet: str
     lexicon: pa.Array
     weights: np.ndarray
     initial: np.ndarray
@@ -79,7 +83,8 @@ def fit(labelled: DataFrame, sample_documents: int = 3_000, passage_chars: int =
     lexicon = vocabulary.filter(np.bincount(codes, minlength=len(vocabulary)) >= _MIN_LEXICON_COUNT).unique()
     n = len(languages)
     weights = np.zeros((2**_HASH_BITS + 1 + len(lexicon), n), np.float32)
-    field = LanguageField(languages.tolist(), lexicon, weights, np.zeros(n), np.zeros((n, n)))
+    alphabet = "".join(sorted(set().union(*vocabulary.to_pylist())))
+    field = LanguageField(languages.tolist(), alphabet, lexicon, weights, np.zeros(n), np.zeros((n, n)))
     if n > 1:
         _train(field, vocabulary, codes, np.repeat(labels, words.counts[words.counts > 0]), seed)
     return field
@@ -88,10 +93,12 @@ def fit(labelled: DataFrame, sample_documents: int = 3_000, passage_chars: int =
 def identify(docs: DataFrame, field: LanguageField) -> DataFrame:
     """``docs`` with ``lang_pred``, ``lang_score`` and ``lang_spans``, from each row's whole ``text`` alone.
 
-    The prediction is the language with the greatest expected share of the words, ties to the first in the
-    alphabet, and the score is that share. The spans are the runs of words in one language, in code points. A text
-    that is null or has no letter gets 'und', 0 and no spans, as all do if the field knows no language. Every row is
-    kept, repeated ones too, and the three columns replace any of the same name.
+    The prediction is the language with the greatest expected share of the words, ties to the least name, and the
+    score is that share. A word without any character that the field knows counts for no language, so a text in a
+    foreign script scores 0. The spans are the runs of words in one language, or 'und', in code points.
+
+    A text that is null or has no letter gets 'und', 0 and no spans, as all do if the field knows no language. Every
+    row is kept, repeated ones too, and the three columns replace any of the same name.
     """
     return annotate(docs, lambda column: _label(field, Texts(column)), _RESULT)
 
@@ -109,11 +116,14 @@ def _label(field: LanguageField, texts: Texts) -> Columns:
         return {"lang_pred": pa.repeat(UNDETERMINED, n), "lang_score": np.zeros(n), "lang_spans": pa.array([[]] * n)}
     layout = Lockstep(words.counts)
     marginals = field.posterior(_features(vocabulary, field.lexicon), codes, layout).states
+    is_familiar = pc.match_substring_regex(vocabulary, f"[{field.alphabet}]").to_numpy(zero_copy_only=False)[codes]
+    marginals[~is_familiar[layout.element]] = 0
     shares = sums_by(layout.sequence, marginals, len(texts)) / np.maximum(words.counts, 1)[:, None]
 
     names = pa.array([*field.languages, UNDETERMINED])
     labels = np.empty(len(codes), np.int64)
     labels[layout.element] = marginals.argmax(axis=1)
+    labels[~is_familiar] = len(field.languages)
     firsts = run_starts(owners_of(words.counts) * len(names) + labels)
     lasts = np.append(firsts[1:], len(labels)) - 1
     return {

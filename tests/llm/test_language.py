@@ -64,14 +64,15 @@ def test_only_texts_without_a_letter_are_undetermined(spark, field, odd_rows):
     rows = language.identify(docs, field).collect()
     assert len(rows) == len(odd_rows) + 2 and field.languages == ["east", "north", "south"]
     for row in rows:
-        assert (row.lang_pred != "und") == any(map(str.isalpha, row.text or "")) == (row.lang_score > 0)
+        assert (row.lang_pred != "und") == any(map(str.isalpha, row.text or ""))
+        assert (row.lang_score > 0) == any(letter in field.alphabet for letter in (row.text or "").lower())
         assert row.score == row["a.b"] == "mine"
 
 
 def test_the_filter_keeps_whole_rows_with_a_main_language(spark, field):
     random = Random(4)
     mixed = " ".join(prose(random, 20, name) for name in SYLLABLES)
-    docs = documents(spark, [(1, prose(random, 20)), (2, mixed), (3, None), (4, "12 34")])
+    docs = documents(spark, [(1, prose(random, 20)), (2, mixed), (3, None), (4, "12 34"), (5, "οδός 中文 skorva")])
     assert language.keep_identified(docs, field).collect() == docs.where("doc_id = 1").collect()
 
 
