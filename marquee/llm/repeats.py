@@ -50,6 +50,9 @@ BLOCK_BYTES = 2**23
 # An anchor with more fragments than this could overfill its collection.
 CROWDED_FRAGMENTS = 100_000
 
+# In a large corpus, a task works through this many parts one after another.
+_PARTS_PER_TASK = 32
+
 # Fragments are too scattered for the shuffle's own compression, which only looks for repeats nearby.
 _CODEC = "zstd"
 
@@ -84,11 +87,12 @@ def remove_repeats(
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
     n_bytes = docs.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(window)))).first()[0] or 0
     n_parts = max(math.ceil(n_bytes / block_bytes), parallelism(spark))
+    n_tasks = max(min(n_parts, _PARTS_PER_TASK * parallelism(spark)), n_parts // _PARTS_PER_TASK)
     folder = scratch_folder(spark)
     steps = _Steps(window, n_parts, crowded_fragments, Files(spark, folder).qualified(folder))
 
     def delivered(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(n_parts, "part").groupBy("part")
+        return rows.repartitionById(n_tasks, "part").groupBy("part")
 
     def blocks() -> GroupedData:
         """The three readers get plans of their own, which Spark finds equal and serves from one shuffle."""

@@ -6,11 +6,16 @@ from hashlib import sha256
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from marquee.llm import bwt, queries, repeats
 from marquee.llm.arrays import offsets_of
+from marquee.llm.fragments import cut_fragments
 from marquee.llm.task_files import Folder
+from marquee.llm.texts import Texts
 from tests.llm.samples import by_id, documents, prose, table_rows
 
 
@@ -46,6 +51,17 @@ def test_the_transform_equals_that_of_the_sorted_suffixes(tmp_path, monkeypatch,
     assert not list(tmp_path.iterdir())
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text("ab", max_size=120), min_size=1, max_size=5), st.integers(8, 60), st.integers(32_400, 32_768))
+def test_every_window_lies_in_one_fragment_and_equal_windows_share_an_anchor(strings, window, n_empty):
+    texts = Texts(pa.array([*strings, *[""] * n_empty, *(f"a{text}" for text in strings)]))
+    fragments, anchors, starts = cut_fragments(texts, window), {}, []
+    for first, end, anchor in zip(fragments.starts, fragments.ends, fragments.anchors):
+        starts += (own := range(first, end - window + 1))
+        assert all(anchors.setdefault(texts.raw[start : start + window], anchor) == anchor for start in own)
+    assert starts == [match.start() for match in re.finditer(b"(?=[ab]{%d})" % window, texts.raw)]
+
+
 def test_the_report_equals_a_dictionary_of_windows(spark, sample_dir):
     expected = {
         doc_id: (n_bytes, n_bytes - len(kept), len(spans), sha256(kept).hexdigest())
@@ -57,7 +73,8 @@ def test_the_report_equals_a_dictionary_of_windows(spark, sample_dir):
 @pytest.mark.parametrize(
     "window, block_bytes, crowded", [(50, 2**20, 10**6), (50, 30_000, 2), (8, 2**20, 20), (99, 2**20, 3)]
 )
-def test_odd_rows_and_a_passage_that_many_share(spark, odd_rows, window, block_bytes, crowded):
+def test_odd_rows_and_a_passage_that_many_share(spark, odd_rows, monkeypatch, window, block_bytes, crowded):
+    monkeypatch.setattr(repeats, "_PARTS_PER_TASK", 2)
     random = Random(6)
     common, twice = prose(random, 25, "south"), prose(random, 30)
     rows = [(number, f"{prose(random, 9)} {common} {prose(random, 9)}") for number in range(1, 60)]
