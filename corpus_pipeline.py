@@ -7,6 +7,7 @@ Every stage accepts an empty table and nulls in any column. All but the last pas
 they do not know, and bring ``n_chars`` up to date where they change a text.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from marquee.llm import decontamination, language, packing, pii, simhash
 from marquee.llm.corpus import BENCHMARK, DOCUMENTS, packing_encoder
 from marquee.llm.texts import private_name
-from marquee.session import scratch_table
+from marquee.session import build_session, scratch_table
 from marquee.sources.folders import read_table
 
 
@@ -74,3 +75,15 @@ def _with_current_lengths(docs: DataFrame, rewrite: Callable[[DataFrame], DataFr
     rewritten = rewrite(docs.withColumn(old_hash, F.xxhash64("text")))
     n_chars = F.when(F.col(old_hash) == F.xxhash64("text"), F.col("n_chars")).otherwise(F.length("text"))
     return rewritten.withColumn("n_chars", n_chars).drop(old_hash)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, which gets a subfolder for each length")
+    args = parser.parse_args()
+    packing.write_buckets(run(build_session("corpus-pipeline"), args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
