@@ -44,6 +44,10 @@ def test_from_an_empty_store_to_feeds(spark, awkward_dir, tmp_path, run):
     assert "'is_best': True" in run("tune", "--grid", "2:0.1", "3:1", "--iterations", 1)
     assert "rating_repeated_pair" in run("audit")
 
+    assert "src_mid" in run("like", 7)
+    run("serve", f"{awkward_dir}/api_requests.parquet")
+    assert {row.route for row in store.read(tables.SERVED_LISTS).collect()} == {"same", "hot"}
+
     run("neighbors", "--threshold", 0.99)
     run("deploy-neighbors")
     assert store.note(recommender.LIVE_MODEL) == {"kind": "lists", "version": 2}
