@@ -145,6 +145,8 @@ def annotate(docs: DataFrame, kernel: Callable[..., Columns], schema: str, *more
     def run(*columns: pa.Array) -> pa.Array:
         slices = slices_by_length(columns[0])
         results = [structs(**kernel(*(column.take(rows) for column in columns))).cast(arrow_type) for rows in slices]
+        # Arrow would keep what the kernel has freed, also while the worker is idle.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(results).take(np.argsort(np.concatenate(slices)))
 
     # Spark would run a deterministic function once more for every filter on its result.
