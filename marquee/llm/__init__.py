@@ -2,5 +2,5 @@
 
 A corpus is a DataFrame with a ``text`` column and, where documents must be told apart, a ``doc_id``. Spark
 partitions and shuffles the work; inside a task, NumPy and Arrow handle a few megabytes of text at a time.
-Nothing else in the library depends on this package.
+Every operator reads bytes that are not UTF-8 as U+FFFD. Nothing else in the library depends on this package.
 """

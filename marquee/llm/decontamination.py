@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.arrays import lists_by_owner, merge_ranges, structs
 from marquee.llm.automaton import SuffixAutomaton
-from marquee.llm.texts import Columns, Texts, Words, annotate, byte_class, private_name
+from marquee.llm.texts import Columns, Texts, Words, annotate, byte_class, private_name, valid_text
 from marquee.operators.blocks import hash_bucket
 from marquee.operators.joins import lookup
 from marquee.session import scratch_table
@@ -56,7 +56,7 @@ def find_contamination(
     A null text has no words and stays null. An item without words hits nothing; one without an id hits but is
     not named. Every row is kept, repeated ones too, and the new columns replace any of the same name.
     """
-    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
+    items = items.select(F.col("item_id").cast("string"), valid_text()).distinct()
     n_parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / automaton_bytes)
     part = hash_bucket(n_parts, "item_id", "text")
     *others, last = (items.where((F.col("text") != "") & (part == number)) for number in range(n_parts))

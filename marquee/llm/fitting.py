@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.texts import valid_text
+
 _SAMPLING_MARGIN = 2
 
 
@@ -29,6 +31,7 @@ def sample_passages(docs: DataFrame, n_rows: int, n_chars: int, weight: Column |
 
     With an id among the columns, a large group of copies gets only its share.
     """
+    docs = docs.withColumn("text", valid_text())
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - n_chars + 1, F.lit(1)))
     passages = sample_rows(docs, n_rows, weight, text=F.substring("text", place + 1, n_chars))
     return passages.filter(pc.not_equal(passages["text"], ""))

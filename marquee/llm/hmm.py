@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from marquee.llm.arrays import GOLDEN
 from marquee.llm.chains import Chain, Lockstep
 from marquee.llm.fitting import sample_passages, sum_over, sums_by
-from marquee.llm.texts import NOT_BLANK, Texts, Words, slices_by_length, spread
+from marquee.llm.texts import NOT_BLANK, Texts, Words, slices_by_length, spread, valid_text
 
 _CLASS_BITS = 15
 
@@ -98,7 +98,7 @@ def train(
     for _ in range(_SEED_ITERATIONS):
         model = HiddenMarkovModel.from_counts(model.expected_counts(*sample))
 
-    texts = spread(docs.select("text"))
+    texts = spread(docs.select(valid_text()))
     for _ in range(passes):
         model = _one_pass(texts, model, shape)
     return model

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marquee.llm import hmm
 from marquee.llm.arrays import lists_by_owner, owners_of, portions
 from marquee.llm.fitting import sum_over, sums_by
-from marquee.llm.texts import SLICE_BYTES, Columns, Texts, annotate, byte_lengths, spread
+from marquee.llm.texts import SLICE_BYTES, Columns, Texts, annotate, byte_lengths, spread, valid_text
 from marquee.operators.joins import lookup
 from marquee.session import scratch_table, side_by_side
 
@@ -56,8 +56,7 @@ def train(docs: DataFrame, n_states: int = 8, passes: int = 3) -> LanguageModel:
 
     A text's tokens are its runs of anything but ASCII white space, with A-Z in lower case, and one end token.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string"))
-    subtotals = spread(docs.select("text")).mapInArrow(_count_words, "word binary, count bigint")
+    subtotals = spread(docs.select(valid_text())).mapInArrow(_count_words, "word binary, count bigint")
     word_counts, classes = side_by_side(
         docs.sparkSession,
         lambda: scratch_table(subtotals.groupBy("word").agg(F.sum("count").alias("count"))),

@@ -9,7 +9,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -111,6 +111,11 @@ class Texts:
         return np.flatnonzero(self.data & 0xC0 == 0x80)
 
 
+def valid_text() -> Column:
+    """The column ``text`` with U+FFFD in the place of bytes that are not UTF-8, which Spark's strings may hold."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def byte_lengths(column: pa.Array) -> np.ndarray:
     """The size of each text or binary value; 0 for a null."""
     return pc.binary_length(column).fill_null(0).to_numpy()
@@ -152,5 +157,5 @@ def annotate(docs: DataFrame, kernel: Callable[..., Columns], schema: str, *more
     # Spark would run a deterministic function once more for every filter on its result.
     once = F.arrow_udf(run, fields).asNondeterministic()
     result = private_name()
-    annotated = spread(docs).withColumn(result, once(F.col("text").cast("string"), *more_inputs))
+    annotated = spread(docs).withColumn(result, once(valid_text(), *more_inputs))
     return annotated.drop(*fields.names).select("*", f"{result}.*").drop(result)

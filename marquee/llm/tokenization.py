@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marquee.llm.arrays import binaries, bytes_and_offsets, offsets_of, portions, run_starts
-from marquee.llm.texts import byte_lengths
+from marquee.llm.texts import byte_lengths, valid_text
 from marquee.session import estimated_bytes, parallelism
 
 # Text that is searched for equal pieces at once, and text that is handed to the tokenizer at once.
@@ -149,7 +149,7 @@ def in_runs(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     wanted = min(estimated_bytes(docs) // _RUN_BYTES, docs.count() // _MIN_RUN_DOCUMENTS) + 1
     n_runs = math.ceil(wanted / parallelism(spark)) * parallelism(spark)
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), valid_text())
     return rows.repartitionByRange(n_runs, "doc_id")
 
 
