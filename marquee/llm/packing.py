@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from marquee.llm.arrays import binaries, offsets_of, owners_of, ranges
 from marquee.llm.tokenization import Encoded, Encoder, ids_checksum, in_runs
+from marquee.operators.joins import lookup
 from marquee.session import scratch_table
 
 MAX_LENGTH = 1024
 
+# The counts of this many tasks are added up in one place.
+RUNS_PER_BAND = 2**10
+
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, place bigint, ids binary"
 
 
@@ -37,10 +41,8 @@ def decompose(docs: DataFrame, encoder: Encoder, max_length: int = MAX_LENGTH) -
     pieces = runs.mapInArrow(lambda batches: _pieces(encoder.encode(batches), max_length), _PIECES)
     pieces = scratch_table(pieces.withColumn("run", F.spark_partition_id()))
 
-    # This table has one row per length and task at most, so the ids are never shuffled.
-    counts = pieces.groupBy("length", "run").count()
-    first_id = F.sum("count").over(Window.orderBy(F.desc("length"), "run")) - F.col("count")
-    numbered = pieces.join(F.broadcast(counts.withColumn("first_id", first_id)), ["length", "run"])
+    # With one row per length and task, the first ids fit a broadcast for terabytes of text. Beyond, they are joined.
+    numbered = lookup(pieces, scratch_table(_first_ids(pieces)), ["length", "run"])
     sequence_id = (F.col("first_id") + F.col("place")).alias("sequence_id")
     return numbered.select(sequence_id, "length", "doc_id", "start", "doc_tokens", "ids")
 
@@ -56,6 +58,17 @@ def write_buckets(sequences: DataFrame, folder: str) -> None:
     sequences.write.partitionBy("length").parquet(folder)
 
 
+def _first_ids(pieces: DataFrame) -> DataFrame:
+    """``(length, run, first_id)``: how many pieces come before those of each length and task, summed in two levels."""
+    size = F.col("size")
+    runs = pieces.groupBy("length", "run").agg(F.count("*").alias("size"))
+    runs = runs.withColumn("band", F.floor(F.col("run") / RUNS_PER_BAND))
+    bands = runs.groupBy("length", "band").agg(F.sum(size).alias("size"))
+    bands = bands.withColumn("before", F.sum(size).over(Window.orderBy(F.desc("length"), "band")) - size).drop("size")
+    first_id = F.col("before") + F.sum(size).over(Window.partitionBy("length", "band").orderBy("run")) - size
+    return runs.join(bands, ["length", "band"]).select("length", "run", first_id.alias("first_id"))
+
+
 def _pieces(encoded: Iterator[Encoded], max_length: int) -> Iterator[pa.RecordBatch]:
     """The pieces of a task's documents, each with its ``place`` among the task's pieces of that length."""
     sizes = max_length >> np.arange(max_length.bit_length())

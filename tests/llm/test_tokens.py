@@ -19,6 +19,7 @@ from marquee.llm.corpus import export_encoder, packing_encoder
 from marquee.llm.token_files import TokenFiles, write_token_files
 from marquee.llm.tokenization import Encoder
 from tests.llm.samples import by_id, documents, table_rows
+from tests.support import executed_plan, rows_of, session_settings
 
 BYTE_LEVEL, WORD_ENDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 
@@ -80,6 +81,14 @@ def test_packed_odd_rows_can_be_put_together_again(spark, odd_rows, tmp_path):
     assert [sequence.sequence_id for sequence in sequences] == list(range(len(sequences)))
 
 
+def test_sequences_get_the_same_numbers_in_several_bands_and_without_a_broadcast(spark, sample_dir, monkeypatch):
+    expected = rows_of(queries.packed_sequences(spark, sample_dir))
+    monkeypatch.setattr(packing, "RUNS_PER_BAND", 3)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pieces = queries.packed_sequences(spark, sample_dir)
+        assert rows_of(pieces) == expected and "Broadcast" not in executed_plan(pieces)
+
+
 def test_the_files_give_back_every_document(spark, sample_dir):
     rows = sorted(table_rows(sample_dir, "documents", "doc_id", "text"))
     encoded = [whole_ids(WORD_ENDS, text) for _, text in rows]
