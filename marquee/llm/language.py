@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marquee.llm.arrays import GOLDEN, offsets_of, owners_of, portions, ranges, run_starts
 from marquee.llm.chains import Chain, Lockstep, Posterior
 from marquee.llm.fitting import Adagrad, sample_passages, sums_by
-from marquee.llm.texts import Columns, Texts, Words, annotate, byte_class
+from marquee.llm.texts import SLICE_BYTES, Columns, Texts, Words, annotate, byte_class
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -27,6 +27,9 @@ _GRAM_BYTES = (2, 3, 4)
 _AFFIX_BYTES = 5
 _MIN_LEXICON_COUNT = 3
 
+# Labelling holds a few numbers per word and language. With more languages than this, it takes less text at once.
+_LANGUAGES_PER_FULL_SLICE = 4
+
 _MEAN_WORDS_PER_SPLICE = 40
 _WORDS_PER_SEQUENCE = 48
 _WORDS_PER_STEP = 4_000
@@ -100,7 +103,8 @@ def identify(docs: DataFrame, field: LanguageField) -> DataFrame:
     A text that is null or has no letter gets 'und', 0 and no spans, as all do if the field knows no language. Every
     row is kept, repeated ones too, and the three columns replace any of the same name.
     """
-    return annotate(docs, lambda column: _label(field, Texts(column)), _RESULT)
+    slice_bytes = SLICE_BYTES * _LANGUAGES_PER_FULL_SLICE // max(len(field.languages), _LANGUAGES_PER_FULL_SLICE)
+    return annotate(docs, lambda column: _label(field, Texts(column)), _RESULT, slice_bytes=slice_bytes)
 
 
 def keep_identified(docs: DataFrame, field: LanguageField, min_score: float = 0.5) -> DataFrame:

@@ -121,11 +121,11 @@ def byte_lengths(column: pa.Array) -> np.ndarray:
     return pc.binary_length(column).fill_null(0).to_numpy()
 
 
-def slices_by_length(column: pa.Array) -> list[np.ndarray]:
+def slices_by_length(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[np.ndarray]:
     """Row numbers in slices of bounded size. Texts of like length share a slice, so recursions over it end together."""
     sizes = byte_lengths(column)
     order = np.argsort(sizes, kind="stable")
-    return [order[portion] for portion in portions(sizes[order], SLICE_BYTES)]
+    return [order[portion] for portion in portions(sizes[order], slice_bytes)]
 
 
 def spread(docs: DataFrame) -> DataFrame:
@@ -139,7 +139,9 @@ def private_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def annotate(docs: DataFrame, kernel: Callable[..., Columns], schema: str, *more_inputs: str) -> DataFrame:
+def annotate(
+    docs: DataFrame, kernel: Callable[..., Columns], schema: str, *more_inputs: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """``docs`` with the columns of ``schema``, which ``kernel`` computes from slices of ``text`` and ``more_inputs``.
 
     They replace columns of the same name. All other columns stay in the JVM.
@@ -148,7 +150,7 @@ def annotate(docs: DataFrame, kernel: Callable[..., Columns], schema: str, *more
     arrow_type = to_arrow_type(fields)
 
     def run(*columns: pa.Array) -> pa.Array:
-        slices = slices_by_length(columns[0])
+        slices = slices_by_length(columns[0], slice_bytes)
         results = [structs(**kernel(*(column.take(rows) for column in columns))).cast(arrow_type) for rows in slices]
         # Arrow would keep what the kernel has freed, also while the worker is idle.
         pa.default_memory_pool().release_unused()

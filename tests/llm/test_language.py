@@ -76,6 +76,20 @@ def test_the_filter_keeps_whole_rows_with_a_main_language(spark, field):
     assert language.keep_identified(docs, field).collect() == docs.where("doc_id = 1").collect()
 
 
+def test_many_languages_are_told_apart_over_several_slices(spark, monkeypatch):
+    random = Random(5)
+
+    def text(script: int) -> str:
+        letters = [chr(0x4E00 + 8 * script + place) for place in range(8)]
+        return " ".join("".join(random.choices(letters, k=3)) for _ in range(60))
+
+    rows = [(number, text(number % 40), f"script {number % 40}") for number in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    monkeypatch.setattr(language, "SLICE_BYTES", 20_000)
+    held_out = language.identify(docs.where("doc_id >= 200"), language.fit(docs.where("doc_id < 200")))
+    assert held_out.where("lang_pred = lang").count() == 40
+
+
 def test_an_empty_table_teaches_no_language(spark, field, no_documents):
     assert language.identify(no_documents, field).isEmpty()
     assert language.identify(documents(spark, [(1, "word")]), language.fit(no_documents)).first().lang_pred == "und"
