@@ -1,11 +1,14 @@
-"""Exact search for the vectors with the greatest inner product, over shards that each build a KD-tree.
+"""Exact search for the vectors with the greatest inner product, over shards that each build their own KD-trees.
 
 Queries travel in blocks. A block first searches one shard. Each query's k-th score there is a floor under its
 final one, and goes with it to all other shards, where it closes nodes and keeps weak matches out of the shuffle.
+
+Every shard is sent to every block, so both grow with the tables until they fill a task's memory.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +18,17 @@ from pyspark.sql import functions as F
 
 from marquee.llm.arrays import flat
 from marquee.llm.kdtree import NO_SCORE, Best, KdTree
-from marquee.operators.blocks import hash_bucket, map_blocks
+from marquee.operators.blocks import hash_bucket, map_blocks, strips
 from marquee.operators.ranking import top_k
-from marquee.session import scratch_table
+from marquee.session import parallelism, scratch_table, scratch_tables
+
+# A shard or a block holds about this many vectors at most, and this many components.
+MAX_SIDE_VECTORS = 2**16
+MAX_SIDE_VALUES = 2**22
 
-SHARD_VECTORS = 2**14
-BLOCK_QUERIES = 2**12
+# Within a task, a strip of this many queries searches one tree of this many vectors after another.
+STRIP_QUERIES = 2**12
+TREE_VECTORS = 2**14
 
 
 def quantize(vector: Column, scale: float) -> Column:
@@ -33,8 +41,8 @@ def top_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
-    shard_vectors: int = SHARD_VECTORS,
-    block_queries: int = BLOCK_QUERIES,
+    shard_vectors: int | None = None,
+    block_queries: int | None = None,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` best candidates, or all if there are fewer.
 
@@ -42,10 +50,13 @@ def top_inner_products(
     matches its own id, and equal scores go to the smaller id. A shorter vector counts as padded with zeros.
     Rows with a null id, vector or component take no part, nor do vectors so long that a score could overflow 64
     bits. Of rows that share an id, the least vector counts.
+
+    ``shard_vectors`` and ``block_queries`` change only the cost. By default they follow the tables' sizes.
     """
-    queries, candidates = scratch_table(_usable(queries)), scratch_table(_usable(candidates))
-    n_shards = max(math.ceil(candidates.count() / shard_vectors), 1)
-    n_blocks = max(math.ceil(queries.count() / block_queries), 1)
+    queries, candidates = scratch_tables(queries.sparkSession, partial(_usable, queries), partial(_usable, candidates))
+    width = queries.union(candidates).agg(F.max(F.size("vector"))).first()[0] or 1
+    n_shards = _n_parts(candidates, width, TREE_VECTORS, shard_vectors)
+    n_blocks = _n_parts(queries, max(width, k), STRIP_QUERIES, block_queries)
     queries = queries.toDF("query_id", "query").withColumn("query_block", hash_bucket(n_blocks, "query_id"))
 
     # Each block starts at another shard and takes the rest in turn, so that the first searches are spread too.
@@ -60,7 +71,7 @@ def top_inner_products(
             asking.select("query_id", "query", "floor", cell.alias("block")),
             searched.select("vec_id", "vector", cell.alias("block")),
             n_blocks * len(turns),
-            lambda block, shard: _search_shard(block, shard, k),
+            partial(_search_shard, k=k, strip_queries=STRIP_QUERIES, tree_vectors=TREE_VECTORS),
             "query_id bigint, vec_id bigint, score bigint",
         )
 
@@ -78,15 +89,31 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return complete.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+def _n_parts(vectors: DataFrame, width: int, least_size: int, size: int | None) -> int:
+    """Parts of ``size``, or else just enough of them to bound a task's memory and to keep all cores busy."""
+    n_vectors, grid_side = vectors.count(), 2 * math.isqrt(parallelism(vectors.sparkSession))
+    fitting = min(MAX_SIDE_VECTORS, math.ceil(MAX_SIDE_VALUES / width))
+    size = size or min(max(math.ceil(n_vectors / grid_side), least_size), fitting)
+    return max(math.ceil(n_vectors / size), 1)
+
+
+def _search_shard(
+    block: pa.Table, shard: pa.Table, k: int, strip_queries: int, tree_vectors: int
+) -> Iterator[pa.RecordBatch]:
+    """A block's best matches in a shard. The floors that a query reaches in one tree go with it to the next."""
     vectors = pa.chunked_array(block["query"].chunks + shard["vector"].cast(block["query"].type).chunks)
     lengths = pc.list_value_length(vectors).to_numpy()
     padded = np.zeros((len(lengths), lengths.max(initial=1)), np.int64)
     padded[np.arange(padded.shape[1]) < lengths[:, None]] = flat(vectors)
     queries, candidates = np.split(padded, [len(block)])
 
-    query_ids, best = block["query_id"].to_numpy(), Best(block["floor"].fill_null(NO_SCORE).to_numpy(), k)
-    KdTree(shard["vec_id"].to_numpy(), candidates).search(query_ids, queries, best)
-    line, place = np.nonzero(best.scores != NO_SCORE)
-    columns = [query_ids[line], best.ids[line, place], best.scores[line, place]]
-    yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+    query_ids, floors = block["query_id"].to_numpy(), block["floor"].fill_null(NO_SCORE).to_numpy()
+    ids = shard["vec_id"].to_numpy()
+    trees = [KdTree(ids[rows], candidates[rows]) for rows in strips(len(ids), 1, tree_vectors)]
+    for strip in strips(len(queries), 1, strip_queries):
+        best = Best(floors[strip], k)
+        for tree in trees:
+            tree.search(query_ids[strip], queries[strip], best)
+        line, place = np.nonzero(best.scores != NO_SCORE)
+        columns = [query_ids[strip][line], best.ids[line, place], best.scores[line, place]]
+        yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
