@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from marquee.llm.fitting import sample_passages
 from marquee.llm.pii.model import Example
 from marquee.llm.pii.rules import luhn_sum, rule_matches
-from marquee.llm.pii.spans import CUE_WORDS
+from marquee.llm.pii.spans import CUE_WORDS, TITLES
 
 # The formats of each kind. '#' is a digit, 'N' one above 1, 'L' a valid check digit, 'F' a wrong one, 'W' a word,
-# 'D' the end of a domain, 'O' a number up to 255, 'H' four hexadecimal digits and 'K' a long random key.
+# 'D' the end of a domain, 'O' a number up to 255, 'H' four hexadecimal digits, 'K' a long random key, 'C' a word
+# with a capital, 'T' a title and 'S' a kind of street.
 _FORMATS = {
     "email": (
         "W@W.D",
@@ -50,6 +51,8 @@ _FORMATS = {
     ),
     "national_id": ("###-##-####",),
     "secret": ("K",),
+    "person": ("T C", "T. C", "T C C", "T. C C", "T. C C-C"),
+    "street_address": ("N C S", "N# C S", "N## C S", "#### C S", "N# C C S"),
 }
 _LOOK_ALIKES = (
     "#",
@@ -72,6 +75,9 @@ _LOOK_ALIKES = (
     "N##############F",
     "N##############F",
     "N### #### #### ###F",
+    "N# C",
+    "N## C C",
+    "#### C C",
     "W#",
     "W-##",
     "@W",
@@ -81,10 +87,11 @@ _LOOK_ALIKE_SHARE = 0.4
 _AFTER_CUE = ((" ", ""), (": ", ""), ("=", ""), (' = "', '"'), ('": "', '"'), (" = '", "'"))
 _AFTER_VALUE = ("", "", "", "", ".", ",", ";", "!", "!!", ")", "\n", "***", " |")
 _CONTEXT_WORDS = 2
+_MARK = rf"[0-9@]|\b(?:{TITLES})\b"
 
 
 def weak_examples(
-    docs: DataFrame, sample_documents: int = 1_000, passage_chars: int = 500, n_generated: int = 4_000, seed: int = 0
+    docs: DataFrame, sample_documents: int = 1_000, passage_chars: int = 500, n_generated: int = 5_000, seed: int = 0
 ) -> list[Example]:
     """Examples from one passage each of at most ``sample_documents`` rows of ``(doc_id, text)``.
 
@@ -93,7 +100,7 @@ def weak_examples(
     """
     passages = sample_passages(docs.select("doc_id", "text"), sample_documents, passage_chars)["text"].to_pylist()
     random = Random(seed)
-    words = [word for passage in passages for word in passage.split() if not re.search("[0-9@]", word)]
+    words = [word for passage in passages for word in passage.split() if not re.search(_MARK, word)]
     generator = _Generator(random, words or ["text"])
     examples = [example for passage in passages for example in _labelled_by_rules(passage.encode())]
     examples += (generator.example() for _ in range(n_generated))
@@ -103,9 +110,9 @@ def weak_examples(
 
 def _labelled_by_rules(passage: bytes) -> list[Example]:
     """Each match that the passage holds whole, with only as much around it as can hide no other entity."""
-    examples = []
+    examples, mark = [], re.compile(_MARK.encode())
     for start, end, kind in rule_matches(passage):
-        before, after = re.split(b"[0-9@]", passage[:start])[-1][-30:], re.split(b"[0-9@]", passage[end:])[0][:30]
+        before, after = mark.split(passage[:start])[-1][-30:], mark.split(passage[end:])[0][:30]
         if b" " in before and b" " in after:
             text = before + passage[start:end] + after
             examples.append(Example(text, [(len(before), len(text) - len(after), kind)]))
@@ -116,6 +123,7 @@ class _Generator:
     def __init__(self, random: Random, words: list[str]):
         self._random, self._words = random, words
         self._plain_words = [word for word in words if word.isalpha()] or ["name"]
+        self._names = [word.capitalize() for word in self._plain_words if word[0].isascii()] or ["Name"]
 
     def example(self) -> Example:
         """One value, or now and then two in a row, between words of the corpus."""
@@ -150,6 +158,10 @@ class _Generator:
                 return str((error - luhn_sum(re.sub("[^0-9]", "", f"{so_far}0").encode())) % 10)
             case "W":
                 return random.choice(self._plain_words)
+            case "C":
+                return random.choice(self._names)
+            case "T" | "S":
+                return random.choice(CUE_WORDS["title" if symbol == "T" else "street"]).capitalize()
             case "D":
                 return random.choice([*CUE_WORDS["domain"], "de", "fr"])
             case "O":

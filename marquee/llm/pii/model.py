@@ -16,7 +16,7 @@ from marquee.llm.semi_markov import IMPOSSIBLE, OUTSIDE
 from marquee.llm.texts import Texts
 
 # A kind's label in the field is its place here plus one.
-KINDS = (*RULES, "national_id", "secret")
+KINDS = (*RULES, "national_id", "secret", "person", "street_address")
 
 _EXAMPLES_PER_STEP = 100
 

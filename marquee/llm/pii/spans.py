@@ -22,16 +22,20 @@ CUE_WORDS = {
     "phone": ("tel", "phone", "call", "fax", "mobile", "telefon"),
     "secret": ("token", "key", "secret", "password", "passwd", "bearer", "apikey"),
     "national_id": ("ssn", "social", "taxpayer"),
+    "title": ("mr", "mrs", "ms", "mx", "dr", "prof"),
+    "street": ("street", "avenue", "road", "lane", "boulevard"),
     "harmless": ("version", "order", "isbn", "commit", "invoice", "checksum", "page", "serial"),
 }
 
-# Every entity holds a mark: a digit, an at sign, or the word 'at' in brackets.
+# Every entity holds a mark: a digit, an at sign, the word 'at' in brackets, or a title before a capital.
+TITLES = "|".join(map(str.capitalize, CUE_WORDS["title"]))
 _MARK_BYTES = byte_class(rb"[0-9@]")
-_SPELLED_MARKS = (re.compile(rb"\[at\]"), re.compile(rb"\(at\)"))
+_SPELLED_MARKS = (re.compile(rb"\[at\]"), re.compile(rb"\(at\)"), re.compile(rf"(?:{TITLES})\.? [A-Z]".encode()))
 
 _ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 _SIGNS = byte_class(rb"[!-/:-@\[-`{-~\n]")
 _DIGITS = byte_class(rb"[0-9]")
+_CAPITALS = byte_class(rb"[A-Z]")
 
 # A sign's shape is its byte. The shapes of numbers, of mixed tokens and of words start at these values.
 _NUMBER, _MIXED, _WORD = 128, 160, 176
@@ -57,8 +61,8 @@ class Candidates:
 class Tokens:
     """The runs of letters and digits in some texts, and their single signs and line feeds.
 
-    An entity holds a mark, and neither a line feed nor two plain words in a row. The tokens therefore fall into
-    short ``stretches`` that are labelled independently, and everything between those is outside.
+    An entity holds a mark, no line feed, and two words in a row only if both begin with one of A-Z. The tokens
+    therefore fall into short ``stretches`` that are labelled independently, and everything between those is outside.
     """
 
     def __init__(self, texts: Texts):
@@ -77,6 +81,8 @@ class Tokens:
             _WORD + cues,
         )
         self._is_spaced = self.starts != np.roll(self.ends, 1)
+        self._is_capital = texts.flags(_CAPITALS)[self.starts] & (self._shapes >= _WORD)
+        self._capitals_before = offsets_of(self._is_capital)
         first_three = texts.octets()[self.starts].byteswap() >> 40
         is_large = (n_digits == lengths) & ((lengths > 3) | (lengths == 3) & (first_three > int.from_bytes(b"255")))
         self._large_before = offsets_of(is_large)
@@ -89,7 +95,8 @@ class Tokens:
         """The first token and the length of each stretch."""
         is_word, is_line_feed = self._shapes >= _WORD, self._shapes == ord("\n")
         is_break = np.ones(len(self._shapes) + 1, bool)
-        is_break[1:-1] = is_word[1:] & is_word[:-1] | is_line_feed[1:] | is_line_feed[:-1]
+        in_name = self._is_capital[1:] & self._is_capital[:-1]
+        is_break[1:-1] = is_word[1:] & is_word[:-1] & ~in_name | is_line_feed[1:] | is_line_feed[:-1]
         edges = np.flatnonzero(is_break)
         is_marked = np.diff(self._marks_before[edges]) > 0
         return edges[:-1][is_marked], np.diff(edges)[is_marked]
@@ -124,6 +131,8 @@ class Tokens:
         before = np.where(self._shapes[first - 1] == ord("\n"), 0, before)
         further_before = np.where(before == 0, 0, self._shapes.take(first - 2, mode="wrap"))
         further_after = np.where(after // 2 == ord("\n"), 0, self._looks(last + 2))
+        n_capitals = self._capitals_before[last + 1] - self._capitals_before[first + 1]
+        capital_follows = self._is_capital.take(last + 1, mode="clip")
         templates = [
             (last - first,),
             (opening, outline),
@@ -140,6 +149,8 @@ class Tokens:
             (before, further_before),
             (after,),
             (after, further_after),
+            (opening, closing, n_capitals > 0, n_capitals == n_words),
+            (opening, self._is_capital[last], capital_follows),
         ]
         return np.column_stack([_feature_numbers(number, values) for number, values in enumerate(templates)])
 

@@ -118,6 +118,18 @@ def test_the_model_adds_what_the_rules_miss_and_leaves_look_alikes(spark, model)
     assert [row.text for row in redacted.collect()] == list(cases.values())
 
 
+def test_names_after_a_title_and_street_addresses_go_whole(spark, model):
+    cases = {
+        "we met Dr. Ann Lee at noon": "we met [PERSON] at noon",
+        "ask Mrs Okafor, or write": "ask [PERSON], or write",
+        "it was sent to 48 Old Mill Road last week": "it was sent to [STREET_ADDRESS] last week",
+        "Prof. Noor Haddad, 310 Juniper Avenue.": "[PERSON], [STREET_ADDRESS].",
+    }
+    cases |= {text: text for text in ("in 2019 New York grew", "chapter 12 The Return", "a Dr is in", "3 road trips")}
+    redacted = pii.redact(documents(spark, list(enumerate(cases))), model).orderBy("doc_id")
+    assert [row.text for row in redacted.collect()] == list(cases.values())
+
+
 def test_odd_rows_and_long_runs(spark, model, odd_rows):
     hostile = [(1, "a" * 300_000 + "@"), (2, "7" * 300_000 + ".1.1.1"), (3, "1, " * 10_000)]
     docs = documents(spark, [*odd_rows, *hostile, *[(None, "🎬 é 192.0.2.1")] * 2])
