@@ -1,13 +1,16 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of tables. Its
-result is written as Parquet and read again, so a lost executor costs at most a part of one stage.
+result is written as Parquet and read again, so a lost executor costs at most a part of one stage, and a
+stopped job can go on from the last stage that it finished.
 
 Every stage accepts an empty table and nulls in any column. All but the last pass every column on, also those that
 they do not know, and bring ``n_chars`` up to date where they change a text.
 """
 
 import argparse
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +19,8 @@ from pyspark.sql import functions as F
 from marquee.llm import decontamination, language, packing, pii, simhash
 from marquee.llm.corpus import BENCHMARK, DOCUMENTS, packing_encoder
 from marquee.llm.texts import private_name
-from marquee.session import build_session, scratch_table
+from marquee.session import build_session, scratch_folder
+from marquee.sources.files import Files
 from marquee.sources.folders import read_table
 
 
@@ -64,9 +68,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences that all stages make of the table ``documents``."""
+    return run_in_folder(spark, sf_dir, scratch_folder(spark))
+
+
+def run_in_folder(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """``run`` with the stages' results in ``work_dir``. Stages that an earlier run finished there are not run again.
+
+    A stage is finished once ``<stage>.json`` exists, which names its result and counts the rows that it read and
+    wrote. Every attempt writes a folder of its own, so nothing is overwritten. The tables must not change meanwhile.
+    """
+    files, source = Files(spark, work_dir), sf_dir.rstrip("/")
     docs = read_table(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        receipt_file = f"{work_dir}/{name}.json"
+        if not files.exists(receipt_file):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{attempt}")
+            counts = {"rows_in": docs.count(), "rows_out": spark.read.parquet(f"{work_dir}/{attempt}").count()}
+            files.create_text(receipt_file, json.dumps({"source": source, "result": attempt} | counts))
+        receipt = json.loads(files.read_text(receipt_file))
+        if receipt["source"] != source:
+            raise ValueError(f"{work_dir} holds a run over {receipt['source']}.")
+        docs = spark.read.parquet(f"{work_dir}/{receipt['result']}")
     return docs
 
 
@@ -81,8 +104,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the sequences, which gets a subfolder for each length")
+    parser.add_argument("--work", help="a folder for the stages' results; name it again to resume a stopped run")
     args = parser.parse_args()
-    packing.write_buckets(run(build_session("corpus-pipeline"), args.tables), args.output)
+    spark = build_session("corpus-pipeline")
+    packing.write_buckets(run_in_folder(spark, args.tables, args.work or scratch_folder(spark)), args.output)
 
 
 if __name__ == "__main__":
