@@ -46,7 +46,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace addresses, card and phone numbers, national ids and secrets with placeholders. No document goes."""
+    """Replace every kind of personal data in ``pii.KINDS`` with a placeholder. No document goes."""
     model = pii.fit(pii.weak_examples(docs))
     return _with_current_lengths(docs, lambda rows: pii.redact(rows, model))
 
