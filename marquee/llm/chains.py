@@ -1,4 +1,8 @@
-"""The forward and backward recursions of a Markov chain, for many sequences at once."""
+"""The forward and backward recursions of a Markov chain, for many sequences at once.
+
+A sequence that would run on alone is cut into legs, which run side by side. The product of a leg's matrices takes
+the weights exactly from one of its ends to the other, so the results are those of the uncut sequence.
+"""
 
 from dataclasses import dataclass
 from itertools import pairwise
@@ -7,6 +11,11 @@ import numpy as np
 
 from marquee.llm.arrays import offsets_of, owners_of, ranges
 
+LEG_STEPS = 1_024
+
+# However few sequences take a step, it costs about as much as updating this many weights.
+_STEP_COST = 2_048
+
 
 class Lockstep:
     """Sequences laid out step by step: all first elements, then all second ones, and so on.
@@ -14,21 +23,39 @@ class Lockstep:
     Every sequence runs in a lane, the longest in lane 0, so each step is one slice of rows and continues the
     first lanes of the step before it. ``sequence`` and ``element`` tell for each row which sequence it belongs
     to, and where it stands when the sequences lie end to end.
+
+    A sequence longer than its ``leg_steps`` takes several lanes. ``handovers`` lists, in the sequences' order, each
+    lane that is continued and the lane that continues it.
     """
 
-    def __init__(self, lengths: np.ndarray):
-        self.lanes = np.argsort(-lengths, kind="stable")
-        self.widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    def __init__(self, lengths: np.ndarray, leg_steps: np.ndarray | None = None):
+        leg_steps = np.maximum(lengths if leg_steps is None else leg_steps, 1)
+        n_legs = -(-lengths // leg_steps)
+        owners, places = owners_of(n_legs), ranges(0, n_legs)
+        legs = np.minimum(lengths[owners] - places * leg_steps[owners], leg_steps[owners])
+        leg_of_lane = np.argsort(-legs, kind="stable")
+        self.lane_lengths, self.n_started = legs[leg_of_lane], len(legs)
+        self.handovers = np.argsort(leg_of_lane)[np.flatnonzero(places)[:, None] + [-1, 0]]
+
+        self.widths = len(legs) - np.cumsum(np.bincount(legs))[:-1]
         self.bounds = offsets_of(self.widths)
         self.steps = [slice(start, end) for start, end in pairwise(self.bounds.tolist())]
-        self.sequence = self.lanes[ranges(0, self.widths)]
-        self.element = offsets_of(lengths)[self.sequence] + owners_of(self.widths)
-        self.n_started = int(np.count_nonzero(lengths))
+        leg_of_row = leg_of_lane[ranges(0, self.widths)]
+        self.sequence, self.element = owners[leg_of_row], offsets_of(legs)[leg_of_row] + owners_of(self.widths)
+
+    @staticmethod
+    def for_chain(lengths: np.ndarray, n_states: int) -> "Lockstep":
+        """Cut the sequences whose steps would cost more than multiplying matrices for all elements."""
+        is_cut = lengths * _STEP_COST > lengths.sum() * n_states**2
+        return Lockstep(lengths, np.where(is_cut, LEG_STEPS, lengths))
 
     def predecessors(self) -> np.ndarray:
-        """For each row after the first step, the row before it in its sequence."""
+        """For each row after the first step, the row before it in its lane."""
         return ranges(self.bounds[:-2], self.widths[1:])
 
+    def last_rows(self, lanes: np.ndarray) -> np.ndarray:
+        return self.bounds[self.lane_lengths[lanes] - 1] + lanes
+
 
 @dataclass(frozen=True)
 class Posterior:
@@ -48,26 +75,56 @@ class Chain:
 
     def forward(self, emissions: np.ndarray, layout: Lockstep) -> tuple[np.ndarray, np.ndarray]:
         """Each row's forward weights scaled to a sum of one, and the scales, whose product is a sequence's weight."""
-        transitions = self.transitions.astype(emissions.dtype)
-        ones = np.ones((len(transitions), 1), emissions.dtype)
-        alpha, scales = emissions.copy(), np.empty((len(emissions), 1), emissions.dtype)
-        predicted = self.initial[None]
-        for step in layout.steps:
-            weights = alpha[step]
-            weights *= predicted[: len(weights)]
-            weights /= np.dot(weights, ones, out=scales[step])
-            predicted = np.dot(weights, transitions)
-        return alpha, scales[:, 0]
+        return self._forward(emissions, layout, self._leg_products(emissions, layout))
 
     def forward_backward(self, emissions: np.ndarray, layout: Lockstep) -> Posterior:
         """What the whole of each sequence says about its states."""
-        alpha, scales = self.forward(emissions, layout)
+        products = self._leg_products(emissions, layout)
+        alpha, scales = self._forward(emissions, layout, products)
         backwards = np.ascontiguousarray(self.transitions.T, emissions.dtype)
         beta, onward = np.ones_like(emissions), emissions / scales[:, None]
+        for lanes in layout.handovers[::-1]:
+            last, next_last = layout.last_rows(lanes)
+            weights = self.transitions @ (products[lanes[1]] @ beta[next_last])
+            beta[last] = weights / (alpha[last] @ weights)
         for step, before in pairwise(reversed(layout.steps)):
             weights = onward[step]
             weights *= beta[step]
             np.dot(weights, backwards, out=beta[before.start : before.start + len(weights)])
+
+        continued, continuing = layout.handovers.T
         pairs = alpha.take(layout.predecessors(), axis=0).T @ onward[layout.n_started :]
+        pairs += alpha[layout.last_rows(continued)].T @ (onward[continuing] * beta[continuing])
         alpha *= beta
-        return Posterior(alpha, alpha[: layout.n_started].sum(axis=0), self.transitions * pairs)
+        first_states = np.delete(alpha[: layout.n_started], continuing, axis=0).sum(axis=0)
+        return Posterior(alpha, first_states, self.transitions * pairs)
+
+    def _forward(
+        self, emissions: np.ndarray, layout: Lockstep, products: dict[int, np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        predicted = np.tile(self.initial, (layout.n_started, 1))
+        for lane, next_lane in layout.handovers:
+            weights = predicted[lane] @ products[lane]
+            predicted[next_lane] = weights @ self.transitions / weights.sum()
+
+        transitions = self.transitions.astype(emissions.dtype)
+        ones = np.ones((len(transitions), 1), emissions.dtype)
+        alpha, scales = emissions.copy(), np.empty((len(emissions), 1), emissions.dtype)
+        for step in layout.steps:
+            weights = alpha[step]
+            weights *= predicted[: len(weights)]
+            weights /= np.dot(weights, ones, out=scales[step])
+            predicted = np.dot(weights, transitions)
+        return alpha, scales[:, 0]
+
+    def _leg_products(self, emissions: np.ndarray, layout: Lockstep) -> dict[int, np.ndarray]:
+        """By lane of a cut sequence: the weight of all paths from each first state to each last, up to a factor."""
+        lanes, n_states = np.unique(layout.handovers), len(self.initial)
+        products, ones = emissions[lanes, None] * np.eye(n_states), np.ones(n_states**2)
+        n_running = np.trim_zeros(np.searchsorted(lanes, layout.widths[1:]))
+        for step, n in zip(layout.steps[1:], n_running):
+            running = products[:n]
+            scaled = emissions[step.start + lanes[:n]] / (running.reshape(n, -1) @ ones)[:, None]
+            moved = running.reshape(-1, n_states) @ self.transitions
+            np.multiply(moved.reshape(running.shape), scaled[:, None], out=running)
+        return dict(zip(lanes.tolist(), products))

@@ -40,6 +40,10 @@ class HiddenMarkovModel:
     chain: Chain
     emissions: np.ndarray
 
+    @property
+    def n_states(self) -> int:
+        return self.emissions.shape[1]
+
     @staticmethod
     def from_counts(counts: np.ndarray) -> "HiddenMarkovModel":
         """The maximization step. ``counts`` has a row per class, then one per previous state, then one for starts."""
@@ -60,9 +64,9 @@ class HiddenMarkovModel:
         return np.bincount(layout.sequence, np.log10(scales))
 
 
-def class_sequences(texts: Texts, words: Words) -> tuple[np.ndarray, Lockstep]:
-    """The classes of each text's words and its ``END``, in the order of a layout."""
-    layout = Lockstep(words.counts + 1)
+def class_sequences(texts: Texts, words: Words, n_states: int) -> tuple[np.ndarray, Lockstep]:
+    """The classes of each text's words and its ``END``, in the order of a layout that suits ``n_states``."""
+    layout = Lockstep.for_chain(words.counts + 1, n_states)
     return np.insert(word_classes(texts, words.starts, words.ends), words.offsets[1:], END)[layout.element], layout
 
 
@@ -94,7 +98,7 @@ def train(
     model = HiddenMarkovModel.from_counts(counts)
 
     passages = sample_passages(docs.select("doc_id", "text"), seed_documents, _SEED_PASSAGE_CHARS)
-    sample = class_sequences(*lower_case_words(passages["text"]))
+    sample = class_sequences(*lower_case_words(passages["text"]), n_states)
     for _ in range(_SEED_ITERATIONS):
         model = HiddenMarkovModel.from_counts(model.expected_counts(*sample))
 
@@ -107,6 +111,6 @@ def train(
 def _one_pass(texts: DataFrame, model: HiddenMarkovModel, shape: tuple[int, int]) -> HiddenMarkovModel:
     def counts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for rows in slices_by_length(batch["text"]):
-            yield model.expected_counts(*class_sequences(*lower_case_words(batch["text"].take(rows))))
+            yield model.expected_counts(*class_sequences(*lower_case_words(batch["text"].take(rows)), model.n_states))
 
     return HiddenMarkovModel.from_counts(sum_over(texts, counts, shape))

@@ -118,7 +118,7 @@ def _label(field: LanguageField, texts: Texts) -> Columns:
     if not field.languages or not len(codes):
         n = len(texts)
         return {"lang_pred": pa.repeat(UNDETERMINED, n), "lang_score": np.zeros(n), "lang_spans": pa.array([[]] * n)}
-    layout = Lockstep(words.counts)
+    layout = Lockstep.for_chain(words.counts, len(field.languages))
     marginals = field.posterior(_features(vocabulary, field.lexicon), codes, layout).states
     is_familiar = pc.match_substring_regex(vocabulary, f"[{field.alphabet}]").to_numpy(zero_copy_only=False)[codes]
     marginals[~is_familiar[layout.element]] = 0

@@ -108,7 +108,7 @@ class _Scorer:
 
     def score(self, column: pa.Array) -> Columns:
         texts, words = hmm.lower_case_words(column)
-        classes, layout = hmm.class_sequences(texts, words)
+        classes, layout = hmm.class_sequences(texts, words, self.classes.n_states)
         masses = np.bincount(layout.sequence, self.log10_class_masses[classes])
 
         spellings, owners = texts.cut(words.starts, words.ends), owners_of(words.counts)

@@ -38,7 +38,7 @@ def best_segments(
         best_length[step], best_label[step] = lengths + 1, labels
 
     lanes = np.arange(layout.n_started)
-    remaining, labels = np.bincount(layout.sequence)[layout.lanes[lanes]], np.full(len(lanes), OUTSIDE)
+    remaining, labels = layout.lane_lengths, np.full(len(lanes), OUTSIDE)
     found = [np.empty((3, 0), np.int64)]
     while len(lanes):
         rows = layout.bounds[remaining - 1] + lanes

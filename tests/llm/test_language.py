@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import language, queries
 from marquee.llm.arrays import offsets_of
-from marquee.llm.chains import Chain, Lockstep
+from marquee.llm.chains import LEG_STEPS, Chain, Lockstep
 from tests.llm.samples import SYLLABLES, by_id, documents, prose, table_rows
 
 
@@ -21,7 +21,8 @@ def field(spark):
     return language.fit(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
 
 
-def test_forward_backward_equals_the_sum_over_all_paths():
+@pytest.mark.parametrize("leg_steps", [1, 2, 4, 5])
+def test_forward_backward_equals_the_sum_over_all_paths(leg_steps):
     random, lengths = np.random.default_rng(0), np.array([3, 0, 5, 1, 5])
     chain, emissions = Chain(random.random(3), random.random((3, 3))), random.random((lengths.sum(), 3))
     states, transitions, totals = np.zeros_like(emissions), np.zeros((3, 3)), []
@@ -33,14 +34,27 @@ def test_forward_backward_equals_the_sum_over_all_paths():
         np.add.at(transitions, (paths[:, :-1], paths[:, 1:]), (weights / weights.sum())[:, None])
         totals.append(weights.sum())
 
-    layout = Lockstep(lengths)
+    layout = Lockstep(lengths, np.full(len(lengths), leg_steps))
     posterior = chain.forward_backward(emissions[layout.element], layout)
     _, scales = chain.forward(emissions[layout.element], layout)
     assert posterior.states == pytest.approx(states[layout.element])
+    assert posterior.first_states == pytest.approx(states[offsets_of(lengths[lengths > 0])[:-1]].sum(axis=0))
     assert posterior.transitions == pytest.approx(transitions)
     assert np.bincount(layout.sequence, np.log(scales))[lengths > 0] == pytest.approx(np.log(totals))
 
 
+def test_a_long_sequence_takes_few_steps_and_gets_the_results_of_an_uncut_one():
+    """The states hardly ever change and the evidence is weak, so every leg depends on those far away."""
+    random, lengths = np.random.default_rng(1), np.array([40, 20 * LEG_STEPS + 7, 0, 3])
+    chain = Chain(random.random(4), np.eye(4) + 1e-6 * random.random((4, 4)))
+    emissions = 1e-5 * random.uniform(0.99, 1.01, (lengths.sum(), 4))
+    cut, uncut = Lockstep.for_chain(lengths, n_states=4), Lockstep(lengths)
+    found, expected = (chain.forward_backward(emissions[layout.element], layout) for layout in (cut, uncut))
+    assert len(cut.steps) == LEG_STEPS
+    assert np.allclose(found.states[np.argsort(cut.element)], expected.states[np.argsort(uncut.element)], rtol=1e-9)
+    assert found.transitions == pytest.approx(expected.transitions)
+
+
 def test_held_out_documents_are_recognized(spark, larger_sample_dir):
     truth = dict(table_rows(larger_sample_dir, "documents", "doc_id", "lang"))
     found = by_id(queries.document_languages(spark, larger_sample_dir))

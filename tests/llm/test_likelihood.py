@@ -61,7 +61,7 @@ def test_scores_of_odd_rows_equal_a_plain_recursion(spark, odd_rows, frequent_wo
 
 def test_a_pass_over_partitions_equals_one_step_in_one_place_and_raises_the_likelihood(spark, odd_rows):
     docs = documents(spark, odd_rows)
-    sequences = hmm.class_sequences(*hmm.lower_case_words(pa.array([text for _, text in odd_rows])))
+    sequences = hmm.class_sequences(*hmm.lower_case_words(pa.array([text for _, text in odd_rows])), n_states=3)
     before, after = hmm.train(docs, n_states=3, passes=0), hmm.train(docs, n_states=3, passes=1)
     expected = hmm.HiddenMarkovModel.from_counts(before.expected_counts(*sequences))
     assert np.allclose(after.emissions, expected.emissions, rtol=1e-3)
