@@ -48,6 +48,12 @@ def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[is_gap[:-1]], ends[is_gap[1:]]
 
 
+def merge_ranges_within(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The union of each group's ranges below ``2**32``, as ascending groups with starts and ends."""
+    starts, ends = merge_ranges((groups << 32) + starts, (groups << 32) + ends)
+    return starts >> 32, starts % 2**32, ends % 2**32
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A 64-bit hash of 64-bit values that never maps two of them to one."""
     return _fold_and_multiply(values, GOLDEN)

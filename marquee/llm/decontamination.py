@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.arrays import lists_by_owner, merge_ranges, structs
+from marquee.llm.arrays import lists_by_owner, merge_ranges_within, structs
 from marquee.llm.automaton import SuffixAutomaton
 from marquee.llm.texts import Columns, Texts, Words, annotate, byte_class, private_name, valid_text
 from marquee.operators.blocks import hash_bucket
@@ -120,7 +120,7 @@ class _Benchmark:
         owners = np.append(owners, earlier.value_parent_indices())
         matches = pa.concat_arrays([matches, earlier.flatten().cast(matches.type)])
         order = np.argsort(owners, kind="stable")
-        hit, firsts, stops = _merge_within(owners, matches.field("first_word"), matches.field("end_word"))
+        hit, firsts, stops = merge_ranges_within(owners, matches.field("first_word"), matches.field("end_word"))
         starts, ends = words.starts[words.offsets[hit] + firsts], words.ends[words.offsets[hit] + stops - 1]
         return {
             "n_words": words.counts,
@@ -142,7 +142,7 @@ class _Benchmark:
         owners = np.repeat(np.searchsorted(words.offsets, windows.lasts, side="right") - 1, counts)
         pairs, pair_numbers = np.unique(owners * len(self._ids) + items, return_inverse=True)
         stops = np.repeat(windows.lasts, counts) - words.offsets[owners] + 1
-        merged, firsts, ends = _merge_within(pair_numbers, stops - np.repeat(windows.sizes, counts), stops)
+        merged, firsts, ends = merge_ranges_within(pair_numbers, stops - np.repeat(windows.sizes, counts), stops)
         longest = np.zeros(len(merged), np.int64)
         match_of_window = np.searchsorted(merged << 32 | ends, pair_numbers << 32 | stops)
         np.maximum.at(longest, match_of_window, np.repeat(windows.longest, counts))
@@ -150,12 +150,6 @@ class _Benchmark:
         return words, owners, structs(item_id=self._ids.take(items), first_word=firsts, end_word=ends, longest=longest)
 
 
-def _merge_within(groups: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The union of each group's ranges of words, as ascending groups with firsts and stops."""
-    firsts, stops = merge_ranges((groups << 32) + firsts, (groups << 32) + stops)
-    return firsts >> 32, firsts % 2**32, stops % 2**32
-
-
 def _normalized_words(texts: Texts) -> tuple[Words, pa.Array]:
     words = texts.words(_WORD_BYTES)
     return words, pc.ascii_lower(texts.cut(words.starts, words.ends).view(pa.large_string()))

@@ -7,13 +7,14 @@ import numpy as np
 import pyarrow as pa
 
 from marquee.llm import semi_markov
-from marquee.llm.arrays import portions, ranges
+from marquee.llm.arrays import merge_ranges_within, owners_of, portions, ranges
 from marquee.llm.chains import Lockstep
 from marquee.llm.fitting import Adagrad, sums_by
 from marquee.llm.pii.rules import RULES
 from marquee.llm.pii.spans import MAX_ENTITY_TOKENS, N_FEATURES, Candidates, Tokens
 from marquee.llm.semi_markov import IMPOSSIBLE, OUTSIDE
 from marquee.llm.texts import Texts
+from marquee.operators.blocks import strips
 
 # A kind's label in the field is its place here plus one.
 KINDS = (*RULES, "national_id", "secret", "person", "street_address")
@@ -39,7 +40,7 @@ class SpanModel:
     def entities(self, texts: Texts) -> np.ndarray:
         """The starts, the ends and the places in ``KINDS`` of the entities in the best labelling, as three rows."""
         tokens = Tokens(texts)
-        firsts, lengths = tokens.stretches()
+        firsts, lengths = self._contested(tokens)
         by_length = np.argsort(lengths)
         groups = (by_length[some] for some in portions(lengths[by_length], semi_markov.ROWS_AT_ONCE))
         found = [self._decode(_Lattice(tokens, firsts[group], lengths[group])) for group in groups]
@@ -49,10 +50,28 @@ class SpanModel:
         """The score of every segment. Only single tokens can be outside, and only candidates can be entities."""
         scores = np.full((n_rows, MAX_ENTITY_TOKENS, len(KINDS) + 1), IMPOSSIBLE)
         scores[:, 0, OUTSIDE] = 0
-        by_kind = sum(self.weights.take(ids, axis=0) for ids in candidates.features.T)
-        scores[candidates.rows, candidates.reaches, 1:] = by_kind
+        scores[candidates.rows, candidates.reaches, 1:] = self._by_kind(candidates)
         return scores
 
+    def _by_kind(self, candidates: Candidates) -> np.ndarray:
+        return sum(self.weights.take(ids, axis=0) for ids in candidates.features.T)
+
+    def _contested(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches, narrowed to the candidates that could win. The best labelling leaves all else outside.
+
+        This takes no step from token to token, so a table of numbers on one long line does not hold up its task.
+        """
+        firsts, lengths = tokens.stretches()
+        lasts, places, stretches = ranges(firsts, lengths), ranges(0, lengths), owners_of(lengths)
+        contenders = [np.empty((3, 0), np.int64)]
+        for some in strips(len(lasts), 1, semi_markov.ROWS_AT_ONCE):
+            candidates = tokens.candidates(lasts[some], places[some])
+            could_win = semi_markov.could_win(self._by_kind(candidates), candidates.reaches + 1, self.transitions)
+            rows, reaches = some.start + candidates.rows[could_win], candidates.reaches[could_win]
+            contenders.append(np.stack([stretches[rows], lasts[rows] - reaches, lasts[rows] + 1]))
+        _, firsts, stops = merge_ranges_within(*np.concatenate(contenders, axis=1))
+        return firsts, stops - firsts
+
     def _decode(self, lattice: "_Lattice") -> np.ndarray:
         def scores_of(rows: slice) -> np.ndarray:
             return self.scores(lattice.candidates(rows), rows.stop - rows.start)

@@ -49,6 +49,16 @@ def best_segments(
     return tuple(np.concatenate(found, axis=1))
 
 
+def could_win(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Whether each segment can be in a best cut, given a row of its scores for the labels from 1.
+
+    It cannot if its tokens do better outside, at a score of 0 each, whatever labels stand before and after it.
+    """
+    entering = (transitions - transitions[:, [OUTSIDE]]).max(axis=0)
+    leaving = (transitions - transitions[OUTSIDE]).max(axis=1)
+    return (scores + (entering + leaving)[1:]).max(axis=1) >= (lengths - 1) * transitions[OUTSIDE, OUTSIDE]
+
+
 def marginals(scores: np.ndarray, transitions: np.ndarray, layout: Lockstep) -> tuple[np.ndarray, np.ndarray]:
     """The probability of every segment, in the shape of ``scores``, and the expected number of each transition."""
     shares = list(_forward((scores[step] for step in layout.steps), transitions, _log_sum))

@@ -103,6 +103,23 @@ def test_held_out_examples_get_their_boundaries_and_kinds(corpus, model):
     assert len(found & truth) > 0.93 * max(len(found), len(truth))
 
 
+def test_setting_hopeless_candidates_aside_changes_no_entity(corpus, model, monkeypatch):
+    lines = [example.text for example in pii.weak_examples(corpus, n_generated=600, seed=7)]
+    texts = Texts(pa.array([*lines, b" ".join(lines[:100]), b"12 " * 500 + b"to ann@example.org"]))
+    narrowed = set(zip(*model.entities(texts)))
+    monkeypatch.setattr(semi_markov, "could_win", lambda scores, *_: np.ones(len(scores), bool))
+    assert narrowed == set(zip(*model.entities(texts))) and len(narrowed) > 300
+
+
+def test_a_segment_that_cannot_win_is_in_no_best_cut():
+    random, layout = np.random.default_rng(2), Lockstep(np.full(200, 12))
+    transitions, scores = random.normal(size=(3, 3)), random.normal(-3, 3, size=(len(layout.element), 4, 3))
+    scores[:, :, semi_markov.OUTSIDE] = [0, *[semi_markov.IMPOSSIBLE] * 3]
+    rows, lengths, _ = semi_markov.best_segments(scores.__getitem__, transitions, layout)
+    assert len(rows) > 100 and semi_markov.could_win(scores[rows, lengths - 1, 1:], lengths, transitions).all()
+    assert not semi_markov.could_win(scores[:, 0, 1:], 1, transitions).all()
+
+
 def test_the_model_adds_what_the_rules_miss_and_leaves_look_alikes(spark, model):
     cases = {
         "Écrivez à ann.lee@mail.example.org, merci": "Écrivez à [EMAIL], merci",
