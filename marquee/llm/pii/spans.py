@@ -112,14 +112,7 @@ class Tokens:
         return Candidates(rows[kept], reaches[kept], self._features(last[kept] - reaches[kept], last[kept]))
 
     def _features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        inner = first[:, None] + np.arange(1, MAX_ENTITY_TOKENS)
-        is_inner = inner <= last[:, None]
-        looks = self._looks(inner) * is_inner
-        outline = (scramble(looks * MAX_ENTITY_TOKENS + np.arange(1, MAX_ENTITY_TOKENS))).sum(axis=1)
-        signs = np.bitwise_or.reduce(np.where(looks < 2 * _NUMBER, 1 << (looks // 2 % 63), 1), axis=1)
-        n_spaces, n_words = (looks % 2).sum(axis=1), (looks >= 2 * _WORD).sum(axis=1)
-        spaced_words = (looks == 2 * _WORD + 1).sum(axis=1)
-
+        outline, signs, n_spaces, n_words, spaced_words = self._insides(last, last - first)
         digits_from, digits_to = self._digits_before[first], self._digits_before[last + 1]
         n_digits, parity = np.minimum(digits_to - digits_from, 24), digits_to % 2
         passes_luhn = (self._luhn_sums[parity, digits_to] - self._luhn_sums[parity, digits_from]) % 10 == 0
@@ -142,7 +135,7 @@ class Tokens:
             (signs, last - first, has_large_number),
             (n_digits, n_words > 0),
             (is_card_sized, is_card_sized & passes_luhn),
-            (opening, looks[:, 0]),
+            (opening, self._looks(first + 1) * (last > first)),
             (closing, signs),
             (closing, cue),
             (before,),
@@ -154,6 +147,21 @@ class Tokens:
         ]
         return np.column_stack([_feature_numbers(number, values) for number, values in enumerate(templates)])
 
+    def _insides(self, last: np.ndarray, reaches: np.ndarray) -> list[np.ndarray]:
+        """Of each run's tokens after the first: their hash, signs, and numbers of spaces, words and spaced words.
+
+        The runs that end at one token share running totals, taken from there backwards.
+        """
+        ends, rows = np.unique(last, return_inverse=True)
+        back = np.arange(MAX_ENTITY_TOKENS - 1)
+        looks = self._looks(ends[:, None] - back)
+        running_totals = [
+            scramble(looks * MAX_ENTITY_TOKENS + back).cumsum(axis=1),
+            np.bitwise_or.accumulate(np.where(looks < 2 * _NUMBER, 1 << (looks // 2 % 63), 0), axis=1),
+            *(counted.cumsum(axis=1) for counted in (looks % 2, looks >= 2 * _WORD, looks == 2 * _WORD + 1)),
+        ]
+        return [np.where(reaches > 0, totals[rows, reaches - 1], 0) for totals in running_totals]
+
     def _looks(self, tokens: np.ndarray) -> np.ndarray:
         """The tokens' shapes, and in the lowest bit whether white space precedes them."""
         return 2 * self._shapes.take(tokens, mode="clip") + self._is_spaced.take(tokens, mode="clip")
