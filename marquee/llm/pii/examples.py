@@ -84,6 +84,12 @@ _LOOK_ALIKES = (
     "K",
 )
 _LOOK_ALIKE_SHARE = 0.4
+
+# The cells of a table's row and what stands between them. Several in a row can look like one phone or card number.
+_CELLS = ("#", "N#", "1#", "O", "N##", "N###", "N####", "#.#", "#.##", "N#.#", "N#.##", "O.###", "-#.##", "N#%")
+_CELL_SEPARATORS = (" ", " ", " ", ",", ", ", ";", " | ")
+_TABLE_ROW_SHARE = 0.1
+
 _AFTER_CUE = ((" ", ""), (": ", ""), ("=", ""), (' = "', '"'), ('": "', '"'), (" = '", "'"))
 _AFTER_VALUE = ("", "", "", "", ".", ",", ";", "!", "!!", ")", "\n", "***", " |")
 _CONTEXT_WORDS = 2
@@ -126,7 +132,9 @@ class _Generator:
         self._names = [word.capitalize() for word in self._plain_words if word[0].isascii()] or ["Name"]
 
     def example(self) -> Example:
-        """One value, or now and then two in a row, between words of the corpus."""
+        """One value, or now and then two in a row or a row of a table, between words of the corpus."""
+        if self._random.random() < _TABLE_ROW_SHARE:
+            return Example(f"{self._context()}{self._table_row()} {self._context()}".rstrip(" ").encode(), [])
         text, entities = self._context(), []
         for _ in range(1 if self._random.random() < 0.85 else 2):
             kind, opening, value, closing = self._value()
@@ -139,15 +147,24 @@ class _Generator:
         """A kind, or none for a look-alike, and a value between its opening and closing. Only a cue makes a secret."""
         random = self._random
         kind = None if random.random() < _LOOK_ALIKE_SHARE else random.choice([*_FORMATS, "email", "phone"])
-        value = ""
-        for symbol in random.choice(_FORMATS[kind] if kind else _LOOK_ALIKES):
-            value += self._expand(symbol, value)
+        value = self._filled(random.choice(_FORMATS[kind] if kind else _LOOK_ALIKES))
         cues = CUE_WORDS.get(kind or "harmless")
         if cues and (kind == "secret" or random.random() < 0.3):
             opening, closing = random.choice(_AFTER_CUE)
             return kind, random.choice(cues) + opening, value, closing
         return kind, "", value, ""
 
+    def _table_row(self) -> str:
+        random = self._random
+        cells = random.choices(random.sample(_CELLS, random.randint(1, 3)), k=random.randint(3, 9))
+        return random.choice(_CELL_SEPARATORS).join(map(self._filled, cells))
+
+    def _filled(self, pattern: str) -> str:
+        value = ""
+        for symbol in pattern:
+            value += self._expand(symbol, value)
+        return value
+
     def _expand(self, symbol: str, so_far: str) -> str:
         random = self._random
         match symbol:

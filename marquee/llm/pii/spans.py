@@ -86,6 +86,7 @@ class Tokens:
         first_three = texts.octets()[self.starts].byteswap() >> 40
         is_large = (n_digits == lengths) & ((lengths > 3) | (lengths == 3) & (first_three > int.from_bytes(b"255")))
         self._large_before = offsets_of(is_large)
+        self._has_leading_zero = (texts.data[self.starts] == ord("0")) & (lengths > 1)
 
         numbers = np.arange(len(cues))
         latest_cue = np.maximum.accumulate(np.where((cues > 0) | (self._shapes == ord("\n")), numbers, -1))
@@ -130,6 +131,7 @@ class Tokens:
             (last - first,),
             (opening, outline),
             (opening, outline, cue),
+            (opening, signs, self._has_leading_zero[first]),
             (signs, n_spaces, n_words),
             (signs, spaced_words),
             (signs, last - first, has_large_number),

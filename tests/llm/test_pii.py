@@ -147,6 +147,13 @@ def test_names_after_a_title_and_street_addresses_go_whole(spark, model):
     assert [row.text for row in redacted.collect()] == list(cases.values())
 
 
+def test_rows_of_measurements_are_left_alone(model):
+    random = Random(9)
+    cells = (lambda: f"{random.uniform(0, 100):.2f}", lambda: str(random.randrange(10, 100)), lambda: "12")
+    rows = [gap.join(cell() for _ in range(n)) for cell in cells for gap in (" ", ",", "\t") for n in (4, 5, 8, 2_000)]
+    assert model.entities(Texts(pa.array(rows))).size == 0
+
+
 def test_odd_rows_and_long_runs(spark, model, odd_rows):
     hostile = [(1, "a" * 300_000 + "@"), (2, "7" * 300_000 + ".1.1.1"), (3, "1, " * 10_000)]
     docs = documents(spark, [*odd_rows, *hostile, *[(None, "🎬 é 192.0.2.1")] * 2])
