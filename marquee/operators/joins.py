@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import KEYS_PER_FILTER, broadcast_limit, estimated_bytes, parallelism
+from marquee.session import KEYS_PER_FILTER, broadcast_limit, estimated_bytes, hides_growth, parallelism, scratch_table
 
 # In a join that multiplies rows, a key's rows are salted into parts of this size.
 ROWS_PER_SALT = 500
@@ -29,12 +29,17 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     """Join ``facts``, where a key may be hot, to a ``dimension`` that has few rows per key.
 
     A dimension under Spark's broadcast limit is broadcast. Left to choose, Spark may pick the facts instead,
-    because its estimates do not grow with an explode. Beyond the limit, adaptive execution splits a hot key's
-    partition, but only if both sides come straight from a shuffle, and a dimension that was just grouped by
-    the keys would skip its own. Joining on the keys' hash as well rules that out.
-    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    because its estimates do not grow with an explode. For the same reason, a dimension that may only seem small is
+    written out first, and judged by its files.
+
+    Beyond the limit, adaptive execution splits a hot key's partition, but only if both sides come straight from a
+    shuffle, and a dimension that was just grouped by the keys would skip its own. Joining on the keys' hash as well
+    rules that out. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    if estimated_bytes(dimension) <= broadcast_limit(facts.sparkSession):
+    limit = broadcast_limit(facts.sparkSession)
+    if estimated_bytes(dimension) <= limit and hides_growth(dimension):
+        dimension = scratch_table(dimension)
+    if estimated_bytes(dimension) <= limit:
         return facts.join(F.broadcast(dimension), list(keys), how)
     key_hash = F.hash(*keys)
     joined = facts.withColumn("_hash", key_hash).join(dimension.withColumn("_hash", key_hash), [*keys, "_hash"], how)

@@ -1,5 +1,6 @@
 """Session settings, and the shared folder that holds checkpoints and scratch tables."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The lines of a logical plan that may make any number of rows from one.
+_GROWING_STEP = re.compile(r"^[ :+-]*(Generate|MapIn\w+|FlatMap\w+) ", re.MULTILINE)
+
 # How many keys one list in a scan's filter may hold.
 KEYS_PER_FILTER = 200
 
@@ -105,6 +109,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def hides_growth(df: DataFrame) -> bool:
+    """Whether ``df`` comes from an explode or a Python step, whose output is estimated to be as large as its input."""
+    return _GROWING_STEP.search(df._jdf.queryExecution().optimizedPlan().toString()) is not None
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which Spark broadcasts a join side by itself."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

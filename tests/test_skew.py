@@ -35,6 +35,15 @@ def test_spark_can_split_a_lookup_in_a_grouped_table(spark, skewed, as_if_large)
         assert rows_of(looked_up) == rows_of(plain)
 
 
+@pytest.mark.parametrize(("n_keys", "is_broadcast"), [(1_000, True), (100_000, False)])
+def test_an_exploded_table_is_broadcast_by_its_true_size(spark, skewed, n_keys, is_broadcast):
+    exploded = spark.range(1).selectExpr(f"explode(sequence(id, id + {n_keys})) AS key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        looked_up = joins.lookup(skewed, exploded, ["key"], "left_semi")
+        assert ("BroadcastHashJoin" in executed_plan(looked_up)) == is_broadcast
+        assert looked_up.count() == skewed.count()
+
+
 def test_a_salted_join_spreads_the_hot_key(spark, skewed, as_if_large):
     right = spark.range(30).selectExpr("if(id < 20, 0, id) AS key", "id AS other")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
