@@ -1,6 +1,8 @@
 """What is served from stored lists, statistics and the stored index equals a recomputation."""
 
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -80,6 +82,17 @@ def test_every_list_of_a_large_catalog_is_stored(spark):
     assert_rows(model.read_movie_lists(store, frame(spark, "mid bigint", [(mid,) for mid in sample])), pairs)
 
 
+def test_lists_of_nearly_all_pairs_take_few_bytes_an_entry(spark):
+    store, vectors = Store.scratch(spark), np.random.default_rng(0).normal(3, size=(1_500, 16))
+    with store.update() as update:
+        model.write_movie_lists(update, frame(spark, tables.MOVIE_FACTORS, list(enumerate(vectors))))
+    stored = store.read(tables.MOVIE_LISTS)
+    n_bytes = sum(Path(urlparse(path).path).stat().st_size for path in stored.inputFiles())
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    n_pairs = (units @ units.T > 0.6).sum() - len(units)
+    assert stored.selectExpr("sum(size(mids))").first()[0] == n_pairs and n_bytes < 5 * n_pairs
+
+
 def test_pages_from_stored_statistics_and_index_equal_a_recomputation(spark, awkward_dir, monkeypatch):
     store = Store.scratch(spark, awkward_dir)
     statistics.refresh_statistics(store)
