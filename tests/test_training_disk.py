@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from marquee.operators import als, blocks
+from marquee.operators import als, blocks, evaluation
 from marquee.operators.ridge import Setting
 from marquee.session import shared_folder
 from tests.test_training import vectors_of
@@ -44,3 +44,20 @@ def test_waves_give_the_same_vectors(triples, monkeypatch):
     monkeypatch.setattr(blocks, "map_blocks", lambda *arguments: sizes.append(arguments[2]) or whole(*arguments))
     np.testing.assert_equal(vectors_of(matrix.fit([Setting(3)], iterations=1, seed=0).movies), at_once)
     assert max(sizes) < matrix.n_blocks and sum(sizes) == 2 * matrix.n_blocks
+
+
+def test_tuning_drops_each_model_once_it_is_tested(spark, triples, monkeypatch):
+    fit, made, models = als.RatingMatrix.fit, set(), []
+
+    def recording_fit(matrix, *arguments):
+        for side in ("uid", "mid"):
+            matrix._packed_cells(side)
+        earlier = checkpoints(spark)
+        models.append(fit(matrix, *arguments))
+        made.update(checkpoints(spark) - earlier)
+        return models[-1]
+
+    monkeypatch.setattr(als.RatingMatrix, "fit", recording_fit)
+    results = evaluation.compare_settings(triples, triples, [Setting(3)], iterations=1)
+    assert made and not made & checkpoints(spark)
+    assert results.first().n_scored == 600
