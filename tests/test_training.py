@@ -243,3 +243,9 @@ def test_absurd_scores_still_give_finite_vectors(spark, absurd):
 def test_training_needs_an_iteration(spark):
     with pytest.raises(ValueError):
         als.train(frame(spark, tables.RATINGS, []), iterations=0)
+
+
+def test_blocks_of_double_precision_vectors_hold_half_as_many(spark, monkeypatch):
+    monkeypatch.setattr(als, "TASK_VALUES", 1_000)
+    triples = spark.range(800).selectExpr("id AS uid", "id AS mid", "3d AS score")
+    assert [als.RatingMatrix(triples, 10, precision).n_blocks for precision in ("float", "double")] == [8, 16]
