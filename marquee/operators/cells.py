@@ -28,6 +28,10 @@ MAX_CELLS = 16_384
 K_MEANS_STEPS = 2
 CALIBRATION_QUERIES = 1_000
 
+# A task handles about this many visits of a query to a cell, and sifts its contenders after this many new ones.
+PROBES_PER_TASK = 2**21
+CONTENDERS_PER_SIFT = 2**20
+
 # The share of true pairs to find above each cosine. Close pairs matter most.
 PAIR_RECALL = {-1.0: 0.96, 0.8: 0.997}
 LIST_RECALL = 0.96
@@ -137,17 +141,18 @@ class _CellIndex:
     def search(self, queries: DataFrame, n_probes: int, above: float, k: int | None = None) -> DataFrame:
         """``(query, mid, score)`` above a score in each query's best cells; at most ``k`` per query and task.
 
-        Cells are dealt into groups of about one block, and a query goes once to each group that it probes.
+        Cells are dealt into groups of about one block, and a query goes once to each group that it probes,
+        with only that group's cells. Queries that probe many cells, or keep many entries, get smaller blocks.
         """
         if self.is_empty:
             return self.spark.createDataFrame([], ENTRY_SCHEMA)
         block_rows = max(blocks.BLOCK_VALUES // self.centers.shape[1], 1)
         n_groups = min(math.ceil(self.n_movies / block_rows), len(self.centers))
         probing = spread(queries, "query").withColumn("cells", _highest_columns(self.spark, n_probes, self.centers.T))
-        groups = F.expr(f"explode(array_distinct(transform(cells, cell -> cell % {n_groups})))")
-        visits = checkpoint(probing.withColumn("group", groups))
+        by_group = probing.withColumn("group", F.lit(0)).schema
+        visits = checkpoint(probing.mapInArrow(partial(_visits, n_groups=n_groups), by_group))
         members = self.members.withColumn("group", F.col("cell") % n_groups)
-        grids = checkpoint(_grids(visits, members, block_rows, math.ceil(parallelism(self.spark) / n_groups)))
+        grids = checkpoint(_grids(visits, members, block_rows, math.ceil(parallelism(self.spark) / n_groups), k or 0))
 
         def placed(rows: DataFrame, row: str, column: str) -> DataFrame:
             located = rows.join(F.broadcast(grids), "group").selectExpr("*", f"{row} AS row", f"{column} AS column")
@@ -162,9 +167,22 @@ class _CellIndex:
         )
 
 
-def _grids(visits: DataFrame, members: DataFrame, block_rows: int, least_rows: int) -> DataFrame:
+def _visits(probing: Iterator[pa.RecordBatch], n_groups: int) -> Iterator[pa.RecordBatch]:
+    """Each query once for every ``group`` that it probes, with its ``cells`` in that group."""
+    for batch in probing:
+        cells = to_matrix(batch["cells"])
+        groups = cells % n_groups
+        for group in np.flatnonzero(np.bincount(groups.ravel())):
+            is_own = groups == group
+            counts = is_own.sum(axis=1)
+            visits = batch.drop_columns("cells").append_column("cells", to_lists(cells[is_own], counts))
+            yield visits.append_column("group", pa.array(np.full(len(batch), group, np.int32))).filter(counts > 0)
+
+
+def _grids(visits: DataFrame, members: DataFrame, block_rows: int, least_rows: int, k: int) -> DataFrame:
     """A grid of blocks for each of at most ``MAX_CELLS`` groups, so that a large or popular cell is split."""
-    rows = visits.groupBy("group").agg(F.expr(f"greatest(ceil(count(*) / {block_rows}), {least_rows}) AS n_rows"))
+    shares = f"count(*) / {block_rows}, sum(size(cells) + {2 * k}L) / {PROBES_PER_TASK}, {least_rows}"
+    rows = visits.groupBy("group").agg(F.expr(f"ceil(greatest({shares})) AS n_rows"))
     columns = members.groupBy("group").agg(F.expr(f"ceil(count(*) / {block_rows}) AS n_columns"))
     size = F.col("n_rows") * F.col("n_columns")
     return rows.join(columns, "group").withColumn("first_block", F.sum(size).over(Window.orderBy("group")) - size)
@@ -175,7 +193,12 @@ def _search_block(queries: pa.Table, movies: pa.Table, above: float, k: int | No
     query_ids, query_matrix = ids_and_matrix(queries)
     movies = movies.sort_by("mid")
     mids, movie_matrix = ids_and_matrix(movies)
-    highest, contenders = np.full((len(query_ids), k or 1), float(above)), []
+    highest, contenders, n_new = np.full((len(query_ids), k or 1), float(above)), [], 0
+
+    def sifted() -> Entries:
+        in_reach = (found.only(found.scores >= highest[found.rows, 0] - ROUNDING_SLACK) for found in contenders)
+        return Entries(*map(np.concatenate, zip(*in_reach))).best(k)
+
     for rows, members in _meetings(queries["cells"], movies["cell"].to_numpy()):
         scores = query_matrix[rows] @ movie_matrix[members].T
         if k:
@@ -185,11 +208,12 @@ def _search_block(queries: pa.Table, movies: pa.Table, above: float, k: int | No
         found = found.only(found.scores > above)
         if k:
             contenders.append(found.best(k) if len(row) > 2 * k * len(rows) else found)
+            if (n_new := n_new + len(contenders[-1].rows)) > CONTENDERS_PER_SIFT:
+                contenders, n_new = [sifted()], 0
         else:
             yield found.to_batch(query_ids, mids)
     if contenders:
-        found = Entries(*map(np.concatenate, zip(*contenders)))
-        yield found.only(found.scores >= highest[found.rows, 0] - ROUNDING_SLACK).best(k).to_batch(query_ids, mids)
+        yield sifted().to_batch(query_ids, mids)
 
 
 def _meetings(probes: pa.ChunkedArray, homes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
