@@ -52,6 +52,15 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, as_if_large):
         assert salted.exceptAll(plain).isEmpty() and salted.count() == plain.count()
 
 
+def test_a_counted_join_has_as_many_tasks_as_its_result_needs(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 10_000)
+    left = spark.range(400).selectExpr("id", "if(id < 300, 0, id) AS key")
+    right = left.toDF("other", "key")
+    counted = joins.counted_join(left, right, "key", "id")
+    assert counted.rdd.getNumPartitions() == 10 and largest_task_share(counted) < 0.3
+    assert rows_of(counted) == rows_of(left.join(right, "key"))
+
+
 def test_top_k_cuts_groups_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in executed_plan(ranking.top_k(skewed, ["key"], ["value"], 3))
 
