@@ -12,12 +12,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import SCORE_DECIMALS
 from marquee.operators import blocks, vectors
-from marquee.operators.blocks import ids_and_matrix, map_blocks, strips, to_lists, to_matrix
+from marquee.operators.blocks import ids_and_matrix, map_blocks, sorted_ids_and_matrix, strips, to_lists, to_matrix
 from marquee.operators.joins import spread
 from marquee.operators.products import ENTRY_SCHEMA, ROUNDING_SLACK, Entries
 from marquee.operators.ranking import top_k
@@ -148,9 +149,9 @@ class _CellIndex:
             return self.spark.createDataFrame([], ENTRY_SCHEMA)
         block_rows = max(blocks.BLOCK_VALUES // self.centers.shape[1], 1)
         n_groups = min(math.ceil(self.n_movies / block_rows), len(self.centers))
-        probing = spread(queries, "query").withColumn("cells", _highest_columns(self.spark, n_probes, self.centers.T))
-        by_group = probing.withColumn("group", F.lit(0)).schema
-        visits = checkpoint(probing.mapInArrow(partial(_visits, n_groups=n_groups), by_group))
+        probe = partial(_visits, self.spark.sparkContext.broadcast(self.centers.T), n_probes, n_groups)
+        by_group = queries.selectExpr("query", "features", "array(int(NULL)) AS cells", "0 AS group").schema
+        visits = checkpoint(spread(queries.select("query", "features"), "query").mapInArrow(probe, by_group))
         members = self.members.withColumn("group", F.col("cell") % n_groups)
         grids = checkpoint(_grids(visits, members, block_rows, math.ceil(parallelism(self.spark) / n_groups), k or 0))
 
@@ -167,15 +168,21 @@ class _CellIndex:
         )
 
 
-def _visits(probing: Iterator[pa.RecordBatch], n_groups: int) -> Iterator[pa.RecordBatch]:
-    """Each query once for every ``group`` that it probes, with its ``cells`` in that group."""
-    for batch in probing:
-        cells = to_matrix(batch["cells"])
+def _visits(
+    centers: Broadcast, n_probes: int, n_groups: int, queries: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query once for every ``group`` that it probes, with its ``cells`` in that group.
+
+    The probes of a query grow with the catalog, so they are listed for only a strip of queries at a time.
+    """
+    for batch in (rows[strip] for rows in queries for strip in strips(len(rows), centers.value.shape[1], 2**19)):
+        cells = np.argpartition(-to_matrix(batch["features"]) @ centers.value, n_probes - 1)[:, :n_probes]
+        cells = cells.astype(np.int32)
         groups = cells % n_groups
         for group in np.flatnonzero(np.bincount(groups.ravel())):
             is_own = groups == group
             counts = is_own.sum(axis=1)
-            visits = batch.drop_columns("cells").append_column("cells", to_lists(cells[is_own], counts))
+            visits = batch.append_column("cells", to_lists(cells[is_own], counts))
             yield visits.append_column("group", pa.array(np.full(len(batch), group, np.int32))).filter(counts > 0)
 
 
@@ -191,15 +198,15 @@ def _grids(visits: DataFrame, members: DataFrame, block_rows: int, least_rows: i
 def _search_block(queries: pa.Table, movies: pa.Table, above: float, k: int | None) -> Iterator[pa.RecordBatch]:
     """Multiply each cell's movies by the queries that probe it, and keep each query's ``k`` best so far."""
     query_ids, query_matrix = ids_and_matrix(queries)
-    movies = movies.sort_by("mid")
-    mids, movie_matrix = ids_and_matrix(movies)
+    mids, movie_matrix = sorted_ids_and_matrix(movies)
+    homes = movies.select(["mid", "cell"]).sort_by("mid")["cell"].to_numpy()
     highest, contenders, n_new = np.full((len(query_ids), k or 1), float(above)), [], 0
 
     def sifted() -> Entries:
         in_reach = (found.only(found.scores >= highest[found.rows, 0] - ROUNDING_SLACK) for found in contenders)
         return Entries(*map(np.concatenate, zip(*in_reach))).best(k)
 
-    for rows, members in _meetings(queries["cells"], movies["cell"].to_numpy()):
+    for rows, members in _meetings(queries["cells"], homes):
         scores = query_matrix[rows] @ movie_matrix[members].T
         if k:
             highest[rows] = np.partition(np.hstack([highest[rows], scores]), -k)[:, -k:]
@@ -218,8 +225,8 @@ def _search_block(queries: pa.Table, movies: pa.Table, above: float, k: int | No
 
 def _meetings(probes: pa.ChunkedArray, homes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each cell, the positions of the queries that probe it, a strip at a time, and of its movies."""
-    visits = pa.table({"cell": pc.list_flatten(probes), "row": pc.list_parent_indices(probes)})
-    visitors = visits.group_by("cell", use_threads=False).aggregate([("row", "list")])
-    for cell, rows in zip(visitors["cell"].to_pylist(), visitors["row_list"]):
-        if len(members := np.flatnonzero(homes == cell)):
-            yield from ((rows.values.to_numpy()[strip], members) for strip in strips(len(rows), len(members), 2**18))
+    probed, ends = pc.list_flatten(probes).to_numpy(), np.cumsum(pc.list_value_length(probes).to_numpy())
+    for cell, visits in enumerate(np.split(np.argsort(probed, kind="stable"), np.cumsum(np.bincount(probed)))):
+        if len(visits) and len(members := np.flatnonzero(homes == cell)):
+            rows = ends.searchsorted(visits, "right")
+            yield from ((rows[strip], members) for strip in strips(len(rows), len(members), 2**18))

@@ -31,13 +31,13 @@ def content_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's twenty most similar movies by genre."""
     members = checkpoint(content.genre_profiles(read_table(spark, data_dir, tables.MOVIES)))
-    return content.top_content_neighbors(members, content.similar_profiles(members))
+    return content.top_content_neighbors(members, content.profile_matches(members))
 
 
 def hashed_genre_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``content_top_neighbors`` from fixed-width vectors, in which terms that share a bucket count as one."""
     members = checkpoint(content.genre_profiles(read_table(spark, data_dir, tables.MOVIES), content.HASH_BUCKETS))
-    return content.top_content_neighbors(members, content.similar_profiles(members))
+    return content.top_content_neighbors(members, content.profile_matches(members))
 
 
 def credit_and_tag_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

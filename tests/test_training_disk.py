@@ -6,9 +6,10 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from marquee.operators import als, blocks, evaluation
+from marquee.operators import als, blocks, evaluation, vectors
 from marquee.operators.ridge import Setting
 from marquee.session import shared_folder
+from tests.support import assert_rows, frame
 from tests.test_training import vectors_of
 
 
@@ -61,3 +62,28 @@ def test_tuning_drops_each_model_once_it_is_tested(spark, triples, monkeypatch):
     results = evaluation.compare_settings(triples, triples, [Setting(3)], iterations=1)
     assert made and not made & checkpoints(spark)
     assert results.first().n_scored == 600
+
+
+def test_training_leaves_no_copy_of_the_ratings_on_disk(spark, triples):
+    kept = checkpoints(spark)
+    users, movies = als.train(triples, Setting(3), iterations=1)
+    assert len(checkpoints(spark) - kept) == 2
+    assert (users.count(), movies.count()) == (120, 97)
+
+
+def test_many_events_meet_their_vectors_in_waves(spark, monkeypatch):
+    users = spark.range(8).selectExpr("id AS uid", "array(id + 0d, 1d) AS features")
+    movies = spark.range(4).selectExpr("id AS mid", "array(10d, id + 0d) AS features")
+    pairs = [(uid, mid) for uid in (None, *range(9)) for mid in range(5)] * 2
+    whole, sizes = vectors.with_vectors, []
+    monkeypatch.setattr(blocks, "WAVE_VALUES", 300)
+    monkeypatch.setattr(vectors, "with_vectors", lambda due, *rest: sizes.append(due.count()) or whole(due, *rest))
+    tested = evaluation.backtest(frame(spark, "uid int, mid bigint", pairs), als.Model(users, movies))
+
+    def outcome(uid, mid):
+        if uid not in range(8):
+            return "new_user", None
+        return ("scored", 10.0 * uid + mid) if mid < 4 else ("new_movie", None)
+
+    assert_rows(tested, [(*pair, *outcome(*pair)) for pair in pairs])
+    assert max(sizes) < sum(sizes) == len(pairs)
