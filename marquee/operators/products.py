@@ -1,5 +1,6 @@
 """Finding the high dot products between two blocks of vectors, inside one task."""
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -18,10 +19,13 @@ ENTRY_SCHEMA = "query bigint, mid bigint, score double"
 # Where a list is at most this share of the columns, products are made in tiles that fit the processor's cache.
 TILED_SHARE = 1 / 1_024
 
-_TILE_ROWS, _TILE_COLUMNS = 512, 1_024
-
 # Of a tile, only the highest product in each run of this many columns is kept.
-_RUN = 16
+_RUN = 32
+
+# A tile has this many rows and runs. BLAS multiplies matrices of this size without first copying them.
+_TILE_SIDE = 64
+
+_CACHE_LINE = 64
 
 _USUAL_LENGTH_RATIO = 30
 
@@ -67,10 +71,12 @@ def high_products(
     dtype = np.float32 if longest_right < _USUAL_LENGTH_RATIO * np.median(right_lengths) else np.float64
     rough_left, rough_right = (left / left_lengths).astype(dtype), (right / longest_right).astype(dtype)
     scales, margin = left_lengths * longest_right, (left.shape[1] + 4) * np.finfo(dtype).eps
+    # A zero vector ties on every column, and all of those would be scored again.
+    is_hopeless = ~left.any(axis=1, keepdims=True) & (above >= 0)
 
     def floors(strip: slice, rough: np.ndarray) -> np.ndarray:
         of_best = floor_of_best(rough, k) - ROUNDING_SLACK / scales[strip]
-        return (np.maximum(above / scales[strip], of_best) - margin).astype(dtype)
+        return np.where(is_hopeless[strip], np.inf, np.maximum(above / scales[strip], of_best) - margin).astype(dtype)
 
     screen = _Screen(rough_left, rough_right, excluded, floors)
     for strip, rows, columns in screen.in_tiles() if k and k <= TILED_SHARE * len(right) else screen.in_strips():
@@ -90,47 +96,68 @@ class _Screen(NamedTuple):
     excluded: pa.ListArray | None
     floors: Callable[[slice, np.ndarray], np.ndarray]
 
-    def in_strips(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        return ((strip, *self._whole(strip)) for strip in strips(len(self.left), len(self.right), 2**23))
+    def in_strips(self, band: slice | None = None) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        band = band or slice(0, len(self.left))
+        for part in strips(band.stop - band.start, len(self.right), 2**23):
+            strip = slice(band.start + part.start, band.start + part.stop)
+            yield strip, *self._whole(strip)
 
     def in_tiles(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """A strip of a large block has few rows, and multiplying those mostly waits for memory. Tiles do not."""
-        n_runs, per_tile = len(self.right) // _RUN, _TILE_COLUMNS // _RUN
-        runs = self.right[: n_runs * _RUN].reshape(n_runs, _RUN, -1)
-        for band in strips(len(self.left), 1, _TILE_ROWS):
-            queries = self.left[band]
-            maxima = np.empty((len(queries), n_runs), queries.dtype)
-            for tile in strips(n_runs, 1, per_tile):
-                rough = runs[tile].swapaxes(0, 1).reshape(-1, queries.shape[1]) @ queries.T
-                maxima[:, tile] = rough.reshape(_RUN, -1, len(queries)).max(axis=0).T
-            for part in strips(len(queries), len(self.right), 2**23):
-                strip = slice(band.start + part.start, band.start + part.stop)
-                yield strip, *self._within_runs(strip, runs, maxima[part])
+        """A strip of a large block has few rows, and multiplying those mostly waits for memory. Tiles do not.
+
+        The columns are laid out once: a tile is a stack of small matrices, each with one column of each of its runs.
+        """
+        n_tiles, length = len(self.right) // (_TILE_SIDE * _RUN), self.right.shape[1]
+        runs = self.right[: n_tiles * _TILE_SIDE * _RUN].reshape(-1, _RUN, length)
+        tiles = runs.reshape(n_tiles, _TILE_SIDE, _RUN, length).swapaxes(1, 2).copy()
+        for band in strips(len(self.left), 1, _TILE_SIDE):
+            queries = _aligned((length, band.stop - band.start), runs.dtype)
+            queries[:] = self.left[band].T
+            rough, maxima = (_aligned((n, _TILE_SIDE, queries.shape[1]), runs.dtype) for n in (_RUN, n_tiles))
+            for tile, highest in zip(tiles, maxima):
+                np.matmul(tile, queries, out=rough).max(axis=0, out=highest)
+            yield from self._within_runs(band, runs, maxima.reshape(len(runs), queries.shape[1]))
 
     def _whole(self, strip: slice) -> tuple[np.ndarray, np.ndarray]:
         rough = self.left[strip] @ self.right.T
         rough[self._left_out(strip)] = -np.inf
         return np.divmod(np.flatnonzero(rough >= self.floors(strip, rough)), len(self.right))
 
-    def _within_runs(self, strip: slice, runs: np.ndarray, maxima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _within_runs(
+        self, band: slice, runs: np.ndarray, maxima: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Multiply again the few runs that reach the floor. A run with an excluded column has no part in setting it."""
-        (out_rows, out_columns), width, queries = self._left_out(strip), len(self.right), self.left[strip]
-        certain, is_in_run = maxima.copy(), out_columns < len(runs) * _RUN
-        certain[out_rows[is_in_run], out_columns[is_in_run] // _RUN] = -np.inf
-        floors = self.floors(strip, certain)
-        rows, high = np.divmod(np.flatnonzero(maxima >= floors), len(runs))
-        if len(rows) > len(runs) + maxima.size // 64:
-            return self._whole(strip)
-        which, places = np.nonzero((runs[high] @ queries[rows, :, None])[..., 0] >= floors[rows])
+        (out_rows, out_columns), width, queries = self._left_out(band), len(self.right), self.left[band]
+        is_in_run = out_columns < len(runs) * _RUN
+        doubtful = out_columns[is_in_run] // _RUN, out_rows[is_in_run]
+        set_aside, maxima[doubtful] = maxima[doubtful], -np.inf
+        floors = self.floors(band, maxima.T)
+        maxima[doubtful] = set_aside
+        high, rows = np.divmod(np.flatnonzero(maxima >= floors.T), len(queries))
+        if len(rows) > len(runs) + maxima.size // 16:
+            yield from self.in_strips(band)
+            return
+        rough = np.empty((len(rows), _RUN, 1), runs.dtype)
+        for part in strips(len(rows), _RUN * runs.shape[2], 2**16):
+            np.matmul(runs[high[part]], queries[rows[part], :, None], out=rough[part])
+        which, places = np.divmod(np.flatnonzero(rough[..., 0] >= floors[rows]), _RUN)
         last_rows, last = np.nonzero(queries @ self.right[len(runs) * _RUN :].T >= floors)
         cells = np.append((rows * width + high * _RUN)[which] + places, last_rows * width + len(runs) * _RUN + last)
-        return np.divmod(np.setdiff1d(cells, out_rows * width + out_columns), width)
+        left_out = np.sort(out_rows * width + out_columns)
+        yield band, *np.divmod(cells[left_out.searchsorted(cells) == left_out.searchsorted(cells, "right")], width)
 
     def _left_out(self, strip: slice) -> tuple[np.ndarray, np.ndarray]:
         lists = pa.array([], pa.list_(pa.int64())) if self.excluded is None else self.excluded[strip]
         return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
 
 
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts on a cache line, so that no vector instruction has to touch two of them."""
+    n_bytes = math.prod(shape) * dtype.itemsize
+    space = np.empty(n_bytes + _CACHE_LINE, np.uint8)
+    return space[-space.ctypes.data % _CACHE_LINE :][:n_bytes].view(dtype).reshape(shape)
+
+
 def floor_of_best(scores: np.ndarray, k: int | None) -> np.ndarray | float:
     """A score that ``k`` entries of each row reach: the k-th largest of the maxima of a few sets of columns.
 

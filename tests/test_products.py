@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from marquee.operators import blocks, products
+from marquee.operators import blocks, products, vectors
 
 
 def found_entries(*arguments):
@@ -31,3 +31,23 @@ def test_tiles_respect_ties_exclusions_and_the_last_columns(spread):
     is_out = (scores >= np.sort(scores)[:, [-3]]) & (np.arange(12)[:, None] >= 2)
     excluded = blocks.to_lists(np.nonzero(is_out)[1], is_out.sum(axis=1))
     assert found_entries(left, right, 0.0, 5, excluded) == best_entries(np.where(is_out, -np.inf, scores), 5, 0.0)
+
+
+def test_zero_vectors_need_no_whole_rows(monkeypatch):
+    monkeypatch.setattr(products._Screen, "_whole", lambda *_: pytest.fail("made whole rows"))
+    left, right = (np.random.default_rng(n).integers(-999, 999, (n, 6)) / 8 for n in (130, 6_200))
+    left[::2] = 0
+    assert found_entries(left, right, 0.0, 3) == best_entries(left @ right.T, 3, 0.0)
+
+
+@pytest.mark.parametrize("n_columns, above", [(1_030, 0.0), (2_048, -1.0), (6_200, -np.inf)])
+def test_tiles_fit_any_number_of_columns_and_any_threshold(n_columns, above):
+    left, right = (np.random.default_rng(n).integers(-999, 999, (n, 6)) / 8 for n in (65, n_columns))
+    left[:9] = 0
+    assert found_entries(left, right, above, 1) == best_entries(left @ right.T, 1, above)
+
+
+def test_the_last_round_of_tasks_fills_all_cores(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_VALUES", 10)
+    users, movies = (spark.range(n).selectExpr("id", "array(1d) AS features") for n in (50, 10))
+    assert vectors._Grid.fitting(users, movies) == (8, 1)
