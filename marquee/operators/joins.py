@@ -26,6 +26,14 @@ MAX_PUSHED_KEYS = 2_000
 # How many keys may be broadcast once they have been counted.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# A sieve has a 64-bit word for this many keys, and at most so many words: 8 MB.
+_KEYS_PER_WORD = 4
+_MAX_SIEVE_WORDS = 2**20
+
+# A sieve pays for a table of at least this many bytes, and this many bytes for each key that is looked up.
+MIN_SIEVED_BYTES = 2**19
+_SIEVED_BYTES_PER_KEY = 16
+
 _BYTES_PER_TASK = 32 * 2**20
 
 
@@ -123,6 +131,27 @@ def pruned(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table
 
 
+def sieved(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large ``table`` whose ``keys`` occur in ``rows``, and few others. Else ``table`` itself.
+
+    This is a Bloom filter of bounded size. Unlike a join it works for any number of keys without a shuffle of the
+    table, and Spark moves it below the join by which a stored table drops its replaced rows.
+    """
+    spark, n_bytes = table.sparkSession, estimated_bytes(table)
+    if n_bytes < MIN_SIEVED_BYTES or estimated_bytes(rows) <= broadcast_limit(spark):
+        return table
+    if n_bytes < (n_keys := rows.count()) * _SIEVED_BYTES_PER_KEY:
+        return table
+    n_words, kinds = min(n_keys // _KEYS_PER_WORD + 1, _MAX_SIEVE_WORDS), dict(table.dtypes)
+    hashed = f"xxhash64({', '.join(f'CAST({key} AS {kinds[key]})' for key in keys)})"
+    word = F.expr(f"int(pmod(shiftright({hashed}, 18), {n_words}))")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
+    marks = rows.select(word.alias("word"), bits.alias("bits")).union(spark.range(n_words).selectExpr("int(id)", "0L"))
+    words = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    sieve = scratch_table(words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("bits")))
+    return table.where(F.get(sieve.scalar(), word).bitwiseAND(bits) == bits)
+
+
 def _is_among(key: str, values: Sequence) -> Column:
     """Integers are written out as SQL, which saves a call into the JVM for each."""
     if isinstance(values[0], int):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.operators.joins import lookup, pruned
+from marquee.operators.joins import lookup, pruned, sieved
 from marquee.session import scratch_table, scratch_tables
 from marquee.sources.store import Store, Update
 from marquee.tables import API_REQUESTS, Table
@@ -49,7 +49,8 @@ class Ledger:
         unchanged = self._digests(touched, stored).join(marks, [*key, "digest"], "left")
         keys = scratch_table(unchanged.drop("digest").fillna({"epoch": next_epoch}))
 
-        found, new = lookup(stored, keys.where(F.col("epoch") == next_epoch), key), lookup(new, keys, key)
+        found = lookup(stored, keys.where(F.col("epoch") == next_epoch), key)
+        new = scratch_table(lookup(new, keys, key))
         outdated = new.select(WRITE_ID) if withdrawn is None else new.select(WRITE_ID).union(withdrawn.select(WRITE_ID))
         opening, writes = scratch_tables(
             self._store.spark,
@@ -69,7 +70,7 @@ class Ledger:
         return rows
 
     def _of(self, table: Table, keys: DataFrame, columns: list[str]) -> DataFrame:
-        rows = self._store.read_or_empty(table)
+        rows = sieved(self._store.read_or_empty(table), keys, self._key)
         return lookup(pruned(rows, keys, self._key[0]), keys, columns, "left_semi").select(rows.columns)
 
     def _digests(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
