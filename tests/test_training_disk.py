@@ -8,7 +8,7 @@ import pytest
 
 from marquee.operators import als, blocks, evaluation, vectors
 from marquee.operators.ridge import Setting
-from marquee.session import shared_folder
+from marquee.session import Checkpoints, shared_folder
 from tests.support import assert_rows, frame
 from tests.test_training import vectors_of
 
@@ -87,3 +87,26 @@ def test_many_events_meet_their_vectors_in_waves(spark, monkeypatch):
 
     assert_rows(tested, [(*pair, *outcome(*pair)) for pair in pairs])
     assert max(sizes) < sum(sizes) == len(pairs)
+
+
+def test_a_wave_is_not_rounded_up_beyond_its_share(spark, monkeypatch):
+    rows, sizes = spark.range(10).selectExpr("id AS block"), []
+    monkeypatch.setattr(blocks, "map_blocks", lambda due, _, size, *rest: sizes.append(size) or due)
+    handled = blocks.map_blocks_in_waves(rows, rows, 10, None, "", blocks.WAVE_VALUES, Checkpoints())
+    assert sizes == [4, 4, 2] and handled.count() == 10
+
+
+def test_more_ratings_of_the_same_users_make_no_larger_waves(spark, monkeypatch):
+    class FirstWave(Exception):
+        pass
+
+    def stop_at(left, right, n_blocks, *rest):
+        raise FirstWave(n_blocks)
+
+    monkeypatch.setattr(als, "MAX_BLOCK_CELLS", 20)
+    monkeypatch.setattr(blocks, "WAVE_VALUES", 100)
+    monkeypatch.setattr(blocks, "map_blocks", stop_at)
+    matrix = als.RatingMatrix(spark.range(1_600).selectExpr("id div 40 AS uid", "id % 40 AS mid", "3d AS score"), 3)
+    with pytest.raises(FirstWave) as wave:
+        matrix.solve("uid", matrix.random_movies([Setting(3)], seed=0), [Setting(3)])
+    assert (matrix.n_blocks, *wave.value.args) == (80, 4)
