@@ -2,6 +2,7 @@
 
 from marquee import tables
 from marquee.operators import als
+from marquee.operators.ridge import Setting
 from marquee.queries import training
 from tests.support import rows_of, write_tables
 from tests.test_training_disk import checkpoints, shuffle_files
@@ -19,3 +20,16 @@ def test_training_starts_without_the_split_on_disk(spark, tmp_path, monkeypatch)
     predicted = training.als_holdout_predictions(spark, write_tables(tmp_path, {tables.RATINGS: history}))
     assert rows_of(predicted.drop("prediction")) == [(uid, (uid + 2) % 5, 3.0, True) for uid in range(5)]
     assert held == [set()]
+
+
+def test_the_last_half_step_holds_only_the_users_and_the_cells_that_it_reads(spark, monkeypatch):
+    history = spark.range(600).selectExpr("id div 5 AS uid", "id * 7 % 97 AS mid", "id % 5 + 1d AS score")
+    earlier, solve, held = checkpoints(spark), als.RatingMatrix.solve, []
+
+    def recording_solve(*arguments, **options):
+        held.append(checkpoints(spark) - earlier)
+        return solve(*arguments, **options)
+
+    monkeypatch.setattr(als.RatingMatrix, "solve", recording_solve)
+    users, movies = als.train(history, Setting(3), iterations=1)
+    assert len(held[-1]) == 2 and (users.count(), movies.count()) == (120, 97)
