@@ -22,8 +22,9 @@ TILED_SHARE = 1 / 1_024
 # Of a tile, only the highest product in each run of this many columns is kept.
 _RUN = 32
 
-# A tile has this many rows and runs. BLAS multiplies matrices of this size without first copying them.
-_TILE_SIDE = 64
+# A tile has this many rows and runs: enough that BLAS spends its time on multiplying rather than on copying them.
+_TILE_ROWS = 256
+_TILE_RUNS = 16
 
 _CACHE_LINE = 64
 
@@ -105,17 +106,19 @@ class _Screen(NamedTuple):
     def in_tiles(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """A strip of a large block has few rows, and multiplying those mostly waits for memory. Tiles do not.
 
-        The columns are laid out once: a tile is a stack of small matrices, each with one column of each of its runs.
+        The columns are laid out once: a tile has the first column of each of its runs, then the second, and so on.
         """
-        n_tiles, length = len(self.right) // (_TILE_SIDE * _RUN), self.right.shape[1]
-        runs = self.right[: n_tiles * _TILE_SIDE * _RUN].reshape(-1, _RUN, length)
-        tiles = runs.reshape(n_tiles, _TILE_SIDE, _RUN, length).swapaxes(1, 2).copy()
-        for band in strips(len(self.left), 1, _TILE_SIDE):
+        width, length = _TILE_RUNS * _RUN, self.right.shape[1]
+        n_tiles = len(self.right) // width
+        runs = self.right[: n_tiles * width].reshape(-1, _RUN, length)
+        tiles = runs.reshape(n_tiles, _TILE_RUNS, _RUN, length).swapaxes(1, 2).reshape(n_tiles, width, length)
+        for band in strips(len(self.left), 1, _TILE_ROWS):
             queries = _aligned((length, band.stop - band.start), runs.dtype)
             queries[:] = self.left[band].T
-            rough, maxima = (_aligned((n, _TILE_SIDE, queries.shape[1]), runs.dtype) for n in (_RUN, n_tiles))
+            rough, maxima = (_aligned((n, _TILE_RUNS, queries.shape[1]), runs.dtype) for n in (_RUN, n_tiles))
             for tile, highest in zip(tiles, maxima):
-                np.matmul(tile, queries, out=rough).max(axis=0, out=highest)
+                np.matmul(tile, queries, out=rough.reshape(width, -1))
+                rough.max(axis=0, out=highest)
             yield from self._within_runs(band, runs, maxima.reshape(len(runs), queries.shape[1]))
 
     def _whole(self, strip: slice) -> tuple[np.ndarray, np.ndarray]:

@@ -51,3 +51,17 @@ def test_the_last_round_of_tasks_fills_all_cores(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_VALUES", 10)
     users, movies = (spark.range(n).selectExpr("id", "array(1d) AS features") for n in (50, 10))
     assert vectors._Grid.fitting(users, movies) == (8, 1)
+
+
+def test_a_tile_is_one_product_that_is_worth_copying_its_factors(monkeypatch):
+    multiply, sides = np.matmul, []
+    left, right = (np.random.default_rng(n).integers(-999, 999, (n, 6)) / 8 for n in (512, 4_103))
+
+    def recording(first, second, out):
+        if second.ndim == 2:
+            sides.extend(out.shape[-2:])
+        return multiply(first, second, out=out)
+
+    monkeypatch.setattr(np, "matmul", recording)
+    assert found_entries(left, right, 0.0, 3) == best_entries(left @ right.T, 3, 0.0)
+    assert min(sides) >= 256
