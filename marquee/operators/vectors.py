@@ -139,9 +139,9 @@ def best_lists(
     grid = _Grid.fitting(users, movies)
     users, movies = users.select("uid", "features"), movies.select("mid", "features")
     if seen is not None:
-        scorable = lookup(seen.select("uid", "mid"), movies.select("mid"), ["mid"], "left_semi").distinct()
+        scorable = lookup(seen.select("uid", "mid"), movies.select("mid"), ["mid"], "left_semi")
         per_column = scorable.groupBy("uid", hash_bucket(grid.n_columns, "mid").alias("column"))
-        seen = per_column.agg(F.collect_list("mid").alias("seen"))
+        seen = per_column.agg(F.collect_set("mid").alias("seen"))
     heights = grid.waves(parallelism(users.sparkSession))
     if len(heights) == 1:
         return _grid_lists(grid, users, movies, k, above, seen)

@@ -1,5 +1,7 @@
 """Exact lists of many users are made a wave at a time, and equal those of whole rows of products."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -29,3 +31,12 @@ def test_the_disks_hold_the_blocks_of_one_wave_at_a_time(spark, monkeypatch, has
     assert_rows(found.drop("rank"), best_entries(np.where(is_seen, -np.inf, left @ right.T), 3, 0.0))
     sizes, held = zip(*waves)
     assert sizes == (12, 8) and held[1] <= held[0]
+
+
+def test_repeated_views_are_dropped_without_a_shuffle_of_their_own(spark, capsys):
+    users = spark.range(2).selectExpr("id AS uid", "array(1d) AS features")
+    movies = spark.range(1, 5).selectExpr("id AS mid", "array(id + 0d) AS features")
+    found = vectors.best_movies(users, movies, 1, seen=spark.range(40).selectExpr("id % 2 AS uid", "4 - id % 2 AS mid"))
+    found.explain()
+    assert not re.search(r"hashpartitioning\((uid#\w+, mid|mid#\w+, uid)#", capsys.readouterr().out)
+    assert_rows(found, [(0, 1, 3, 3.0), (1, 1, 4, 4.0)])
